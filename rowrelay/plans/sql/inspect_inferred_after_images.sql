@@ -1,0 +1,14 @@
+-- Holds for a sample in which ID is always an object, CREATED_AT an integer and the rest text.
+-- A sample that mixes kinds in those two is covered; other layouts are left to the unit tests.
+WITH sampled AS (
+    SELECT coalesce(bool_and(kind = 'struct') FILTER (steps[3] = 'ID'), false) AS has_id,
+        bool_and(kind = 'bigint') FILTER (steps[3] = 'CREATED_AT') AS numeric_time
+    FROM json_members
+    WHERE topic = 'envelope_messages' AND message_no <= 100
+        AND len(steps) = 3 AND steps[1:2] = ['payload', 'after']
+)
+SELECT msg_offset, msg_partition, if((SELECT has_id FROM sampled), id_numeric, NULL) AS ID_numeric,
+    first_name AS FIRST_NAME, last_name AS LAST_NAME, email AS EMAIL, phone AS PHONE,
+    if((SELECT numeric_time FROM sampled), created_at::VARCHAR, obj ->> '$.CREATED_AT') AS CREATED_AT
+FROM typed_rows
+WHERE topic = 'envelope_messages' AND place = 'after'

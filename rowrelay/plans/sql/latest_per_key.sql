@@ -1,0 +1,5 @@
+SELECT id_numeric, first_name, last_name, email, phone, created_at,
+    __op, __table, __source_ts_ms, __deleted,
+    msg_offset, msg_partition
+FROM keyed_archive
+QUALIFY row_number() OVER (PARTITION BY id_numeric ORDER BY msg_offset DESC, msg_partition DESC) = 1

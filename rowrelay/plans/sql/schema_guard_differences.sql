@@ -1,0 +1 @@
+SELECT * FROM target_differences

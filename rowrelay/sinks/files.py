@@ -1,0 +1,105 @@
+"""Folders and small JSON records on whichever file system Spark is configured for."""
+
+import json
+import uuid
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed as Spark addresses it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def make_folder(self) -> "Location":
+        self._file_system.mkdirs(self._hadoop_path)
+        return self
+
+    def move_to(self, target: "Location") -> None:
+        """Rename, refusing to replace anything."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def read_json(self) -> dict:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, record: dict) -> None:
+        """Create the file under a hidden name and rename it, so it appears whole or not at all."""
+        folder = self.path.rpartition("/")[0]
+        draft = Location(self.spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+
+class OwnFolder(Location):
+    """A subfolder under a name made up on the spot: the only kind of path this library removes."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+class Journal:
+    """JSON records numbered from 0, each written once and never changed."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self._known_length = 0
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:012d}.json"
+
+    def length(self) -> int:
+        """The number of records, found in doubling steps so a long journal is never listed."""
+        step = 1
+        while step:
+            if self._file(self._known_length + step - 1).exists():
+                self._known_length += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known_length
+
+    def read(self, number: int) -> dict:
+        return self._file(number).read_json()
+
+    def last(self) -> dict | None:
+        length = self.length()
+        return self.read(length - 1) if length else None
+
+    def write(self, number: int, record: dict) -> None:
+        """Add record `number`; raises FileExistsError if another writer got there first."""
+        self._file(number).write_json(record)
+
+    def append(self, record: dict) -> None:
+        self.write(self.length(), record)

@@ -1,0 +1,61 @@
+"""Working space in the folder that the cluster shares, where it outlives any executor."""
+
+import tempfile
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from rowrelay.sinks.files import Location, OwnFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not path:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowrelay-"))
+        path = context.getCheckpointDir()
+    return Location(spark, path)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` to a Parquet folder that does not exist yet, and return a scan of it."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables, written to cut lineage and to compute a much-used input only once.
+
+    As a context manager it removes its tables on exit. Used without `with`, it leaves them for
+    the lazy results that still read them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: OwnFolder | None = None
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        if self._folder:
+            self._folder.remove()
+
+    def new_folder(self) -> Location:
+        self._folder = self._folder or OwnFolder(shared_folder(self._spark), "scratch-")
+        return OwnFolder(self._folder, "table-")
+
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write `rows` and return a scan of what was written."""
+        return write_table(rows, self.new_folder().path, partition_by)
+
+    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+        """Like `keep`, and also return an aggregate that is computed in the same pass."""
+        observation = Observation()
+        kept = self.keep(rows.observe(observation, measure.alias("measure")))
+        return kept, observation.get["measure"]
