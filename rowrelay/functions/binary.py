@@ -20,7 +20,7 @@ _WIDEST_SCALE = 80
 
 def from_base64(text: Column) -> Column:
     """The bytes of padded standard base64 text; null for any other text."""
-    return F.when(text.rlike(_BASE64), F.unbase64(text))
+    return F.unbase64(F.get(F.regexp_extract_all(text, F.lit(_BASE64), 0), 0))
 
 
 def unsigned_long(raw: Column) -> Column:

@@ -19,7 +19,11 @@ def evaluated_once(value: Column) -> Column:
     Catalyst pushes a filter below the projection that computes its input, and so repeats the
     computation for each predicate. It does not push one below a generator.
     """
-    return F.explode(F.array(value))
+    return F.explode_outer(F.array(value))
+
+
+def any_null(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns) or "false")
 
 
 def has_key(keys: Sequence[str]) -> Column:

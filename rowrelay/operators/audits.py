@@ -30,7 +30,7 @@ from rowrelay.model import (
 from rowrelay.operators.changes import count_messages, each_position_once, keyed_only
 from rowrelay.operators.ordered import after, before, with_running
 from rowrelay.operators.parsing import AFTER, BEFORE
-from rowrelay.sinks.scratch import Scratch
+from rowrelay.scratch import Scratch
 
 
 def lifecycle_violations(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

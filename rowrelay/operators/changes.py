@@ -15,16 +15,7 @@ from rowrelay.functions.rows import (
     passes_operation_filter,
     quoted,
 )
-from rowrelay.model import (
-    DELETE,
-    IGNORE,
-    OFFSET,
-    OP,
-    POSITION,
-    REMOVE,
-    UPDATE,
-    message_identity,
-)
+from rowrelay.model import DELETE, IGNORE, OFFSET, OP, POSITION, REMOVE, UPDATE, message_identity
 from rowrelay.operators.parsing import AFTER, BEFORE
 
 
@@ -56,7 +47,9 @@ def apply_delete_rule(events: DataFrame, rule: DeleteRule) -> DataFrame:
 def ignore_unless(events: DataFrame, wanted: Column) -> DataFrame:
     """Mark the events for which `wanted` is false or null, besides those already marked."""
     ignored = ~wanted.eqNullSafe(True)
-    return events.withColumn(IGNORE, ignored | F.col(IGNORE) if IGNORE in events.columns else ignored)
+    if IGNORE in events.columns:
+        ignored |= F.col(IGNORE)
+    return events.withColumn(IGNORE, ignored)
 
 
 def for_target(events: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from rowrelay.functions.rows import is_deleted, quoted
 from rowrelay.model import ARRIVED, CREATE, DELETE, OP, POSITION
 from rowrelay.operators.changes import each_position_once, keyed_only
-from rowrelay.sinks.scratch import Scratch
+from rowrelay.scratch import Scratch
 
 LABEL = "deleted_later"
 
 
-def deletion_features(changes: DataFrame, key: str, values: Sequence[str], cutoff: date) -> DataFrame:
+def deletion_features(
+    changes: DataFrame, key: str, values: Sequence[str], cutoff: date
+) -> DataFrame:
     """One row per key that is live at `cutoff`: features from before it, and the label from after.
 
     The features are which of `values` the row lacks, and how much, how long and how lately the key
@@ -32,12 +34,12 @@ def deletion_features(changes: DataFrame, key: str, values: Sequence[str], cutof
         F.expr(f"struct({', '.join(missing)}) AS lacks"),
         F.datediff(F.lit(cutoff), F.to_date(ARRIVED)).alias("days_ago"),
     )
-    past = "FILTER (WHERE days_ago > 0)"
+    position, past = f"struct({', '.join(POSITION)})", "FILTER (WHERE days_ago > 0)"
     per_key = (
         each_position_once(events)
         .groupBy(key)
         .agg(
-            F.expr(f"max_by(struct({OP}, deleted, lacks), struct({', '.join(POSITION)})) {past} AS last"),
+            F.expr(f"max_by(struct({OP}, deleted, lacks), {position}) {past} AS last"),
             F.expr(f"count(*) {past} AS changes"),
             F.expr(f"count_if(deleted) {past} AS deletes"),
             F.expr(f"min(days_ago) {past} AS idle_days"),
@@ -79,6 +81,7 @@ def deletion_scores(features: DataFrame, key: str, held_out: Column) -> DataFram
     )
     learner = LogisticRegression(regParam=penalty, elasticNetParam=1, maxIter=30, tol=1e-4)
     model = learner.fit(examples)
-    terms = zip(inputs, model.coefficients.toArray().tolist())
-    log_odds = sum((F.col(quoted(name)).cast("double") * weight for name, weight in terms), model.intercept)
+    weights = zip(inputs, model.coefficients.toArray().tolist())
+    terms = (F.col(quoted(name)).cast("double") * weight for name, weight in weights)
+    log_odds = sum(terms, model.intercept)
     return rows.select(key, "held_out", LABEL, (1 / (1 + F.exp(-log_odds))).alias("score"))

@@ -13,40 +13,40 @@ from pyspark.sql import functions as F
 from rowrelay.model import POSITION
 from rowrelay.operators.changes import each_position_once
 from rowrelay.operators.ordered import after, with_running
-from rowrelay.sinks.scratch import Scratch
+from rowrelay.operators.skew import HotKeys, salted_join
+from rowrelay.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for each `node` of the undirected edges (a, b).
 
-    In each pass every node joins the node of least hash among itself and its neighbours, and the
-    graph is contracted accordingly. A fresh hash removes a constant share of the nodes whatever
-    the graph's shape (Boegeholz, Brand and Todor, "In-database connected component analysis").
+    In each pass every node joins the least among itself and its neighbours, and the graph is
+    contracted accordingly. Passes take turns in what least means. By name, a star around a small
+    node collapses at once. By a fresh hash, a constant share of the nodes goes whatever the
+    graph's shape (Boegeholz, Brand and Todor, "In-database connected component analysis").
     """
-    scratch, steps = Scratch(edges.sparkSession), []
+    scratch, passes = Scratch(edges.sparkSession), []
     for step in itertools.count():
         simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, remaining = scratch.keep_measured(simple.distinct(), F.count("*"))
-        if steps and not remaining:
+        edges, remaining = scratch.keep_counted(simple.distinct())
+        if passes and not remaining:
             break
-        ranked = [f"struct(xxhash64({end}, {step}) AS rank, {end} AS node)" for end in "ab"]
-        leaders = scratch.keep(
-            edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS best")
-            .groupBy("node")
-            .agg(F.expr("min_by(best.node, best.rank) AS component"))
-        )
-        steps.append(leaders)
+        a_first = f"xxhash64(a, {step}) < xxhash64(b, {step})" if step % 2 else "true"
+        ends = edges.selectExpr("explode(array(a, b)) AS node", f"if({a_first}, a, b) AS best")
+        least = f"min_by(best, xxhash64(best, {step}))" if step % 2 else "min(best)"
+        leaders = scratch.keep(ends.groupBy("node").agg(F.expr(f"{least} AS component")))
+        passes.append((leaders, 2 * remaining))
+        hubs = HotKeys.of(ends, ["node"], remaining)
         for end, other in ("ab", "ba"):
-            joined = edges.join(leaders.withColumnRenamed("node", end), end)
+            joined = hubs.join(edges, leaders.withColumnRenamed("node", end), [end])
             edges = joined.selectExpr(f"component AS {end}", other)
 
-    labels = steps.pop()
-    for leaders in reversed(steps):
+    labels, _ = passes.pop()
+    for leaders, most_nodes in reversed(passes):
         onward = labels.selectExpr("node AS component", "component AS final")
-        labels = leaders.join(onward, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return scratch.keep(labels) if steps else labels
+        joined = salted_join(leaders, onward, ["component"], "left", most_nodes)
+        labels = joined.selectExpr("node", "coalesce(final, component) AS component")
+    return scratch.keep(labels) if passes else labels
 
 
 def linked_groups(rows: DataFrame, key: str, links: Mapping[str, Column]) -> DataFrame:
@@ -55,15 +55,15 @@ def linked_groups(rows: DataFrame, key: str, links: Mapping[str, Column]) -> Dat
     `rows` has one row per `key`. Null and empty values link nothing. Returns each key with its
     `group_id`, the least key of the group, and `group_size`.
     """
-    labelled = [F.struct(F.lit(n).alias("link"), value.alias("value")) for n, value in links.items()]
+    labelled = [F.struct(F.lit(n).alias("link"), text.alias("value")) for n, text in links.items()]
     values = rows.select(F.col(key).alias("a"), F.inline(F.array(*labelled))).where("value != ''")
     # Rows with one value are tied to the least of them: an edge per row, not per pair.
     hubs = values.groupBy("link", "value").agg(F.expr("min(a) AS b"), F.expr("count(*) AS rows"))
-    members = connected_components(values.join(hubs.where("rows > 1"), ["link", "value"]))
+    members = connected_components(salted_join(values, hubs.where("rows > 1"), ["link", "value"]))
     groups = members.groupBy("component").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
     )
-    grouped = members.join(groups, "component").withColumnRenamed("node", key)
+    grouped = salted_join(members, groups, ["component"]).withColumnRenamed("node", key)
     return (
         rows.select(key)
         .join(grouped, key, "left")
@@ -81,9 +81,8 @@ def follow_key_changes(renames: DataFrame) -> DataFrame:
     """
     scratch = Scratch(renames.sparkSession)
     position = f"struct({', '.join(POSITION)})"
-    ends = each_position_once(renames.select(*POSITION, "old_id", "new_id")).selectExpr(
-        "*", "inline(array(struct(old_id AS id, true AS leaves), struct(new_id AS id, false AS leaves)))"
-    )
+    once = each_position_once(renames.select(*POSITION, "old_id", "new_id"))
+    ends = once.selectExpr("*", "stack(2, old_id, true, new_id, false) AS (id, leaves)")
     departure = after("nearest", F.expr(f"if(leaves, {position}, NULL)"))
     chains = (
         with_running(ends, ["id"], POSITION, scratch, next=departure)
@@ -96,7 +95,8 @@ def follow_key_changes(renames: DataFrame) -> DataFrame:
             return chains.drop("next")
         # Taking over all that the successor has covered doubles the distance in each pass.
         successors = chains.selectExpr(f"{position} AS next", "struct(final_id, hops, next) AS far")
-        advanced = chains.join(successors, "next").selectExpr(
+        open_ended = chains.where("next IS NOT NULL")
+        advanced = salted_join(open_ended, successors, ["next"], row_count=unfinished).selectExpr(
             *POSITION, "old_id", "new_id", "far.final_id", "hops + far.hops AS hops", "far.next"
         )
         chains = chains.where("next IS NULL").unionByName(advanced)

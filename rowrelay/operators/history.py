@@ -10,8 +10,9 @@ from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import is_deleted, quoted, row_state
 from rowrelay.model import ARRIVED, OP, POSITION, SOURCE_MS, UPDATE
 from rowrelay.operators.changes import each_position_once, keyed_only, latest_per_key
-from rowrelay.operators.ordered import after, before, with_running
+from rowrelay.operators.ordered import Timelines, after, before
 from rowrelay.operators.parsing import AFTER, BEFORE
+from rowrelay.scratch import Scratch
 
 SOURCE_ORDER = (SOURCE_MS, *POSITION)
 
@@ -22,17 +23,17 @@ def version_history(changes: DataFrame, keys: Sequence[str], values: Sequence[st
     Changes that alter nothing extend a version, and a delete ends one without starting another.
     `valid_to_ms` is null for a version that is still current.
     """
-    timed = keyed_only(changes, [*keys, SOURCE_MS])
-    states = each_position_once(timed.select(*keys, *SOURCE_ORDER, row_state(values).alias("state")))
+    scratch, state = Scratch(changes.sparkSession), row_state(values).alias("state")
+    timed = keyed_only(changes, [*keys, SOURCE_MS]).select(*keys, *SOURCE_ORDER, state)
+    states, count = scratch.keep_counted(each_position_once(timed))
+    timelines = Timelines.of(states, count, keys, SOURCE_ORDER, scratch)
     run_starts = (
-        with_running(states, keys, SOURCE_ORDER, earlier=before("nearest", "state"))
+        timelines.with_running(states, earlier=before("nearest", "state"))
         .where("NOT state <=> earlier")
         .drop("earlier")
     )
-    runs = with_running(
-        run_starts,
-        keys,
-        SOURCE_ORDER,
+    runs = timelines.with_running(
+        scratch.keep(run_starts) if timelines.sliced else run_starts,
         earlier_versions=before("sum", F.expr("bigint(NOT state.deleted)")),
         valid_to_ms=after("nearest", SOURCE_MS),
     )
@@ -85,12 +86,13 @@ def daily_growth(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     # From here on there is one row per calendar day, so a single window is cheap.
     calendar = Window.orderBy("arrival_day")
+    next_busy_day = F.lead("arrival_day").over(calendar)
     return (
         busy_days.withColumns(
             {
                 "stored_rows": F.sum("new_keys").over(calendar),
                 "live_rows": F.sum("net_live").over(calendar),
-                "until": F.coalesce(F.date_sub(F.lead("arrival_day").over(calendar), 1), "arrival_day"),
+                "until": F.coalesce(F.date_sub(next_busy_day, 1), "arrival_day"),
             }
         )
         .withColumn("day", F.explode(F.sequence("arrival_day", "until")))

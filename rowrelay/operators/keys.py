@@ -20,10 +20,7 @@ def decoded_key(pair: Column, pair_type: DataType) -> Column:
     without such a member, and anything that is not a struct, has a null key.
     """
     if isinstance(pair_type, StructType) and "value" in pair_type.names:
-        # By place, because an inferred struct may have a "VALUE" beside its "value".
-        numbered = StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(pair_type)])
-        clashes = [name.lower() for name in pair_type.names].count("value") > 1
-        value = pair.cast(numbered)[f"_{pair_type.names.index('value')}"] if clashes else pair["value"]
+        value = _exact_field(pair, pair_type, "value")
         match pair_type["value"].dataType:
             case BinaryType():
                 return unsigned_long(value)
@@ -52,3 +49,11 @@ def with_key_from_sql(rows: DataFrame, source: str, name: str) -> DataFrame:
     """`with_key` by way of the SQL function, which stays registered for the session's own SQL."""
     register_key_decoder(rows.sparkSession)
     return rows.withColumn(name, F.expr(f"{SQL_KEY_DECODER}({quoted(source)}.value)"))
+
+
+def _exact_field(struct: Column, struct_type: StructType, name: str) -> Column:
+    """A field by its exact name, even if an inferred struct has it in another case too."""
+    if [other.lower() for other in struct_type.names].count(name.lower()) == 1:
+        return struct[name]
+    numbered = StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(struct_type)])
+    return struct.cast(numbered)[f"_{struct_type.names.index(name)}"]

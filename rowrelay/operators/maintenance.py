@@ -27,6 +27,7 @@ from rowrelay.operators.changes import (
     keyed_only,
     latest_per_key,
 )
+from rowrelay.operators.skew import HotKeys
 
 
 def compact_messages(messages: DataFrame) -> DataFrame:
@@ -51,12 +52,13 @@ def erase_deleted(changes: DataFrame, keys: Sequence[str], personal: Sequence[st
 
     The rows concerned are marked `erased`. Keyless rows and all other values stay as they are.
     """
-    deleted = latest_per_key(keyed_only(changes, keys), keys).where(is_deleted())
     changes = changes.drop("erased")
+    deleted = latest_per_key(keyed_only(changes, keys), keys).where(is_deleted())
+    marks = deleted.selectExpr(*keys, "true AS erased")
     blanked = {name: F.expr(f"if(erased, NULL, {quoted(name)})") for name in personal}
     return (
-        each_position_once(changes)
-        .join(deleted.selectExpr(*keys, "true AS erased"), list(keys), "left")
+        HotKeys.of(changes, keys)
+        .join(each_position_once(changes), marks, keys, "left")
         .withColumns(blanked)
         .select(*changes.columns, F.expr("erased IS NOT NULL AS erased"))
     )
@@ -81,7 +83,8 @@ def snapshot_messages(
     rows: DataFrame, key: str, table: str, source_ms: int, partitions: int
 ) -> DataFrame:
     """Encode a table, one row per bigint `key`, as the wrapped snapshot messages of a new topic."""
-    encoded = F.struct(F.lit(0).alias("scale"), twos_complement(F.col(key)).alias("value")).alias(key)
+    key_bytes = twos_complement(F.col(key)).alias("value")
+    encoded = F.struct(F.lit(0).alias("scale"), key_bytes).alias(key)
     metadata = {OP: READ, SOURCE_TABLE: table, SOURCE_MS: source_ms, DELETED: "false"}
     payload = F.struct(
         *(encoded if name == key else quoted(name) for name in rows.columns),

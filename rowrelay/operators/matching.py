@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowrelay.functions.clock import epoch_us, period_number
 from rowrelay.model import ARRIVED, OFFSET, POSITION
 from rowrelay.operators.ordered import after, before, with_running
-from rowrelay.sinks.scratch import Scratch
+from rowrelay.scratch import Scratch
 
 
 def count_nearby(

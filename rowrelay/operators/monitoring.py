@@ -19,7 +19,8 @@ from rowrelay.model import (
 )
 from rowrelay.operators.changes import count_messages, each_position_once, keyed_only
 from rowrelay.operators.ordered import after, before, with_running
-from rowrelay.sinks.scratch import Scratch
+from rowrelay.operators.skew import HotKeys
+from rowrelay.scratch import Scratch
 
 # 2^14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14
@@ -65,9 +66,10 @@ def consumer_backlog(messages: DataFrame, saved: DataFrame) -> DataFrame:
     """
     cuts = saved.groupBy(PARTITION).agg(F.collect_set("next_offset").alias("cuts"))
     stretch = F.expr(f"array_max(filter(cuts, cut -> cut <= {OFFSET})) AS next_offset")
+    sizes = messages.select(*POSITION, ARRIVED, F.length(VALUE).alias("bytes"))
     stretches, partitions = Scratch(messages.sparkSession).keep_measured(
-        each_position_once(messages.select(*POSITION, ARRIVED, F.length(VALUE).alias("bytes")))
-        .join(cuts, PARTITION, "left")
+        HotKeys.of(messages, [PARTITION])
+        .join(each_position_once(sizes), cuts, [PARTITION], "left")
         .groupBy(PARTITION, stretch)
         .agg(
             F.expr("count(*) AS messages"),
@@ -124,7 +126,7 @@ def partition_load(messages: DataFrame) -> DataFrame:
             F.expr(f"min({OFFSET}) AS first_offset"),
             F.expr(f"max({OFFSET}) AS last_offset"),
         )
-        .withColumn("load_ratio", F.col("messages") / F.avg("messages").over(Window.partitionBy(TOPIC)))
+        .withColumn("load_ratio", F.expr(f"messages / avg(messages) OVER (PARTITION BY {TOPIC})"))
     )
 
 

@@ -12,20 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowrelay.sinks.scratch import Scratch
+from rowrelay.operators import skew
+from rowrelay.scratch import Scratch
 
-SLICE_ROWS = 25_000
 # The bound on everything broadcast here. Slices grow once the input would need more cuts.
-MAX_CUTS = 16_384
-# A key that is sampled less often than this is no burden, and stays whole.
-MIN_CUTS = 4
+MAX_CUTS = 65_536
 
 _SLICE, _CUTS = "_slice", "_cuts"
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` over the rows before, or after, the current one. Nulls are skipped."""
+    """An aggregate of the non-null `value`s in the rows before, or after, the current one."""
 
     fold: str
     value: Column
@@ -33,8 +31,10 @@ class Running:
 
     def over(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
         # Looking ahead reverses the order: Spark recomputes a frame that runs to the end per row.
-        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.ahead else F.asc, order))
-        folded = F.last(value, True) if self.fold == "nearest" else F.call_function(self.fold, value)
+        direction = F.desc if self.ahead else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        nearest = self.fold == "nearest"
+        folded = F.last(value, ignorenulls=True) if nearest else F.call_function(self.fold, value)
         return folded.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def of_slice(self, order: Sequence[str]) -> Column:
@@ -59,6 +59,80 @@ def after(fold: str, value: Column | str) -> Running:
     return Running(fold, F.col(value) if isinstance(value, str) else value, ahead=True)
 
 
+@dataclass(frozen=True)
+class Timelines:
+    """The rows of each key along `order`, which is unique in a key, and where hot keys are cut."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: DataFrame | None = None
+    most_cuts: int | None = None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        row_count: int,
+        keys: Sequence[str],
+        order: Sequence[str],
+        scratch: Scratch,
+    ) -> "Timelines":
+        """Choose the cuts from a sample of `rows`. They serve any table that is skewed alike."""
+        if not skew.may_have_hot_keys(row_count):
+            return cls(keys, order)
+        cuts = (
+            rows.select(*keys, *order)
+            .sample(min(1 / skew.ROWS_PER_SAMPLE, MAX_CUTS / 2 / row_count), seed=0)
+            .limit(MAX_CUTS)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
+            .where(f"size({_CUTS}) >= {skew.MIN_SAMPLES}")
+        )
+        return cls(keys, order, *scratch.keep_measured(cuts, F.max(F.size(_CUTS))))
+
+    @property
+    def sliced(self) -> bool:
+        """Whether any key is cut, in which case `with_running` reads its input twice."""
+        return bool(self.most_cuts)
+
+    def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
+        """Add `columns`, computed along the order within each key."""
+        keys, order = list(self.keys), self.order
+        if not self.sliced:
+            return rows.withColumns({n: c.over(c.value, keys, order) for n, c in columns.items()})
+
+        slice_key = [*keys, _SLICE]
+        near = {f"_near_{n}": c.over(c.value, slice_key, order) for n, c in columns.items()}
+        other_slices = (
+            self._with_slice(rows, "inner")
+            .groupBy(*slice_key)
+            .agg(*(c.of_slice(order).alias(n) for n, c in columns.items()))
+            .withColumns({n: c.over(F.col(n), keys, [_SLICE]) for n, c in columns.items()})
+        )
+        return (
+            self._with_slice(rows, "left")
+            .withColumns(near)
+            .join(F.broadcast(other_slices), slice_key, "left")
+            .select(
+                *rows.columns,
+                *(c.combine(F.col(f"_near_{n}"), F.col(n)).alias(n) for n, c in columns.items()),
+            )
+        )
+
+    def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
+        """Count the cuts at or before each row by binary search.
+
+        The steps are spelled out as projections. A higher-order function would end whole-stage
+        code generation, and every row would then be given its own copy of the array.
+        """
+        here, found = F.struct(*self.order), F.col(_SLICE)
+        rows = rows.join(F.broadcast(self.cuts), list(self.keys), how).withColumn(_SLICE, F.lit(0))
+        for step in (1 << bit for bit in reversed(range(self.most_cuts.bit_length()))):
+            passed = F.get(_CUTS, found + (step - 1)) <= here
+            rows = rows.withColumn(_SLICE, F.when(passed, found + step).otherwise(found))
+        return rows.drop(_CUTS)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -66,56 +140,7 @@ def with_running(
     scratch: Scratch | None = None,
     **columns: Running,
 ) -> DataFrame:
-    """Add `columns`, computed along `order` within each key. `order` must be unique in a key."""
+    """`Timelines.with_running` for rows that are costly to compute: they are stored first."""
     scratch = scratch or Scratch(rows.sparkSession)
-    rows, count = scratch.keep_measured(rows, F.count("*"))
-    cuts, most_cuts = _cuts(rows, count, keys, order, scratch)
-    if not most_cuts:
-        return rows.withColumns({name: c.over(c.value, keys, order) for name, c in columns.items()})
-
-    slice_key = [*keys, _SLICE]
-    other_slices = (
-        _number_slices(rows.join(F.broadcast(cuts), list(keys)), order, most_cuts)
-        .groupBy(*slice_key)
-        .agg(*(c.of_slice(order).alias(name) for name, c in columns.items()))
-        .withColumns({name: c.over(F.col(name), keys, [_SLICE]) for name, c in columns.items()})
-    )
-    return (
-        _number_slices(rows.join(F.broadcast(cuts), list(keys), "left"), order, most_cuts)
-        .withColumns({f"_near_{n}": c.over(c.value, slice_key, order) for n, c in columns.items()})
-        .join(F.broadcast(other_slices), slice_key, "left")
-        .select(
-            *rows.columns,
-            *(c.combine(F.col(f"_near_{n}"), F.col(n)).alias(n) for n, c in columns.items()),
-        )
-    )
-
-
-def _cuts(
-    rows: DataFrame, count: int, keys: Sequence[str], order: Sequence[str], scratch: Scratch
-) -> tuple[DataFrame | None, int | None]:
-    """The sorted cut points of each hot key, and the most that any key has."""
-    if count <= MIN_CUTS * SLICE_ROWS:
-        return None, None
-    sample = rows.select(*keys, *order).sample(min(1 / SLICE_ROWS, MAX_CUTS / 2 / count), seed=0)
-    cuts = (
-        sample.limit(MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
-        .where(f"size({_CUTS}) >= {MIN_CUTS}")
-    )
-    return scratch.keep_measured(cuts, F.max(F.size(_CUTS)))
-
-
-def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search.
-
-    The steps are spelled out as projections. A higher-order function would end whole-stage code
-    generation, and every row would then be given its own copy of the array.
-    """
-    here, found = F.struct(*order), F.col(_SLICE)
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        passed = F.get(_CUTS, found + (step - 1)) <= here
-        rows = rows.withColumn(_SLICE, F.when(passed, found + step).otherwise(found))
-    return rows.drop(_CUTS)
+    rows, count = scratch.keep_counted(rows)
+    return Timelines.of(rows, count, keys, order, scratch).with_running(rows, **columns)

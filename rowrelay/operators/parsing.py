@@ -5,7 +5,7 @@ or mistyped member is null and the others survive. Names are case-sensitive, and
 takes any value as its compact JSON text. Each function parses a message exactly once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from rowrelay.functions.binary import from_base64
 from rowrelay.functions.json_values import json_string
 from rowrelay.functions.rows import evaluated_once, quoted
-from rowrelay.model import OP, SOURCE_MS, SOURCE_TABLE, VALUE, Shape, event_schema
+from rowrelay.model import DELETE, DELETED, OP, SOURCE_MS, SOURCE_TABLE, VALUE, Shape, event_schema
 
 PAYLOAD = "payload"
 BEFORE, AFTER = "before", "after"
@@ -33,6 +33,7 @@ MEMBERS_AS_TEXT = MapType(StringType(), StringType())
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARSED = "_parsed"
+_ROW_PATHS = {Shape.BARE: [], Shape.WRAPPED: [PAYLOAD], Shape.ENVELOPE: [PAYLOAD, AFTER]}
 
 
 def message_text() -> Column:
@@ -40,21 +41,36 @@ def message_text() -> Column:
     return F.make_valid_utf8(F.col(VALUE).cast("string"))
 
 
-def with_document(messages: DataFrame, name: str, declared: DataType) -> DataFrame:
-    """Add the value, parsed as `declared`, as column `name`; null if it is not well-formed."""
+def with_document(
+    messages: DataFrame,
+    name: str,
+    declared: DataType,
+    path: Sequence[str] = (),
+    only_if: Column | None = None,
+) -> DataFrame:
+    """Add the member at `path`, parsed as `declared`, as column `name`.
+
+    The empty path stands for the whole value. The column is null if the value is not well-formed,
+    or if the message does not meet `only_if`, in which case it is not parsed.
+    """
+    document = _wire_type(declared)
+    for member in reversed(path):
+        document = StructType().add(member, document)
     # from_json stops at the end of the first value and can resume after a syntax error. Parsing
     # "[<value>,null]" makes it read to the very end: only a sound value gives two elements.
     framed = F.expr(f"concat('[', CAST({VALUE} AS STRING), ',null]')")
-    elements = F.from_json(framed, ArrayType(_wire_type(declared)), _STRICT_JSON)
-    document = F.expr(f"if(size({name}) = 2, {name}[0], NULL)")
-    parsed = messages.withColumn(name, evaluated_once(elements))
-    return parsed.withColumn(name, _from_wire(document, declared))
+    framed = framed if only_if is None else F.when(only_if, framed)
+    member = F.expr(f"if(size({name}) = 2, {'.'.join([f'{name}[0]', *path])}, NULL)")
+    parsed = messages.withColumn(name, F.from_json(framed, ArrayType(document), _STRICT_JSON))
+    parsed = parsed.withColumn(name, evaluated_once(member))
+    return _decoded(parsed, {name: declared})
 
 
-def with_payload(messages: DataFrame, name: str, declared: DataType) -> DataFrame:
+def with_payload(
+    messages: DataFrame, name: str, declared: DataType, only_if: Column | None = None
+) -> DataFrame:
     """Add the `payload` member, parsed as `declared`, as column `name`."""
-    parsed = with_document(messages, name, StructType().add(PAYLOAD, declared))
-    return parsed.withColumn(name, F.expr(f"{name}.{PAYLOAD}"))
+    return with_document(messages, name, declared, [PAYLOAD], only_if)
 
 
 def parse_events(
@@ -64,23 +80,14 @@ def parse_events(
 
     No message is dropped. The columns are named as `column_names` says.
     """
-    path = {Shape.BARE: [], Shape.WRAPPED: [PAYLOAD], Shape.ENVELOPE: [PAYLOAD, AFTER]}[shape]
-    nested = _wire_type(schema)
-    for member in reversed(path):
-        nested = StructType().add(member, nested)
     kept = messages.columns
     names = column_names(schema.names, kept)
     fields = (
-        with_document(messages, _PARSED, nested)
-        .select(*map(quoted, kept), ".".join([_PARSED, *path, "*"]))
+        with_document(messages, _PARSED, _wire_type(schema), _ROW_PATHS[shape])
+        .selectExpr(*map(quoted, kept), f"{_PARSED}.*")
         .toDF(*kept, *names.values())
     )
-    decoded = {
-        names[field.name]: _from_wire(F.col(quoted(names[field.name])), field.dataType)
-        for field in schema
-        if _holds_binary(field.dataType)
-    }
-    return fields.withColumns(decoded) if decoded else fields
+    return _decoded(fields, {names[field.name]: field.dataType for field in schema})
 
 
 def parse_envelopes(messages: DataFrame, row: StructType) -> DataFrame:
@@ -107,7 +114,7 @@ def parse_any_shape(messages: DataFrame, row: StructType, marker: str) -> DataFr
 
     A message is an envelope if it has an image, and is then read from the after image or, failing
     that, the before image. Otherwise the place of the struct member `marker` tells the shape.
-    Adds the columns of `row`, the operation and the source time; all null if no shape fits.
+    Adds the columns of `row` and the metadata, all of them null if no shape fits.
     """
     event = event_schema(row)
     payload = StructType([*event, *_envelope(row)])
@@ -137,7 +144,9 @@ def parse_any_shape(messages: DataFrame, row: StructType, marker: str) -> DataFr
                 for f in row
             ),
             by_shape(OP, f"{inner}.op").alias(OP),
+            by_shape(SOURCE_TABLE, f"{inner}.source.table").alias(SOURCE_TABLE),
             by_shape(SOURCE_MS, f"{inner}.source.ts_ms").alias(SOURCE_MS),
+            by_shape(DELETED, f"string({inner}.op <=> '{DELETE}')").alias(DELETED),
         )
     )
 
@@ -180,6 +189,16 @@ def _wire_type(declared: DataType) -> DataType:
     return VariantType() if isinstance(declared, BinaryType) else declared
 
 
+def _decoded(rows: DataFrame, declared: Mapping[str, DataType]) -> DataFrame:
+    """`rows` with the named columns turned from their wire types into the declared ones."""
+    columns = {
+        name: _from_wire(F.col(quoted(name)), data_type)
+        for name, data_type in declared.items()
+        if _holds_binary(data_type)
+    }
+    return rows.withColumns(columns) if columns else rows
+
+
 def _from_wire(value: Column, declared: DataType) -> Column:
     if isinstance(declared, BinaryType):
         return from_base64(json_string(value))

@@ -5,13 +5,14 @@ Text compares exactly, and null equals only null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.functions.rows import differing_fields, is_deleted
 from rowrelay.model import CREATE, DELETE, DELETED, OP, POSITION, SOURCE_MS, UPDATE
 from rowrelay.operators.changes import keyed_only
 from rowrelay.operators.parsing import AFTER, BEFORE
+from rowrelay.operators.skew import HotKeys
 
 
 def table_differences(
@@ -34,7 +35,9 @@ def as_findings(differences: DataFrame, keys: Sequence[str], values: Sequence[st
     )
 
 
-def as_change_events(differences: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def as_change_events(
+    differences: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
     """Differences as the events that turn the old table into the new one."""
     return differences.select(
         *keys,
@@ -51,31 +54,34 @@ def as_change_feed(differences: DataFrame, keys: Sequence[str], values: Sequence
 
 
 def preview_effects(
-    events: DataFrame, replica: DataFrame, keys: Sequence[str], values: Sequence[str]
+    events: DataFrame,
+    replica: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    hot: HotKeys = HotKeys(),
 ) -> DataFrame:
     """What each event, taken alone, would do to `replica`: insert, update, delete or none.
 
-    `events` may be a stream. `replica` flags its deleted rows; `stored_ms` is its source time.
+    `replica` flags its deleted rows; `stored_ms` is its source time. `hot` are the events' keys.
     """
     image = F.when(~is_deleted(), F.struct(*values))
     stored = replica.select(*keys, image.alias(BEFORE), F.col(SOURCE_MS).alias("stored_ms"))
+    offered = keyed_only(events, keys).select(*POSITION, *keys, image.alias(AFTER))
     effect = F.when(F.expr(f"{BEFORE} <=> {AFTER}"), "none")
     return (
-        keyed_only(events, keys)
-        .select(*POSITION, *keys, image.alias(AFTER))
-        .join(stored, list(keys), "left")
+        hot.join(offered, stored, keys, "left")
         .withColumn("effect", effect.otherwise(_kind("insert", "update", "delete")))
         .select(*POSITION, *keys, "effect", "stored_ms")
     )
 
 
-def _kind(appeared: str, changed: str, vanished: str):
+def _kind(appeared: str, changed: str, vanished: str) -> Column:
     return F.expr(
         f"""CASE WHEN {BEFORE} IS NULL THEN '{appeared}'
                  WHEN {AFTER} IS NULL THEN '{vanished}' ELSE '{changed}' END"""
     )
 
 
-def _shown(values: Sequence[str]):
+def _shown(values: Sequence[str]) -> list[Column]:
     """The row as it is afterwards, or as it was if it is gone."""
     return [F.expr(f"coalesce({AFTER}, {BEFORE}).{name}").alias(name) for name in values]

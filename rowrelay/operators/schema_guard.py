@@ -15,8 +15,9 @@ class SchemaMismatch(ValueError):
 
     def __init__(self, batch: StructType, target: StructType):
         self.batch_fields, self.target_fields = _fields(batch), _fields(target)
+        differing = self.batch_fields ^ self.target_fields
         super().__init__(
-            f"the batch does not match its target in {_listed(self.batch_fields ^ self.target_fields)}"
+            f"the batch does not match its target in {_listed(differing)}"
             f"; batch: {_listed(self.batch_fields)}; target: {_listed(self.target_fields)}"
         )
 

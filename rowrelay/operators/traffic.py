@@ -6,7 +6,7 @@ whose size follows the calendar, not the traffic.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import hour_start, lag_ms
@@ -23,7 +23,7 @@ from rowrelay.model import (
     VALUE,
 )
 from rowrelay.operators.changes import count_messages, each_position_once
-from rowrelay.sinks.scratch import Scratch
+from rowrelay.scratch import Scratch
 
 HOURS_PER_WEEK = 168
 
@@ -59,14 +59,15 @@ def forecast_volume(messages: DataFrame, start: date, hours: int = HOURS_PER_WEE
         "weeks": f"count_if(t < 0) OVER () / {HOURS_PER_WEEK}",
         "usual": "median(if(t < 0, actual, NULL)) OVER (PARTITION BY slot)",
         "seen": """CASE WHEN t >= 0 THEN NULL
-            WHEN abs(actual - usual) > 4 * sqrt(usual + 1) + usual / 4 THEN usual ELSE actual END""",
+            WHEN abs(actual - usual) > 4 * sqrt(usual + 1) + usual / 4 THEN usual
+            ELSE actual END""",
         "own": "avg(seen) OVER (PARTITION BY slot)",
         "pooled": """try_divide(avg(seen) OVER (PARTITION BY slot DIV 24)
             * avg(seen) OVER (PARTITION BY pmod(slot, 24)), avg(seen) OVER ())""",
         "noise": "avg(pow(seen - own, 2)) OVER () / greatest(weeks - 1, 1)",
         "trust": "greatest(0, 1 - try_divide(noise, avg(pow(own - pooled, 2)) OVER ()))",
         "rhythm": "coalesce(pooled + trust * (own - pooled), 0)",
-        # The trend compares each hour with the same hour of other weeks, so rhythm cannot pose as it.
+        # The trend compares an hour with the same one of other weeks, so rhythm cannot pose as it.
         "drift": "rhythm * (t - avg(if(t < 0, t, NULL)) OVER (PARTITION BY slot))",
         "slope": "regr_slope(seen - own, drift) OVER ()",
         "evidence": "regr_r2(seen - own, drift) OVER () * count(seen) OVER ()",
@@ -123,7 +124,8 @@ def feed_anomalies(profile: DataFrame, threshold: float = 4.5) -> DataFrame:
     metrics = [
         _metric(
             "messages",
-            "CASE WHEN messages > usual_messages THEN 'surge' WHEN messages = 0 THEN 'outage' ELSE 'slump' END",
+            """CASE WHEN messages > usual_messages THEN 'surge'
+                WHEN messages = 0 THEN 'outage' ELSE 'slump' END""",
             "messages",
             "usual_messages",
             "2 * (sqrt(messages) - sqrt(usual_messages))",

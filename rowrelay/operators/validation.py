@@ -4,10 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, VariantType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
 
 from rowrelay.functions.json_values import expected_kind, json_kind
-from rowrelay.functions.rows import evaluated_once, has_key, quoted
+from rowrelay.functions.rows import any_null, evaluated_once, has_key, quoted
 from rowrelay.model import ARRIVED, POSITION, VALUE
 from rowrelay.operators.changes import count_messages
 from rowrelay.operators.parsing import MEMBERS_AS_TEXT, PAYLOAD, with_document, with_payload
@@ -28,27 +28,23 @@ def validate_events(
     `add_keys` derives the `keys` from the parsed columns.
     """
     integers = [field.name for field in schema if isinstance(field.dataType, LongType)]
-    loose = [StructField(f.name, VariantType()) if f.name in integers else f for f in schema]
-    kinds = F.array(*(json_kind(F.col(quoted(name))) for name in integers)).cast("array<string>")
-    typed = {
-        name: F.expr(f"if(_kinds[{place}] = 'bigint', try_cast({quoted(name)} AS BIGINT), NULL)")
-        for place, name in enumerate(integers)
-    }
+    # Parsing turns a mistyped integer into null, so only those messages need a second look.
+    as_sent = StructType([StructField(name, StringType()) for name in integers])
+    mistyped = [f"({name} IS NULL AND _sent.{name} IS NOT NULL)" for name in map(quoted, integers)]
     reason = (
         F.when(F.expr(f"{VALUE} IS NULL"), "tombstone")
         .when(F.expr("_document IS NULL"), "malformed")
         .when(F.expr(f"_document.{PAYLOAD} IS NULL"), "wrong_shape")
         .when(~has_key(keys), "bad_key")
-        .when(F.expr("size(array_except(_kinds, array(NULL, 'null', 'bigint'))) > 0"), "bad_field")
+        .when(F.expr(" OR ".join(mistyped) or "false"), "bad_field")
     )
     return (
-        with_document(messages, "_document", StructType().add(PAYLOAD, StructType(loose)))
+        with_document(messages, "_document", StructType().add(PAYLOAD, schema))
         .select("*", f"_document.{PAYLOAD}.*")
-        .withColumn("_kinds", kinds)
-        .withColumns(typed)
         .transform(add_keys)
+        .transform(with_payload, "_sent", as_sent, only_if=any_null(integers))
         .withColumn(REASON, evaluated_once(reason))
-        .drop("_document", "_kinds")
+        .drop("_document", "_sent")
     )
 
 

@@ -25,7 +25,7 @@ from rowrelay.plans.inputs import (
     read_archive,
     read_customer_images,
 )
-from rowrelay.sinks.scratch import write_table
+from rowrelay.scratch import write_table
 from rowrelay.sources.tables import read_table, read_topic, spread
 
 MONDAYS = tuple(date(2025, 1, 13) + timedelta(weeks=week) for week in range(8))
@@ -35,7 +35,8 @@ PERSONAL = ("first_name", "last_name", "email", "phone")
 def decode_archive_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row's key as an integer, or the reason why it cannot be decoded."""
     decoded = with_key_from_sql(read_table(spark, data_dir, ARCHIVE), "id", KEY)
-    return decoded.select(*POSITION, KEY, key_status(F.col("id.value"), F.col(KEY)).alias("key_status"))
+    status = key_status(F.col("id.value"), F.col(KEY))
+    return decoded.select(*POSITION, KEY, status.alias("key_status"))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from rowrelay.files import OwnFolder
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import evaluated_once
-from rowrelay.model import METADATA_FIELDS, POSITION, TOPIC, VARIABLE_DECIMAL, Shape, event_schema
+from rowrelay.model import METADATA_FIELDS, POSITION, VARIABLE_DECIMAL, Shape, event_schema
 from rowrelay.operators.keys import decoded_key, with_key
 from rowrelay.operators.parsing import AFTER, BEFORE, parse_envelopes, parse_events, parse_metadata
+from rowrelay.scratch import shared_folder
 from rowrelay.sinks.batch_log import BatchLog
-from rowrelay.sinks.files import OwnFolder
-from rowrelay.sinks.keyed_table import KeyedTable, Layout
-from rowrelay.sinks.scratch import shared_folder
-from rowrelay.sources.tables import buckets_for, read_table, read_topic, spread, union_all
+from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.target import Layout
+from rowrelay.sources.replay import AnyOrderFeed
+from rowrelay.sources.tables import (
+    buckets_for,
+    read_table,
+    read_topic,
+    read_topics,
+    spread,
+    table_path,
+    union_all,
+)
 
 WRAPPED = "wrapped_messages"
 BARE = "bare_messages"
@@ -99,6 +109,11 @@ class Workspace:
         return KeyedTable.create(self.spark, self.path("table"), Layout(schema, keys, order_by))
 
 
+def stored_feed(spark: SparkSession, data_dir: str, topic: str) -> AnyOrderFeed:
+    """A topic as a stream, for a job whose result does not depend on delivery order."""
+    return AnyOrderFeed(spark, table_path(data_dir, topic))
+
+
 def customer_events(
     messages: DataFrame, only: Sequence[str] | None = None, shape: Shape = Shape.WRAPPED
 ) -> DataFrame:
@@ -151,6 +166,6 @@ def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_all_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of every topic, with their operation and source time."""
     return union_all(
-        parse_metadata(spread(read_topic(spark, data_dir, name)), shape).withColumn(TOPIC, F.lit(name))
+        parse_metadata(spread(read_topics(spark, data_dir, [name])), shape)
         for name, shape in TOPIC_SHAPES.items()
     )

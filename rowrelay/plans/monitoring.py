@@ -19,9 +19,10 @@ from rowrelay.plans.inputs import (
     read_all_metadata,
     read_archive,
     read_customer_events,
+    stored_feed,
 )
-from rowrelay.sources.replay import replay_by_day, replay_in_any_order
-from rowrelay.sources.tables import read_table, read_topic, read_topics, table_path
+from rowrelay.sources.replay import replay_by_day
+from rowrelay.sources.tables import read_table, read_topic, read_topics
 from rowrelay.streaming.aggregates import track_heavy_keys
 from rowrelay.streaming.console import log_batch_sizes
 from rowrelay.streaming.stream import subscribe
@@ -49,14 +50,14 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_keys(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """The most often changed customers, their share of the traffic and their number of partitions."""
+    """The most often changed customers, with their share of the traffic and their partitions."""
     return monitoring.hot_keys(read_customer_events(spark, data_dir, [KEY]), [KEY], top)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with at least 0.5% of a running stream's rows, from state of a fixed size."""
     work = Workspace(spark)
-    with replay_in_any_order(spark, table_path(data_dir, WRAPPED)) as feed:
+    with stored_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, [KEY])
         return track_heavy_keys(events, KEY, work.path("report"), share=0.005, error=0.001).read()
 

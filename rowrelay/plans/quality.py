@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.rows import is_deleted
 from rowrelay.model import DELETED, OP, POSITION, SOURCE_MS
-from rowrelay.operators import audits, reconcile
+from rowrelay.operators import audits, reconcile, topic_audits
 from rowrelay.operators.changes import keyed_only, latest_per_key
 from rowrelay.operators.graph import linked_groups
 from rowrelay.plans.inputs import (
     BUSINESS,
     BUSINESS_FIELDS,
+    ENCODED_KEY,
     EXTRACT_MS,
     KEY,
     REPLICA,
@@ -56,6 +57,23 @@ def stale_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stale_changes(read_customer_events(spark, data_dir, [KEY, SOURCE_MS]), [KEY])
 
 
+def keys_split_over_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose changes went to several partitions, and so may be applied out of order."""
+    return topic_audits.split_keys(read_customer_events(spark, data_dir, [KEY, SOURCE_MS]), [KEY])
+
+
+def mismatched_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes whose message key is missing, unreadable or that of another customer."""
+    events = read_customer_events(spark, data_dir, [KEY])
+    return topic_audits.mismatched_keys(events, ENCODED_KEY, KEY)
+
+
+def deletes_without_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes that no tombstone follows, so that a compacted topic never forgets the customer."""
+    events = read_customer_events(spark, data_dir, [KEY, DELETED])
+    return topic_audits.deletes_left_behind(events, [KEY])
+
+
 def reconcile_with_source(
     spark: SparkSession, data_dir: str, extract_ms: int = EXTRACT_MS
 ) -> DataFrame:
@@ -66,7 +84,8 @@ def reconcile_with_source(
     # A stored row has no position, and so loses to any event.
     stored = read_table(spark, data_dir, REPLICA).select(*columns)
     rows = applied.select(*columns, *POSITION).unionByName(stored, allowMissingColumns=True)
-    return reconcile.as_findings(_against_export(latest_per_key(rows, [KEY]), data_dir), [KEY], BUSINESS)
+    differences = _against_export(latest_per_key(rows, [KEY]), data_dir)
+    return reconcile.as_findings(differences, [KEY], BUSINESS)
 
 
 def diff_extract_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:

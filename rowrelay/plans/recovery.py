@@ -10,26 +10,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, POSITION, VALUE
-from rowrelay.operators.changes import target_schema
+from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, POSITION, VALUE, Shape
+from rowrelay.operators.changes import for_target, keyed_only, target_schema
 from rowrelay.operators.keys import with_key
+from rowrelay.operators.parsing import parse_any_shape
 from rowrelay.operators.validation import REASON, validate_events
 from rowrelay.plans.inputs import (
     BUSINESS,
     BUSINESS_FIELDS,
     CUSTOMER_EVENT,
+    CUSTOMER_ROW,
     ENCODED_KEY,
     KEY,
     REPLICA,
     REPLICA_COLUMNS,
     WRAPPED,
     Workspace,
+    stored_feed,
 )
 from rowrelay.plans.replication import flagged_changes
-from rowrelay.sinks.keyed_table import KeyedTable, Layout, NullKeyError
+from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.target import Layout, NullKeyError
 from rowrelay.sources.feeds import EARLIEST, LATEST
-from rowrelay.sources.replay import ReplayFeed, replay_by_day, replay_in_any_order
-from rowrelay.sources.tables import read_table, read_topic, table_path
+from rowrelay.sources.replay import ReplayFeed, replay_by_day
+from rowrelay.sources.tables import read_table, read_topic
 from rowrelay.streaming.replication import Policy, Replicator
 from rowrelay.streaming.routing import replicate_with_quarantine
 from rowrelay.streaming.stream import subscribe
@@ -133,6 +137,19 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select(*POSITION, REASON, size)
 
 
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate with a quarantine, then apply the rejects that merely had another topic's shape.
+
+    Each goes in at its original position, so it never overwrites a later change. Returns the table.
+    """
+    table, quarantine = _replicate_or_quarantine(spark, data_dir)
+    rejects = parse_any_shape(quarantine.read(), CUSTOMER_ROW, ENCODED_KEY)
+    events = with_key(rejects.where(f"shape != '{Shape.WRAPPED}'"), ENCODED_KEY, ENCODED_KEY)
+    changes = for_target(events, dict(zip(REPLICA_COLUMNS, CUSTOMER_EVENT.names)))
+    table.upsert(keyed_only(changes, [KEY]))
+    return table.read()
+
+
 def _replicate_or_quarantine(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, KeyedTable]:
     def checked(messages: DataFrame) -> DataFrame:
         events = validate_events(
@@ -142,7 +159,7 @@ def _replicate_or_quarantine(spark: SparkSession, data_dir: str) -> tuple[KeyedT
         return renamed.select(*MESSAGE_SCHEMA.names, *REPLICA_COLUMNS, REASON)
 
     work = Workspace(spark)
-    with replay_in_any_order(spark, table_path(data_dir, WRAPPED)) as feed:
+    with stored_feed(spark, data_dir, WRAPPED) as feed:
         stream = subscribe(feed, work.checkpoint).transform(checked)
         table = work.empty_table(stream.rows.select(*REPLICA_COLUMNS).schema)
         replicator = Replicator(table, work.batch_log())

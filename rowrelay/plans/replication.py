@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.functions.rows import is_deleted
+from rowrelay.functions.rows import any_null, is_deleted
 from rowrelay.model import DELETED, POSITION, SOURCE_MS, Shape
 from rowrelay.operators.changes import (
     DeleteRule,
@@ -42,12 +42,13 @@ from rowrelay.plans.inputs import (
     customer_events,
     customer_image,
     read_extract,
+    stored_feed,
 )
 from rowrelay.settings import ReplicationJob
 from rowrelay.sources.feeds import EARLIEST, LATEST, Start
 from rowrelay.sources.offsets import consumer_offsets
-from rowrelay.sources.replay import replay_by_day, replay_by_offset, replay_in_any_order
-from rowrelay.sources.tables import read_table, read_topic, table_path
+from rowrelay.sources.replay import replay_by_day, replay_by_offset
+from rowrelay.sources.tables import read_table, read_topic
 from rowrelay.streaming import merging
 from rowrelay.streaming.replication import Replicator
 from rowrelay.streaming.stream import subscribe
@@ -93,7 +94,8 @@ def replicate_bare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     def changes(messages: DataFrame) -> DataFrame:
         events = parse_events(messages, CUSTOMER_EVENT, Shape.BARE)
         keyed = with_key_from_sql(events, ENCODED_KEY, ENCODED_KEY)
-        return for_target(apply_delete_rule(keyed, DeleteRule.SKIP_BY_OPERATION), CUSTOMER_EVENT.names)
+        marked = apply_delete_rule(keyed, DeleteRule.SKIP_BY_OPERATION)
+        return for_target(marked, CUSTOMER_EVENT.names)
 
     return _replicate(spark, data_dir, BARE, changes, keys=[ENCODED_KEY], start=LATEST)
 
@@ -148,10 +150,9 @@ def bootstrap_then_catch_up(
 def replicate_stock_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the stock table from settings alone: a composite key, decimals and real deletes."""
     work = Workspace(spark)
-    job = ReplicationJob(
-        spark,
-        {
-            "source": {"type": "replay", "path": table_path(data_dir, STOCK)},
+    with stored_feed(spark, data_dir, STOCK) as topic:
+        settings = {
+            "source": {"type": "folder", "path": topic.path, "options": topic.options},
             "shape": "wrapped",
             "schema": STOCK_ROW.toDDL(),
             "columns": {
@@ -164,10 +165,10 @@ def replicate_stock_from_settings(spark: SparkSession, data_dir: str) -> DataFra
             "deletes": "remove",
             "target": {"type": "parquet", "path": work.path("table")},
             "checkpoint": work.checkpoint,
-        },
-    )
-    work.loaded_table(read_table(spark, data_dir, STOCK_REPLICA), STOCK_KEYS)
-    return job.run().read()
+        }
+        job = ReplicationJob(spark, settings)
+        work.loaded_table(read_table(spark, data_dir, STOCK_REPLICA), STOCK_KEYS)
+        return job.run().read()
 
 
 def replicate_with_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,8 @@ def batch_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     with replay_by_day(read_topic(spark, data_dir, WRAPPED)) as feed:
         changes = subscribe(feed, work.checkpoint).transform(mirror_changes)
         published = merging.publish_net_changes(changes, mirror, work.path("change_feed"))
-    return published.read().selectExpr("date(batch_label) AS batch_day", KEY, "change_type", *BUSINESS)
+    day = "date(batch_label) AS batch_day"
+    return published.read().selectExpr(day, KEY, "change_type", *BUSINESS)
 
 
 def merge_sparse_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,15 +203,20 @@ def merge_sparse_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [*BUSINESS, DELETED]
 
     def changes(messages: DataFrame) -> DataFrame:
-        events = with_payload(customer_events(messages, [KEY, *columns]), "sent", MEMBERS_AS_TEXT)
-        sets = {f.lower(): F.map_contains_key("sent", f) & ~is_deleted() for f in BUSINESS_FIELDS}
+        # A value shows that its member was sent. Only a null can be either sent or left out.
+        events, live = customer_events(messages, [KEY, *columns]), ~is_deleted()
+        events = with_payload(events, "sent", MEMBERS_AS_TEXT, only_if=live & any_null(BUSINESS))
+        sets = {
+            column: live & F.expr(f"{column} IS NOT NULL OR map_contains_key(sent, '{member}')")
+            for column, member in zip(BUSINESS, BUSINESS_FIELDS)
+        }
         return merging.with_stamps(events, sets | {DELETED: F.lit(True)})
 
     work = Workspace(spark)
     replica = read_table(spark, data_dir, REPLICA).select(KEY, *columns)
     stamped = merging.with_stamps(replica, dict.fromkeys(columns, F.lit(True)))
     table = work.loaded_table(stamped, order_by=())
-    with replay_in_any_order(spark, table_path(data_dir, WRAPPED)) as feed:
+    with stored_feed(spark, data_dir, WRAPPED) as feed:
         merging.merge_stamped_columns(subscribe(feed, work.checkpoint).transform(changes), table)
     return table.read().select(KEY, *columns)
 
@@ -222,7 +229,7 @@ def replicate_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         return for_target(events, [*REPLICA_COLUMNS, merging.EXTRA])
 
     work = Workspace(spark)
-    with replay_in_any_order(spark, table_path(data_dir, WRAPPED)) as feed:
+    with stored_feed(spark, data_dir, WRAPPED) as feed:
         stream = subscribe(feed, work.checkpoint).transform(changes)
         table = work.empty_table(stream.rows.select(*REPLICA_COLUMNS).schema)
         merging.replicate_widening(stream, Replicator(table, work.batch_log()))
@@ -252,7 +259,7 @@ def _replicate(
         # A job that wants new messages only has to be subscribed before the first one arrives.
         feed = replay_by_offset(read_topic(spark, data_dir, topic))
     else:
-        feed = replay_in_any_order(spark, table_path(data_dir, topic))
+        feed = stored_feed(spark, data_dir, topic)
     with feed:
         changes = subscribe(feed, work.checkpoint, start).transform(to_changes)
         if starting_rows is None:

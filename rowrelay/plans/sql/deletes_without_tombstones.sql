@@ -1,0 +1,7 @@
+SELECT DISTINCT msg_offset, msg_partition, id_numeric, msg_ts
+FROM wrapped_events
+SEMI JOIN (
+    SELECT msg_partition, max(msg_offset) AS msg_offset
+    FROM wrapped_messages WHERE msg_key IS NOT NULL GROUP BY msg_partition, msg_key
+) USING (msg_offset, msg_partition)
+WHERE __deleted = 'true'

@@ -1,8 +1,10 @@
 -- Every delivery read by the declared schemas, once for each place where a row can sit.
 SELECT
     topic, place, msg_offset, msg_partition, msg_ts, msg_value, doc, obj,
+    try_cast(regexp_extract(obj -> '$.ID.scale', '^-?[0-9]+$') AS INTEGER) AS id_scale,
     if(json_type(obj, '$.ID.value') = 'VARCHAR',
-       try_cast('0x' || hex(try(from_base64(obj ->> '$.ID.value'))) AS BIGINT), NULL) AS id_numeric,
+       hex(try(from_base64(obj ->> '$.ID.value'))), NULL) AS id_hex,
+    try_cast('0x' || id_hex AS BIGINT) AS id_numeric,
     obj ->> '$.FIRST_NAME' AS first_name,
     obj ->> '$.LAST_NAME' AS last_name,
     obj ->> '$.EMAIL' AS email,

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rowrelay.functions.clock import HOUR_MS, MINUTE_MS
 from rowrelay.model import ARRIVED, OP, POSITION, SOURCE_MS, TOPIC, Shape
 from rowrelay.operators.changes import DeleteRule, apply_delete_rule, for_target
-from rowrelay.operators.reconcile import preview_effects
 from rowrelay.plans.inputs import (
     BARE,
     BUSINESS,
@@ -20,11 +19,12 @@ from rowrelay.plans.inputs import (
     Workspace,
     customer_events,
     stock_events,
+    stored_feed,
 )
-from rowrelay.sources.replay import replay_by_day, replay_by_offset, replay_in_any_order
-from rowrelay.sources.tables import read_table, read_topic, read_topics, table_path, union_all
+from rowrelay.sources.replay import replay_by_day, replay_by_offset
+from rowrelay.sources.tables import read_table, read_topic, read_topics, union_all
 from rowrelay.streaming import aggregates, deduplication, intervals
-from rowrelay.streaming.comparison import match_feeds
+from rowrelay.streaming.comparison import dry_run, match_feeds
 from rowrelay.streaming.routing import LATE, divert_late_events
 from rowrelay.streaming.stream import subscribe
 
@@ -32,10 +32,10 @@ from rowrelay.streaming.stream import subscribe
 def stream_drop_resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the at-least-once customer feed into a log that holds each source change once."""
     work = Workspace(spark)
-    with replay_in_any_order(spark, table_path(data_dir, WRAPPED)) as feed:
+    with stored_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events)
         log = deduplication.drop_resent_changes(events, [KEY], BUSINESS, work.path("changes"))
-    return log.read().drop(deduplication.FINGERPRINT)
+    return log.read().drop(deduplication.FINGERPRINT, deduplication.TIMED)
 
 
 def stream_suppress_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_change_bursts(
 def stream_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of stock quantities, with late changes fitted into intervals already written."""
     work = Workspace(spark)
-    with replay_in_any_order(spark, table_path(data_dir, STOCK)) as feed:
+    with stored_feed(spark, data_dir, STOCK) as feed:
         events = subscribe(feed, work.checkpoint).transform(stock_events)
         history = intervals.maintain_history(events, STOCK_KEYS, ["quantity"], work.path("history"))
     return history.read().where("NOT deleted").drop("deleted", *POSITION)
@@ -93,21 +93,25 @@ def stream_warehouse_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     def changes(messages: DataFrame) -> DataFrame:
         return for_target(apply_delete_rule(stock_events(messages), DeleteRule.REMOVE), columns)
 
-    stock = work.loaded_table(read_table(spark, data_dir, STOCK_REPLICA).select(*columns), STOCK_KEYS)
-    with replay_in_any_order(spark, table_path(data_dir, STOCK)) as feed:
+    opening = read_table(spark, data_dir, STOCK_REPLICA).select(*columns)
+    stock, path = work.loaded_table(opening, STOCK_KEYS), work.path("totals")
+    with stored_feed(spark, data_dir, STOCK) as feed:
         stream = subscribe(feed, work.checkpoint).transform(changes)
-        totals = aggregates.maintain_totals(stream, stock, ["warehouse"], measures, work.path("totals"))
+        totals = aggregates.maintain_totals(stream, stock, ["warehouse"], measures, path)
     return totals.read().withColumnRenamed(aggregates.ROW_COUNT, "skus")
 
 
-def stream_compare_feeds(spark: SparkSession, data_dir: str, tolerance_ms: int = HOUR_MS) -> DataFrame:
-    """For each change on the unwrapped feed, its matches on the wrapped one within `tolerance_ms`."""
+def stream_compare_feeds(
+    spark: SparkSession, data_dir: str, tolerance_ms: int = HOUR_MS
+) -> DataFrame:
+    """For each change on the unwrapped feed, its timely matches on the wrapped one."""
     work, topics = Workspace(spark), [BARE, WRAPPED]
 
     def events(messages: DataFrame) -> DataFrame:
+        shares = {topic: messages.where(F.col(TOPIC) == topic) for topic in topics}
         return union_all(
-            customer_events(messages.where(F.col(TOPIC) == t), [KEY, OP, SOURCE_MS], TOPIC_SHAPES[t])
-            for t in topics
+            customer_events(share, [KEY, OP, SOURCE_MS], TOPIC_SHAPES[topic])
+            for topic, share in shares.items()
         )
 
     with replay_by_offset(read_topics(spark, data_dir, topics)) as feed:
@@ -117,9 +121,8 @@ def stream_compare_feeds(spark: SparkSession, data_dir: str, tolerance_ms: int =
 
 
 def stream_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the unwrapped feed against the replica, without writing to it: each event's effect."""
+    """What each event of the unwrapped feed would do to the replica, which stays as it is."""
     work, replica = Workspace(spark), read_table(spark, data_dir, REPLICA)
-    with replay_in_any_order(spark, table_path(data_dir, BARE)) as feed:
+    with stored_feed(spark, data_dir, BARE) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, shape=Shape.BARE)
-        effects = events.transform(preview_effects, replica, [KEY], BUSINESS)
-        return effects.write_files(work.path("effects"))
+        return dry_run(events, replica, [KEY], BUSINESS, work.path("effects")).read()

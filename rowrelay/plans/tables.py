@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rowrelay.files import Journal
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import is_deleted
 from rowrelay.model import DELETED, OP, POSITION, READ, SOURCE_MS
@@ -25,9 +26,9 @@ from rowrelay.plans.inputs import (
     read_extract,
 )
 from rowrelay.plans.replication import flagged_changes
-from rowrelay.sinks.files import Journal
-from rowrelay.sinks.keyed_table import KeyedTable, Layout, Snapshot
-from rowrelay.sinks.scratch import write_table
+from rowrelay.scratch import write_table
+from rowrelay.sinks.keyed_table import KeyedTable, Snapshot
+from rowrelay.sinks.target import Layout
 from rowrelay.sources.offsets import highest_offsets
 from rowrelay.sources.replay import replay_by_offset
 from rowrelay.sources.tables import buckets_for, read_table, read_topic, spread
@@ -63,7 +64,7 @@ def scan_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_soft_deletes(
     spark: SparkSession, data_dir: str, before: date = date(2025, 2, 1)
 ) -> DataFrame:
-    """Remove the rows flagged as deleted `before` a day; recent ones still guard against late changes."""
+    """Remove the rows flagged as deleted `before` a day; recent ones guard against late changes."""
     table = Workspace(spark).loaded_table(read_table(spark, data_dir, REPLICA))
     purged = table.delete_where(is_deleted() & (F.col(SOURCE_MS) < midnight_ms(before)))
     logger.info("purged %d flagged rows from %s", purged, table.path)

@@ -3,17 +3,28 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from rowrelay.functions.binary import scaled_decimal, signed_integer
-from rowrelay.model import ARRIVED, DELETED, MESSAGE_KEY, OP, POSITION, SOURCE_MS, TOPIC, VALUE, Shape
+from rowrelay.model import (
+    ARRIVED,
+    DELETED,
+    MESSAGE_KEY,
+    OP,
+    POSITION,
+    SOURCE_MS,
+    TOPIC,
+    VALUE,
+    Shape,
+)
 from rowrelay.operators import inference
-from rowrelay.operators.changes import each_position_once, keyed_only
+from rowrelay.operators.changes import each_position_once, for_target, keyed_only
 from rowrelay.operators.keys import with_key, with_key_if_present
 from rowrelay.operators.maintenance import compact_messages, snapshot_messages
 from rowrelay.operators.parsing import AFTER, PAYLOAD, message_text, parse_any_shape, parse_events
+from rowrelay.operators.routes import UNROUTED, Route
 from rowrelay.plans.inputs import (
     BARE,
     BUSINESS_FIELDS,
@@ -28,13 +39,14 @@ from rowrelay.plans.inputs import (
     WRAPPED,
     Workspace,
     read_extract,
+    stored_feed,
 )
-from rowrelay.sinks.scratch import Scratch, write_table
+from rowrelay.scratch import Scratch, write_table
 from rowrelay.sources.feeds import EARLIEST, LATEST, FolderFeed
-from rowrelay.sources.replay import replay_by_offset, replay_in_any_order
-from rowrelay.sources.tables import read_topic, read_topics, spread, table_path, union_all
+from rowrelay.sources.replay import replay_by_offset
+from rowrelay.sources.tables import read_topic, read_topics, spread, union_all
 from rowrelay.streaming.console import show_and_keep
-from rowrelay.streaming.routing import UNROUTED, Route, land_as_text, route_by_table
+from rowrelay.streaming.routing import land_as_text, route_by_table
 from rowrelay.streaming.stream import subscribe
 
 logger = logging.getLogger(__name__)
@@ -43,16 +55,18 @@ SHOWN_KEY = "ID_numeric"
 VALUE_BYTES = f"bigint(length({VALUE})) AS value_bytes"
 
 
-def inspect_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the customer topic on the console as decoded rows, and return one row per message."""
+def shown_changes(messages: DataFrame) -> DataFrame:
+    """Customer messages as an operator watches them: the decoded row, operation and flag."""
+    events = with_key(parse_events(messages, CUSTOMER_EVENT), ENCODED_KEY, SHOWN_KEY)
+    return for_target(events, [SHOWN_KEY, *BUSINESS_FIELDS, OP, DELETED])
 
-    def decoded(messages: DataFrame) -> DataFrame:
-        events = with_key(parse_events(messages, CUSTOMER_EVENT), ENCODED_KEY, SHOWN_KEY)
-        return events.select(SHOWN_KEY, *BUSINESS_FIELDS, OP, DELETED)
 
+def inspect_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the customer topic on the console as decoded rows, and return one row per message."""
     work = Workspace(spark)
-    with replay_in_any_order(spark, table_path(data_dir, WRAPPED)) as feed:
-        rows = subscribe(feed, work.checkpoint).transform(decoded)
+    with stored_feed(spark, data_dir, WRAPPED) as feed:
+        changes = subscribe(feed, work.checkpoint).transform(shown_changes)
+        rows = changes.transform(lambda shown: shown.drop(*POSITION))
         return show_and_keep(rows, work.path("transcript")).read()
 
 
@@ -77,12 +91,13 @@ def inspect_inferred_after_images(spark: SparkSession, data_dir: str) -> DataFra
         events = parse_events(rows, image, Shape.ENVELOPE).drop(VALUE)
         return with_key_if_present(events, ENCODED_KEY, SHOWN_KEY)
 
-    def text(name: str):
-        known = name in image.names
-        return inference.as_text(name, image[name].dataType) if known else F.lit(None).cast("string")
+    def text(name: str) -> Column:
+        if name not in image.names:
+            return F.lit(None).cast("string")
+        return inference.as_text(name, image[name].dataType)
 
     kept = [*POSITION, SHOWN_KEY, *(text(name).alias(name) for name in BUSINESS_FIELDS)]
-    with replay_in_any_order(spark, table_path(data_dir, ENVELOPES)) as feed:
+    with stored_feed(spark, data_dir, ENVELOPES) as feed:
         rows = subscribe(feed, work.checkpoint).transform(decoded)
         return show_and_keep(rows, work.path("transcript"), kept).read()
 
@@ -142,7 +157,8 @@ def normalize_mixed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = spread(read_topics(spark, data_dir, [WRAPPED, BARE, ENVELOPES]))
     events = with_key(parse_any_shape(messages, CUSTOMER_ROW, ENCODED_KEY), ENCODED_KEY, KEY)
     business = [f"{field} AS {field.lower()}" for field in BUSINESS_FIELDS]
-    log = keyed_only(events, [KEY]).selectExpr(TOPIC, *POSITION, "shape", KEY, *business, OP, SOURCE_MS)
+    columns = [TOPIC, *POSITION, "shape", KEY, *business, OP, SOURCE_MS]
+    log = keyed_only(events, [KEY]).selectExpr(*columns)
     return write_table(each_position_once(log), Workspace(spark).path("change_log"))
 
 
@@ -150,14 +166,17 @@ def decode_signed_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit cost of every stock change that has one, decoded exactly with its sign and scale."""
     messages = spread(read_topic(spark, data_dir, STOCK))
     events = parse_events(messages, StructType([STOCK_EVENT["UNIT_COST"]]))
-    costs = each_position_once(events.where("UNIT_COST IS NOT NULL").select(*POSITION, "UNIT_COST.*"))
-    return costs.select(
-        *POSITION, F.col("scale").alias("cost_scale"), signed_integer(F.col("value")).alias("unscaled")
-    ).withColumn("unit_cost", scaled_decimal(F.col("unscaled"), F.col("cost_scale"), DecimalType(38, 4)))
+    costs = events.where("UNIT_COST IS NOT NULL").select(*POSITION, "UNIT_COST.*")
+    cost = scaled_decimal(F.col("unscaled"), F.col("scale"), DecimalType(38, 4))
+    return (
+        each_position_once(costs)
+        .withColumn("unscaled", signed_integer(F.col("value")))
+        .select(*POSITION, F.col("scale").alias("cost_scale"), "unscaled", cost.alias("unit_cost"))
+    )
 
 
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the customer topic with only the newest message per message key, and list what is kept."""
+    """Write the customer topic with only the newest message per key, and list what is kept."""
     compacted = compact_messages(read_topic(spark, data_dir, WRAPPED))
     stored = write_table(compacted, Workspace(spark).path("topic"))
     return stored.selectExpr(*POSITION, VALUE_BYTES, "superseded")

@@ -4,8 +4,9 @@ import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from rowrelay.sinks.files import Location, OwnFolder
+from rowrelay.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,3 +60,7 @@ class Scratch:
         observation = Observation()
         kept = self.keep(rows.observe(observation, measure.alias("measure")))
         return kept, observation.get["measure"]
+
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like `keep`, and also return the number of rows."""
+        return self.keep_measured(rows, F.expr("count(*)"))

@@ -31,13 +31,15 @@ from rowrelay.operators.changes import (
 )
 from rowrelay.operators.parsing import parse_envelopes, parse_events
 from rowrelay.operators.schema_guard import require_same_columns
+from rowrelay.scratch import Scratch
 from rowrelay.sinks.batch_log import BatchLog
-from rowrelay.sinks.external import CatalogTarget, ConnectorTarget, Target
-from rowrelay.sinks.keyed_table import KeyedTable, Layout
+from rowrelay.sinks.external import CatalogTarget, ConnectorTarget
+from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.target import Layout, Target
 from rowrelay.sources.feeds import EARLIEST, LATEST, Feed, FolderFeed, KafkaFeed
-from rowrelay.sources.replay import DEFAULT_BATCHES, replay_by_offset
+from rowrelay.streaming.console import show_batch
 from rowrelay.streaming.replication import Policy, Replicator
-from rowrelay.streaming.stream import subscribe
+from rowrelay.streaming.stream import Stream, subscribe
 
 # For each section, the settings that it requires and those that it may have, with their types.
 _TOP_LEVEL = (
@@ -47,13 +49,13 @@ _TOP_LEVEL = (
 _SOURCES = {
     "kafka": (dict(servers=str, topic=str), dict(options=dict, follow=str)),
     "folder": (dict(path=str), dict(options=dict, follow=str)),
-    "replay": (dict(path=str), dict(batches=int)),
 }
 _TARGETS = {
     "parquet": (dict(path=str), dict(buckets=int, hash_columns=list, keep_versions=int)),
     "connector": (dict(format=str), dict(options=dict, create_options=dict)),
     "catalog": (dict(table=str), {}),
 }
+_COLUMN = (dict(field=str), dict(decode=str))
 _CHOICES = {
     "shape": [*Shape],
     "deletes": [*DeleteRule],
@@ -62,6 +64,7 @@ _CHOICES = {
     "on_error": [*Policy],
 }
 _METADATA = [field.name for field in METADATA_FIELDS]
+_ENCODED = VARIABLE_DECIMAL.simpleString()
 _DECIMAL = re.compile(r"decimal\((\d+), *(\d+)\)")
 
 
@@ -112,10 +115,7 @@ class ReplicationJob:
         options, follow = source.get("options"), source.get("follow")
         if source["type"] == "kafka":
             return KafkaFeed(self.spark, source["servers"], [source["topic"]], options, follow)
-        folder = FolderFeed(self.spark, source["path"], options, follow)
-        if source["type"] == "folder":
-            return folder
-        return replay_by_offset(folder.retained(), source.get("batches", DEFAULT_BATCHES))
+        return FolderFeed(self.spark, source["path"], options, follow)
 
     def open_target(self) -> Target:
         target, keys = self.settings["target"], self.settings["keys"]
@@ -135,6 +135,11 @@ class ReplicationJob:
             case _:
                 raise SettingsError(["a catalog table is created with the catalog's own DDL"])
 
+    def watch(self) -> None:
+        """Show each batch of changes on the console. The target and checkpoint are not touched."""
+        with Scratch(self.spark) as scratch:
+            self._subscribe(scratch.new_folder().path).for_each_batch(show_batch)
+
     def run(self) -> Target:
         """Replicate until caught up, or for ever if the source has `follow`. Returns the target."""
         settings, target = self.settings, self.open_target()
@@ -147,11 +152,13 @@ class ReplicationJob:
             Policy(settings.get("on_keyless", Policy.SKIP)),
             Policy(settings.get("on_error", Policy.STOP)),
         )
-        with self.open_feed() as feed:
-            messages = subscribe(feed, settings["checkpoint"], settings.get("start", EARLIEST))
-            replicator.run(messages.transform(self.changes))
+        replicator.run(self._subscribe(settings["checkpoint"]))
         return target
 
+    def _subscribe(self, checkpoint: str) -> Stream:
+        start = self.settings.get("start", EARLIEST)
+        return subscribe(self.open_feed(), checkpoint, start).transform(self.changes)
+
     def _target_columns(self, field: Callable[[str], Column]) -> Iterator[Column]:
         for name, column in self.columns.items():
             value, decode = field(column["field"]), column.get("decode")
@@ -177,15 +184,15 @@ class ReplicationJob:
         if reserved := set(self.row.names) & {*_METADATA, *MESSAGE_SCHEMA.names}:
             yield f"schema lists only the source table's columns, not {sorted(reserved)}"
         for name, column in self.columns.items():
-            if problems := list(_section_problems(f"columns.{name}.", column, dict(field=str), dict(decode=str))):
+            if problems := list(_section_problems(f"columns.{name}.", column, *_COLUMN)):
                 yield from problems
             elif column["field"] not in self.event.names:
                 yield f"column {name} reads {column['field']}, which the schema does not have"
             elif "decode" in column:
                 if column["decode"] != "key" and not _decimal_type(column["decode"]):
                     yield f'column {name} must decode as "key" or "decimal(p,s)"'
-                if self.event[column["field"]].dataType.simpleString() != VARIABLE_DECIMAL.simpleString():
-                    yield f"column {name} decodes a field that is no {VARIABLE_DECIMAL.simpleString()}"
+                if self.event[column["field"]].dataType.simpleString() != _ENCODED:
+                    yield f"column {name} decodes a field that is no {_ENCODED}"
 
     def _rule_problems(self) -> Iterator[str]:
         deletes, target = self.settings["deletes"], self.settings["target"]
@@ -199,7 +206,8 @@ class ReplicationJob:
             yield f'order "source_time" needs a column that stores {SOURCE_MS}'
         if self.order != "arrival" and target["type"] != "parquet":
             yield 'only a parquet target can keep an order other than "arrival"'
-        given = [self.settings["source"].get("path"), target.get("path"), self.settings["checkpoint"]]
+        source, checkpoint = self.settings["source"], self.settings["checkpoint"]
+        given = [source.get("path"), target.get("path"), checkpoint]
         folders = sorted(path.rstrip("/") + "/" for path in given if path)
         if any(inner.startswith(outer) for outer, inner in zip(folders, folders[1:])):
             yield "the source, target and checkpoint folders must lie apart"
@@ -221,12 +229,16 @@ def _refuse(problems) -> None:
 
 
 def _form_problems(settings: Mapping) -> Iterator[str]:
+    if not isinstance(settings, Mapping):
+        yield "the settings must be an object"
+        return
     yield from _section_problems("", settings, *_TOP_LEVEL)
     for name, kinds in (("source", _SOURCES), ("target", _TARGETS)):
         if isinstance(section := settings.get(name), dict):
             if section.get("type") in list(kinds):
                 required, optional = kinds[section["type"]]
-                yield from _section_problems(f"{name}.", section, required | {"type": str}, optional)
+                typed = required | {"type": str}
+                yield from _section_problems(f"{name}.", section, typed, optional)
             else:
                 yield f"{name}.type must be one of {', '.join(kinds)}"
     for name, choices in _CHOICES.items():

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rowrelay.files import Journal, Location
 from rowrelay.functions.rows import quoted
-from rowrelay.sinks.files import Journal, Location
 
 _ATTEMPT = "attempt"
 
@@ -34,7 +34,7 @@ class AppendLog:
         self._format = file_format
         self._data = (Location(spark, path) / "data").make_folder()
         self._journal = Journal(Location(spark, path) / "commits")
-        self._attempts: list[str] = []
+        self._commits: list[dict] = []
 
     def holds(self, token: str) -> bool:
         """Whether the batch named by `token` is the last one stored."""
@@ -52,7 +52,7 @@ class AppendLog:
         measures = [value.alias(name) for name, value in {"rows": F.count("*"), **notes}.items()]
         (
             rows.observe(measured, *measures)
-            .select(*self._columns, F.lit(attempt).alias(_ATTEMPT))
+            .selectExpr(*self._columns, f"'{attempt}' AS {_ATTEMPT}")
             .write.save(self._data.path, self._format, "append", [*self._partition_by, _ATTEMPT])
         )
         self._journal.append({"token": token, "attempt": attempt, "notes": measured.get})
@@ -65,16 +65,21 @@ class AppendLog:
         """The rows of the last batch stored, without listing the files of the others."""
         last = self._journal.last()
         if not (last and last["notes"]["rows"]):
-            return self._files([]).select(*self._columns)
+            return self._files([]).selectExpr(*self._columns)
         folders = self._data / f"{'*/' * len(self._partition_by)}{_ATTEMPT}={last['attempt']}"
-        return self._files([folders.path]).select(*self._columns)
+        return self._files([folders.path]).selectExpr(*self._columns)
+
+    def row_count(self) -> int:
+        return sum(commit["notes"]["rows"] for commit in self._finished())
 
     def read(self) -> DataFrame:
-        unread = range(len(self._attempts), self._journal.length())
-        self._attempts += [self._journal.read(number)["attempt"] for number in unread]
-        finished = ", ".join(f"'{attempt}'" for attempt in self._attempts) or "NULL"
+        attempts = ", ".join(f"'{commit['attempt']}'" for commit in self._finished()) or "NULL"
         files = self._files([self._data.path])
-        return files.where(f"{_ATTEMPT} IN ({finished})").select(*self._columns)
+        return files.where(f"{_ATTEMPT} IN ({attempts})").selectExpr(*self._columns)
+
+    def _finished(self) -> list[dict]:
+        self._commits += map(self._journal.read, range(len(self._commits), self._journal.length()))
+        return self._commits
 
     def _files(self, paths: list[str]) -> DataFrame:
         options = {"basePath": self._data.path} if paths else {}

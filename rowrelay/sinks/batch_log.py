@@ -5,8 +5,8 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowrelay.files import Journal, Location
 from rowrelay.operators.changes import latest_per_key
-from rowrelay.sinks.files import Journal, Location
 
 logger = logging.getLogger(__name__)
 

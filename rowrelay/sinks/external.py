@@ -5,28 +5,14 @@ Neither stores message positions, so across batches the later batch wins.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.rows import quoted
 from rowrelay.model import POSITION, REMOVE
-from rowrelay.sinks.keyed_table import Layout
-from rowrelay.sinks.scratch import Scratch
-
-
-class Target(Protocol):
-    """What replication needs from a table. `KeyedTable` is the built-in one."""
-
-    def layout(self) -> Layout:
-        """The table's current columns, key and ordering rule."""
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-
-    def merge(self, rows: DataFrame) -> object:
-        """Store rows that have distinct keys, evaluating `rows` once and in full."""
+from rowrelay.scratch import Scratch
+from rowrelay.sinks.target import Layout
 
 
 @dataclass(frozen=True)

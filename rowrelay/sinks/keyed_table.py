@@ -15,84 +15,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from rowrelay.functions.rows import has_key
-from rowrelay.model import MESSAGE_SCHEMA, POSITION, REMOVE
+from rowrelay.files import Journal, Location, OwnFolder
+from rowrelay.functions.rows import has_key, quoted
+from rowrelay.model import POSITION, REMOVE
 from rowrelay.operators.changes import latest_per_key
 from rowrelay.operators.schema_guard import require_columns
-from rowrelay.sinks.files import Journal, Location, OwnFolder
-
-BUCKET = "bucket"
-_VERSION = "_version"
+from rowrelay.operators.skew import salted_join
+from rowrelay.sinks.target import BUCKET, VERSION, Layout, NullKeyError
 
 # Reads slow down with the number of parts, so the newest ones are folded when there are this many.
 MAX_PARTS = 8
 # A first part of this many rows, and ten times the rest, is worth keeping out of a read's shuffle.
 LARGE_PART_ROWS = 1_000_000
-
-
-class NullKeyError(ValueError):
-    """Rows without a primary key were refused, and none of their batch was stored."""
-
-    def __init__(self, count: int):
-        super().__init__(f"refused {count} row(s) with a null key")
-        self.count = count
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The definition of a keyed table.
-
-    Of two rows with the same key, the one that is greater in `order_by` wins, null being lowest.
-    On a tie, or without `order_by`, the one written later wins. `order_by` may name the message
-    position even if the schema does not; it is then stored out of the readers' sight.
-    Rows are spread over `buckets` folders by `hash_columns`, which default to the whole key.
-    """
-
-    schema: StructType
-    keys: Sequence[str]
-    order_by: Sequence[str] = ()
-    buckets: int = 1
-    hash_columns: Sequence[str] = ()
-
-    def __post_init__(self):
-        names = self.schema.names
-        taken = [name.lower() for name in (*names, BUCKET, REMOVE, _VERSION)]
-        if len(set(taken)) < len(taken):
-            raise ValueError(f"{names} repeats a name or uses {BUCKET}, {REMOVE} or {_VERSION}")
-        if not self.keys or not set(self.keys) <= set(names):
-            raise ValueError(f"the key {list(self.keys)} must be one or more of {names}")
-        if not set(self.hash_columns) <= set(self.keys):
-            raise ValueError("hash columns must be key columns")
-        if not set(self.order_by) <= {*names, *POSITION}:
-            raise ValueError(f"cannot order by {list(self.order_by)}: unknown column")
-        if self.buckets < 1:
-            raise ValueError("a table needs at least one bucket")
-
-    @property
-    def hidden(self) -> list[StructField]:
-        return [MESSAGE_SCHEMA[name] for name in self.order_by if name not in self.schema.names]
-
-    def bucket(self) -> Column:
-        # The same hash as Spark's shuffle, so a task that follows a shuffle on the key holds few
-        # buckets and writes few files, with no second shuffle to arrange that.
-        return F.pmod(F.hash(*(self.hash_columns or self.keys)), F.lit(self.buckets))
-
-    def declared_schema(self) -> StructType:
-        """The schema with the key columns, and only those, marked as never null."""
-        return StructType([StructField(f.name, f.dataType, f.name not in self.keys) for f in self.schema])
-
-    def to_json(self) -> dict:
-        return {
-            "schema": self.declared_schema().jsonValue(),
-            "keys": list(self.keys),
-            "order_by": list(self.order_by),
-            "buckets": self.buckets,
-            "hash_columns": list(self.hash_columns or self.keys),
-        }
-
-    @classmethod
-    def from_json(cls, record: dict) -> "Layout":
-        return cls(**record | {"schema": StructType.fromJson(record["schema"])})
+# With more buckets than this, rows are shuffled by bucket, or each task would write a file to each.
+MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -128,12 +64,12 @@ class Snapshot:
         """
         layout = self.layout
         image = F.when(~F.col(REMOVE), F.struct(*layout.schema.names))
-        rank = F.struct(*layout.order_by, _VERSION)
+        rank = F.struct(*layout.order_by, VERSION)
         return (
             self._matching(self._scan(self.parts[-1:]).select(*layout.keys))
             .groupBy(*layout.keys)
             .agg(
-                F.max_by(image, F.when(F.col(_VERSION) < self.number, rank)).alias("before"),
+                F.max_by(image, F.when(F.col(VERSION) < self.number, rank)).alias("before"),
                 F.max_by(image, rank).alias("after"),
             )
             .where("NOT before <=> after")
@@ -153,12 +89,12 @@ class Snapshot:
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         stored = StructType([*self.layout.schema, *self.layout.hidden]).toNullable()
-        stored.add(REMOVE, BooleanType()).add(_VERSION, LongType()).add(BUCKET, IntegerType())
+        stored.add(REMOVE, BooleanType()).add(VERSION, LongType()).add(BUCKET, IntegerType())
         reader = self.data.spark.read.schema(stored)
         if parts:
             reader = reader.option("basePath", self.data.path)
         folders = [(self.data / part.folder).path for part in parts]
-        return reader.parquet(*folders).select(*stored.names)
+        return reader.parquet(*folders).selectExpr(*map(quoted, stored.names))
 
     def _matching(self, wanted: DataFrame) -> DataFrame:
         layout, stored = self.layout, self._scan(self.parts)
@@ -167,16 +103,19 @@ class Snapshot:
             typed = wanted.select(F.col(c).cast(layout.schema[c].dataType) for c in wanted.columns)
             (buckets,) = typed.agg(F.collect_set(layout.bucket())).first()
             stored = stored.where(F.col(BUCKET).isin(buckets))
-        return stored.join(wanted.distinct(), wanted.columns, "left_semi")
+        # A whole key has one row per part, but a part of the key can have any number.
+        whole_key = set(wanted.columns) == set(layout.keys)
+        most_rows = len(self.parts) if whole_key else sum(part.rows for part in self.parts)
+        return salted_join(stored, wanted.distinct(), wanted.columns, "left_semi", most_rows)
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         if len(self.parts) <= 1:
             return stored
-        return latest_per_key(stored, self.layout.keys, [*self.layout.order_by, _VERSION])
+        return latest_per_key(stored, self.layout.keys, [*self.layout.order_by, VERSION])
 
     def _visible(self, winners: DataFrame, with_bucket: bool = False) -> DataFrame:
-        extra = [BUCKET] if with_bucket else []
-        return winners.where(f"NOT {REMOVE}").select(*self.layout.schema.names, *extra)
+        columns = [*self.layout.schema.names, *([BUCKET] if with_bucket else [])]
+        return winners.where(f"NOT {REMOVE}").selectExpr(*map(quoted, columns))
 
 
 class KeyedTable:
@@ -264,7 +203,7 @@ class KeyedTable:
         count = current.read().where(condition).count()
         if count:
             kept = current.winners().where(F.col(REMOVE) | ~condition.eqNullSafe(True))
-            self._commit(self._with_part(_emptied(current), kept, rebalance=True))
+            self._commit(self._with_part(_emptied(current), kept))
         return count
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
@@ -277,7 +216,7 @@ class KeyedTable:
         """Move the rows into another number of buckets."""
         current = self.snapshot()
         resized = replace(_emptied(current), layout=replace(current.layout, buckets=buckets))
-        self._commit(self._with_part(resized, current.winners(), rebalance=True))
+        self._commit(self._with_part(resized, current.winners()))
 
     def compact(self) -> None:
         """Fold all parts into one, after which a read is a plain scan."""
@@ -285,17 +224,20 @@ class KeyedTable:
         if len(current.parts) > 1:
             self._fold(current, 0)
 
+    def folders_in_use(self, keep_versions: int) -> set[str]:
+        """The names of the folders under `data` that the newest `keep_versions` versions read."""
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        numbers = range(self._versions.length())[-keep_versions:]
+        return {part.folder for number in numbers for part in self.snapshot(number).parts}
+
     def clean_up(self, keep_versions: int) -> int:
         """Remove the parts that this handle wrote and none of the newest versions uses.
 
         A reader is safe while its snapshot is one of the last `keep_versions`. Parts written by
         earlier runs are left alone. Returns the number of parts removed.
         """
-        if keep_versions < 1:
-            raise ValueError("the newest version must be kept")
-        numbers = range(self._versions.length())[-keep_versions:]
-        used = {part.folder for number in numbers for part in self.snapshot(number).parts}
-        unused = self._written.keys() - used
+        unused = self._written.keys() - self.folders_in_use(keep_versions)
         for name in unused:
             self._written.pop(name).remove()
         return len(unused)
@@ -308,36 +250,20 @@ class KeyedTable:
         older = replace(current, number=current.number + 1, parts=current.parts[:start])
         return self._commit(self._with_part(older, rows))
 
-    def _with_part(self, draft: Snapshot, rows: DataFrame, rebalance: bool = False) -> Snapshot:
+    def _with_part(self, draft: Snapshot, rows: DataFrame) -> Snapshot:
         """Write `rows` as the newest part of a version that is not yet committed."""
-        layout, columns = draft.layout, rows.columns
-        require_columns(rows.schema, layout.schema)
-        stored = rows.select(
-            *layout.schema.names,
-            *(
-                field.name if field.name in columns else _null(field)
-                for field in layout.hidden
-            ),
-            F.expr(f"{REMOVE} <=> true" if REMOVE in columns else "false").alias(REMOVE),
-            F.lit(draft.number).cast("bigint").alias(_VERSION),
-            layout.bucket().alias(BUCKET),
-        )
-        if rebalance:
-            stored = stored.hint("rebalance", BUCKET)
+        stored = _as_stored(rows, draft.layout, draft.number)
+        measures = [F.expr("count(*)"), F.count_if(has_key(draft.layout.keys))]
         counts, folder = Observation(), OwnFolder(self._data, "_part=p")
         self._written[folder.name] = folder
-        (
-            stored.sortWithinPartitions(BUCKET, *layout.keys)
-            .observe(counts, F.count("*").alias("rows"), F.count_if(has_key(layout.keys)).alias("keyed"))
-            .write.partitionBy(BUCKET)
-            .parquet(folder.path)
-        )
+        stored.observe(counts, *measures).write.partitionBy(BUCKET).parquet(folder.path)
         written, keyed = counts.get.values()
-        if keyed < written or not written:
-            self._written.pop(folder.name).remove()
+        if written and keyed == written:
+            return replace(draft, parts=(*draft.parts, Part(folder.name, written)))
+        self._written.pop(folder.name).remove()
         if keyed < written:
             raise NullKeyError(written - keyed)
-        return replace(draft, parts=(*draft.parts, Part(folder.name, written))) if written else draft
+        return draft
 
     def _commit(self, snapshot: Snapshot) -> Snapshot:
         record = {
@@ -353,8 +279,20 @@ class KeyedTable:
         return self._last_seen
 
 
-def _null(field: StructField) -> Column:
-    return F.lit(None).cast(field.dataType).alias(field.name)
+def _as_stored(rows: DataFrame, layout: Layout, version: int) -> DataFrame:
+    """`rows` with the columns, and in the order, that a part has."""
+    require_columns(rows.schema, layout.schema)
+    hidden = [
+        f.name if f.name in rows.columns else f"{f.dataType.simpleString()}(NULL) AS {f.name}"
+        for f in layout.hidden
+    ]
+    removed = f"{REMOVE} <=> true" if REMOVE in rows.columns else "false"
+    marks = [f"{removed} AS {REMOVE}", f"{version}L AS {VERSION}"]
+    stored = rows.selectExpr(*map(quoted, layout.schema.names), *hidden, *marks)
+    stored = stored.withColumn(BUCKET, layout.bucket())
+    if layout.buckets > MAX_FILES_PER_TASK:
+        stored = stored.hint("rebalance", BUCKET)
+    return stored.sortWithinPartitions(BUCKET, *layout.keys)
 
 
 def _emptied(current: Snapshot) -> Snapshot:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rowrelay.files import Location
 from rowrelay.functions.clock import utc_time
 from rowrelay.model import ARRIVED, MESSAGE_KEY, MESSAGE_SCHEMA, OFFSET, PARTITION, TOPIC, VALUE
-from rowrelay.sinks.files import Location
 from rowrelay.sources.offsets import Offsets, at_or_after, load_offsets, offsets_after, save_offsets
 
 EARLIEST, LATEST = "earliest", "latest"
@@ -52,6 +52,9 @@ class Feed(ABC):
         """What a batch stands for, such as a day, if the feed cuts batches by meaning."""
         return None
 
+    def batch_done(self, batch_id: int) -> None:
+        """Called when a batch has been handled, before the stream looks for more messages."""
+
     def run(self, writer: DataStreamWriter) -> None:
         """Start a query on this feed and wait for it."""
         trigger = {"processingTime": self.follow} if self.follow else {"availableNow": True}

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowrelay.files import Location
 from rowrelay.model import OFFSET, PARTITION
-from rowrelay.sinks.files import Location
 
 Offsets = Mapping[int, int]
 

@@ -1,31 +1,44 @@
-"""Stored messages as a stream, for backfills and for running jobs where there is no broker."""
+"""Stored messages as a stream, for backfills and for running jobs where there is no broker.
+
+Spark's file source cuts batches between files. A stored topic whose files do not end where the
+batches should is therefore copied first, in one pass without a shuffle. Use these feeds in a
+`with` block, which frees the copy.
+"""
 
 import math
-from collections import deque
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rowrelay.files import Location
 from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, OFFSET, TOPIC
-from rowrelay.sinks.files import Location
-from rowrelay.sinks.scratch import Scratch
-from rowrelay.sources.feeds import Feed, FolderFeed
-from rowrelay.sources.tables import spread
+from rowrelay.scratch import Scratch
+from rowrelay.sources.feeds import FolderFeed
 
 DEFAULT_BATCHES = 3
+# Fewer messages than this are parsed in less time than it takes to start another task.
+MIN_FILE_ROWS = 5_000
 
 _SEGMENT = "segment"
 
 
+@dataclass(frozen=True)
+class Segment:
+    """The files of one batch, and what the batch stands for."""
+
+    folder: Location
+    label: str | None = None
+
+
 class ReplayFeed(FolderFeed):
-    """Delivers messages in batches with chosen boundaries.
+    """Delivers messages in batches with chosen boundaries, to one new checkpoint.
 
-    One parallel write sorts the messages into a folder per batch. The folders are then moved, one
-    per trigger, into the folder that the stream watches, so a batch can span any number of files
-    and tasks. The feed serves one checkpoint; use it in a `with` block to free its copy.
+    Messages are written to a folder per batch. Each folder is moved into the one that the stream
+    watches when the batch before it is done, so a batch can span any number of files and tasks.
     """
 
     keeps_copies_together = True
@@ -33,8 +46,8 @@ class ReplayFeed(FolderFeed):
     def __init__(self, spark: SparkSession, schema: StructType = MESSAGE_SCHEMA):
         self._scratch = Scratch(spark)
         self._inbox = self._scratch.new_folder().make_folder()
-        self._waiting: deque[Location] = deque()
-        self._labels: list[str | None] = []
+        self._segments: list[Segment] = []
+        self._delivered = self._done = 0
         super().__init__(spark, self._inbox.path, schema=schema)
 
     def __exit__(self, *error) -> None:
@@ -42,43 +55,90 @@ class ReplayFeed(FolderFeed):
 
     def add_by_offset(self, messages: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
         """Queue up to `batches` offset ranges of about equal size, in offset order."""
-        staged = self._stage(spread(messages), _offset_range(messages, batches))
-        for number in range(batches):
-            if (folder := staged / f"{_SEGMENT}={number}").exists():
-                self._queue(folder, None)
+        topic = F.col(TOPIC) if TOPIC in messages.columns else F.lit("")
+        shares = [(number + 1) / batches for number in range(batches)]
+        ends = F.percentile_approx(OFFSET, shares, 100 * batches)
+        topics = messages.groupBy(topic).agg(F.count("*"), ends).collect()
+        segment = F.lit(0)
+        for name, _, offsets in topics:
+            passed = " + ".join(f"int({OFFSET} > {offset})" for offset in offsets)
+            segment = F.when(topic == name, F.expr(passed)).otherwise(segment)
+        staged = self._stage(messages, segment, sum(count for _, count, _ in topics) / batches)
+        folders = (staged / f"{_SEGMENT}={number}" for number in range(batches))
+        self._segments += [Segment(folder) for folder in folders if folder.exists()]
 
     def add_by_day(self, messages: DataFrame, empty_days: bool = False) -> None:
         """Queue a batch per arrival day, labelled with it; with `empty_days`, quiet days too."""
-        day, seen = F.to_date(ARRIVED), Observation()
-        staged = self._stage(spread(messages).observe(seen, F.collect_set(day).alias("days")), day)
-        days = sorted(seen.get["days"])
-        if empty_days and days:
+        sizes = dict(messages.groupBy(F.to_date(ARRIVED)).count().collect())
+        if not sizes:
+            return
+        staged = self._stage(messages, F.to_date(ARRIVED), sum(sizes.values()) / len(sizes))
+        days = sorted(sizes)
+        if empty_days:
             days = [days[0] + timedelta(n) for n in range((days[-1] - days[0]).days + 1)]
-        for label in map(str, days):
-            if not (folder := staged / f"{_SEGMENT}={label}").exists():
+        for day in days:
+            folder = staged / f"{_SEGMENT}={day}"
+            if day not in sizes:
                 messages.limit(0).write.parquet(folder.path)
-            self._queue(folder, label)
+            self._segments.append(Segment(folder, str(day)))
 
     def label(self, batch_id: int) -> str | None:
-        return self._labels[batch_id] if batch_id < len(self._labels) else None
+        return self._segments[batch_id].label
+
+    def batch_done(self, batch_id: int) -> None:
+        self._done = batch_id + 1
+        self._deliver_next()
 
     def run(self, writer: DataStreamWriter) -> None:
         """Deliver what is queued. A batch that fails stays first in the queue for the next run."""
-        while self._waiting:
-            delivered = self._inbox / str(len(self._labels) - len(self._waiting))
-            if not delivered.exists():
-                self._waiting[0].move_to(delivered)
-            super().run(writer)
-            self._waiting.popleft()
-
-    def _stage(self, messages: DataFrame, segment: Column) -> Location:
+        # A sink that does not call `batch_done` gets one batch per start of its query.
+        while self._done < len(self._segments):
+            self._deliver_next()
+            query = writer.start()
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+            self._done = self._delivered
+
+    def _deliver_next(self) -> None:
+        if self._delivered == self._done < len(self._segments):
+            self._segments[self._delivered].folder.move_to(self._inbox / str(self._delivered))
+            self._delivered += 1
+
+    def _stage(self, messages: DataFrame, segment: Column, batch_rows: float) -> Location:
         staged = self._scratch.new_folder()
-        messages.withColumn(_SEGMENT, segment).write.partitionBy(_SEGMENT).parquet(staged.path)
+        file_rows = max(MIN_FILE_ROWS, batch_rows / _tasks_for(self.spark, batch_rows))
+        copy = _copy(messages.withColumn(_SEGMENT, segment), file_rows)
+        copy.partitionBy(_SEGMENT).parquet(staged.path)
         return staged
 
-    def _queue(self, folder: Location, label: str | None) -> None:
-        self._waiting.append(folder)
-        self._labels.append(label)
+
+class AnyOrderFeed(FolderFeed):
+    """Delivers the stored topic at `path` in about `batches` batches of whole files.
+
+    It suits jobs whose result does not depend on delivery order. A topic of enough files is
+    streamed where it lies, without a copy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, batches: int = DEFAULT_BATCHES):
+        self._scratch = Scratch(spark)
+        # By default the file source ignores files a week older than the newest it has seen.
+        super().__init__(spark, path, {"maxFileAge": "36500d"})
+        messages = self.retained()
+        files = len(messages.inputFiles())
+        if files < max(batches, spark.sparkContext.defaultParallelism):
+            rows = messages.count()
+            # Every split but one may add a short last file to those that are wanted.
+            short_files = messages.rdd.getNumPartitions() - 1
+            wanted = batches * _tasks_for(spark, rows / batches) - short_files
+            self.path = self._scratch.new_folder().path
+            _copy(messages, rows / max(batches, wanted)).parquet(self.path)
+            files = len(self.retained().inputFiles())
+        self.options["maxFilesPerTrigger"] = math.ceil(files / batches)
+
+    def __exit__(self, *error) -> None:
+        self._scratch.__exit__(*error)
 
 
 def replay_by_offset(messages: DataFrame, batches: int = DEFAULT_BATCHES) -> ReplayFeed:
@@ -95,27 +155,12 @@ def replay_by_day(messages: DataFrame, empty_days: bool = False) -> ReplayFeed:
     return feed
 
 
-def replay_in_any_order(spark: SparkSession, path: str, batches: int = DEFAULT_BATCHES) -> Feed:
-    """Replay a stored topic for a job whose result does not depend on delivery order.
+def _tasks_for(spark: SparkSession, batch_rows: float) -> int:
+    """How many files, at the least, a batch needs in order to keep the cores busy."""
+    return max(1, min(spark.sparkContext.defaultParallelism, int(batch_rows // MIN_FILE_ROWS)))
 
-    A topic of enough files is streamed where it lies, a share of them per batch, without a copy.
-    """
-    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_SCHEMA.names)
-    files = len(messages.inputFiles())
-    if files < max(batches, 2):
-        return replay_by_offset(messages, batches)
-    # By default the file source ignores files a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": math.ceil(files / batches), "maxFileAge": "36500d"}
-    return FolderFeed(spark, path, options)
-
-
-def _offset_range(messages: DataFrame, count: int) -> Column:
-    """The number of the quantile range that a message's offset falls in, within its topic."""
-    number = F.lit(0)
-    if count > 1:
-        topic = F.col(TOPIC) if TOPIC in messages.columns else F.lit("")
-        cuts = F.percentile_approx(OFFSET, [n / count for n in range(1, count)], 100 * count)
-        for name, offsets in messages.groupBy(topic.alias(TOPIC)).agg(cuts).collect():
-            passed = " + ".join(f"int({OFFSET} > {offset})" for offset in offsets)
-            number = F.when(topic == name, F.expr(passed)).otherwise(number)
-    return number
+
+def _copy(messages: DataFrame, file_rows: float) -> DataFrameWriter:
+    # Messages hardly ever repeat, so a dictionary would only be built and thrown away.
+    options = {"maxRecordsPerFile": math.ceil(file_rows), "parquet.enable.dictionary": False}
+    return messages.write.options(**options)

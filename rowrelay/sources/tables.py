@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rowrelay.model import MESSAGE_SCHEMA, TOPIC
 
-BYTES_PER_BUCKET = 4 << 30
+# About 4 GB at Spark's default split size.
+SPLITS_PER_BUCKET = 32
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,5 +48,4 @@ def spread(messages: DataFrame) -> DataFrame:
 
 def buckets_for(rows: DataFrame) -> int:
     """A bucket count for a table about as large as the scan `rows`; always a power of two."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return 1 << (size // BYTES_PER_BUCKET).bit_length()
+    return 1 << (rows.rdd.getNumPartitions() // SPLITS_PER_BUCKET).bit_length()

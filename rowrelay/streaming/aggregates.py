@@ -10,26 +10,27 @@ from rowrelay.functions.clock import HOUR_MS, period_start_ms
 from rowrelay.model import CREATE, DELETE, OP, POSITION, READ, REMOVE, SOURCE_MS, UPDATE
 from rowrelay.operators.changes import keyed_only
 from rowrelay.operators.parsing import AFTER, BEFORE
-from rowrelay.sinks.keyed_table import KeyedTable, Layout
+from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.target import Layout
 from rowrelay.streaming.merging import for_each_net_change
 from rowrelay.streaming.stream import Batch, Stream
 
 ROW_COUNT = "row_count"
 
-_COUNTED_OPERATIONS = {"n_creates": CREATE, "n_updates": UPDATE, "n_reads": READ, "n_deletes": DELETE}
+_COUNTED = {"n_creates": CREATE, "n_updates": UPDATE, "n_reads": READ, "n_deletes": DELETE}
 
 
 def count_operations_hourly(events: Stream, path: str) -> KeyedTable:
     """Keep the number of each operation per hour of source time in the table at `path`."""
-    known = ", ".join(f"'{code}'" for code in _COUNTED_OPERATIONS.values())
+    known = ", ".join(f"'{code}'" for code in _COUNTED.values())
 
     def counts(rows: DataFrame) -> DataFrame:
         return rows.groupBy(period_start_ms(F.col(SOURCE_MS), HOUR_MS).alias("hour_start_ms")).agg(
-            *(F.expr(f"count_if({OP} = '{c}') AS {name}") for name, c in _COUNTED_OPERATIONS.items()),
+            *(F.expr(f"count_if({OP} = '{code}') AS {name}") for name, code in _COUNTED.items()),
             F.expr(f"count(*) - count_if({OP} IN ({known})) AS n_other"),
         )
 
-    timed = events.transform(lambda rows: keyed_only(rows, [SOURCE_MS]).select(*POSITION, SOURCE_MS, OP))
+    timed = events.transform(keyed_only, [SOURCE_MS]).select(*POSITION, SOURCE_MS, OP)
     layout = Layout(counts(timed.rows).schema, ["hour_start_ms"])
     totals = KeyedTable.open_or_create(events.spark, path, layout)
 
@@ -83,7 +84,8 @@ def track_heavy_keys(events: Stream, key: str, path: str, share: float, error: f
     # is left for each side of the threshold.
     tracked, threshold = math.ceil(0.75 * 3.5 / (error / 2)), share - error / 2
     top = F.expr(f"approx_top_k({key}, {math.ceil(1 / (share - error))}, {tracked}) AS top")
-    sketched = events.transform(lambda rows: keyed_only(rows, [key]).agg(top, F.expr("count(*) AS n")))
+    seen = F.expr("count(*) AS n")
+    sketched = events.transform(lambda rows: keyed_only(rows, [key]).agg(top, seen))
 
     def heavy(summary: DataFrame) -> DataFrame:
         items = summary.selectExpr("n", "inline(top)").where(f"count >= {threshold} * n")

@@ -1,16 +1,20 @@
-"""Run two feeds of one source side by side."""
+"""Hold a feed against another feed, or against a stored table, without changing either."""
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rowrelay.model import ARRIVED, OP, POSITION, SOURCE_MS, TOPIC
+from rowrelay.model import ARRIVED, DELETED, OP, POSITION, SOURCE_MS, TOPIC
 from rowrelay.operators.changes import each_position_once, keyed_only
 from rowrelay.operators.matching import count_nearby
+from rowrelay.operators.reconcile import preview_effects
+from rowrelay.operators.skew import HotKeys, salted_join
 from rowrelay.sinks.append_log import AppendLog
-from rowrelay.sinks.keyed_table import KeyedTable, Layout
-from rowrelay.streaming.stream import Batch, Stream
+from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.target import Layout
+from rowrelay.streaming.stream import Batch, Stream, cached
 
 
 def match_feeds(
@@ -23,9 +27,7 @@ def match_feeds(
     logged under `path`, and a batch recomputes the changes that it has events of.
     """
     change = [*keys, SOURCE_MS, OP]
-    sightings = events.transform(
-        lambda rows: keyed_only(rows, change).select(TOPIC, *POSITION, ARRIVED, *change)
-    )
+    sightings = events.transform(keyed_only, change).select(TOPIC, *POSITION, ARRIVED, *change)
     seen = AppendLog(events.spark, f"{path}/seen", sightings.rows.schema)
     schema = sightings.rows.select(*POSITION, *keys).schema
     schema = schema.add("n_matches", LongType()).add("least_offset", LongType())
@@ -35,9 +37,28 @@ def match_feeds(
     def handle(batch: Batch) -> None:
         seen.append(each_position_once(batch.rows), batch.token, oldest_ms=F.min(SOURCE_MS))
         recent = seen.read().where(F.col(SOURCE_MS) >= seen.last_notes()["oldest_ms"])
-        touched = recent.join(seen.last_batch().select(*change).distinct(), change, "left_semi")
-        counted = count_nearby(each_position_once(touched), checked, change, tolerance_ms, batch.scratch)
-        matches.merge(counted, batch.token)
+        news = seen.last_batch().select(*change).distinct()
+        touched = salted_join(recent, news, change, "left_semi", seen.row_count())
+        once = touched if events.feed.keeps_copies_together else each_position_once(touched)
+        matches.merge(count_nearby(once, checked, change, tolerance_ms, batch.scratch), batch.token)
 
     sightings.for_each_batch(handle)
     return matches
+
+
+def dry_run(
+    events: Stream, replica: DataFrame, keys: Sequence[str], values: Sequence[str], path: str
+) -> AppendLog:
+    """Log at `path` what each keyed event would do to `replica`, which is only read."""
+    keyed = events.transform(keyed_only, keys).select(*POSITION, *keys, *values, DELETED)
+    log = AppendLog(events.spark, path, preview_effects(keyed.rows, replica, keys, values).schema)
+
+    def handle(batch: Batch) -> None:
+        with cached(batch.rows) as rows:
+            hot = HotKeys.of(rows, keys, rows.count())
+            # Narrowed by a small batch, which Spark broadcasts, a large replica is never shuffled.
+            touched = replica.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+            log.append(preview_effects(rows, touched, keys, values, hot), batch.token)
+
+    keyed.for_each_batch(handle)
+    return log

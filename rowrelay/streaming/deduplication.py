@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from rowrelay.functions.rows import is_deleted, row_state
 from rowrelay.model import OFFSET, OP, POSITION, SOURCE_MS
 from rowrelay.operators.changes import keyed_only
-from rowrelay.operators.ordered import before, with_running
+from rowrelay.operators.ordered import Timelines, before
 from rowrelay.sinks.append_log import AppendLog
-from rowrelay.sinks.keyed_table import KeyedTable, Layout
+from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.target import Layout
 from rowrelay.streaming.stream import Batch, Stream
 
 FINGERPRINT = "fingerprint"
+TIMED = "timed"
+
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
 def drop_resent_changes(
@@ -30,10 +38,10 @@ def drop_resent_changes(
     skip the older files.
     """
     change = [*keys, SOURCE_MS, OP, *values]
-    changes = events.transform(
-        lambda rows: keyed_only(rows, keys).select(*change, _fingerprint(F.struct(*change)))
-    )
-    log = AppendLog(events.spark, path, changes.rows.schema)
+    marks = [_fingerprint(F.struct(*change)), F.expr(f"{SOURCE_MS} IS NOT NULL AS {TIMED}")]
+    changes = events.transform(keyed_only, keys).select(*change, *marks)
+    # Changes without a time are read for every batch, so they are kept in files of their own.
+    log = AppendLog(events.spark, path, changes.rows.schema, partition_by=[TIMED])
 
     def handle(batch: Batch) -> None:
         fresh, oldest = batch.scratch.keep_measured(batch.rows.distinct(), F.min(SOURCE_MS))
@@ -56,23 +64,18 @@ def suppress_unchanged(
     events passed on, and a fingerprint of each key's current row, are kept under `path`.
     """
     columns = [*POSITION, *keys, *values, is_deleted().alias("is_deleted")]
-    states = events.transform(
-        lambda rows: keyed_only(rows, keys).select(*columns, _fingerprint(row_state(values)))
-    )
+    states = events.transform(keyed_only, keys).select(*columns, _fingerprint(row_state(values)))
     log = AppendLog(events.spark, f"{path}/passed", states.rows.schema)
     layout = Layout(states.rows.select(*keys, FINGERPRINT).schema, keys)
     current = KeyedTable.open_or_create(events.spark, f"{path}/current", layout)
 
     def handle(batch: Batch) -> None:
         if not log.holds(batch.token):
-            rows = batch.scratch.keep(batch.rows)
+            rows, count = batch.scratch.keep_counted(batch.rows)
             # A stored state has no position, and so sorts before the batch's events.
             stored = current.snapshot().lookup(rows.select(*keys))
-            timeline = with_running(
+            timeline = Timelines.of(rows, count, keys, POSITION, batch.scratch).with_running(
                 rows.unionByName(stored, allowMissingColumns=True),
-                keys,
-                POSITION,
-                batch.scratch,
                 earlier=before("nearest", FINGERPRINT),
             )
             passed = timeline.where(f"{OFFSET} IS NOT NULL AND NOT {FINGERPRINT} <=> earlier")
@@ -85,5 +88,4 @@ def suppress_unchanged(
 
 def _fingerprint(values: Column) -> Column:
     """SHA-256 of a struct's JSON, in which no two different sets of values read the same."""
-    exact_times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.unhex(F.sha2(F.to_json(values, exact_times | {"timeZone": "UTC"}), 256)).alias(FINGERPRINT)
+    return F.unhex(F.sha2(F.to_json(values, _EXACT_TIMES), 256)).alias(FINGERPRINT)

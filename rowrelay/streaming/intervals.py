@@ -13,7 +13,8 @@ from rowrelay.functions.rows import is_deleted
 from rowrelay.model import POSITION, REMOVE, SOURCE_MS
 from rowrelay.operators.changes import keyed_only, latest_per_key
 from rowrelay.operators.ordered import after, with_running
-from rowrelay.sinks.keyed_table import KeyedTable, Layout
+from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.target import Layout
 from rowrelay.streaming.stream import Batch, Stream
 
 
@@ -36,7 +37,7 @@ def maintain_bursts(events: Stream, keys: Sequence[str], gap_ms: int, path: str)
         )
 
     needed = [*keys, SOURCE_MS]
-    timed = events.transform(lambda rows: keyed_only(rows, needed).select(*POSITION, *needed))
+    timed = events.transform(keyed_only, needed).select(*POSITION, *needed)
     layout = Layout(spans(timed.rows).schema, [*keys, "start_ms"])
     bursts = KeyedTable.open_or_create(events.spark, path, layout)
 
@@ -56,30 +57,24 @@ def maintain_history(
 
     Of events with equal source time the last by position counts. A delete is stored too, marked
     `deleted`, because a late event may yet have to end at it. A batch reconsiders only the
-    intervals that reach past its earliest event of their key, and writes those that change.
+    intervals of its keys that reach past its earliest event, and writes those that change.
     """
     point = [*keys, "valid_from_ms"]
-    points = events.transform(
-        lambda rows: keyed_only(rows, [*keys, SOURCE_MS]).select(
-            *keys,
-            F.expr(f"{SOURCE_MS} AS valid_from_ms"),
-            F.expr("CAST(NULL AS BIGINT) AS valid_to_ms"),
-            *values,
-            is_deleted().alias("deleted"),
-            *POSITION,
-        )
+    points = events.transform(keyed_only, [*keys, SOURCE_MS]).select(
+        *keys,
+        F.expr(f"{SOURCE_MS} AS valid_from_ms"),
+        F.expr("CAST(NULL AS BIGINT) AS valid_to_ms"),
+        *values,
+        is_deleted().alias("deleted"),
+        *POSITION,
     )
     history = KeyedTable.open_or_create(events.spark, path, Layout(points.rows.schema, point))
 
     def handle(batch: Batch) -> None:
-        new = batch.scratch.keep(latest_per_key(batch.rows, point))
-        reached = (
-            history.snapshot()
-            .lookup(new.select(*keys))
-            .join(new.groupBy(*keys).agg(F.expr("min(valid_from_ms) AS since_ms")), list(keys))
-            .where("valid_to_ms IS NULL OR valid_to_ms > since_ms")
-            .drop("since_ms")
-        )
+        last_events = latest_per_key(batch.rows, point)
+        new, since_ms = batch.scratch.keep_measured(last_events, F.min("valid_from_ms"))
+        stored, ends_ms = history.snapshot().lookup(new.select(*keys)), F.col("valid_to_ms")
+        reached = stored.where(ends_ms.isNull() | (ends_ms > since_ms))
         timeline = with_running(
             latest_per_key(_tagged_union(reached, new), point),
             keys,
@@ -95,7 +90,8 @@ def maintain_history(
 
 
 def _tagged_union(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    tagged = new.selectExpr("*", "true AS is_new")
+    return stored.selectExpr("*", "false AS is_new").unionByName(tagged)
 
 
 def _join_spans(stored: DataFrame, new: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:

@@ -32,12 +32,8 @@ def with_stamps(rows: DataFrame, sets: dict[str, Column]) -> DataFrame:
 
     Rows that have no position, such as a table's starting rows, get the lowest stamp there is.
     """
-    position = F.struct(
-        *(
-            name if name in rows.columns else F.lit(None).cast(MESSAGE_SCHEMA[name].dataType).alias(name)
-            for name in POSITION
-        )
-    )
+    nowhere = [F.lit(None).cast(MESSAGE_SCHEMA[name].dataType).alias(name) for name in POSITION]
+    position = F.struct(*(POSITION if set(POSITION) <= set(rows.columns) else nowhere))
     return rows.withColumns({stamp_name(c): F.when(is_set, position) for c, is_set in sets.items()})
 
 
@@ -64,10 +60,12 @@ def merge_stamped_columns(changes: Stream, table: KeyedTable) -> None:
 
 def with_extra_members(messages: DataFrame, declared: StructType) -> DataFrame:
     """Add a map of the payload's undeclared source columns, as text or compact JSON."""
-    return with_payload(messages, EXTRA, MEMBERS_AS_TEXT).withColumn(
-        EXTRA,
-        F.map_filter(EXTRA, lambda name, _: ~name.isin(declared.names) & name.rlike(SOURCE_COLUMN_NAME)),
-    )
+
+    def is_extra(name: Column, value: Column) -> Column:
+        return ~name.isin(declared.names) & name.rlike(SOURCE_COLUMN_NAME)
+
+    members = with_payload(messages, EXTRA, MEMBERS_AS_TEXT)
+    return members.withColumn(EXTRA, F.map_filter(EXTRA, is_extra))
 
 
 def replicate_widening(changes: Stream, replicator: Replicator, max_added: int = 1000) -> None:
@@ -85,7 +83,7 @@ def replicate_widening(changes: Stream, replicator: Replicator, max_added: int =
             seen = {name for (name,) in names.distinct().take(max_added + 1)}
             new = sorted(seen.difference(known))
             if len(known) + len(new) > max_added:
-                raise ValueError(f"batch {batch.id} would widen the table by over {max_added} columns")
+                raise ValueError(f"batch {batch.id} would leave over {max_added} added columns")
             if new:
                 table.add_columns([StructField(ADDED_PREFIX + name, StringType()) for name in new])
             added = [f"{EXTRA}['{name}'] AS {ADDED_PREFIX}{name}" for name in (*known, *new)]
@@ -96,7 +94,8 @@ def replicate_widening(changes: Stream, replicator: Replicator, max_added: int =
 
 def added_members(schema: StructType) -> list[str]:
     """The source names of the columns that `replicate_widening` has added."""
-    return [name.removeprefix(ADDED_PREFIX) for name in schema.names if name.startswith(ADDED_PREFIX)]
+    added = [name for name in schema.names if name.startswith(ADDED_PREFIX)]
+    return [name.removeprefix(ADDED_PREFIX) for name in added]
 
 
 def for_each_net_change(

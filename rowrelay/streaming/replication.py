@@ -10,8 +10,7 @@ from rowrelay.functions.rows import has_key, quoted
 from rowrelay.model import IGNORE, POSITION, REMOVE
 from rowrelay.operators.schema_guard import require_same_columns
 from rowrelay.sinks.batch_log import BatchLog, BatchReport
-from rowrelay.sinks.external import Target
-from rowrelay.sinks.keyed_table import Layout, NullKeyError
+from rowrelay.sinks.target import Layout, NullKeyError, Target
 from rowrelay.streaming.stream import Batch, Stream
 
 EMPTY, WRITTEN, FAILED = "empty", "written", "failed"

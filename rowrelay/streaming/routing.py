@@ -1,29 +1,21 @@
 """Send each message of a stream to where it belongs, losing none and storing none twice."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rowrelay.model import (
-    ARRIVED,
-    MESSAGE_KEY,
-    MESSAGE_SCHEMA,
-    POSITION,
-    SOURCE_MS,
-    SOURCE_TABLE,
-    VALUE,
-)
-from rowrelay.operators.parsing import message_text, parse_events
+from rowrelay.model import ARRIVED, MESSAGE_KEY, MESSAGE_SCHEMA, POSITION, SOURCE_MS, VALUE
+from rowrelay.operators.parsing import message_text
+from rowrelay.operators.routes import UNROUTED, Route, rows_of_route, split_by_route
 from rowrelay.operators.validation import REASON
 from rowrelay.sinks.append_log import AppendLog
-from rowrelay.sinks.keyed_table import KeyedTable, Layout
+from rowrelay.sinks.keyed_table import KeyedTable
+from rowrelay.sinks.target import Layout
 from rowrelay.streaming.replication import Replicator
 from rowrelay.streaming.stream import Batch, Stream, cached
 
-UNROUTED = "unrouted"
 LATE, ON_TIME = "late", "on_time"
 
 
@@ -56,40 +48,23 @@ def landed_messages(lines: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Route:
-    """The messages that name `source_table`, and the schema of their events."""
-
-    source_table: str
-    schema: StructType
-
-
-def route_by_table(messages: Stream, routes: Mapping[str, Route], path: str) -> dict[str, AppendLog]:
+def route_by_table(
+    messages: Stream, routes: Mapping[str, Route], path: str
+) -> dict[str, AppendLog]:
     """Append each wrapped message, parsed, to the log `path/<route>` of its source table.
 
     What no route claims goes to the log `unrouted` with its original bytes. Returns the logs.
     """
-    columns = messages.rows.columns
-    names = F.create_map(*(F.lit(text) for n, r in routes.items() for text in (r.source_table, n)))
-    route = F.coalesce(F.try_element_at(names, F.col(SOURCE_TABLE)), F.lit(UNROUTED)).alias("route")
-    table_only = StructType().add(SOURCE_TABLE, StringType())
-    routed = messages.transform(lambda rows: parse_events(rows, table_only).select(*columns, route))
-
-    def share(rows: DataFrame, name: str) -> DataFrame:
-        own = rows.where(F.col("route") == name).select(*columns)
-        if name == UNROUTED:
-            return own
-        return parse_events(own, routes[name].schema).drop(MESSAGE_KEY, VALUE)
-
+    routed = messages.transform(split_by_route, routes)
     logs = {
-        name: AppendLog(messages.spark, f"{path}/{name}", share(routed.rows, name).schema)
+        name: AppendLog(messages.spark, f"{path}/{name}", rows_of_route(routed.rows, name).schema)
         for name in (*routes, UNROUTED)
     }
 
     def handle(batch: Batch) -> None:
-        sorted_out = batch.scratch.keep(batch.rows, partition_by=["route"])
-        for name, log in logs.items():
-            log.append(share(sorted_out, name), batch.token)
+        with cached(batch.rows) as rows:
+            for name, log in logs.items():
+                log.append(rows_of_route(rows, name), batch.token)
 
     routed.for_each_batch(handle, once_per_position=True)
     return logs

@@ -3,14 +3,15 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rowrelay.files import Location
 from rowrelay.operators.changes import each_position_once
-from rowrelay.sinks.files import Location
-from rowrelay.sinks.scratch import Scratch
+from rowrelay.scratch import Scratch
 from rowrelay.sources.feeds import EARLIEST, Feed, Start
 
 
@@ -47,6 +48,9 @@ class Stream:
     def transform(self, operator: Callable[..., DataFrame], *args, **kwargs) -> "Stream":
         return replace(self, rows=operator(self.rows, *args, **kwargs))
 
+    def select(self, *columns: Column | str) -> "Stream":
+        return replace(self, rows=self.rows.select(*columns))
+
     def for_each_batch(
         self, handle: Callable[[Batch], None], once_per_position: bool = False, mode: str = "append"
     ) -> None:
@@ -60,15 +64,15 @@ class Stream:
         errors = []
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
-            query_id = (Location(self.spark, self.checkpoint) / "metadata").read_json()["id"]
+            token, label = f"{self._query_id}/{batch_id}", self.feed.label(batch_id)
             try:
                 with Scratch(self.spark) as scratch:
                     rows = each_position_once(rows) if within_batch else rows
-                    label = self.feed.label(batch_id)
-                    handle(Batch(rows, batch_id, f"{query_id}/{batch_id}", label, scratch))
+                    handle(Batch(rows, batch_id, token, label, scratch))
             except Exception as error:
                 errors.append(error)
                 raise
+            self.feed.batch_done(batch_id)
 
         stream = each_position_once(self.rows) if across_batches else self.rows
         try:
@@ -85,6 +89,11 @@ class Stream:
         self._run(self.rows.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(self.rows.schema).parquet(path)
 
+    @cached_property
+    def _query_id(self) -> str:
+        """The id that Spark gave the checkpoint when a query first started on it."""
+        return (Location(self.spark, self.checkpoint) / "metadata").read_json()["id"]
+
     def _run(self, writer: DataStreamWriter) -> None:
         self.feed.run(writer.option("checkpointLocation", self.checkpoint))
 
