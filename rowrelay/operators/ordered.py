@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from rowrelay.operators import skew
 from rowrelay.scratch import Scratch
 
-# The bound on everything broadcast here. Slices grow once the input would need more cuts.
+# The bound on the cuts, which are broadcast. Slices grow once the input would need more of them.
 MAX_CUTS = 65_536
 
-_SLICE, _CUTS = "_slice", "_cuts"
+_KEY, _HASH, _SLICE, _CUTS = "_key", "_hash", "_slice", "_cuts"
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def after(fold: str, value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Timelines:
-    """The rows of each key along `order`, which is unique in a key, and where hot keys are cut."""
+    """Where hot keys are cut along `order`: columns of numbers that are unique within a key."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -81,10 +81,10 @@ class Timelines:
         if not skew.may_have_hot_keys(row_count):
             return cls(keys, order)
         cuts = (
-            rows.select(*keys, *order)
+            rows.select(F.xxhash64(*keys).alias(_HASH), *order)
             .sample(min(1 / skew.ROWS_PER_SAMPLE, MAX_CUTS / 2 / row_count), seed=0)
             .limit(MAX_CUTS)
-            .groupBy(*keys)
+            .groupBy(_HASH)
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_CUTS))
             .where(f"size({_CUTS}) >= {skew.MIN_SAMPLES}")
         )
@@ -97,22 +97,23 @@ class Timelines:
 
     def with_running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add `columns`, computed along the order within each key."""
-        keys, order = list(self.keys), self.order
+        keys, order = self.keys, self.order
         if not self.sliced:
             return rows.withColumns({n: c.over(c.value, keys, order) for n, c in columns.items()})
 
-        slice_key = [*keys, _SLICE]
+        # The key is a struct so that nulls match in the join, and its hash keeps the sort fast.
+        slice_key = [_HASH, _SLICE, _KEY]
         near = {f"_near_{n}": c.over(c.value, slice_key, order) for n, c in columns.items()}
         other_slices = (
             self._with_slice(rows, "inner")
             .groupBy(*slice_key)
             .agg(*(c.of_slice(order).alias(n) for n, c in columns.items()))
-            .withColumns({n: c.over(F.col(n), keys, [_SLICE]) for n, c in columns.items()})
+            .withColumns({n: c.over(F.col(n), [_KEY], [_SLICE]) for n, c in columns.items()})
         )
         return (
             self._with_slice(rows, "left")
             .withColumns(near)
-            .join(F.broadcast(other_slices), slice_key, "left")
+            .join(other_slices, slice_key, "left")
             .select(
                 *rows.columns,
                 *(c.combine(F.col(f"_near_{n}"), F.col(n)).alias(n) for n, c in columns.items()),
@@ -126,7 +127,8 @@ class Timelines:
         code generation, and every row would then be given its own copy of the array.
         """
         here, found = F.struct(*self.order), F.col(_SLICE)
-        rows = rows.join(F.broadcast(self.cuts), list(self.keys), how).withColumn(_SLICE, F.lit(0))
+        marks = {_KEY: F.struct(*self.keys), _HASH: F.xxhash64(*self.keys), _SLICE: F.lit(0)}
+        rows = rows.withColumns(marks).join(F.broadcast(self.cuts), _HASH, how)
         for step in (1 << bit for bit in reversed(range(self.most_cuts.bit_length()))):
             passed = F.get(_CUTS, found + (step - 1)) <= here
             rows = rows.withColumn(_SLICE, F.when(passed, found + step).otherwise(found))

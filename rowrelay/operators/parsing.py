@@ -32,6 +32,11 @@ BEFORE, AFTER = "before", "after"
 MEMBERS_AS_TEXT = MapType(StringType(), StringType())
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# from_json stops at the end of the first value and can resume after a syntax error. Parsing
+# "[<value>,null]" makes it read on: a sound value gives two elements. One that does not even end
+# like an object is not parsed at all.
+_FRAMED = rf"""if(endswith({VALUE}, binary('}}')) OR string({VALUE}) RLIKE r'}}\s+\z',
+    concat('[', string({VALUE}), ',null]'), NULL)"""
 _PARSED = "_parsed"
 _ROW_PATHS = {Shape.BARE: [], Shape.WRAPPED: [PAYLOAD], Shape.ENVELOPE: [PAYLOAD, AFTER]}
 
@@ -56,10 +61,7 @@ def with_document(
     document = _wire_type(declared)
     for member in reversed(path):
         document = StructType().add(member, document)
-    # from_json stops at the end of the first value and can resume after a syntax error. Parsing
-    # "[<value>,null]" makes it read to the very end: only a sound value gives two elements.
-    framed = F.expr(f"concat('[', CAST({VALUE} AS STRING), ',null]')")
-    framed = framed if only_if is None else F.when(only_if, framed)
+    framed = F.expr(_FRAMED) if only_if is None else F.when(only_if, F.expr(_FRAMED))
     member = F.expr(f"if(size({name}) = 2, {'.'.join([f'{name}[0]', *path])}, NULL)")
     parsed = messages.withColumn(name, F.from_json(framed, ArrayType(document), _STRICT_JSON))
     parsed = parsed.withColumn(name, evaluated_once(member))

@@ -11,8 +11,14 @@ from importlib.resources.abc import Traversable
 
 def expected_sql() -> dict[str, str]:
     """A self-contained query for each job that has one, by the job's name."""
+    return {name: self_contained(sql) for name, sql in _read(files(__name__)).items()}
+
+
+def self_contained(sql: str) -> str:
+    """`sql`, preceded by the shared relations that it reads."""
     shared = _read(files(__name__) / "shared")
-    return {name: _self_contained(sql, shared) for name, sql in _read(files(__name__)).items()}
+    relations = [f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(_needed(sql, shared))]
+    return f"WITH {', '.join(relations)}\nSELECT * FROM (\n{sql})" if relations else sql
 
 
 def _read(folder: Traversable) -> dict[str, str]:
@@ -24,8 +30,3 @@ def _needed(sql: str, shared: dict[str, str]) -> list[str]:
     """The shared relations that `sql` reads, each after those that it reads itself."""
     direct = [name for name in shared if re.search(rf"\b(FROM|JOIN) {name}\b", sql)]
     return [needed for name in direct for needed in (*_needed(shared[name], shared), name)]
-
-
-def _self_contained(sql: str, shared: dict[str, str]) -> str:
-    relations = [f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(_needed(sql, shared))]
-    return f"WITH {', '.join(relations)}\nSELECT * FROM (\n{sql})" if relations else sql

@@ -1,14 +1,21 @@
--- Holds for a sample in which ID is always an object, CREATED_AT an integer and the rest text.
--- A sample that mixes kinds in those two is covered; other layouts are left to the unit tests.
-WITH sampled AS (
-    SELECT coalesce(bool_and(kind = 'struct') FILTER (steps[3] = 'ID'), false) AS has_id,
-        bool_and(kind = 'bigint') FILTER (steps[3] = 'CREATED_AT') AS numeric_time
-    FROM json_members
-    WHERE topic = 'envelope_messages' AND message_no <= 100
-        AND len(steps) = 3 AND steps[1:2] = ['payload', 'after']
+-- Covers business fields that are inferred as text or integers, or not at all.
+WITH inferred AS (
+    SELECT map(list(steps[3]), list(field_type)) AS types
+    FROM sampled_fields
+    WHERE topic = 'envelope_messages' AND len(steps) = 3 AND steps[1:2] = ['payload', 'after']
+), images AS (
+    SELECT *, (SELECT types FROM inferred) AS types
+    FROM typed_rows WHERE topic = 'envelope_messages' AND place = 'after'
+)
+SELECT msg_offset, msg_partition, if(types['ID'] = 'struct', id_numeric, NULL) AS ID_numeric,
+    texts[1] AS FIRST_NAME, texts[2] AS LAST_NAME, texts[3] AS EMAIL, texts[4] AS PHONE,
+    texts[5] AS CREATED_AT
+FROM (
+    SELECT *, list_transform(['FIRST_NAME', 'LAST_NAME', 'EMAIL', 'PHONE', 'CREATED_AT'],
+        lambda name: CASE types[name]
+            WHEN 'string' THEN json_extract_string(obj, name)
+            WHEN 'bigint'
+            THEN try_cast(regexp_extract(json_extract(obj, name), '^-?[0-9]+$') AS BIGINT)::VARCHAR
+        END) AS texts
+    FROM images
 )
-SELECT msg_offset, msg_partition, if((SELECT has_id FROM sampled), id_numeric, NULL) AS ID_numeric,
-    first_name AS FIRST_NAME, last_name AS LAST_NAME, email AS EMAIL, phone AS PHONE,
-    if((SELECT numeric_time FROM sampled), created_at::VARCHAR, obj ->> '$.CREATED_AT') AS CREATED_AT
-FROM typed_rows
-WHERE topic = 'envelope_messages' AND place = 'after'

@@ -98,10 +98,10 @@ class Snapshot:
 
     def _matching(self, wanted: DataFrame) -> DataFrame:
         layout, stored = self.layout, self._scan(self.parts)
+        # Equal numbers of different types hash differently, hence the cast.
+        wanted = wanted.select([F.col(c).cast(layout.schema[c].dataType) for c in wanted.columns])
         if layout.buckets > 1 and set(layout.hash_columns or layout.keys) <= set(wanted.columns):
-            # Equal numbers of different types hash differently, hence the cast.
-            typed = wanted.select(F.col(c).cast(layout.schema[c].dataType) for c in wanted.columns)
-            (buckets,) = typed.agg(F.collect_set(layout.bucket())).first()
+            (buckets,) = wanted.agg(F.collect_set(layout.bucket())).first()
             stored = stored.where(F.col(BUCKET).isin(buckets))
         # A whole key has one row per part, but a part of the key can have any number.
         whole_key = set(wanted.columns) == set(layout.keys)

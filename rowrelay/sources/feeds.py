@@ -121,7 +121,7 @@ class KafkaFeed(Feed):
         }
 
     def retained(self) -> DataFrame:
-        return self._messages(self.spark.read.format("kafka").options(**self.options).load())
+        return self.as_messages(self.spark.read.format("kafka").options(**self.options).load())
 
     def stream(self, checkpoint: str, start: Start = EARLIEST) -> DataFrame:
         # The connector keeps a named start in the checkpoint itself. Offsets it takes only if
@@ -133,9 +133,10 @@ class KafkaFeed(Feed):
         options = {"startingOffsets": start if named else EARLIEST, **self.options}
         records = self.spark.readStream.format("kafka").options(**options).load()
         offsets = self._fixed_start(checkpoint, EARLIEST if named else start)
-        return self._messages(records).where(at_or_after(offsets))
+        return self.as_messages(records).where(at_or_after(offsets))
 
-    def _messages(self, records: DataFrame) -> DataFrame:
+    def as_messages(self, records: DataFrame) -> DataFrame:
+        """The connector's records under the column names that every feed uses."""
         return records.select(
             *([F.col("topic").alias(TOPIC)] if len(self.topics) > 1 else []),
             F.col("offset").alias(OFFSET),

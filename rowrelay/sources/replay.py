@@ -53,6 +53,12 @@ class ReplayFeed(FolderFeed):
     def __exit__(self, *error) -> None:
         self._scratch.__exit__(*error)
 
+    def add_batch(self, messages: DataFrame, label: str | None = None) -> None:
+        """Queue `messages`, even if there are none, as one batch."""
+        folder = self._scratch.new_folder()
+        messages.write.parquet(folder.path)
+        self._segments.append(Segment(folder, label))
+
     def add_by_offset(self, messages: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
         """Queue up to `batches` offset ranges of about equal size, in offset order."""
         topic = F.col(TOPIC) if TOPIC in messages.columns else F.lit("")
@@ -77,10 +83,10 @@ class ReplayFeed(FolderFeed):
         if empty_days:
             days = [days[0] + timedelta(n) for n in range((days[-1] - days[0]).days + 1)]
         for day in days:
-            folder = staged / f"{_SEGMENT}={day}"
-            if day not in sizes:
-                messages.limit(0).write.parquet(folder.path)
-            self._segments.append(Segment(folder, str(day)))
+            if day in sizes:
+                self._segments.append(Segment(staged / f"{_SEGMENT}={day}", str(day)))
+            else:
+                self.add_batch(messages.limit(0), str(day))
 
     def label(self, batch_id: int) -> str | None:
         return self._segments[batch_id].label
