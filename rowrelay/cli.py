@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from rowrelay.operators.inference import NoMessagesError
 from rowrelay.plans.catalog import all_jobs, summary
 from rowrelay.settings import ReplicationJob, SettingsError
 from rowrelay.sinks.keyed_table import KeyedTable
@@ -21,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (SettingsError, FileNotFoundError) as error:
+    except (SettingsError, NoMessagesError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 2
     return 0
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _session() -> SparkSession:
     """The master, sizing and connector packages are left to spark-submit."""
-    return SparkSession.builder.appName("rowrelay").getOrCreate()
+    return SparkSession.builder.appName("rowrelay").config("spark.ui.enabled", False).getOrCreate()
 
 
 def _job(arguments: argparse.Namespace) -> ReplicationJob:
@@ -104,8 +105,7 @@ def _rebucket(arguments: argparse.Namespace) -> None:
 
 def _jobs(arguments: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:<34}{summary(job)}")
+    print("\n".join(f"{name:<34}{summary(job)}" for name, job in all_jobs().items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:

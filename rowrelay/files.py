@@ -28,6 +28,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def make_folder(self) -> "Location":
         self._file_system.mkdirs(self._hadoop_path)
         return self

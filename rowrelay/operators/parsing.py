@@ -28,17 +28,15 @@ from rowrelay.model import DELETE, DELETED, OP, SOURCE_MS, SOURCE_TABLE, VALUE,
 
 PAYLOAD = "payload"
 BEFORE, AFTER = "before", "after"
+ROW_PATHS = {Shape.BARE: [], Shape.WRAPPED: [PAYLOAD], Shape.ENVELOPE: [PAYLOAD, AFTER]}
 
 MEMBERS_AS_TEXT = MapType(StringType(), StringType())
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# from_json stops at the end of the first value and can resume after a syntax error. Parsing
-# "[<value>,null]" makes it read on: a sound value gives two elements. One that does not even end
-# like an object is not parsed at all.
-_FRAMED = rf"""if(endswith({VALUE}, binary('}}')) OR string({VALUE}) RLIKE r'}}\s+\z',
-    concat('[', string({VALUE}), ',null]'), NULL)"""
+# Half of an escaped surrogate pair without the other half. It stands for no character.
+_HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_LONE_SURROGATE = rf"(?<!\\)(?:{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF})"
 _PARSED = "_parsed"
-_ROW_PATHS = {Shape.BARE: [], Shape.WRAPPED: [PAYLOAD], Shape.ENVELOPE: [PAYLOAD, AFTER]}
 
 
 def message_text() -> Column:
@@ -61,7 +59,7 @@ def with_document(
     document = _wire_type(declared)
     for member in reversed(path):
         document = StructType().add(member, document)
-    framed = F.expr(_FRAMED) if only_if is None else F.when(only_if, F.expr(_FRAMED))
+    framed = _framed_value() if only_if is None else F.when(only_if, _framed_value())
     member = F.expr(f"if(size({name}) = 2, {'.'.join([f'{name}[0]', *path])}, NULL)")
     parsed = messages.withColumn(name, F.from_json(framed, ArrayType(document), _STRICT_JSON))
     parsed = parsed.withColumn(name, evaluated_once(member))
@@ -85,7 +83,7 @@ def parse_events(
     kept = messages.columns
     names = column_names(schema.names, kept)
     fields = (
-        with_document(messages, _PARSED, _wire_type(schema), _ROW_PATHS[shape])
+        with_document(messages, _PARSED, _wire_type(schema), ROW_PATHS[shape])
         .selectExpr(*map(quoted, kept), f"{_PARSED}.*")
         .toDF(*kept, *names.values())
     )
@@ -168,6 +166,22 @@ def column_names(members: Iterable[str], taken: Iterable[str] = ()) -> dict[str,
     return names
 
 
+def _framed_value() -> Column:
+    """The text "[<value>,null]", or null if the value does not even end like an object.
+
+    from_json stops at the end of the first value and can resume after a syntax error. The frame
+    makes it read on, and a sound value gives two elements. Lone surrogates become U+FFFD, because
+    Spark's variant functions raise on a member name that has one.
+    """
+    text = f"string({VALUE})"
+    repaired = rf"regexp_replace({text}, r'{_LONE_SURROGATE}', '\uFFFD')"
+    return F.expr(
+        rf"""CASE WHEN endswith({text}, '}}') OR {text} RLIKE r'}}\s+\z' THEN concat('[',
+            if(contains({text}, r'\ud') OR contains({text}, r'\uD'), {repaired}, {text}),
+            ',null]') END"""
+    )
+
+
 def _envelope(row: StructType) -> StructType:
     source = StructType().add("table", StringType()).add("ts_ms", LongType())
     images = StructType().add(BEFORE, row).add(AFTER, row)

@@ -10,14 +10,24 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from rowrelay.files import OwnFolder
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import evaluated_once
-from rowrelay.model import METADATA_FIELDS, POSITION, VARIABLE_DECIMAL, Shape, event_schema
+from rowrelay.model import (
+    MESSAGE_KEY,
+    MESSAGE_SCHEMA,
+    METADATA_FIELDS,
+    POSITION,
+    VALUE,
+    VARIABLE_DECIMAL,
+    Shape,
+    event_schema,
+)
+from rowrelay.operators.changes import latest_per_key
 from rowrelay.operators.keys import decoded_key, with_key
 from rowrelay.operators.parsing import AFTER, BEFORE, parse_envelopes, parse_events, parse_metadata
 from rowrelay.scratch import shared_folder
 from rowrelay.sinks.batch_log import BatchLog
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout
-from rowrelay.sources.replay import AnyOrderFeed
+from rowrelay.sources.replay import AnyOrderFeed, ReplayFeed, replay_by_day, replay_by_offset
 from rowrelay.sources.tables import (
     buckets_for,
     read_table,
@@ -98,7 +108,7 @@ class Workspace:
     def loaded_table(
         self, rows: DataFrame, keys: Sequence[str] = (KEY,), order_by: Sequence[str] = POSITION
     ) -> KeyedTable:
-        """The job's keyed table, starting with `rows`."""
+        """The job's keyed table, starting with `rows` of distinct keys."""
         layout = Layout(rows.schema, keys, order_by, buckets_for(rows))
         return KeyedTable.create(self.spark, self.path("table"), layout, rows)
 
@@ -109,9 +119,22 @@ class Workspace:
         return KeyedTable.create(self.spark, self.path("table"), Layout(schema, keys, order_by))
 
 
-def stored_feed(spark: SparkSession, data_dir: str, topic: str) -> AnyOrderFeed:
+def stored_feed(
+    spark: SparkSession, data_dir: str, topic: str, columns: Sequence[str] = (*POSITION, VALUE)
+) -> AnyOrderFeed:
     """A topic as a stream, for a job whose result does not depend on delivery order."""
-    return AnyOrderFeed(spark, table_path(data_dir, topic))
+    schema = StructType([MESSAGE_SCHEMA[name] for name in columns])
+    return AnyOrderFeed(spark, table_path(data_dir, topic), schema)
+
+
+def ordered_feed(spark: SparkSession, data_dir: str, topic: str) -> ReplayFeed:
+    """The positions and values of a topic as a stream, in offset order."""
+    return replay_by_offset(read_topic(spark, data_dir, topic).select(*POSITION, VALUE))
+
+
+def daily_feed(spark: SparkSession, data_dir: str, empty_days: bool = False) -> ReplayFeed:
+    """The customer topic, without its message keys, as a stream of one batch per arrival day."""
+    return replay_by_day(read_topic(spark, data_dir, WRAPPED).drop(MESSAGE_KEY), empty_days)
 
 
 def customer_events(
@@ -159,8 +182,10 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export of the source's customers under the replica's names. It may repeat rows."""
-    return read_table(spark, data_dir, EXTRACT).selectExpr(f"id AS {KEY}", *BUSINESS)
+    """The export of the source's customers under the replica's names, without its repeats."""
+    export = read_table(spark, data_dir, EXTRACT).selectExpr(f"id AS {KEY}", *BUSINESS)
+    # Dropping repeats by key leaves the rows partitioned for the join or upsert that follows.
+    return latest_per_key(export, [KEY], [KEY])
 
 
 def read_all_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

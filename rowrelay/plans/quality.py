@@ -107,6 +107,5 @@ def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _against_export(replica: DataFrame, data_dir: str) -> DataFrame:
-    # Dropping the export's repeats by key leaves it partitioned for the join that follows.
-    export = latest_per_key(read_extract(replica.sparkSession, data_dir), [KEY], [KEY])
+    export = read_extract(replica.sparkSession, data_dir)
     return reconcile.table_differences(replica.where(~is_deleted()), export, [KEY], BUSINESS)

@@ -26,6 +26,7 @@ from rowrelay.plans.inputs import (
     REPLICA_COLUMNS,
     WRAPPED,
     Workspace,
+    daily_feed,
     stored_feed,
 )
 from rowrelay.plans.replication import flagged_changes
@@ -106,7 +107,7 @@ def replay_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_skipping_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill of the carry-on policy: the second daily batch fails, is logged and stays lost."""
     work = Workspace(spark)
-    with replay_by_day(read_topic(spark, data_dir, WRAPPED)) as feed:
+    with daily_feed(spark, data_dir) as feed:
         changes = subscribe(feed, work.checkpoint).transform(flagged_changes)
         table = work.empty_table(target_schema(changes.rows), order_by=())
         target = FailingTarget(table, 2, takes_effect=False)
@@ -122,7 +123,7 @@ def replicate_strict_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark)
     table = work.loaded_table(read_table(spark, data_dir, REPLICA), order_by=())
-    with replay_by_day(read_topic(spark, data_dir, WRAPPED)) as feed, suppress(NullKeyError):
+    with daily_feed(spark, data_dir) as feed, suppress(NullKeyError):
         changes = subscribe(feed, work.checkpoint).transform(
             lambda messages: flagged_changes(messages.where(F.col(VALUE).isNotNull()))
         )
@@ -159,7 +160,7 @@ def _replicate_or_quarantine(spark: SparkSession, data_dir: str) -> tuple[KeyedT
         return renamed.select(*MESSAGE_SCHEMA.names, *REPLICA_COLUMNS, REASON)
 
     work = Workspace(spark)
-    with stored_feed(spark, data_dir, WRAPPED) as feed:
+    with stored_feed(spark, data_dir, WRAPPED, MESSAGE_SCHEMA.names) as feed:
         stream = subscribe(feed, work.checkpoint).transform(checked)
         table = work.empty_table(stream.rows.select(*REPLICA_COLUMNS).schema)
         replicator = Replicator(table, work.batch_log())

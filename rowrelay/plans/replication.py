@@ -41,14 +41,15 @@ from rowrelay.plans.inputs import (
     Workspace,
     customer_events,
     customer_image,
+    daily_feed,
+    ordered_feed,
     read_extract,
     stored_feed,
 )
 from rowrelay.settings import ReplicationJob
 from rowrelay.sources.feeds import EARLIEST, LATEST, Start
 from rowrelay.sources.offsets import consumer_offsets
-from rowrelay.sources.replay import replay_by_day, replay_by_offset
-from rowrelay.sources.tables import read_table, read_topic
+from rowrelay.sources.tables import read_table
 from rowrelay.streaming import merging
 from rowrelay.streaming.replication import Replicator
 from rowrelay.streaming.stream import subscribe
@@ -175,7 +176,7 @@ def replicate_with_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate live rows a day at a time and return the log of every batch, empty ones too."""
     work = Workspace(spark)
     log = work.batch_log()
-    with replay_by_day(read_topic(spark, data_dir, WRAPPED), empty_days=True) as feed:
+    with daily_feed(spark, data_dir, empty_days=True) as feed:
         changes = subscribe(feed, work.checkpoint).transform(live_changes)
         table = work.empty_table(target_schema(changes.rows), [ENCODED_KEY], order_by=())
         Replicator(table, log, count_table=True).run(changes)
@@ -188,7 +189,7 @@ def batch_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the source a day at a time, and return each day's net inserts, updates and deletes."""
     work = Workspace(spark)
     mirror = work.loaded_table(_live_customers(spark, data_dir), order_by=())
-    with replay_by_day(read_topic(spark, data_dir, WRAPPED)) as feed:
+    with daily_feed(spark, data_dir) as feed:
         changes = subscribe(feed, work.checkpoint).transform(mirror_changes)
         published = merging.publish_net_changes(changes, mirror, work.path("change_feed"))
     day = "date(batch_label) AS batch_day"
@@ -257,7 +258,7 @@ def _replicate(
     work = Workspace(spark)
     if start == LATEST:
         # A job that wants new messages only has to be subscribed before the first one arrives.
-        feed = replay_by_offset(read_topic(spark, data_dir, topic))
+        feed = ordered_feed(spark, data_dir, topic)
     else:
         feed = stored_feed(spark, data_dir, topic)
     with feed:

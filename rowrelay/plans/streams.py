@@ -18,6 +18,7 @@ from rowrelay.plans.inputs import (
     WRAPPED,
     Workspace,
     customer_events,
+    ordered_feed,
     stock_events,
     stored_feed,
 )
@@ -41,7 +42,7 @@ def stream_drop_resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_suppress_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spare the replica needless writes: pass on only the events that change a customer's row."""
     work = Workspace(spark)
-    with replay_by_offset(read_topic(spark, data_dir, WRAPPED)) as feed:
+    with ordered_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events)
         log = deduplication.suppress_unchanged(events, [KEY], BUSINESS, work.path("state"))
     return log.read().drop(deduplication.FINGERPRINT)
@@ -50,7 +51,7 @@ def stream_suppress_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of creates, updates, snapshot reads and deletes per hour of source time."""
     work = Workspace(spark)
-    with replay_by_offset(read_topic(spark, data_dir, WRAPPED)) as feed:
+    with ordered_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, [OP, SOURCE_MS])
         return aggregates.count_operations_hourly(events, work.path("counts")).read()
 
@@ -70,7 +71,7 @@ def stream_change_bursts(
 ) -> DataFrame:
     """Bursts of changes to one customer, such as those of a looping client or a bulk edit."""
     work = Workspace(spark)
-    with replay_by_offset(read_topic(spark, data_dir, WRAPPED)) as feed:
+    with ordered_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, [KEY, SOURCE_MS])
         bursts = intervals.maintain_bursts(events, [KEY], gap_ms, work.path("bursts"))
     return bursts.read().where(F.col("changes") >= min_changes)

@@ -11,7 +11,7 @@ from rowrelay.files import Journal
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import is_deleted
 from rowrelay.model import DELETED, OP, POSITION, READ, SOURCE_MS
-from rowrelay.operators.changes import for_target, keyed_only, target_schema
+from rowrelay.operators.changes import for_target, keyed_only, latest_per_key, target_schema
 from rowrelay.operators.maintenance import outside_topic
 from rowrelay.plans.inputs import (
     BUSINESS,
@@ -22,6 +22,7 @@ from rowrelay.plans.inputs import (
     REPLICA_COLUMNS,
     WRAPPED,
     Workspace,
+    ordered_feed,
     read_archive,
     read_extract,
 )
@@ -30,7 +31,6 @@ from rowrelay.scratch import write_table
 from rowrelay.sinks.keyed_table import KeyedTable, Snapshot
 from rowrelay.sinks.target import Layout
 from rowrelay.sources.offsets import highest_offsets
-from rowrelay.sources.replay import replay_by_offset
 from rowrelay.sources.tables import buckets_for, read_table, read_topic, spread
 from rowrelay.streaming.replication import Replicator
 from rowrelay.streaming.stream import Batch, subscribe
@@ -96,7 +96,8 @@ def rebuild_from_archive_and_topic(spark: SparkSession, data_dir: str) -> DataFr
         flagged_changes(spread(messages)).withColumn("origin", F.lit("topic"))
     )
     layout = Layout(target_schema(changes), [KEY], POSITION, buckets_for(archive))
-    table = KeyedTable.create(spark, work.path("table"), layout, keyed_only(changes, [KEY]))
+    rows = latest_per_key(keyed_only(changes, [KEY]), [KEY])
+    table = KeyedTable.create(spark, work.path("table"), layout, rows)
     positions = archive.select(*POSITION).union(messages.select(*POSITION))
     write_table(highest_offsets(positions), work.path("highest_offsets"))
     return table.read()
@@ -129,7 +130,7 @@ def read_during_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
         reads.append(facts | seen.asDict() | {"consistent": seen == committed})
         committed = _summary(table.snapshot())
 
-    with replay_by_offset(read_topic(spark, data_dir, WRAPPED)) as feed:
+    with ordered_feed(spark, data_dir, WRAPPED) as feed:
         subscribe(feed, work.checkpoint).transform(flagged_changes).for_each_batch(handle)
     return spark.read.json(
         reads.folder.path,

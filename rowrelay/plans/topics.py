@@ -184,7 +184,7 @@ def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_snapshot_messages(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Write the customer export as the snapshot messages of a new topic, and read them back."""
-    export = read_extract(spark, data_dir).distinct().toDF(*CUSTOMER_ROW.names)
+    export = read_extract(spark, data_dir).toDF(*CUSTOMER_ROW.names)
     messages = snapshot_messages(export, ENCODED_KEY, "CUSTOMERS", EXTRACT_MS, partitions)
     stored = write_table(messages, Workspace(spark).path("topic"))
     key = F.get_json_object(F.col(MESSAGE_KEY).cast("string"), f"$.{ENCODED_KEY}.value")

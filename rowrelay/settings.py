@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from rowrelay.files import Location
 from rowrelay.functions.binary import unsigned_long, variable_decimal
 from rowrelay.functions.rows import quoted
 from rowrelay.model import (
@@ -29,6 +30,7 @@ from rowrelay.operators.changes import (
     envelope_changes,
     target_schema,
 )
+from rowrelay.operators.inference import frozen_schema, infer_row
 from rowrelay.operators.parsing import parse_envelopes, parse_events
 from rowrelay.operators.schema_guard import require_same_columns
 from rowrelay.scratch import Scratch
@@ -43,7 +45,15 @@ from rowrelay.streaming.stream import Stream, subscribe
 
 # For each section, the settings that it requires and those that it may have, with their types.
 _TOP_LEVEL = (
-    dict(source=dict, shape=str, schema=str, keys=list, deletes=str, target=dict, checkpoint=str),
+    dict(
+        source=dict,
+        shape=str,
+        schema=str | dict,
+        keys=list,
+        deletes=str,
+        target=dict,
+        checkpoint=str,
+    ),
     dict(columns=dict, start=str | dict, order=str, on_keyless=str, on_error=str),
 )
 _SOURCES = {
@@ -55,6 +65,7 @@ _TARGETS = {
     "connector": (dict(format=str), dict(options=dict, create_options=dict)),
     "catalog": (dict(table=str), {}),
 }
+_INFERRED_SCHEMA = (dict(infer_from=int), {})
 _COLUMN = (dict(field=str), dict(decode=str))
 _CHOICES = {
     "shape": [*Shape],
@@ -69,7 +80,7 @@ _DECIMAL = re.compile(r"decimal\((\d+), *(\d+)\)")
 
 
 class SettingsError(ValueError):
-    """The settings are incomplete or inconsistent. Nothing has been read or written."""
+    """The settings are incomplete or inconsistent. Nothing has been written."""
 
     def __init__(self, problems: list[str]):
         super().__init__("invalid settings: " + "; ".join(problems))
@@ -83,8 +94,9 @@ class ReplicationJob:
         self.spark = spark
         self.settings = settings
         _refuse(_form_problems(settings))
-        self.row = _parse_schema(settings["schema"])
         self.shape = Shape(settings["shape"])
+        self._schema_file = Location(spark, settings["checkpoint"]) / "schema.json"
+        self.row = self._row_schema()
         self.event = self.row if self.shape == Shape.ENVELOPE else event_schema(self.row)
         columns = settings.get("columns") or {name: name for name in self.event.names}
         self.columns = {n: c if isinstance(c, dict) else {"field": c} for n, c in columns.items()}
@@ -146,6 +158,7 @@ class ReplicationJob:
         if isinstance(target, KeyedTable) and not target.exists():
             target.reset(self.layout)
         _refuse(self._target_problems(target.layout()))
+        frozen_schema(self._schema_file, lambda: self.row)
         replicator = Replicator(
             target,
             BatchLog(self.spark, f"{settings['checkpoint']}/batch_log"),
@@ -155,6 +168,15 @@ class ReplicationJob:
         replicator.run(self._subscribe(settings["checkpoint"]))
         return target
 
+    def _row_schema(self) -> StructType:
+        """The declared schema, or else the one that the first run inferred and saved."""
+        schema = self.settings["schema"]
+        if isinstance(schema, str):
+            return _parse_schema(schema)
+        if self._schema_file.exists():
+            return StructType.fromJson(self._schema_file.read_json())
+        return infer_row(self.open_feed().retained(), self.shape, schema["infer_from"])
+
     def _subscribe(self, checkpoint: str) -> Stream:
         start = self.settings.get("start", EARLIEST)
         return subscribe(self.open_feed(), checkpoint, start).transform(self.changes)
@@ -241,6 +263,8 @@ def _form_problems(settings: Mapping) -> Iterator[str]:
                 yield from _section_problems(f"{name}.", section, typed, optional)
             else:
                 yield f"{name}.type must be one of {', '.join(kinds)}"
+    if isinstance(settings.get("schema"), dict):
+        yield from _section_problems("schema.", settings["schema"], *_INFERRED_SCHEMA)
     for name, choices in _CHOICES.items():
         if name in settings and settings[name] not in choices:
             yield f"{name} must be one of {', '.join(choices)}"

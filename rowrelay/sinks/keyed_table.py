@@ -27,8 +27,6 @@ from rowrelay.sinks.target import BUCKET, VERSION, Layout, NullKeyError
 MAX_PARTS = 8
 # A first part of this many rows, and ten times the rest, is worth keeping out of a read's shuffle.
 LARGE_PART_ROWS = 1_000_000
-# With more buckets than this, rows are shuffled by bucket, or each task would write a file to each.
-MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -136,7 +134,7 @@ class KeyedTable:
     def create(
         cls, spark: SparkSession, path: str, layout: Layout, rows: DataFrame | None = None
     ) -> "KeyedTable":
-        """Create the table, empty or holding `rows`. An earlier one is replaced in one step."""
+        """Create the table as `reset` does. An earlier one is replaced in one step."""
         table = cls(spark, path)
         table.reset(layout, rows)
         return table
@@ -170,13 +168,15 @@ class KeyedTable:
         return self.snapshot().read(with_bucket)
 
     def reset(self, layout: Layout, rows: DataFrame | None = None) -> None:
-        """Start over, as a new version, with `layout` and nothing but `rows`."""
+        """Start over, as a new version, with `layout` and nothing but `rows` of distinct keys."""
         fresh = Snapshot(self._data, self._versions.length(), layout)
-        self._commit(fresh if rows is None else self._with_part(fresh, _one_per_key(rows, layout)))
+        self._commit(fresh if rows is None else self._with_part(fresh, rows))
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> Snapshot | None:
         """Reduce `rows` to one per key, by the table's order and then position, and `merge` it."""
-        return self.merge(_one_per_key(rows, self.layout()), token)
+        layout = self.layout()
+        order = [c for c in dict.fromkeys([*layout.order_by, *POSITION]) if c in rows.columns]
+        return self.merge(latest_per_key(rows, layout.keys, order or layout.keys), token)
 
     def merge(self, rows: DataFrame, token: str | None = None) -> Snapshot | None:
         """Store rows that have distinct keys; those marked in a `_remove` column are deleted.
@@ -290,7 +290,7 @@ def _as_stored(rows: DataFrame, layout: Layout, version: int) -> DataFrame:
     marks = [f"{removed} AS {REMOVE}", f"{version}L AS {VERSION}"]
     stored = rows.selectExpr(*map(quoted, layout.schema.names), *hidden, *marks)
     stored = stored.withColumn(BUCKET, layout.bucket())
-    if layout.buckets > MAX_FILES_PER_TASK:
+    if layout.shuffles_by_bucket:
         stored = stored.hint("rebalance", BUCKET)
     return stored.sortWithinPartitions(BUCKET, *layout.keys)
 
@@ -299,11 +299,6 @@ def _emptied(current: Snapshot) -> Snapshot:
     return replace(current, number=current.number + 1, parts=())
 
 
-def _one_per_key(rows: DataFrame, layout: Layout) -> DataFrame:
-    order = [name for name in dict.fromkeys([*layout.order_by, *POSITION]) if name in rows.columns]
-    return latest_per_key(rows, layout.keys, order or layout.keys)
-
-
 def _first_part_to_fold(parts: Sequence[Part]) -> int:
     """Fold only parts of like size, so that a row is rewritten a logarithmic number of times."""
     start = len(parts) - 2

@@ -14,6 +14,8 @@ from rowrelay.model import MESSAGE_SCHEMA, POSITION, REMOVE
 BUCKET = "bucket"
 VERSION = "_version"
 
+MAX_FILES_PER_TASK = 16
+
 
 class NullKeyError(ValueError):
     """Rows without a primary key were refused, and none of their batch was stored."""
@@ -57,6 +59,11 @@ class Layout:
     def hidden(self) -> list[StructField]:
         return [MESSAGE_SCHEMA[name] for name in self.order_by if name not in self.schema.names]
 
+    @property
+    def shuffles_by_bucket(self) -> bool:
+        """Whether there are too many buckets for every task to write a file to each."""
+        return self.buckets > MAX_FILES_PER_TASK
+
     def bucket(self) -> Column:
         # The same hash as Spark's shuffle, so a task after a shuffle on the key holds few buckets.
         hashed = ", ".join(map(quoted, self.hash_columns or self.keys))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from enum import Enum, auto
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,14 @@ EARLIEST, LATEST = "earliest", "latest"
 Start = str | Offsets
 
 
+class Repeats(Enum):
+    """Where a feed may deliver a position a second time."""
+
+    NEVER = auto()
+    SAME_BATCH = auto()
+    ANY_BATCH = auto()
+
+
 class Feed(ABC):
     """A source of messages.
 
@@ -27,8 +36,7 @@ class Feed(ABC):
     "10 seconds", they keep running instead.
     """
 
-    # Whether all deliveries of one position are sure to come in the same batch.
-    keeps_copies_together = False
+    repeats = Repeats.ANY_BATCH
 
     def __init__(self, spark: SparkSession, follow: str | None = None):
         self.spark = spark
@@ -102,7 +110,7 @@ class KafkaFeed(Feed):
     `options` go to the connector, for example `maxOffsetsPerTrigger` or `minPartitions`.
     """
 
-    keeps_copies_together = True
+    repeats = Repeats.NEVER
 
     def __init__(
         self,

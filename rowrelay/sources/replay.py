@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from rowrelay.files import Location
 from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, OFFSET, TOPIC
 from rowrelay.scratch import Scratch
-from rowrelay.sources.feeds import FolderFeed
+from rowrelay.sources.feeds import FolderFeed, Repeats
 
 DEFAULT_BATCHES = 3
 # Fewer messages than this are parsed in less time than it takes to start another task.
@@ -41,7 +41,7 @@ class ReplayFeed(FolderFeed):
     watches when the batch before it is done, so a batch can span any number of files and tasks.
     """
 
-    keeps_copies_together = True
+    repeats = Repeats.SAME_BATCH
 
     def __init__(self, spark: SparkSession, schema: StructType = MESSAGE_SCHEMA):
         self._scratch = Scratch(spark)
@@ -127,10 +127,16 @@ class AnyOrderFeed(FolderFeed):
     streamed where it lies, without a copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, batches: int = DEFAULT_BATCHES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType = MESSAGE_SCHEMA,
+        batches: int = DEFAULT_BATCHES,
+    ):
         self._scratch = Scratch(spark)
         # By default the file source ignores files a week older than the newest it has seen.
-        super().__init__(spark, path, {"maxFileAge": "36500d"})
+        super().__init__(spark, path, {"maxFileAge": "36500d"}, schema=schema)
         messages = self.retained()
         files = len(messages.inputFiles())
         if files < max(batches, spark.sparkContext.defaultParallelism):

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowrelay.files import Location
 from rowrelay.model import MESSAGE_SCHEMA, TOPIC
 
-# About 4 GB at Spark's default split size.
-SPLITS_PER_BUCKET = 32
+BYTES_PER_BUCKET = 4 << 30
+_FILES_MEASURED = 100
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,5 +49,9 @@ def spread(messages: DataFrame) -> DataFrame:
 
 
 def buckets_for(rows: DataFrame) -> int:
-    """A bucket count for a table about as large as the scan `rows`; always a power of two."""
-    return 1 << (rows.rdd.getNumPartitions() // SPLITS_PER_BUCKET).bit_length()
+    """A bucket count, always a power of two, for a table as large as the files behind `rows`."""
+    files = rows.inputFiles()
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    sizes = [Location(rows.sparkSession, unquote(file)).size() for file in measured]
+    total = sum(sizes) * len(files) // max(1, len(sizes))
+    return 1 << (total // BYTES_PER_BUCKET).bit_length()

@@ -15,6 +15,7 @@ from rowrelay.sinks.target import Layout
 from rowrelay.streaming.merging import for_each_net_change
 from rowrelay.streaming.stream import Batch, Stream
 
+HOUR = "hour_start_ms"
 ROW_COUNT = "row_count"
 
 _COUNTED = {"n_creates": CREATE, "n_updates": UPDATE, "n_reads": READ, "n_deletes": DELETE}
@@ -25,13 +26,14 @@ def count_operations_hourly(events: Stream, path: str) -> KeyedTable:
     known = ", ".join(f"'{code}'" for code in _COUNTED.values())
 
     def counts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(period_start_ms(F.col(SOURCE_MS), HOUR_MS).alias("hour_start_ms")).agg(
+        return rows.groupBy(HOUR).agg(
             *(F.expr(f"count_if({OP} = '{code}') AS {name}") for name, code in _COUNTED.items()),
             F.expr(f"count(*) - count_if({OP} IN ({known})) AS n_other"),
         )
 
-    timed = events.transform(keyed_only, [SOURCE_MS]).select(*POSITION, SOURCE_MS, OP)
-    layout = Layout(counts(timed.rows).schema, ["hour_start_ms"])
+    hour = period_start_ms(F.col(SOURCE_MS), HOUR_MS).alias(HOUR)
+    timed = events.select(*POSITION, hour, OP).transform(keyed_only, [HOUR])
+    layout = Layout(counts(timed.rows).schema, [HOUR])
     totals = KeyedTable.open_or_create(events.spark, path, layout)
 
     def handle(batch: Batch) -> None:

@@ -14,6 +14,7 @@ from rowrelay.operators.skew import HotKeys, salted_join
 from rowrelay.sinks.append_log import AppendLog
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout
+from rowrelay.sources.feeds import Repeats
 from rowrelay.streaming.stream import Batch, Stream, cached
 
 
@@ -38,9 +39,12 @@ def match_feeds(
         seen.append(each_position_once(batch.rows), batch.token, oldest_ms=F.min(SOURCE_MS))
         recent = seen.read().where(F.col(SOURCE_MS) >= seen.last_notes()["oldest_ms"])
         news = seen.last_batch().select(*change).distinct()
-        touched = salted_join(recent, news, change, "left_semi", seen.row_count())
-        once = touched if events.feed.keeps_copies_together else each_position_once(touched)
-        matches.merge(count_nearby(once, checked, change, tolerance_ms, batch.scratch), batch.token)
+        asked = recent.where(checked).select(*change).distinct().join(news, change, "left_semi")
+        touched = salted_join(recent, asked, change, "left_semi", seen.row_count())
+        if events.feed.repeats is Repeats.ANY_BATCH:
+            touched = each_position_once(touched)
+        counted = count_nearby(touched, checked, change, tolerance_ms, batch.scratch)
+        matches.merge(counted, batch.token)
 
     sightings.for_each_batch(handle)
     return matches

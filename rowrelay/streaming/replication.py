@@ -47,7 +47,7 @@ class Replicator:
     def handle(self, batch: Batch) -> None:
         """Write one batch. An empty one is only logged: the target is not even looked at."""
         try:
-            facts = _NOTHING_RECEIVED if batch.rows.isEmpty() else self._write(batch.rows)
+            facts = _NOTHING_RECEIVED if batch.rows.isEmpty() else self._write(batch)
         except Exception as error:
             keyless = error.count if isinstance(error, NullKeyError) else None
             message = f"{type(error).__name__}: {error}"
@@ -58,15 +58,19 @@ class Replicator:
             table_rows = self.target.read().count() if self.count_table else None
             self._report(batch, table_rows=table_rows, **facts)
 
-    def _write(self, changes: DataFrame) -> dict:
-        layout = self.target.layout()
+    def _write(self, batch: Batch) -> dict:
+        changes, layout = batch.rows, self.target.layout()
         carried = {*POSITION, REMOVE, IGNORE} - set(layout.schema.names)
         require_same_columns(changes.drop(*carried).schema, layout.schema)
         if self.on_keyless == Policy.STOP:
             if keyless := changes.where(_wanted(changes) & ~has_key(layout.keys)).count():
                 raise NullKeyError(keyless)
         counts = Observation()
-        self.target.merge(_last_changes(changes, layout, counts))
+        last_changes = _last_changes(changes, layout, counts)
+        if layout.shuffles_by_bucket:
+            # Counts that are taken ahead of a shuffle can be lost or doubled.
+            last_changes = batch.scratch.keep(last_changes)
+        self.target.merge(last_changes)
         return {"outcome": WRITTEN, **counts.get}
 
     def _report(self, batch: Batch, **facts) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rowrelay.files import Location
 from rowrelay.operators.changes import each_position_once
 from rowrelay.scratch import Scratch
-from rowrelay.sources.feeds import EARLIEST, Feed, Start
+from rowrelay.sources.feeds import EARLIEST, Feed, Repeats, Start
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,10 @@ class Stream:
         """Call `handle` on every batch. Its error stops the stream with that batch uncommitted.
 
         `once_per_position` drops repeated deliveries of a message. That takes no state if the feed
-        keeps copies in one batch; for other feeds Spark's state store remembers the positions.
+        keeps copies in one batch; if it does not, Spark's state store remembers the positions.
         """
-        within_batch = once_per_position and self.feed.keeps_copies_together
-        across_batches = once_per_position and not within_batch
+        within_batch = once_per_position and self.feed.repeats is Repeats.SAME_BATCH
+        across_batches = once_per_position and self.feed.repeats is Repeats.ANY_BATCH
         errors = []
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,6 @@ from contextlib import ExitStack
 
 import pytest
 
-from rowrelay.operators import skew
 from rowrelay.plans.catalog import all_jobs
 from rowrelay.plans.sql import expected_sql
 from tests.odd_tables import OddTables, write_tables
@@ -13,6 +12,15 @@ from tests.support import bag, configured, database
 
 JOBS, SQL = all_jobs(), expected_sql()
 
+# With these, the small odd tables take the paths that are meant for large ones.
+SMALL_THRESHOLDS = {
+    "operators.skew.ROWS_PER_SAMPLE": 5,
+    "sources.replay.MIN_FILE_ROWS": 50,
+    "sources.tables.BYTES_PER_BUCKET": 1000,
+    "sinks.keyed_table.MAX_PARTS": 3,
+    "sinks.target.MAX_FILES_PER_TASK": 2,
+}
+
 
 @pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
 def outcomes(request, spark, data_root, tmp_path_factory):
@@ -28,8 +36,9 @@ def outcomes(request, spark, data_root, tmp_path_factory):
             folder = tmp_path_factory.mktemp(request.param)
             write_tables(folder, OddTables(seed=1).tables() if request.param == "odd" else {})
         if request.param == "odd":
-            # Plan as for large inputs: hot keys are split and joins are shuffled.
-            stack.enter_context(pytest.MonkeyPatch.context()).setattr(skew, "ROWS_PER_SAMPLE", 5)
+            patch = stack.enter_context(pytest.MonkeyPatch.context())
+            for name, value in SMALL_THRESHOLDS.items():
+                patch.setattr(f"rowrelay.{name}", value)
             stack.enter_context(configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}))
         connection = stack.enter_context(database(folder))
 

@@ -76,6 +76,11 @@ def test_invalid_utf8_reads_as_replacement_characters(spark):
     assert [row[2] for row in parsed(spark, values)] == [json.loads(text)["S"] for text in texts]
 
 
+def test_only_lone_surrogates_are_replaced(spark):
+    texts = {"\ud83d": "\ufffd", "a\ude00😀": "a\ufffd😀", "\\ud83d": "\\ud83d"}
+    assert [row[2] for row in parsed(spark, [{"S": text} for text in texts])] == [*texts.values()]
+
+
 def test_members_that_differ_in_case_or_hold_dots_get_columns_of_their_own(spark):
     schema = StructType.fromDDL("email string, EMAIL string, `a.b` bigint, msg_ts string")
     source = messages(spark, [{"email": "low", "EMAIL": "up", "a.b": 1, "msg_ts": "own"}])

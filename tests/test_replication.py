@@ -77,16 +77,20 @@ def test_position_order_is_blind_to_delivery_order_repeats_and_batching(spark, l
     assert replication.run().emails() == {1: "9", 3: "4", 5: None}
 
 
-def test_the_log_counts_every_batch_and_an_empty_one_writes_nothing(spark):
+@pytest.mark.parametrize("buckets", [1, 32])
+def test_the_log_counts_every_batch_and_an_empty_one_writes_nothing(spark, buckets):
     unusable = [message(20, None), message(21, b"{")]
     batches = [[*LOG, LOG[0], *unusable], [], unusable]
-    replication = Replication(spark, batches, DeleteRule.SKIP_FLAGGED).run(count_table=True)
+    replication = Replication(spark, batches, DeleteRule.SKIP_FLAGGED)
+    replication.table.rebucket(buckets)
+    before = replication.table.snapshot().number
+    replication.run(count_table=True)
     assert rows(replication.log.read().drop("label", "error")) == [
         (0, "written", 13, 2, 7, 3, 3),
         (1, "empty", 0, 0, 0, 0, 3),
         (2, "written", 2, 2, 0, 0, 3),
     ]
-    assert replication.table.snapshot().number == 1
+    assert replication.table.snapshot().number == before + 1
 
 
 @pytest.mark.parametrize("takes_effect", [False, True], ids=["before_write", "after_write"])

@@ -61,7 +61,7 @@ def test_readers_see_whole_batches_while_old_files_are_removed(spark, data_dir):
 
 def test_published_snapshot_messages_replicate_to_the_export(spark, data_dir):
     work = Workspace(spark)
-    export = read_extract(spark, data_dir).where(f"{KEY} >= 0").distinct().toDF(*CUSTOMER_ROW.names)
+    export = read_extract(spark, data_dir).where(f"{KEY} >= 0").toDF(*CUSTOMER_ROW.names)
     write_table(snapshot_messages(export, "ID", "CUSTOMERS", 0, partitions=4), work.path("topic"))
     feed = FolderFeed(spark, work.path("topic"))
     changes = subscribe(feed, work.checkpoint).transform(live_changes)

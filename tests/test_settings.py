@@ -46,6 +46,15 @@ def test_a_second_run_goes_on_from_the_checkpoint(spark, settings, tmp_path):
     assert [part.rows for part in table.snapshot().parts] == [2, 2]
 
 
+def test_an_inferred_schema_is_frozen_at_the_first_run(spark, settings, tmp_path):
+    inferred = settings | {"schema": {"infer_from": 1}}
+    ReplicationJob(spark, inferred).run()
+    write_file(tmp_path / "topic" / "second.parquet", [stock_change(-1, 3, "many")])
+    assert rows(ReplicationJob(spark, inferred).run().read().drop("warehouse")) == [
+        (sku, quantity, Decimal("-1.25")) for sku, quantity in ((1, 10), (2, 20), (3, None))
+    ]
+
+
 def test_envelopes_move_a_row_whose_composite_key_changes(spark, settings, tmp_path):
     north, south = ({"SKU": 1, "WAREHOUSE": place} for place in ("north", "south"))
     moves = [{"op": "c", "after": north}, {"op": "u", "before": north, "after": south}]
@@ -74,6 +83,7 @@ def test_a_connector_is_sent_one_row_per_key_in_its_own_columns(spark, settings,
         ({"start": "yesterday"}, "start must be"),
         ({"start": {"first": 1}}, "start must map"),
         ({"schema": "SKU bigint,"}, "not valid DDL"),
+        ({"schema": {"sample": 1}}, "schema.infer_from is missing"),
         ({"source": {"type": "kafka", "topic": "t"}}, "source.servers is missing"),
         ({"target": {"type": "parquet", "path": "p", "buckets": 0}}, "at least 1"),
         ({"target": {"type": "connector", "format": "f"}}, "cannot remove rows"),
