@@ -1,10 +1,11 @@
 """Replicate a table from settings, look after keyed tables, and run the ready-made jobs."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowrelay", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -45,8 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["rebucket"].add_argument("buckets", type=int)
 
     add("jobs", _jobs)
-    run = add("run", _run)
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name that `jobs` lists")
+    describe, run = add("describe", _describe), add("run", _run)
+    for subparser in (describe, run):
+        subparser.add_argument("job", choices=all_jobs(), metavar="job", help="see `jobs`")
     run.add_argument("data_dir", help="the folder that holds the job's Parquet tables")
     run.add_argument("--output", help="a new folder for the whole result, instead of showing it")
     return parser
@@ -108,6 +110,11 @@ def _jobs(arguments: argparse.Namespace) -> None:
     print("\n".join(f"{name:<34}{summary(job)}" for name, job in all_jobs().items()))
 
 
+def _describe(arguments: argparse.Namespace) -> None:
+    """Say what a ready-made job is for and what it returns."""
+    print(inspect.getdoc(all_jobs()[arguments.job]))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job."""
     result = all_jobs()[arguments.job](_session(), arguments.data_dir)

@@ -105,5 +105,8 @@ class Journal:
         """Add record `number`; raises FileExistsError if another writer got there first."""
         self._file(number).write_json(record)
 
-    def append(self, record: dict) -> None:
-        self.write(self.length(), record)
+    def append(self, record: dict) -> int:
+        """Add a record at the end, and return its number."""
+        number = self.length()
+        self.write(number, record)
+        return number

@@ -68,6 +68,29 @@ def rows_as_of(
     )
 
 
+def rollback_differences(
+    changes: DataFrame, keys: Sequence[str], values: Sequence[str], from_ms: int, to_ms: int
+) -> DataFrame:
+    """What it takes to undo the changes made from `from_ms` up to `to_ms`, by source time.
+
+    For each key whose newest change lies in that stretch, `before` is its row now and `after` its
+    row ahead of the stretch; an image is null if there is no live row. Keys that have changed again
+    since are left alone, and so are those that the stretch did not alter.
+    """
+    image, order = F.when(~is_deleted(), F.struct(*values)), F.struct(*SOURCE_ORDER)
+    return (
+        keyed_only(changes, [*keys, SOURCE_MS])
+        .groupBy(*keys)
+        .agg(
+            F.max_by(image, order).alias(BEFORE),
+            F.max_by(image, F.when(F.col(SOURCE_MS) < from_ms, order)).alias(AFTER),
+            F.max(SOURCE_MS).alias("newest_ms"),
+        )
+        .where(f"newest_ms >= {from_ms} AND newest_ms < {to_ms} AND NOT {BEFORE} <=> {AFTER}")
+        .drop("newest_ms")
+    )
+
+
 def daily_growth(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For every day of the log: the keys first seen, and the rows stored and live at its end."""
     end_of_day = (

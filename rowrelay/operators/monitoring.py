@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowrelay.functions.clock import hour_start, lag_ms
+from rowrelay.functions.clock import MINUTE_MS, epoch_ms, hour_start, lag_ms, period_number
 from rowrelay.model import (
     ARRIVED,
     MESSAGE_KEY,
@@ -172,6 +172,28 @@ def distinct_key_estimates(changes: DataFrame, key: str) -> DataFrame:
     )
 
 
+def writes_by_interval(events: DataFrame, keys: Sequence[str], minutes: Sequence[int]) -> DataFrame:
+    """For batches of each length in `minutes`: their number, and the upserts in all and at most.
+
+    A batch upserts each of its keys once. Batches begin at multiples of their length since the
+    epoch, by arrival time, and those without a keyed event do not count.
+    """
+    minute = period_number(epoch_ms(F.col(ARRIVED)), MINUTE_MS).alias("minute")
+    return (
+        keyed_only(events, keys)
+        .select(*keys, minute, F.explode(F.lit(list(minutes))).alias("interval_minutes"))
+        .withColumn("minute", F.expr("minute - pmod(minute, interval_minutes)"))
+        .groupBy("interval_minutes", "minute")
+        .agg(F.count_distinct(*keys).alias("upserts"))
+        .groupBy("interval_minutes")
+        .agg(
+            F.expr("count(*) AS batches"),
+            F.expr("sum(upserts) AS upserts"),
+            F.expr("max(upserts) AS largest_batch"),
+        )
+    )
+
+
 def _lags(events: DataFrame) -> DataFrame:
     timed = events.where(f"{SOURCE_MS} IS NOT NULL")
     once = each_position_once(timed.select(*message_identity(events.columns), ARRIVED, SOURCE_MS))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.binary import key_status
+from rowrelay.functions.clock import HOUR_MS, midnight_ms
 from rowrelay.model import DELETED, OP, POSITION, SOURCE_MS, UPDATE, VARIABLE_DECIMAL
 from rowrelay.operators import changes, history
 from rowrelay.operators.graph import follow_key_changes
 from rowrelay.operators.keys import decoded_key, with_key_from_sql
 from rowrelay.operators.maintenance import erase_deleted
 from rowrelay.operators.parsing import AFTER, BEFORE, parse_envelopes
+from rowrelay.operators.reconcile import as_change_events
 from rowrelay.plans.inputs import (
     ARCHIVE,
     BUSINESS,
@@ -23,46 +25,85 @@ from rowrelay.plans.inputs import (
     REPLICA_COLUMNS,
     Workspace,
     read_archive,
+    read_customer_events,
     read_customer_images,
 )
 from rowrelay.scratch import write_table
 from rowrelay.sources.tables import read_table, read_topic, spread
 
 MONDAYS = tuple(date(2025, 1, 13) + timedelta(weeks=week) for week in range(8))
+BULK_EDIT_MS = midnight_ms(date(2025, 3, 8)) + 11 * HOUR_MS
 PERSONAL = ("first_name", "last_name", "email", "phone")
 
 
 def decode_archive_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived row's key as an integer, or the reason why it cannot be decoded."""
+    """Every archived row's key as an integer, or the reason why it cannot be decoded.
+
+    `key_status` is ok, missing, empty or overflow. The decoder stays registered in the session as
+    the SQL function `decode_key`.
+    """
     decoded = with_key_from_sql(read_table(spark, data_dir, ARCHIVE), "id", KEY)
     status = key_status(F.col("id.value"), F.col(KEY))
     return decoded.select(*POSITION, KEY, status.alias("key_status"))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last archived row of each key by position, whatever its operation or source time."""
+    """Reduce the archive to the table that replicating it would leave: the last row of each key.
+
+    Last means by position, so a delete or a late change can win. Keyless rows are left out.
+    """
     keyed = changes.keyed_only(read_archive(spark, data_dir), [KEY])
     return changes.latest_per_key(keyed.select(*REPLICA_COLUMNS, *POSITION), [KEY])
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a history table with one validity interval per version of each customer."""
+    """Write a history table with one validity interval per version of each customer.
+
+    Facts can be joined to it to find a customer's values at the time. Versions are numbered from 1,
+    and hold from `valid_from_ms` up to `valid_to_ms` in source time.
+    """
     versions = history.version_history(read_archive(spark, data_dir), [KEY], BUSINESS)
     return write_table(versions, Workspace(spark).path("history"))
 
 
 def table_as_of(spark: SparkSession, data_dir: str, days: tuple[date, ...] = MONDAYS) -> DataFrame:
-    """The source's customers as they stood at the start of each of `days`."""
+    """The source's live customers as they stood at the start of each of `days`, in column `as_of`.
+
+    Changes count by their source time, so those that reached the archive late are put right.
+    """
     return history.rows_as_of(read_archive(spark, data_dir), [KEY], BUSINESS, days)
 
 
+def undo_bulk_edit(
+    spark: SparkSession, data_dir: str, from_ms: int = BULK_EDIT_MS, length_ms: int = HOUR_MS
+) -> DataFrame:
+    """The change events that take back all edits of one stretch of source time.
+
+    Applied to a replica or the source, they restore overwritten and deleted customers from the
+    archive and the topic, and delete those for whom neither holds an earlier row. A customer who
+    has been changed again since is spared.
+    """
+    columns = [*REPLICA_COLUMNS, *POSITION]
+    archived, recent = read_archive(spark, data_dir), read_customer_events(spark, data_dir)
+    log = archived.select(*columns).union(recent.select(*columns))
+    undo = history.rollback_differences(log, [KEY], BUSINESS, from_ms, from_ms + length_ms)
+    return as_change_events(undo, [KEY], BUSINESS)
+
+
 def daily_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows the replica stored, and how many of them were live, at the end of each day."""
+    """How the replica has grown by the end of each arrival day, to plan storage and purges.
+
+    Gives the day's `new_keys`, the `stored_rows` so far, and the `live_rows` among them.
+    """
     return history.daily_growth(read_archive(spark, data_dir), [KEY])
 
 
 def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of which field went from what to what in every update."""
+    """An audit trail of which field went from what to what in every update.
+
+    A row has the envelope's position, key and source time, the `field_name`, and its `old_value`
+    and `new_value` as text. An update that altered nothing has no row.
+    """
     envelopes = parse_envelopes(spread(read_topic(spark, data_dir, ENVELOPES)), CUSTOMER_ROW)
     trail = history.field_changes(envelopes, BUSINESS_FIELDS).select(
         *POSITION,
@@ -76,14 +117,21 @@ def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a customer's primary key, with the id that the customer ended up with."""
+    """Every change of a customer's primary key, with the id that the customer ended up with.
+
+    References to an `old_id` can be repointed to its `final_id`, however many `hops` lie between.
+    """
     updates = read_customer_images(spark, data_dir, fields=[]).where(F.col(OP) == UPDATE)
     ids = updates.selectExpr(*POSITION, f"{BEFORE}.{KEY} AS old_id", f"{AFTER}.{KEY} AS new_id")
     return follow_key_changes(ids.where("old_id != new_id"))
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of the archive without the personal fields of customers who are now deleted."""
+    """Write a copy of the archive without the personal fields of customers who are now deleted.
+
+    A deletion at the source is thus honoured in all history, while the changes can still be
+    counted. The rows concerned are marked `erased`. A customer who came back is not.
+    """
     erased = erase_deleted(read_archive(spark, data_dir), [KEY], PERSONAL)
     stored = write_table(erased, Workspace(spark).path("archive"))
     return stored.select(*POSITION, KEY, *BUSINESS, OP, DELETED, "erased")

@@ -29,33 +29,54 @@ from rowrelay.streaming.stream import subscribe
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, exact percentiles of the time from the source commit to the customer topic."""
+    """Per hour of arrival, how long changes took from the source commit to the customer topic.
+
+    Gives their number and the exact least, median, 95th and 99th percentile and greatest lag in
+    milliseconds. A negative lag means that the clocks disagree.
+    """
     return monitoring.lag_percentiles(read_customer_events(spark, data_dir, [SOURCE_MS]))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and tail delivery lag of every topic."""
+    """Estimates of the median and tail delivery lag of every topic, without sorting the lags.
+
+    Gives a `lag_ms` for each topic and `permille` of 500, 900, 990 and 999.
+    """
     return monitoring.lag_quantile_estimates(read_all_metadata(spark, data_dir))
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each consumer has left to read, and whether its saved offsets are still valid."""
+    """Before a restart: what each consumer has left to read, and whether its offsets are valid.
+
+    Per partition it gives the `pending` messages, their bytes and the oldest arrival. The `status`
+    is ok, no_position, unknown_partition, expired (before the retained messages) or ahead of them.
+    """
     saved = read_table(spark, data_dir, SAVED_OFFSETS)
     return monitoring.consumer_backlog(read_topic(spark, data_dir, WRAPPED), saved)
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, redelivery and skew for every partition of every topic."""
+    """Volume, redelivery and skew for every partition of every topic, to judge its partitioning.
+
+    `deliveries` beyond `messages` are repeats. `load_ratio` is the partition's messages over the
+    average of its topic's partitions.
+    """
     return monitoring.partition_load(read_topics(spark, data_dir, TOPIC_SHAPES))
 
 
 def hot_keys(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """The most often changed customers, with their share of the traffic and their partitions."""
+    """The `top` most often changed customers, who are the usual cause of a lopsided partition.
+
+    Gives each one's rank, number of `changes`, `traffic_share` and number of partitions.
+    """
     return monitoring.hot_keys(read_customer_events(spark, data_dir, [KEY]), [KEY], top)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers with at least 0.5% of a running stream's rows, from state of a fixed size."""
+    """The customers with at least 0.5% of a running stream's rows, from state of a fixed size.
+
+    `estimated_rows` is off by at most 0.1% of all rows, and no customer below 0.4% is reported.
+    """
     work = Workspace(spark)
     with stored_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, [KEY])
@@ -63,7 +84,10 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each daily batch of the customer topic, as the progress log has it."""
+    """The size of each daily batch of the customer topic, as the progress log has it.
+
+    Nothing is parsed, so repeats and unreadable messages count too.
+    """
     work = Workspace(spark)
     log = work.batch_log()
     with replay_by_day(read_topic(spark, data_dir, WRAPPED).drop(MESSAGE_KEY, VALUE)) as feed:
@@ -72,19 +96,43 @@ def approx_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of how many different customers change per day, per trailing week and in all."""
+    """Estimates of how many different customers change per day, per trailing week and in all.
+
+    The first two size the upserts, and the last the table. Each is good to a few percent.
+    """
     return monitoring.distinct_key_estimates(read_archive(spark, data_dir), KEY)
 
 
+def compare_batch_intervals(
+    spark: SparkSession, data_dir: str, minutes: tuple[int, ...] = (1, 10, 60, 1440)
+) -> DataFrame:
+    """How many upserts replication would make at each trigger interval, to help choose one.
+
+    Longer batches fold more of a customer's changes into one write, at the price of a staler table.
+    Gives the number of `batches`, their `upserts` and the `largest_batch`.
+    """
+    events = read_customer_events(spark, data_dir, [KEY])
+    return monitoring.writes_by_interval(events, [KEY], minutes)
+
+
 def forecast_change_volume(
     spark: SparkSession, data_dir: str, start: date = date(2025, 2, 24)
 ) -> DataFrame:
-    """Forecast the hourly message volume of the week from `start`, beside what really came."""
+    """Forecast the hourly message volume of the week from `start`, to plan capacity.
+
+    The model learns the daily and weekly rhythm from earlier hours alone. Each hour's `forecast`
+    comes with the `actual` count, so that it can be judged.
+    """
     return traffic.forecast_volume(read_table(spark, data_dir, ARCHIVE), start)
 
 
 def detect_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a topic's volume, operation mix, lag or error rate was far from normal."""
+    """The hours in which a topic's volume, operation mix, lag or error rate was far from normal.
+
+    A row names the `metric` and the `anomaly` that it points to, such as an outage, a bulk edit or
+    a faulty producer, with the `observed` and `expected` values and a `score` in standard
+    deviations.
+    """
     return traffic.feed_anomalies(traffic.hourly_profile(read_all_metadata(spark, data_dir)))
 
 

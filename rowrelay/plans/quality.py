@@ -26,50 +26,84 @@ from rowrelay.sources.tables import read_table
 
 
 def compare_delete_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the operation filter and the delete-flag filter keep different events."""
+    """Where the operation filter and the delete-flag filter keep different events.
+
+    It helps to choose between the two rules that skip deletes. Gives each pair of operation and
+    flag that occurs, its number of `messages`, and the verdict of each filter.
+    """
     return audits.delete_filter_verdicts(read_customer_events(spark, data_dir, [OP, DELETED]))
 
 
 def undeleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deleted customers that still look live in a replica which filters deletes out."""
+    """The deleted customers that still look live in a replica which filters deletes out.
+
+    Gives the email that such a replica still shows, the `kept_offset` that it came from, and the
+    offset and source time of the delete that was missed.
+    """
     events = read_customer_events(spark, data_dir, [KEY, "email", SOURCE_MS, DELETED])
     return audits.undeleted_rows(events, [KEY], ["email"])
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different source ids that decode to one key, and so overwrite each other in the replica."""
+    """Different source ids that decode to one key, and so overwrite each other in the replica.
+
+    Key decoding ignores sign and scale. Gives each `signed_value` and `id_scale` behind such a key,
+    with its number of `changes` and its `last_offset`.
+    """
     return audits.key_collisions(read_archive(spark, data_dir), "id", KEY)
 
 
 def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible sequences of operations in the archive: lost, resent or reordered changes."""
+    """Impossible sequences of operations in the archive: lost, resent or reordered changes.
+
+    Gives each offending change with its key's `previous_op`. The `violation` is create_on_live,
+    change_after_delete or change_before_create.
+    """
     return audits.lifecycle_violations(read_archive(spark, data_dir), [KEY])
 
 
 def broken_image_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates whose before image is not the customer's previous after image."""
+    """Updates whose before image is not the customer's previous after image.
+
+    A change between the two has been lost or delayed. Gives both positions and the number of
+    `differing_fields`.
+    """
     envelopes = read_customer_images(spark, data_dir, BUSINESS_FIELDS)
     return audits.broken_image_chains(envelopes, [KEY], BUSINESS)
 
 
 def stale_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that arrived after a newer one of their key, and whether the replica keeps them."""
+    """Changes that arrived after a newer one of their key, and by how much they are `behind_ms`.
+
+    Where one `is_last`, a replica in arrival order is left with outdated values.
+    """
     return audits.stale_changes(read_customer_events(spark, data_dir, [KEY, SOURCE_MS]), [KEY])
 
 
 def keys_split_over_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose changes went to several partitions, and so may be applied out of order."""
+    """Customers whose changes went to several partitions, and so may be applied out of order.
+
+    Gives each one's `home_partition`, how many of their `changes` are `strays` from it, and whether
+    the newest is among those. Many such customers call for replicating in source-time order.
+    """
     return topic_audits.split_keys(read_customer_events(spark, data_dir, [KEY, SOURCE_MS]), [KEY])
 
 
 def mismatched_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes whose message key is missing, unreadable or that of another customer."""
+    """Changes whose message key is missing, unreadable or that of another customer.
+
+    Run it before compacting a topic, which trusts the message keys. Gives each one's position, both
+    keys and the `problem`.
+    """
     events = read_customer_events(spark, data_dir, [KEY])
     return topic_audits.mismatched_keys(events, ENCODED_KEY, KEY)
 
 
 def deletes_without_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deletes that no tombstone follows, so that a compacted topic never forgets the customer."""
+    """Deletes that no tombstone follows, so that a compacted topic never forgets the customer.
+
+    Gives the position, key and arrival time of each, from which the tombstones can be sent.
+    """
     events = read_customer_events(spark, data_dir, [KEY, DELETED])
     return topic_audits.deletes_left_behind(events, [KEY])
 
@@ -77,7 +111,11 @@ def deletes_without_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_with_source(
     spark: SparkSession, data_dir: str, extract_ms: int = EXTRACT_MS
 ) -> DataFrame:
-    """Roll the replica forward to the time of the export, and list where the two disagree."""
+    """Roll the replica forward to the time of the export, and list where the two disagree.
+
+    It finds what no message reported. A key's `finding` is missing from the replica, extra in it,
+    or different, in which case `differing` names the columns.
+    """
     columns = [KEY, *BUSINESS, DELETED]
     events = read_customer_events(spark, data_dir, [*columns, SOURCE_MS])
     applied = keyed_only(events, [KEY]).where(F.col(SOURCE_MS) < extract_ms)
@@ -89,7 +127,11 @@ def reconcile_with_source(
 
 
 def diff_extract_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change events that turn the replica into the export, for when the log has been lost."""
+    """The change events that turn the replica into the export, for when the log has been lost.
+
+    There is one create, update or delete for each key that needs one, so that the replica need not
+    be reloaded in whole.
+    """
     differences = _against_export(read_table(spark, data_dir, REPLICA), data_dir)
     return reconcile.as_change_events(differences, [KEY], BUSINESS)
 
@@ -97,7 +139,9 @@ def diff_extract_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the live customers that are linked, directly or not, by a shared email or phone.
 
-    Emails are compared without surrounding spaces or ASCII case, and phones by their digits.
+    A group is likely to be one person who signed up repeatedly. Emails are compared without
+    surrounding spaces or ASCII case, and phones by their digits. Gives every live key with its
+    `group_id`, the least key of the group, and `group_size`.
     """
     links = {
         "email": F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase),

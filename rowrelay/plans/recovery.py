@@ -105,7 +105,10 @@ def replay_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_skipping_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill of the carry-on policy: the second daily batch fails, is logged and stays lost."""
+    """A drill of the carry-on policy: the second daily batch fails, is logged and stays lost.
+
+    It shows what staying up costs. Returns the table as the other days' batches leave it.
+    """
     work = Workspace(spark)
     with daily_feed(spark, data_dir) as feed:
         changes = subscribe(feed, work.checkpoint).transform(flagged_changes)
@@ -132,7 +135,11 @@ def replicate_strict_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the usable messages, and return the position, reason and size of the others."""
+    """Replicate the usable messages and set the others aside, so none stops the job or is lost.
+
+    The quarantine keeps their original bytes. Returns the position, size and `reason` of each;
+    `validate_events` lists the reasons.
+    """
     _, quarantine = _replicate_or_quarantine(spark, data_dir)
     size = F.length(VALUE).cast("bigint").alias("value_bytes")
     return quarantine.read().select(*POSITION, REASON, size)

@@ -75,7 +75,8 @@ def mirror_changes(messages: DataFrame) -> DataFrame:
 def replicate_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: upsert every customer event, with its metadata, into the replica.
 
-    Deleted customers stay as flagged rows.
+    The table starts as the stored replica. An event replaces its customer's whole row, nulls
+    included. Deleted customers stay as flagged rows, so consumers can tell them from unknown ones.
     """
     replica = read_table(spark, data_dir, REPLICA)
     return _replicate(spark, data_dir, WRAPPED, flagged_changes, starting_rows=replica)
@@ -84,13 +85,18 @@ def replicate_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a table of business columns from the new events that are not flagged as deleted.
 
-    Nothing is removed, so a deleted customer keeps their last live values.
+    For consumers that want the source's own column names and no metadata. An event without a flag
+    is skipped too. Nothing is removed, so a deleted customer keeps their last live values.
     """
     return _replicate(spark, data_dir, WRAPPED, live_changes, keys=[ENCODED_KEY], start=LATEST)
 
 
 def replicate_bare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a table from new unwrapped creates, updates and snapshot reads, decoding ID in SQL."""
+    """Fill a table from new unwrapped creates, updates and snapshot reads.
+
+    The table has the event's own ten columns, with ID decoded in place by the SQL function. Other
+    operations, deletes among them, are skipped whatever their flag says.
+    """
 
     def changes(messages: DataFrame) -> DataFrame:
         events = parse_events(messages, CUSTOMER_EVENT, Shape.BARE)
@@ -102,19 +108,30 @@ def replicate_bare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_applying_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a true mirror of the source: a deleted customer's row is removed, and may come back."""
+    """Keep a true mirror of the source: a deleted customer's row is removed, and may come back.
+
+    The mirror starts with the replica's live customers, and holds the key and the business columns.
+    """
     mirror = _live_customers(spark, data_dir)
     return _replicate(spark, data_dir, WRAPPED, mirror_changes, starting_rows=mirror)
 
 
 def replicate_ignoring_stale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate in source-time order, so a late or resent change never overwrites a newer row."""
+    """Replicate in source-time order, so a late or resent change never overwrites a newer row.
+
+    The table starts as the stored replica. A missing source time counts as the oldest. Between
+    equal times an event beats the stored row, and a later position beats an earlier one.
+    """
     replica, order = read_table(spark, data_dir, REPLICA), [SOURCE_MS, *POSITION]
     return _replicate(spark, data_dir, WRAPPED, flagged_changes, starting_rows=replica, order=order)
 
 
 def replicate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the source from before-and-after images, applying deletes and changes of the key."""
+    """Mirror the source from before-and-after images, applying deletes and changes of the key.
+
+    Only envelopes tell a renumbered customer's old key, so only this mirror can remove the old row.
+    It starts empty, and holds the key and the business columns.
+    """
 
     def changes(messages: DataFrame) -> DataFrame:
         return envelope_changes(parse_envelopes(messages, CUSTOMER_ROW), customer_image, [KEY])
@@ -125,7 +142,10 @@ def replicate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_from_saved_offsets(
     spark: SparkSession, data_dir: str, consumer: str = "replicator"
 ) -> DataFrame:
-    """Take over from `consumer`: apply to the replica only the messages that it has not read."""
+    """Take over from `consumer`: apply to the replica only the messages that it has not read.
+
+    A partition for which it saved no offset is read in whole.
+    """
     start = consumer_offsets(read_table(spark, data_dir, SAVED_OFFSETS), consumer)
     replica = read_table(spark, data_dir, REPLICA)
     return _replicate(spark, data_dir, WRAPPED, flagged_changes, starting_rows=replica, start=start)
@@ -136,7 +156,9 @@ def bootstrap_then_catch_up(
 ) -> DataFrame:
     """Start a mirror from the full export, then apply the changes made since it was taken.
 
-    `origin` tells whether a row is still the export's or has come from the topic.
+    This is how a new replica begins when the topic no longer holds all history. Events with an
+    earlier source time, or none, are skipped, and deletes remove rows. `origin` tells whether a row
+    is still the export's or has come from the topic.
     """
 
     def changes(messages: DataFrame) -> DataFrame:
@@ -149,7 +171,11 @@ def bootstrap_then_catch_up(
 
 
 def replicate_stock_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the stock table from settings alone: a composite key, decimals and real deletes."""
+    """Replicate the stock table from settings alone: a composite key, decimals and real deletes.
+
+    It goes the way of the `replicate` command, into a table that starts as the stock replica. A
+    cost is rounded to four places, and is null if it cannot be decoded or does not fit.
+    """
     work = Workspace(spark)
     with stored_feed(spark, data_dir, STOCK) as topic:
         settings = {
@@ -173,7 +199,11 @@ def replicate_stock_from_settings(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def replicate_with_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate live rows a day at a time and return the log of every batch, empty ones too."""
+    """Replicate live rows a day at a time and return the log of every batch, empty ones too.
+
+    Per day it has the messages `received`, those `to_write` after filtering, the `keys_written`,
+    the `table_rows` afterwards and the `outcome`, which tells a silent feed from a stopped job.
+    """
     work = Workspace(spark)
     log = work.batch_log()
     with daily_feed(spark, data_dir, empty_days=True) as feed:
@@ -186,7 +216,11 @@ def replicate_with_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the source a day at a time, and return each day's net inserts, updates and deletes."""
+    """Mirror the source a day at a time, and return each day's net inserts, updates and deletes.
+
+    Downstream consumers get one row per customer whose row ended the day other than it began, with
+    its new values or, for a delete, its last ones. Changes that cancel out give no row.
+    """
     work = Workspace(spark)
     mirror = work.loaded_table(_live_customers(spark, data_dir), order_by=())
     with daily_feed(spark, data_dir) as feed:
@@ -223,7 +257,11 @@ def merge_sparse_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate while the source gains columns, and return the values in the columns so added."""
+    """Replicate while the source gains columns, widening the table instead of dropping them.
+
+    An undeclared member that is named like a source column, in capitals, digits and underscores,
+    becomes a text column. Returns the key, `field_name` and `value_text` of each such value stored.
+    """
 
     def changes(messages: DataFrame) -> DataFrame:
         events = merging.with_extra_members(customer_events(messages), CUSTOMER_EVENT)
@@ -232,12 +270,9 @@ def replicate_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark)
     with stored_feed(spark, data_dir, WRAPPED) as feed:
         stream = subscribe(feed, work.checkpoint).transform(changes)
-        table = work.empty_table(stream.rows.select(*REPLICA_COLUMNS).schema)
+        table = work.empty_table(target_schema(stream.rows))
         merging.replicate_widening(stream, Replicator(table, work.batch_log()))
-    added = merging.added_members(table.layout().schema)
-    pairs = ", ".join(f"'{name}', {merging.ADDED_PREFIX}{name}" for name in added)
-    values = f"explode(CAST(map({pairs}) AS MAP<STRING, STRING>)) AS (field_name, value_text)"
-    return table.read().selectExpr(KEY, values).where("value_text IS NOT NULL")
+    return merging.added_values(table.read(), [KEY])
 
 
 def _live_customers(spark: SparkSession, data_dir: str) -> DataFrame:

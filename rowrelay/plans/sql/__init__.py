@@ -1,7 +1,8 @@
 """What each ready-made job returns, stated independently in DuckDB SQL for the tests.
 
-A file is named after its job and reads the input tables as views. It may also read any of the
-relations defined in `shared/`, which are put in front of it as common table expressions.
+A file is named after its job, in a folder named after the job's module, and reads the input tables
+as views. It may also read any of the relations defined in `shared/`, which are put in front of it
+as common table expressions.
 """
 
 import re
@@ -11,7 +12,9 @@ from importlib.resources.abc import Traversable
 
 def expected_sql() -> dict[str, str]:
     """A self-contained query for each job that has one, by the job's name."""
-    return {name: self_contained(sql) for name, sql in _read(files(__name__)).items()}
+    folders = [sub for sub in files(__name__).iterdir() if sub.is_dir() and sub.name != "shared"]
+    queries = {name: sql for folder in folders for name, sql in _read(folder).items()}
+    return {name: self_contained(queries[name]) for name in sorted(queries)}
 
 
 def self_contained(sql: str) -> str:

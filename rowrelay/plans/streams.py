@@ -31,7 +31,11 @@ from rowrelay.streaming.stream import subscribe
 
 
 def stream_drop_resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the at-least-once customer feed into a log that holds each source change once."""
+    """Turn the at-least-once customer feed into a log that holds each source change once.
+
+    A producer that resends a change gives it a new position, so a change is known by its key,
+    source time, operation and business values instead. Those are the log's columns.
+    """
     work = Workspace(spark)
     with stored_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events)
@@ -40,7 +44,11 @@ def stream_drop_resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_suppress_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spare the replica needless writes: pass on only the events that change a customer's row."""
+    """Spare the replica needless writes: pass on only the events that change a customer's row.
+
+    A customer's first event always passes; a repeated delete never does. Returns the position, key,
+    business columns and `is_deleted` of each event passed on.
+    """
     work = Workspace(spark)
     with ordered_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events)
@@ -49,7 +57,11 @@ def stream_suppress_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts of creates, updates, snapshot reads and deletes per hour of source time."""
+    """Running counts of creates, updates, snapshot reads and deletes per hour of source time.
+
+    They show the source's activity whatever the delays on the way: a late event still counts in its
+    own hour. Unknown and missing operations are `n_other`.
+    """
     work = Workspace(spark)
     with ordered_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, [OP, SOURCE_MS])
@@ -57,7 +69,11 @@ def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_late_events(spark: SparkSession, data_dir: str, lateness_ms: int = HOUR_MS) -> DataFrame:
-    """The events that trail the daily batches by over `lateness_ms`, diverted to a side table."""
+    """Divert the events that trail the daily batches by over `lateness_ms` to a side table.
+
+    There they can be examined instead of overwriting newer rows. Returns each one's position,
+    `batch_day` and source time, and the `watermark_ms` that it fell short of.
+    """
     work = Workspace(spark)
     with replay_by_day(read_topic(spark, data_dir, WRAPPED)) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, [SOURCE_MS])
@@ -69,7 +85,12 @@ def stream_late_events(spark: SparkSession, data_dir: str, lateness_ms: int = HO
 def stream_change_bursts(
     spark: SparkSession, data_dir: str, gap_ms: int = 30 * MINUTE_MS, min_changes: int = 3
 ) -> DataFrame:
-    """Bursts of changes to one customer, such as those of a looping client or a bulk edit."""
+    """Bursts of changes to one customer, such as those of a looping client or a bulk edit.
+
+    A burst lasts until a pause of over `gap_ms` in source time, and a late event can join two.
+    Returns the key, `start_ms`, `end_ms` and number of `changes` of those with `min_changes` or
+    more.
+    """
     work = Workspace(spark)
     with ordered_feed(spark, data_dir, WRAPPED) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, [KEY, SOURCE_MS])
@@ -78,7 +99,11 @@ def stream_change_bursts(
 
 
 def stream_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A history of stock quantities, with late changes fitted into intervals already written."""
+    """A history of stock quantities, with late changes fitted into intervals already written.
+
+    A row gives an article's quantity in a warehouse from `valid_from_ms` until its next change or
+    delete, `valid_to_ms`, which is null while it still holds.
+    """
     work = Workspace(spark)
     with stored_feed(spark, data_dir, STOCK) as feed:
         events = subscribe(feed, work.checkpoint).transform(stock_events)
@@ -87,7 +112,11 @@ def stream_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warehouse_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per warehouse, the articles held, their total quantity and how many have run out."""
+    """Keep totals per warehouse current without summing the whole stock again for each batch.
+
+    `skus` counts the articles held, `total_quantity` sums them, and `short_skus` counts those with
+    a quantity of zero or less. The stock starts as the stock replica.
+    """
     work, columns = Workspace(spark), [*STOCK_KEYS, "quantity"]
     measures = {"total_quantity": F.col("quantity"), "short_skus": F.expr("int(quantity <= 0)")}
 
@@ -105,7 +134,11 @@ def stream_warehouse_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_compare_feeds(
     spark: SparkSession, data_dir: str, tolerance_ms: int = HOUR_MS
 ) -> DataFrame:
-    """For each change on the unwrapped feed, its timely matches on the wrapped one."""
+    """Check that each change on the unwrapped feed also reaches the wrapped one in time.
+
+    Run it before moving consumers from one feed to the other. Returns each unwrapped change with
+    its `n_matches` within `tolerance_ms`, possibly none, and their least `wrapped_offset`.
+    """
     work, topics = Workspace(spark), [BARE, WRAPPED]
 
     def events(messages: DataFrame) -> DataFrame:
@@ -122,7 +155,11 @@ def stream_compare_feeds(
 
 
 def stream_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each event of the unwrapped feed would do to the replica, which stays as it is."""
+    """What each event of the unwrapped feed would do to the replica, which stays as it is.
+
+    Run it before trusting a new feed. Each event is judged alone: its `effect` is insert, update,
+    delete or none, and `stored_ms` is the source time of the row that it would meet.
+    """
     work, replica = Workspace(spark), read_table(spark, data_dir, REPLICA)
     with stored_feed(spark, data_dir, BARE) as feed:
         events = subscribe(feed, work.checkpoint).transform(customer_events, shape=Shape.BARE)

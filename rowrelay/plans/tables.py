@@ -54,7 +54,10 @@ def create_keyed_table(spark: SparkSession, data_dir: str, buckets: int = 3) ->
 
 
 def scan_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the replica, then read its current customers as a consumer that knows only the path."""
+    """Store the replica, then read its current customers as a consumer that knows only the path.
+
+    Flagged rows and the metadata are left out, and the columns have the source's names.
+    """
     path = Workspace(spark).loaded_table(read_table(spark, data_dir, REPLICA)).path
     snapshot = KeyedTable(spark, path).snapshot()
     current = snapshot.read().where(~is_deleted())
@@ -64,7 +67,11 @@ def scan_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_soft_deletes(
     spark: SparkSession, data_dir: str, before: date = date(2025, 2, 1)
 ) -> DataFrame:
-    """Remove the rows flagged as deleted `before` a day; recent ones guard against late changes."""
+    """Remove the rows flagged as deleted `before` a day, so that they do not pile up for ever.
+
+    Recent ones stay, to guard against late changes, as do those without a source time. Logs how
+    many were removed and returns the table.
+    """
     table = Workspace(spark).loaded_table(read_table(spark, data_dir, REPLICA))
     purged = table.delete_where(is_deleted() & (F.col(SOURCE_MS) < midnight_ms(before)))
     logger.info("purged %d flagged rows from %s", purged, table.path)
@@ -74,7 +81,11 @@ def purge_soft_deletes(
 def rebucket_keyed_table(
     spark: SparkSession, data_dir: str, old_buckets: int = 3, new_buckets: int = 16
 ) -> DataFrame:
-    """Spread the replica over more buckets, upsert the export, and return the rows with theirs."""
+    """Spread a grown replica over more buckets, and go on upserting into it.
+
+    Readers see the old layout until the move is complete. The export is then upserted, and the rows
+    are returned with the `bucket` that each is stored in.
+    """
     replica = read_table(spark, data_dir, REPLICA).select(KEY, *BUSINESS)
     layout = Layout(replica.schema, [KEY], buckets=old_buckets)
     table = KeyedTable.create(spark, Workspace(spark).path("table"), layout, replica)

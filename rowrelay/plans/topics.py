@@ -62,7 +62,11 @@ def shown_changes(messages: DataFrame) -> DataFrame:
 
 
 def inspect_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the customer topic on the console as decoded rows, and return one row per message."""
+    """Show the customer topic on the console as decoded rows, and return one row per message.
+
+    Nothing is filtered, so that an operator sees what replication would: a tombstone or an
+    unreadable message is a row of nulls.
+    """
     work = Workspace(spark)
     with stored_feed(spark, data_dir, WRAPPED) as feed:
         changes = subscribe(feed, work.checkpoint).transform(shown_changes)
@@ -107,7 +111,9 @@ def start_earliest_or_latest(
 ) -> DataFrame:
     """What two subscribers receive that first start on `started_on`, one with each start setting.
 
-    Both stop, and restart once the rest of the topic has arrived.
+    Both stop, and restart once the rest of the topic has arrived. "earliest" gets everything, and
+    "latest" what lies beyond each partition's highest offset at its first start. Returns the
+    `start_mode`, position, arrival time and size of each delivery.
     """
     work, messages = Workspace(spark), read_topic(spark, data_dir, WRAPPED)
     retained = F.to_date(ARRIVED) < started_on
@@ -128,7 +134,11 @@ def start_earliest_or_latest(
 
 
 def land_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the customer topic as text files by arrival day, and return what the files hold."""
+    """Land the customer topic as text files by arrival day, to outlast the broker's retention.
+
+    Every message is stored once, JSON or not, and `landed_messages` makes it replayable. Returns
+    the position, `arrival_day` and `json_str` that the files hold.
+    """
     work = Workspace(spark)
     with replay_by_offset(read_topic(spark, data_dir, WRAPPED)) as feed:
         landed = land_as_text(subscribe(feed, work.checkpoint), work.path("landed"))
@@ -136,7 +146,11 @@ def land_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_by_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the customer and stock topics together, and list where each message was sent."""
+    """Consume the customer and stock topics together, into one log per source table.
+
+    A message goes by the table that it names, not by its topic; one that names neither is kept as
+    `unrouted`. Returns each message's topic, position and `route`, with its key and operation.
+    """
     work = Workspace(spark)
     routes = {"customers": Route("CUSTOMERS", CUSTOMER_EVENT), "stock": Route("STOCK", STOCK_EVENT)}
     with replay_by_offset(read_topics(spark, data_dir, [WRAPPED, STOCK])) as feed:
@@ -153,7 +167,11 @@ def route_by_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_mixed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the keyed changes of all customer topics as one log, whatever shape each one has."""
+    """Write the keyed changes of all customer topics as one log, whatever shape each one has.
+
+    This also recovers the messages that a producer sent to the wrong topic. A row has the topic,
+    position and `shape`, the key and business columns, the operation and the source time.
+    """
     messages = spread(read_topics(spark, data_dir, [WRAPPED, BARE, ENVELOPES]))
     events = with_key(parse_any_shape(messages, CUSTOMER_ROW, ENCODED_KEY), ENCODED_KEY, KEY)
     business = [f"{field} AS {field.lower()}" for field in BUSINESS_FIELDS]
@@ -163,7 +181,11 @@ def normalize_mixed_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_signed_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unit cost of every stock change that has one, decoded exactly with its sign and scale."""
+    """The unit cost of every stock change that has one, decoded exactly with its sign and scale.
+
+    Gives the `cost_scale` and `unscaled` integer as sent, and `unit_cost` rounded to four places.
+    What cannot be decoded, or needs over 38 digits, is null.
+    """
     messages = spread(read_topic(spark, data_dir, STOCK))
     events = parse_events(messages, StructType([STOCK_EVENT["UNIT_COST"]]))
     costs = events.where("UNIT_COST IS NOT NULL").select(*POSITION, "UNIT_COST.*")
@@ -176,14 +198,21 @@ def decode_signed_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the customer topic with only the newest message per key, and list what is kept."""
+    """Write the customer topic with only the newest message per key, so that replays are short.
+
+    A key that ends in a tombstone goes altogether. Returns the position and size of each message
+    kept, and how many others it has `superseded`.
+    """
     compacted = compact_messages(read_topic(spark, data_dir, WRAPPED))
     stored = write_table(compacted, Workspace(spark).path("topic"))
     return stored.selectExpr(*POSITION, VALUE_BYTES, "superseded")
 
 
 def publish_snapshot_messages(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
-    """Write the customer export as the snapshot messages of a new topic, and read them back."""
+    """Write the customer export as snapshot messages, to seed a topic that any job here can read.
+
+    Returns, from the stored messages, each customer's `id`, its encoding and the message text.
+    """
     export = read_extract(spark, data_dir).toDF(*CUSTOMER_ROW.names)
     messages = snapshot_messages(export, ENCODED_KEY, "CUSTOMERS", EXTRACT_MS, partitions)
     stored = write_table(messages, Workspace(spark).path("topic"))

@@ -1,11 +1,19 @@
-"""An append-only table that stores each batch once, however often the batch is replayed."""
+"""An append-only table that stores each batch once, however often the batch is replayed.
+
+    attempts/<n>.json                          written before write number n begins
+    data/<partition columns>/attempt=<n>/...   the files of that write
+    commits/<m>.json                           written when a write has finished
+
+Readers skip the attempts that never finished, so nothing has to be overwritten or removed. The
+newest commit alone tells them which those are, however long the log has grown.
+"""
 
-import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rowrelay.files import Journal, Location
 from rowrelay.functions.rows import quoted
@@ -13,12 +21,19 @@ from rowrelay.functions.rows import quoted
 _ATTEMPT = "attempt"
 
 
-class AppendLog:
-    """Files in `data/<partition columns>/attempt=<id>/`, and a journal of the finished attempts.
+@dataclass(frozen=True)
+class _Commit:
+    """The last batch stored, and what the log holds with it. The defaults are an empty log's."""
 
-    Readers skip any attempt that the journal does not list, so a write that died halfway is never
-    seen and nothing has to be overwritten.
-    """
+    token: str | None = None
+    attempt: int = -1
+    notes: dict = field(default_factory=dict)
+    abandoned: Sequence[int] = ()
+    total_rows: int = 0
+
+
+class AppendLog:
+    """A handle on the log at `path`, for one writer and any number of readers."""
 
     def __init__(
         self,
@@ -29,16 +44,16 @@ class AppendLog:
         file_format: str = "parquet",
     ):
         self._columns = [quoted(name) for name in schema.names]
-        self._stored = StructType([*schema, StructField(_ATTEMPT, StringType())])
+        self._stored = StructType([*schema, StructField(_ATTEMPT, LongType())])
         self._partition_by = partition_by
         self._format = file_format
         self._data = (Location(spark, path) / "data").make_folder()
-        self._journal = Journal(Location(spark, path) / "commits")
-        self._commits: list[dict] = []
+        self._attempts = Journal(Location(spark, path) / "attempts")
+        self._commits = Journal(Location(spark, path) / "commits")
 
     def holds(self, token: str) -> bool:
         """Whether the batch named by `token` is the last one stored."""
-        return (self._journal.last() or {}).get("token") == token
+        return self._last().token == token
 
     def append(self, rows: DataFrame, token: str, **notes: Column) -> None:
         """Store a batch unless it is already there.
@@ -46,40 +61,42 @@ class AppendLog:
         `notes` are aggregates over the rows. Their values are committed together with the rows,
         which gives a job a little state that cannot get out of step with its output.
         """
-        if self.holds(token):
+        last = self._last()
+        if last.token == token:
             return
-        attempt, measured = f"a{uuid.uuid4().hex}", Observation()
+        attempt, measured = self._attempts.append({"token": token}), Observation()
         measures = [value.alias(name) for name, value in {"rows": F.count("*"), **notes}.items()]
         (
             rows.observe(measured, *measures)
-            .selectExpr(*self._columns, f"'{attempt}' AS {_ATTEMPT}")
+            .selectExpr(*self._columns, f"{attempt}L AS {_ATTEMPT}")
             .write.save(self._data.path, self._format, "append", [*self._partition_by, _ATTEMPT])
         )
-        self._journal.append({"token": token, "attempt": attempt, "notes": measured.get})
+        abandoned = [*last.abandoned, *range(last.attempt + 1, attempt)]
+        total_rows = last.total_rows + measured.get["rows"]
+        self._commits.append(asdict(_Commit(token, attempt, measured.get, abandoned, total_rows)))
 
     def last_notes(self) -> dict:
         """The notes of the last batch stored, and its number of `rows`."""
-        return (self._journal.last() or {}).get("notes", {})
+        return self._last().notes
 
     def last_batch(self) -> DataFrame:
         """The rows of the last batch stored, without listing the files of the others."""
-        last = self._journal.last()
-        if not (last and last["notes"]["rows"]):
-            return self._files([]).selectExpr(*self._columns)
-        folders = self._data / f"{'*/' * len(self._partition_by)}{_ATTEMPT}={last['attempt']}"
-        return self._files([folders.path]).selectExpr(*self._columns)
+        last = self._last()
+        folders = self._data / f"{'*/' * len(self._partition_by)}{_ATTEMPT}={last.attempt}"
+        files = self._files([folders.path] if last.notes.get("rows") else [])
+        return files.selectExpr(*self._columns)
 
     def row_count(self) -> int:
-        return sum(commit["notes"]["rows"] for commit in self._finished())
+        return self._last().total_rows
 
     def read(self) -> DataFrame:
-        attempts = ", ".join(f"'{commit['attempt']}'" for commit in self._finished()) or "NULL"
-        files = self._files([self._data.path])
-        return files.where(f"{_ATTEMPT} IN ({attempts})").selectExpr(*self._columns)
+        """The rows of all the batches stored so far."""
+        last, attempt = self._last(), F.col(_ATTEMPT)
+        finished = (attempt <= last.attempt) & ~attempt.isin(list(last.abandoned))
+        return self._files([self._data.path]).where(finished).selectExpr(*self._columns)
 
-    def _finished(self) -> list[dict]:
-        self._commits += map(self._journal.read, range(len(self._commits), self._journal.length()))
-        return self._commits
+    def _last(self) -> _Commit:
+        return _Commit(**self._commits.last() or {})
 
     def _files(self, paths: list[str]) -> DataFrame:
         options = {"basePath": self._data.path} if paths else {}

@@ -119,7 +119,7 @@ class Snapshot:
 class KeyedTable:
     """A handle on the keyed table at `path`. Everything else is read from the table itself.
 
-    A writer that sets `keep_versions` calls `clean_up` after each of its commits.
+    A writer that sets `keep_versions` calls `clean_up` after each of its upserts.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
@@ -140,10 +140,14 @@ class KeyedTable:
         return table
 
     @classmethod
-    def open_or_create(cls, spark: SparkSession, path: str, layout: Layout) -> "KeyedTable":
-        """The table that an earlier run left at `path`, or else an empty one."""
-        table = cls(spark, path)
-        return table if table.exists() else cls.create(spark, path, layout)
+    def open_or_create(
+        cls, spark: SparkSession, path: str, layout: Layout, keep_versions: int | None = 20
+    ) -> "KeyedTable":
+        """For a long-running writer: the table that an earlier run left, or else an empty one."""
+        table = cls(spark, path, keep_versions)
+        if not table.exists():
+            table.reset(layout)
+        return table
 
     def exists(self) -> bool:
         return self._versions.length() > 0
@@ -195,7 +199,10 @@ class KeyedTable:
             return None
         if token is not None:
             merged = replace(merged, token=token, token_version=merged.number)
-        return self._commit(merged)
+        committed = self._commit(merged)
+        if self.keep_versions:
+            self.clean_up(self.keep_versions)
+        return committed
 
     def delete_where(self, condition: Column) -> int:
         """Rewrite the table without the rows that meet `condition`, and return their number."""
@@ -237,7 +244,8 @@ class KeyedTable:
         A reader is safe while its snapshot is one of the last `keep_versions`. Parts written by
         earlier runs are left alone. Returns the number of parts removed.
         """
-        unused = self._written.keys() - self.folders_in_use(keep_versions)
+        superseded = self._written.keys() - self.folders_in_use(1)
+        unused = superseded - self.folders_in_use(keep_versions) if superseded else set()
         for name in unused:
             self._written.pop(name).remove()
         return len(unused)
@@ -273,8 +281,6 @@ class KeyedTable:
             "token_version": snapshot.token_version,
         }
         self._versions.write(snapshot.number, record)
-        if self.keep_versions:
-            self.clean_up(self.keep_versions)
         self._last_seen = replace(snapshot, layout=Layout.from_json(record["layout"]))
         return self._last_seen
 

@@ -66,7 +66,11 @@ class Feed(ABC):
     def run(self, writer: DataStreamWriter) -> None:
         """Start a query on this feed and wait for it."""
         trigger = {"processingTime": self.follow} if self.follow else {"availableNow": True}
-        writer.trigger(**trigger).start().awaitTermination()
+        query = writer.trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def _fixed_start(self, checkpoint: str, start: Start) -> Offsets:
         """Turn `start` into offsets on the first start, and return those same ones ever after."""
@@ -92,7 +96,7 @@ class FolderFeed(Feed):
         super().__init__(spark, follow)
         self.path = path
         self.schema = schema
-        self.options = {"recursiveFileLookup": True, **(options or {})}
+        self.options = dict(options or {})
 
     def retained(self) -> DataFrame:
         return self.spark.read.schema(self.schema).options(**self.options).parquet(self.path)

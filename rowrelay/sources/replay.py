@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rowrelay.files import Location
-from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, OFFSET, TOPIC
+from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, OFFSET, TOPIC, VALUE
 from rowrelay.scratch import Scratch
 from rowrelay.sources.feeds import FolderFeed, Repeats
 
@@ -48,7 +48,7 @@ class ReplayFeed(FolderFeed):
         self._inbox = self._scratch.new_folder().make_folder()
         self._segments: list[Segment] = []
         self._delivered = self._done = 0
-        super().__init__(spark, self._inbox.path, schema=schema)
+        super().__init__(spark, self._inbox.path, {"recursiveFileLookup": True}, schema=schema)
 
     def __exit__(self, *error) -> None:
         self._scratch.__exit__(*error)
@@ -139,7 +139,7 @@ class AnyOrderFeed(FolderFeed):
         super().__init__(spark, path, {"maxFileAge": "36500d"}, schema=schema)
         messages = self.retained()
         files = len(messages.inputFiles())
-        if files < max(batches, spark.sparkContext.defaultParallelism):
+        if files < max(batches, 2):
             rows = messages.count()
             # Every split but one may add a short last file to those that are wanted.
             short_files = messages.rdd.getNumPartitions() - 1
@@ -173,6 +173,10 @@ def _tasks_for(spark: SparkSession, batch_rows: float) -> int:
 
 
 def _copy(messages: DataFrame, file_rows: float) -> DataFrameWriter:
-    # Messages hardly ever repeat, so a dictionary would only be built and thrown away.
-    options = {"maxRecordsPerFile": math.ceil(file_rows), "parquet.enable.dictionary": False}
+    options = {
+        "maxRecordsPerFile": math.ceil(file_rows),
+        # Values hardly ever repeat and are never searched, so neither of these would be of use.
+        "parquet.enable.dictionary": False,
+        f"parquet.column.statistics.enabled#{VALUE}": False,
+    }
     return messages.write.options(**options)

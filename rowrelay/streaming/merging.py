@@ -1,6 +1,6 @@
 """Replication in which a change does more, or less, than replace a whole row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,29 +71,39 @@ def with_extra_members(messages: DataFrame, declared: StructType) -> DataFrame:
 def replicate_widening(changes: Stream, replicator: Replicator, max_added: int = 1000) -> None:
     """Replicate into a `KeyedTable`, adding a text column whenever the source gains one.
 
-    The changes carry the map of `with_extra_members`. A source that would add over `max_added`
-    columns is using names as data: the job then stops, with the batch uncommitted.
+    The changes and the table both have the map of `with_extra_members`. Once `max_added` columns
+    have been added, as happens if a source uses names as data, further members stay in that map.
     """
     table = replicator.target
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as rows:
-            known = added_members(table.layout().schema)
-            names = keyed_only(rows, table.layout().keys).select(F.explode(F.map_keys(EXTRA)))
-            seen = {name for (name,) in names.distinct().take(max_added + 1)}
-            new = sorted(seen.difference(known))
-            if len(known) + len(new) > max_added:
-                raise ValueError(f"batch {batch.id} would leave over {max_added} added columns")
-            if new:
+            layout = table.layout()
+            added = _added_members(layout.schema)
+            names = keyed_only(rows, layout.keys).select(F.explode(F.map_keys(EXTRA)).alias("name"))
+            unknown = names.where(~F.col("name").isin(added)).distinct().orderBy("name")
+            if new := [name for (name,) in unknown.take(max(0, max_added - len(added)))]:
                 table.add_columns([StructField(ADDED_PREFIX + name, StringType()) for name in new])
-            added = [f"{EXTRA}['{name}'] AS {ADDED_PREFIX}{name}" for name in (*known, *new)]
-            replicator.handle(batch.with_rows(rows.selectExpr("*", *added).drop(EXTRA)))
+            added += new
+            columns = [f"{EXTRA}['{name}'] AS {ADDED_PREFIX}{name}" for name in added]
+            rest = F.map_filter(EXTRA, lambda name, _: ~name.isin(added))
+            widened = rows.selectExpr("*", *columns).withColumn(EXTRA, rest)
+            replicator.handle(batch.with_rows(widened))
 
     changes.for_each_batch(handle)
 
 
-def added_members(schema: StructType) -> list[str]:
-    """The source names of the columns that `replicate_widening` has added."""
+def added_values(widened: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row of field_name and value_text for each non-null value that widening has stored."""
+    entries = "".join(
+        f", array(struct('{name}' AS key, {ADDED_PREFIX}{name} AS value))"
+        for name in _added_members(widened.schema)
+    )
+    values = f"inline(concat(map_entries({EXTRA}){entries})) AS (field_name, value_text)"
+    return widened.selectExpr(*keys, values).where("value_text IS NOT NULL")
+
+
+def _added_members(schema: StructType) -> list[str]:
     added = [name for name in schema.names if name.startswith(ADDED_PREFIX)]
     return [name.removeprefix(ADDED_PREFIX) for name in added]
 

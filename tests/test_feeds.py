@@ -79,7 +79,7 @@ def test_a_topic_of_one_file_is_split_into_batches_and_left_as_it_is(spark, tmp_
 
 
 def test_a_topic_of_many_files_is_streamed_in_place_however_old_they_are(spark, tmp_path):
-    topic, count = tmp_path / "topic", 3 * spark.sparkContext.defaultParallelism
+    topic, count = tmp_path / "topic", 6
     for number in range(count):
         write_file(topic / f"{number}.parquet", [message(number, {})])
         os.utime(topic / f"{number}.parquet", (0, 30 * 86_400 * (number + 1)))

@@ -33,7 +33,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     with ExitStack() as stack:
         folder = data_root / "sf0.001"
         if request.param != "ordinary":
-            folder = tmp_path_factory.mktemp(request.param)
+            folder = tmp_path_factory.mktemp(f"{request.param} tables")
             write_tables(folder, OddTables(seed=1).tables() if request.param == "odd" else {})
         if request.param == "odd":
             patch = stack.enter_context(pytest.MonkeyPatch.context())

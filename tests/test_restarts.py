@@ -1,5 +1,8 @@
 """Jobs that remember earlier batches must store the same, wherever a crash interrupts them."""
 
+import itertools
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
 import pytest
@@ -84,30 +87,31 @@ def routes(messages, path):
     return union_all(log.read().select(*POSITION, F.lit(name)) for name, log in logs.items())
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        drop_resent,
-        suppress_unchanged,
-        hourly_counts,
-        heavy_keys,
-        totals,
-        change_feed,
-        bursts,
-        history,
-        late_events,
-        matches,
-        routes,
-    ],
-)
-def test_a_crash_before_each_commit_changes_nothing(spark, tmp_path, monkeypatch, job):
-    odd = OddTables(seed=2)
+JOBS = [
+    drop_resent,
+    suppress_unchanged,
+    hourly_counts,
+    heavy_keys,
+    totals,
+    change_feed,
+    bursts,
+    history,
+    late_events,
+    matches,
+    routes,
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, tmp_path_factory):
+    """What each job stores when left in peace, and when crashed once before every commit."""
+    odd, crashed, write_json = OddTables(seed=2), set(), Location.write_json
     topic = odd.topic(200, odd.wrapped)
     batches = [[row for row in topic if row[0] % 2 == parity] for parity in (0, 1)]
-    crashed, write_json = set(), Location.write_json
+    calm, crashing = (str(tmp_path_factory.mktemp(name)) for name in ("calm", "crashing"))
 
-    def crash_once(place) -> None:
-        if place not in crashed:
+    def crash_once(place: str) -> None:
+        if place.startswith(crashing) and place not in crashed:
             crashed.add(place)
             raise Crash(place)
 
@@ -115,20 +119,28 @@ def test_a_crash_before_each_commit_changes_nothing(spark, tmp_path, monkeypatch
         crash_once(file.path)
         write_json(file, record)
 
-    class UnreliableFeed(ReplayFeed):
-        def batch_done(self, batch_id: int) -> None:
-            crash_once(batch_id)
-            super().batch_done(batch_id)
+    def run(job, folder: str) -> tuple[Counter, int]:
+        class UnreliableFeed(ReplayFeed):
+            def batch_done(self, batch_id: int) -> None:
+                crash_once(f"{folder}: end of batch {batch_id}")
+                super().batch_done(batch_id)
 
-    def stored(name: str, kind: type[ReplayFeed]):
-        with feed_of(spark, *batches, kind=kind) as feed:
-            while True:
+        with feed_of(spark, *batches, kind=UnreliableFeed) as feed:
+            for crashes in itertools.count():
                 with suppress(Crash):
-                    messages = subscribe(feed, f"{tmp_path}/{name}-checkpoint")
-                    result = job(messages, f"{tmp_path}/{name}")
-                    return bag(result.columns, result.collect())
-
-    expected = stored("calm", ReplayFeed)
-    monkeypatch.setattr(Location, "write_json", unreliable_write)
-    assert stored("crashing", UnreliableFeed) == expected
-    assert expected and crashed > {0, 1}
+                    result = job(subscribe(feed, f"{folder}/checkpoint"), f"{folder}/state")
+                    return bag(result.columns, result.collect()), crashes
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(Location, "write_json", unreliable_write)
+        return {
+            job: [pool.submit(run, job, f"{folder}/{job.__name__}") for folder in (calm, crashing)]
+            for job in JOBS
+        }
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_crash_before_each_commit_changes_nothing(outcomes, job):
+    (expected, _), (found, crashes) = (outcome.result() for outcome in outcomes[job])
+    assert found == expected
+    assert expected and crashes >= 5

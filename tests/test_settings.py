@@ -131,6 +131,7 @@ def test_the_command_line_reports_unusable_settings(spark, tmp_path, capsys, tex
 
 def test_the_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
     assert main(["jobs"]) == 0 and "partition_load" in capsys.readouterr().out
+    assert main(["describe", "partition_load"]) == 0 and "load_ratio" in capsys.readouterr().out
     output = f"{tmp_path}/result"
     assert main(["run", "partition_load", f"{data_root}/sf0.001", "--output", output]) == 0
     assert spark.read.parquet(output).select("topic").distinct().count() == 4
