@@ -30,6 +30,7 @@ from rowrelay.model import (
 from rowrelay.operators.changes import count_messages, each_position_once, keyed_only
 from rowrelay.operators.ordered import after, before, with_running
 from rowrelay.operators.parsing import AFTER, BEFORE
+from rowrelay.operators.skew import salted_join
 from rowrelay.scratch import Scratch
 
 
@@ -115,11 +116,12 @@ def key_collisions(changes: DataFrame, encoded: str, key: str) -> DataFrame:
         signed_integer(F.col(f"{encoded}.value")).cast("bigint").alias("signed_value"),
         F.col(f"{encoded}.scale").alias("id_scale"),
     )
-    counted = Scratch(changes.sparkSession).keep(
+    counted, size = Scratch(changes.sparkSession).keep_counted(
         count_messages(source_ids, [key, "signed_value", "id_scale"], last_offset=(F.max, OFFSET))
     )
     shared = counted.groupBy(key).count().where("count > 1")
-    return counted.join(shared, key, "left_semi").withColumnRenamed("messages", "changes")
+    colliding = salted_join(counted, shared, [key], "left_semi", size)
+    return colliding.withColumnRenamed("messages", "changes")
 
 
 def undeleted_rows(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -176,9 +176,8 @@ def _framed_value() -> Column:
     text = f"string({VALUE})"
     repaired = rf"regexp_replace({text}, r'{_LONE_SURROGATE}', '\uFFFD')"
     return F.expr(
-        rf"""CASE WHEN endswith({text}, '}}') OR {text} RLIKE r'}}\s+\z' THEN concat('[',
-            if(contains({text}, r'\ud') OR contains({text}, r'\uD'), {repaired}, {text}),
-            ',null]') END"""
+        rf"""CASE WHEN endswith({text}, '}}') OR {text} RLIKE r'}}\s+\z'
+            THEN concat('[', if(contains({text}, r'\u'), {repaired}, {text}), ',null]') END"""
     )
 
 

@@ -56,7 +56,7 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, redelivery and skew for every partition of every topic, to judge its partitioning.
+    """Volume, redelivery and skew for every partition of every topic, to check its partitioning.
 
     `deliveries` beyond `messages` are repeats. `load_ratio` is the partition's messages over the
     average of its topic's partitions.
@@ -121,7 +121,7 @@ def forecast_change_volume(
     """Forecast the hourly message volume of the week from `start`, to plan capacity.
 
     The model learns the daily and weekly rhythm from earlier hours alone. Each hour's `forecast`
-    comes with the `actual` count, so that it can be judged.
+    comes with the `actual` count, so that it can be checked.
     """
     return traffic.forecast_volume(read_table(spark, data_dir, ARCHIVE), start)
 
@@ -141,7 +141,7 @@ def predict_customer_deletion(
 ) -> DataFrame:
     """Score every customer who was live at `cutoff` by their risk of being deleted after it.
 
-    Every fifth key is held out of training, so that the scores can be judged on those.
+    Every fifth key is held out of training, so that the scores can be checked on those.
     """
     features = deletion_features(read_archive(spark, data_dir), KEY, ["email", "phone"], cutoff)
     return deletion_scores(features, KEY, held_out=F.col(KEY) % 5 == 0)

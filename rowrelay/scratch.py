@@ -12,11 +12,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. Only a session on one machine may use a temporary one."""
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rowrelay-"))
         path = context.getCheckpointDir()

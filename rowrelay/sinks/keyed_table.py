@@ -306,7 +306,7 @@ def _emptied(current: Snapshot) -> Snapshot:
 
 
 def _first_part_to_fold(parts: Sequence[Part]) -> int:
-    """Fold only parts of like size, so that a row is rewritten a logarithmic number of times."""
+    """Fold only parts of like size, so that a large part is seldom rewritten."""
     start = len(parts) - 2
     while start and parts[start - 1].rows <= 2 * sum(part.rows for part in parts[start:]):
         start -= 1

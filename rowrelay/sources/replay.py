@@ -147,7 +147,8 @@ class AnyOrderFeed(FolderFeed):
             self.path = self._scratch.new_folder().path
             _copy(messages, rows / max(batches, wanted)).parquet(self.path)
             files = len(self.retained().inputFiles())
-        self.options["maxFilesPerTrigger"] = math.ceil(files / batches)
+        per_batch = math.ceil(files / batches) if files >= 2 * batches else 1
+        self.options["maxFilesPerTrigger"] = per_batch
 
     def __exit__(self, *error) -> None:
         self._scratch.__exit__(*error)

@@ -5,14 +5,14 @@ Events without a key or a source time are left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import period_number
 from rowrelay.functions.rows import is_deleted
 from rowrelay.model import POSITION, REMOVE, SOURCE_MS
 from rowrelay.operators.changes import keyed_only, latest_per_key
-from rowrelay.operators.ordered import after, with_running
+from rowrelay.operators.ordered import Timelines, after, before, with_running
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout
 from rowrelay.streaming.stream import Batch, Stream
@@ -21,8 +21,8 @@ from rowrelay.streaming.stream import Batch, Stream
 def maintain_bursts(events: Stream, keys: Sequence[str], gap_ms: int, path: str) -> KeyedTable:
     """Keep each key's runs of events no more than `gap_ms` apart: start_ms, end_ms and changes.
 
-    Events are first reduced to one span per key and `gap_ms` of time. What a hot key then brings
-    to its window is bounded by the length of its history, not by its number of events.
+    Events are first reduced to one span per key and `gap_ms` of time, which leaves little of most
+    hot keys. The spans are then joined up with each other and with the stored bursts.
     """
 
     def spans(rows: DataFrame) -> DataFrame:
@@ -42,9 +42,11 @@ def maintain_bursts(events: Stream, keys: Sequence[str], gap_ms: int, path: str)
     bursts = KeyedTable.open_or_create(events.spark, path, layout)
 
     def handle(batch: Batch) -> None:
-        new = batch.scratch.keep(spans(batch.rows))
-        stored = bursts.snapshot().lookup(new.select(*keys))
-        bursts.merge(_join_spans(stored, new, keys, gap_ms), batch.token)
+        new, count = batch.scratch.keep_counted(spans(batch.rows).withColumn("is_new", F.lit(True)))
+        timelines = Timelines.of(new, count, keys, ["start_ms", "is_new"], batch.scratch)
+        both = _tagged_union(bursts.snapshot().lookup(new.select(*keys)), new)
+        both = batch.scratch.keep(both) if timelines.sliced else both
+        bursts.merge(_join_spans(both, timelines, gap_ms), batch.token)
 
     timed.for_each_batch(handle, once_per_position=True)
     return bursts
@@ -90,29 +92,27 @@ def maintain_history(
 
 
 def _tagged_union(stored: DataFrame, new: DataFrame) -> DataFrame:
-    tagged = new.selectExpr("*", "true AS is_new")
-    return stored.selectExpr("*", "false AS is_new").unionByName(tagged)
+    tagged = new.withColumn("is_new", F.lit(True))
+    return stored.withColumn("is_new", F.lit(False)).unionByName(tagged)
 
 
-def _join_spans(stored: DataFrame, new: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
-    """The bursts that `new` spans create or alter, and removals of the stored ones they absorb."""
-    by_start = Window.partitionBy(*keys).orderBy("start_ms", "is_new")
-    reach = F.max("end_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    opens = f"reach IS NULL OR (start_ms > try_add(reach, {gap_ms})) IS TRUE"
-    burst = Window.partitionBy(*keys, "burst")
+def _join_spans(spans: DataFrame, timelines: Timelines, gap_ms: int) -> DataFrame:
+    """The bursts that new spans create or alter, and removals of the stored ones they absorb."""
+    opens = f"reach_ms IS NULL OR start_ms > try_add(reach_ms, {gap_ms})"
+    # Every span adds to the burst that it lies in. A stored one that no longer opens its burst
+    # gives a second row, which removes it.
+    removes = "explode(if(is_new OR opens_ms IS NOT NULL, array(false), array(false, true)))"
     return (
-        _tagged_union(stored, new)
-        .withColumn("reach", reach)
-        .withColumn("opens", F.expr(opens))
-        .withColumn("burst", F.count_if("opens").over(by_start))
-        .select(
-            *keys,
-            "start_ms",
-            F.max("end_ms").over(burst).alias("end_ms"),
-            F.sum("changes").over(burst).alias("changes"),
-            F.bool_or("is_new").over(burst).alias("altered"),
-            F.expr(f"NOT opens AS {REMOVE}"),
-            "is_new",
+        timelines.with_running(spans, reach_ms=before("max", "end_ms"))
+        .withColumn("opens_ms", F.expr(f"if({opens}, start_ms, NULL)"))
+        .transform(timelines.with_running, opened_ms=before("max", "opens_ms"))
+        .withColumn(REMOVE, F.expr(removes))
+        .withColumn("start_ms", F.expr(f"if({REMOVE}, start_ms, coalesce(opens_ms, opened_ms))"))
+        .groupBy(*timelines.keys, "start_ms", REMOVE)
+        .agg(
+            F.expr("max(end_ms) AS end_ms"),
+            F.expr("sum(changes) AS changes"),
+            F.expr("bool_or(is_new) AS altered"),
         )
-        .where(f"altered AND NOT (is_new AND {REMOVE})")
+        .where(f"altered OR {REMOVE}")
     )

@@ -45,17 +45,18 @@ def merge_stamped_columns(changes: Stream, table: KeyedTable) -> None:
     """
     layout = table.layout()
     keys, names = layout.keys, layout.schema.names
-    merged = []
-    for name in (name for name in names if stamp_name(name) in names):
-        stamp = stamp_name(name)
-        merged += [F.max_by(name, stamp).alias(name), F.max(stamp).alias(stamp)]
+    stamps = {name: stamp_name(name) for name in names if stamp_name(name) in names}
+    winners = [F.expr(f"max_by(struct({c}, {at}), {at}) AS {c}") for c, at in stamps.items()]
+
+    def last_set(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*winners).selectExpr(*keys, *(f"{c}.*" for c in stamps))
 
     def handle(batch: Batch) -> None:
-        updates = batch.scratch.keep(batch.rows.groupBy(*keys).agg(*merged))
+        updates = batch.scratch.keep(last_set(batch.rows))
         stored = table.snapshot().lookup(updates.select(*keys))
-        table.merge(stored.unionByName(updates).groupBy(*keys).agg(*merged))
+        table.merge(last_set(stored.unionByName(updates)))
 
-    changes.transform(lambda rows: keyed_only(rows, keys).select(*names)).for_each_batch(handle)
+    changes.transform(keyed_only, keys).select(*names).for_each_batch(handle)
 
 
 def with_extra_members(messages: DataFrame, declared: StructType) -> DataFrame:

@@ -95,20 +95,20 @@ def divert_late_events(events: Stream, path: str, allowed_lateness_ms: int) -> A
 
     An event is late if its source time is more than `allowed_lateness_ms` behind the greatest of
     all earlier batches. Spark's own watermark drops such events; this one keeps them. It is
-    committed together with each batch, so restarts and replays judge alike.
+    committed together with each batch, so restarts and replays decide alike.
     """
 
-    def judged(rows: DataFrame, newest_ms: int | None) -> DataFrame:
+    def labelled(rows: DataFrame, newest_ms: int | None) -> DataFrame:
         watermark = F.try_subtract(F.lit(newest_ms).cast("bigint"), F.lit(allowed_lateness_ms))
         timeliness = F.when(F.col(SOURCE_MS) < watermark, LATE).otherwise(ON_TIME)
         return rows.withColumns({"watermark_ms": watermark, "timeliness": timeliness})
 
-    log = AppendLog(events.spark, path, judged(events.rows, None).schema, ["timeliness"])
+    log = AppendLog(events.spark, path, labelled(events.rows, None).schema, ["timeliness"])
 
     def handle(batch: Batch) -> None:
         newest_ms = log.last_notes().get("newest_ms")
         advanced = F.greatest(F.max(SOURCE_MS), F.lit(newest_ms))
-        log.append(judged(batch.rows, newest_ms), batch.token, newest_ms=advanced)
+        log.append(labelled(batch.rows, newest_ms), batch.token, newest_ms=advanced)
 
     events.for_each_batch(handle, once_per_position=True)
     return log

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,19 +14,24 @@ from rowrelay.operators.deletion_risk import LABEL, deletion_features, deletion_
 from rowrelay.plans import monitoring
 from rowrelay.plans.inputs import KEY, read_archive
 from rowrelay.plans.sql import self_contained
+from tests.odd_tables import OddTables, write_tables
 from tests.support import MONDAY, MONDAY_MS, database, frame, rows
 
 HOUR = timedelta(hours=1)
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["ordinary", "odd"])
+def data_dir(request, spark, data_root, tmp_path_factory) -> str:
+    if request.param == "ordinary":
+        return str(data_root / "sf0.01")
+    folder = tmp_path_factory.mktemp("odd")
+    write_tables(folder, OddTables(seed=4).tables())
+    return str(folder)
 
 
 @pytest.fixture(scope="module")
-def exact(data_root):
-    with database(data_root / "sf0.01") as connection:
+def exact(data_dir):
+    with database(Path(data_dir)) as connection:
         yield lambda sql: connection.execute(self_contained(sql)).fetchall()
 
 
@@ -78,6 +84,7 @@ def test_lag_quantiles_are_close_in_rank(spark, data_dir, exact):
         assert min(abs(rank - count * permille / 1000) for rank in ranks) <= 0.0005 * count + 1
 
 
+@pytest.mark.parametrize("data_dir", ["ordinary"], indirect=True)
 def test_the_forecast_beats_the_median_of_the_same_hour(spark, data_dir, exact):
     hours = "SELECT date_trunc('hour', msg_ts) FROM (SELECT DISTINCT * FROM change_archive)"
     counts, start = Counter(row[0] for row in exact(hours)), datetime(2025, 2, 24)
@@ -91,6 +98,17 @@ def test_the_forecast_beats_the_median_of_the_same_hour(spark, data_dir, exact):
     assert sum(abs(actual - forecast) for _, actual, forecast in found) <= baseline
 
 
+def test_the_forecast_follows_the_rhythm_past_spikes_outages_and_repeats(spark):
+    def usual(hour: int) -> int:
+        return (40 if hour % 168 < 120 else 20) if 8 <= hour % 24 < 20 else 0
+
+    volumes = {hour: usual(hour) for hour in range(8, 4 * 168)} | {10: 5000, 200: 0}
+    times = [MONDAY + hour * HOUR for hour, volume in volumes.items() for _ in range(volume)]
+    messages = [(offset, 0, time, None, None) for offset, time in enumerate(times)]
+    found = traffic.forecast_volume(frame(spark, messages + messages[::3]), date(2025, 3, 31))
+    assert [row[2] for row in rows(found)] == pytest.approx([usual(hour) for hour in range(168)])
+
+
 def test_the_forecast_never_looks_ahead(spark, data_dir):
     archive, start = read_archive(spark, data_dir), date(2025, 2, 24)
     whole, past = (
@@ -117,6 +135,19 @@ def test_deletion_scores_hold_up_on_held_out_customers(spark, data_root):
     assert by_model >= by_missing_contacts - 0.05
 
 
+def test_deletion_scores_find_a_planted_pattern(spark):
+    changes = [(0, 0, MONDAY, None, None, None, "true")]
+    for key in range(300):
+        leaves = key % 3 == 0
+        changes += [(key, 1, MONDAY, key, None if leaves else "a@x.example", "c", None)] * 2
+        changes.append((key, 2, MONDAY + 48 * HOUR, key, None, "u", "true" if leaves else "TRUE"))
+    schema = f"""msg_offset bigint, msg_partition int, msg_ts timestamp_ntz, {KEY} bigint,
+        email string, __op string, __deleted string"""
+    features = deletion_features(frame(spark, changes, schema), KEY, ["email"], date(2025, 3, 4))
+    scores = deletion_scores(features, KEY, held_out=F.col(KEY) >= 200).where("held_out")
+    assert area_under_curve(rows(scores.select("score", LABEL))) == 1
+
+
 def test_deletion_scores_never_see_held_out_labels(spark, data_dir):
     features = deletion_features(read_archive(spark, data_dir), KEY, ["email"], date(2025, 2, 3))
     held_out = F.col(KEY) % 5 == 0

@@ -1,5 +1,6 @@
 import os
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +13,9 @@ from rowrelay.streaming.routing import land_as_text, landed_messages
 from rowrelay.streaming.stream import subscribe
 from tests.support import feed_of, frame, message, rows, write_file
 
+KAFKA_RECORD = """key binary, value binary, topic string, partition int, offset bigint,
+    timestamp timestamp"""
+
 
 def delivered(feed, checkpoint, start=EARLIEST, **options) -> list[tuple]:
     """The label and the offsets of each batch that one run of a subscriber receives."""
@@ -91,17 +95,32 @@ def test_a_topic_of_many_files_is_streamed_in_place_however_old_they_are(spark,
 
 def test_kafka_records_become_messages_with_utc_times(spark):
     sent = datetime(2025, 3, 9, 2, 30)
-    records = frame(
-        spark,
-        [(b"k", b"v", "a", 3, 40, sent.replace(tzinfo=UTC))],
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
-    )
+    records = frame(spark, [(b"k", b"v", "a", 3, 40, sent.replace(tzinfo=UTC))], KAFKA_RECORD)
     one = KafkaFeed(spark, "broker.example:9092", ["a"]).as_messages(records)
     several = KafkaFeed(spark, "broker.example:9092", ["a", "b"]).as_messages(records)
     assert (one.schema, rows(one)) == (MESSAGE_SCHEMA, [(40, 3, sent, b"k", b"v")])
     assert rows(several) == [("a", 40, 3, sent, b"k", b"v")]
 
 
+def test_kafka_is_asked_for_the_topic_from_the_chosen_start(spark, tmp_path, monkeypatch):
+    requests, reader = [], Mock()
+    records = frame(spark, [(None, None, "a", 0, n, None) for n in range(3)], KAFKA_RECORD)
+
+    def options(**given):
+        requests.append(given)
+        return Mock(load=lambda: records)
+
+    reader.format.return_value.options = options
+    monkeypatch.setattr(type(spark), "readStream", reader)
+    feed = KafkaFeed(spark, "broker.example:9092", ["a"], {"maxOffsetsPerTrigger": 5})
+    assert feed.stream(f"{tmp_path}/latest", LATEST).count() == 3
+    assert feed.stream(f"{tmp_path}/given", {0: 2}).count() == 1
+    common = {"kafka.bootstrap.servers": "broker.example:9092", "subscribe": "a"}
+    common |= {"maxOffsetsPerTrigger": 5}
+    assert requests == [common | {"startingOffsets": start} for start in (LATEST, EARLIEST)]
+    reader.format.assert_called_with("kafka")
+
+
 def test_landed_text_reads_back_as_the_same_messages(spark, tmp_path):
     values = [None, b"", b" two\nlines\r\n", "Zoë   😀".encode(), b'{"a": "\\n"}']
     messages = [message(n, value, day=n / 3 + 1e-11, key=value) for n, value in enumerate(values)]

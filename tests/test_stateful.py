@@ -1,5 +1,7 @@
 """What the jobs that remember earlier batches make of events that come late."""
 
+import random
+
 import pytest
 
 from rowrelay.model import OFFSET
@@ -23,6 +25,19 @@ def test_a_late_event_joins_two_bursts(spark, tmp_path):
     assert rows(bursts.read()) == [(1, 0, 30, 4), (1, 41, 41, 1)]
 
 
+def test_the_bursts_of_a_hot_key_reach_across_slices(spark, tmp_path, small_tasks):
+    times = random.Random(0).choices(range(4000), k=900)
+    expected = []
+    for ms in sorted(times):
+        if expected and ms - expected[-1][2] <= 10:
+            expected[-1] = (1, expected[-1][1], ms, expected[-1][3] + 1)
+        else:
+            expected.append((1, ms, ms, 1))
+    messages = [wrapped(n, 1, ms=ms) for n, ms in enumerate(times)]
+    stream = events(spark, messages[:450], messages[450:])
+    assert rows(intervals.maintain_bursts(stream, [KEY], 10, str(tmp_path)).read()) == expected
+
+
 def test_a_late_event_splits_an_interval_and_ends_at_a_stored_delete(spark, tmp_path):
     on_time = [wrapped(0, 1, "a", ms=0), wrapped(5, 1, ms=20, deleted="true")]
     late = [wrapped(6, 1, "b", ms=10), wrapped(4, 1, "loses the tie", ms=20)]

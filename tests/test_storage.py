@@ -4,12 +4,13 @@ import os
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from rowrelay.files import Journal, Location
 from rowrelay.scratch import SHARED_FOLDER_SETTING, Scratch, shared_folder, write_table
 from rowrelay.sinks.append_log import AppendLog
+from rowrelay.sinks.external import CatalogTarget
 from tests.support import rows
 
 
@@ -22,7 +23,7 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     assert set(os.listdir(shared)) == before
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host.example:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host.example:7077", "k8s://host.example"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -34,6 +35,13 @@ def test_writing_a_table_never_replaces_a_folder(spark, tmp_path):
         write_table(spark.range(1), str(tmp_path))
 
 
+def test_a_merge_resolves_and_fails_only_because_parquet_cannot_merge(spark):
+    spark.sql("CREATE TABLE default.plain (id BIGINT, `e mail` STRING) USING parquet")
+    changes = spark.sql("SELECT 1L AS id, 'a' AS `e mail`, 0L AS msg_offset, false AS _remove")
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        CatalogTarget(spark, "default.plain", ["id"]).merge(changes)
+
+
 def test_a_journal_finds_its_end_and_refuses_a_second_writer(spark, tmp_path):
     folder = Location(spark, str(tmp_path))
     for number in range(11):
