@@ -28,7 +28,7 @@ from rowrelay.model import (
     UPDATE,
 )
 from rowrelay.operators.changes import count_messages, each_position_once, keyed_only
-from rowrelay.operators.ordered import after, before, with_running
+from rowrelay.operators.ordered import TIE_BREAK, after, before, with_running, with_tie_break
 from rowrelay.operators.parsing import AFTER, BEFORE
 from rowrelay.operators.skew import salted_join
 from rowrelay.scratch import Scratch
@@ -85,9 +85,9 @@ def broken_image_chains(
     )
     written = F.when(F.col("is_after"), F.struct(*POSITION, *values))
     timeline = with_running(
-        each_position_once(keyed_only(images, keys)),
+        with_tie_break(keyed_only(images, keys)),
         keys,
-        [*POSITION, "is_after"],
+        [*POSITION, "is_after", TIE_BREAK],
         previous=before("nearest", written),
     )
     differing = F.size(differing_fields(F.struct(*values), F.col("previous"), values))
@@ -101,6 +101,7 @@ def broken_image_chains(
             differing.alias("differing_fields"),
         )
         .where("differing_fields > 0")
+        .transform(each_position_once)
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import is_deleted, quoted, row_state
 from rowrelay.model import ARRIVED, OP, POSITION, SOURCE_MS, UPDATE
-from rowrelay.operators.changes import each_position_once, keyed_only, latest_per_key
-from rowrelay.operators.ordered import Timelines, after, before
+from rowrelay.operators.changes import keyed_only, latest_per_key
+from rowrelay.operators.ordered import TIE_BREAK, Timelines, after, before, with_tie_break
 from rowrelay.operators.parsing import AFTER, BEFORE
 from rowrelay.scratch import Scratch
 
@@ -25,8 +25,9 @@ def version_history(changes: DataFrame, keys: Sequence[str], values: Sequence[st
     """
     scratch, state = Scratch(changes.sparkSession), row_state(values).alias("state")
     timed = keyed_only(changes, [*keys, SOURCE_MS]).select(*keys, *SOURCE_ORDER, state)
-    states, count = scratch.keep_counted(each_position_once(timed))
-    timelines = Timelines.of(states, count, keys, SOURCE_ORDER, scratch)
+    # A repeated delivery is one more change that alters nothing, so it need not be removed.
+    states, count = scratch.keep_counted(with_tie_break(timed))
+    timelines = Timelines.of(states, count, keys, [*SOURCE_ORDER, TIE_BREAK], scratch)
     run_starts = (
         timelines.with_running(states, earlier=before("nearest", "state"))
         .where("NOT state <=> earlier")

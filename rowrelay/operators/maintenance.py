@@ -28,6 +28,7 @@ from rowrelay.operators.changes import (
     latest_per_key,
 )
 from rowrelay.operators.skew import HotKeys
+from rowrelay.scratch import Scratch
 
 
 def compact_messages(messages: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def erase_deleted(changes: DataFrame, keys: Sequence[str], personal: Sequence[st
     """
     changes = changes.drop("erased")
     deleted = latest_per_key(keyed_only(changes, keys), keys).where(is_deleted())
-    marks = deleted.selectExpr(*keys, "true AS erased")
+    # Stored, the marks have a known size, so Spark can broadcast them if they are few.
+    marks = Scratch(changes.sparkSession).keep(deleted.selectExpr(*keys, "true AS erased"))
     blanked = {name: F.expr(f"if(erased, NULL, {quoted(name)})") for name in personal}
     return (
         HotKeys.of(changes, keys)

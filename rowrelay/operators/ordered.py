@@ -18,6 +18,8 @@ from rowrelay.scratch import Scratch
 # The bound on the cuts, which are broadcast. Slices grow once the input would need more of them.
 MAX_CUTS = 65_536
 
+TIE_BREAK = "_tie_break"
+
 _KEY, _HASH, _SLICE, _CUTS = "_key", "_hash", "_slice", "_cuts"
 
 
@@ -59,6 +61,15 @@ def after(fold: str, value: Column | str) -> Running:
     return Running(fold, F.col(value) if isinstance(value, str) else value, ahead=True)
 
 
+def with_tie_break(rows: DataFrame) -> DataFrame:
+    """Add a `TIE_BREAK` column, to end an order in which rows repeat. Store the rows before use.
+
+    It lets copies be cut into slices like other rows, which saves the shuffle that would remove
+    them wherever they do no harm.
+    """
+    return rows.withColumn(TIE_BREAK, F.monotonically_increasing_id())
+
+
 @dataclass(frozen=True)
 class Timelines:
     """Where hot keys are cut along `order`: columns of numbers that are unique within a key."""

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from rowrelay.functions.rows import is_deleted, row_state
 from rowrelay.model import OFFSET, OP, POSITION, SOURCE_MS
 from rowrelay.operators.changes import keyed_only
-from rowrelay.operators.ordered import Timelines, before
+from rowrelay.operators.ordered import TIE_BREAK, Timelines, before, with_tie_break
 from rowrelay.sinks.append_log import AppendLog
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout
+from rowrelay.sources.feeds import Repeats
 from rowrelay.streaming.stream import Batch, Stream
 
 FINGERPRINT = "fingerprint"
@@ -71,10 +72,11 @@ def suppress_unchanged(
 
     def handle(batch: Batch) -> None:
         if not log.holds(batch.token):
-            rows, count = batch.scratch.keep_counted(batch.rows)
+            rows, count = batch.scratch.keep_counted(with_tie_break(batch.rows))
             # A stored state has no position, and so sorts before the batch's events.
             stored = current.snapshot().lookup(rows.select(*keys))
-            timeline = Timelines.of(rows, count, keys, POSITION, batch.scratch).with_running(
+            timelines = Timelines.of(rows, count, keys, [*POSITION, TIE_BREAK], batch.scratch)
+            timeline = timelines.with_running(
                 rows.unionByName(stored, allowMissingColumns=True),
                 earlier=before("nearest", FINGERPRINT),
             )
@@ -82,7 +84,8 @@ def suppress_unchanged(
             log.append(passed, batch.token)
         current.upsert(log.last_batch(), batch.token)
 
-    states.for_each_batch(handle, once_per_position=True)
+    # Within a batch a repeat follows its original, and is held back like any event that is idle.
+    states.for_each_batch(handle, once_per_position=events.feed.repeats is Repeats.ANY_BATCH)
     return log
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rowrelay.operators.changes import count_messages
 from rowrelay.operators.graph import connected_components, follow_key_changes
 from rowrelay.operators.matching import count_nearby
-from rowrelay.operators.ordered import after, before, with_running
+from rowrelay.operators.ordered import TIE_BREAK, after, before, with_running, with_tie_break
 from rowrelay.operators.skew import HotKeys, salted_join
 from tests.support import MONDAY, configured, frame, rows
 
@@ -54,6 +54,14 @@ def test_no_task_receives_a_hot_key_whole(spark, skewed):
         assert largest_share(with_running(skewed, ["k"], ["id"], total=before("sum", "id"))) < 0.2
 
 
+def test_a_tie_break_spreads_the_copies_of_one_row(spark, skewed):
+    copies = with_tie_break(skewed.selectExpr("k", "0 AS n"))
+    with configured(spark, SHUFFLE_AS_IS):
+        ordered = with_running(copies, ["k"], ["n", TIE_BREAK], earlier=before("nearest", "n"))
+        assert largest_share(ordered) < 0.2
+        assert rows(ordered.where("earlier IS NULL").select("k")) == rows(copies[["k"]].distinct())
+
+
 def test_running_aggregates_reach_across_slices(spark, chooser):
     folds = {"sum": sum, "min": min, "max": max, "nearest": lambda values: values[0]}
     values = [*range(99), *[None] * 900]
