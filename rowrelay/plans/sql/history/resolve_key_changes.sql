@@ -3,10 +3,12 @@ WITH RECURSIVE renames AS (
         row_number() OVER (ORDER BY msg_offset, msg_partition) AS step
     FROM envelopes WHERE op = 'u' AND old.id_numeric != new.id_numeric
 ), linked AS (
-    SELECT *, (SELECT min(step) FROM renames n WHERE n.old_id = r.new_id AND n.step > r.step) AS successor
+    SELECT *, (SELECT min(step) FROM renames n
+        WHERE n.old_id = r.new_id AND n.step > r.step) AS successor
     FROM renames r
 ), walk AS (
-    SELECT msg_offset, msg_partition, old_id, new_id, new_id AS final_id, 1::BIGINT AS hops, successor
+    SELECT msg_offset, msg_partition, old_id, new_id, new_id AS final_id, 1::BIGINT AS hops,
+        successor
     FROM linked
     UNION ALL
     SELECT w.msg_offset, w.msg_partition, w.old_id, w.new_id, l.new_id, w.hops + 1, l.successor

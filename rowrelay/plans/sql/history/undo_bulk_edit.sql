@@ -11,7 +11,8 @@ WITH log AS (
     ORDER BY ms DESC, msg_offset DESC, msg_partition DESC
 )
 SELECT id_numeric, unnest(coalesce(earlier.image, newest.image)),
-    CASE WHEN newest.image IS NULL THEN 'c' WHEN earlier.image IS NULL THEN 'd' ELSE 'u' END AS __op,
+    CASE WHEN newest.image IS NULL THEN 'c' WHEN earlier.image IS NULL THEN 'd'
+        ELSE 'u' END AS __op,
     if(earlier.image IS NULL, 'true', 'false') AS __deleted
 FROM newest LEFT JOIN earlier USING (id_numeric)
 WHERE newest.ms >= epoch_ms(TIMESTAMP '2025-03-08 11:00:00')

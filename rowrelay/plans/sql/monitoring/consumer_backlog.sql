@@ -11,8 +11,10 @@ WITH positions AS (
 SELECT consumer, msg_partition, count(*) FILTER (unread) AS pending,
     coalesce(sum(octet_length(msg_value)) FILTER (unread), 0)::BIGINT AS pending_bytes,
     min(msg_ts) FILTER (unread) AS oldest_pending,
-    CASE WHEN next_offset IS NULL THEN 'no_position' WHEN count(msg_offset) = 0 THEN 'unknown_partition'
-         WHEN next_offset < min(msg_offset) THEN 'expired' WHEN next_offset > max(msg_offset) + 1 THEN 'ahead'
+    CASE WHEN next_offset IS NULL THEN 'no_position'
+         WHEN count(msg_offset) = 0 THEN 'unknown_partition'
+         WHEN next_offset < min(msg_offset) THEN 'expired'
+         WHEN next_offset > max(msg_offset) + 1 THEN 'ahead'
          ELSE 'ok' END AS status
 FROM judged
 GROUP BY consumer, msg_partition, next_offset

@@ -1,5 +1,6 @@
 WITH distinct_messages AS (
-    SELECT topic, msg_partition, msg_offset, msg_key, msg_value, count(*) AS copies FROM deliveries GROUP BY ALL
+    SELECT topic, msg_partition, msg_offset, msg_key, msg_value, count(*) AS copies FROM deliveries
+    GROUP BY ALL
 )
 SELECT topic, msg_partition, sum(copies)::BIGINT AS deliveries, count(*) AS messages,
     count(*) - count(msg_value) AS tombstones, count(DISTINCT msg_key) AS message_keys,

@@ -2,7 +2,8 @@ WITH stored AS (
     SELECT id_numeric, struct_pack(first_name, last_name, email, phone, created_at) AS old
     FROM customer_replica WHERE __deleted IS DISTINCT FROM 'true'
 ), exported AS (
-    SELECT DISTINCT id AS id_numeric, struct_pack(first_name, last_name, email, phone, created_at) AS new
+    SELECT DISTINCT id AS id_numeric,
+        struct_pack(first_name, last_name, email, phone, created_at) AS new
     FROM customer_extract
 )
 SELECT id_numeric, unnest(coalesce(new, old)),

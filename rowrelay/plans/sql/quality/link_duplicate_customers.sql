@@ -1,6 +1,7 @@
 WITH RECURSIVE live AS (
     SELECT id_numeric,
-        nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS mail,
+        nullif(translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz'), '') AS mail,
         nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS digits
     FROM customer_replica WHERE __deleted IS DISTINCT FROM 'true'
 ), links AS (

@@ -1,6 +1,8 @@
 WITH settings AS (
-    SELECT *, coalesce(msg_offset::HUGEINT * 4294967296 + msg_partition, -(1::HUGEINT << 100)) AS rank,
-        CASE WHEN msg_offset IS NULL THEN ['FIRST_NAME', 'LAST_NAME', 'EMAIL', 'PHONE', 'CREATED_AT']
+    SELECT *, coalesce(msg_offset::HUGEINT * 4294967296 + msg_partition,
+        -(1::HUGEINT << 100)) AS rank,
+        CASE WHEN msg_offset IS NULL
+            THEN ['FIRST_NAME', 'LAST_NAME', 'EMAIL', 'PHONE', 'CREATED_AT']
              WHEN __deleted IS DISTINCT FROM 'true' THEN json_keys(obj) END AS sent
     FROM (SELECT * FROM customer_replica UNION ALL BY NAME SELECT * FROM keyed_events)
 )

@@ -1,6 +1,7 @@
 SELECT id_numeric, first_name, last_name, email, phone, created_at
 FROM (
-    SELECT msg_offset, msg_partition, new.*, false AS removed FROM envelopes WHERE op IN ('c', 'u', 'r')
+    SELECT msg_offset, msg_partition, new.*, false AS removed FROM envelopes
+    WHERE op IN ('c', 'u', 'r')
     UNION ALL
     SELECT msg_offset, msg_partition, old.*, true FROM envelopes
     WHERE op = 'd' OR (op = 'u' AND old.id_numeric != new.id_numeric)

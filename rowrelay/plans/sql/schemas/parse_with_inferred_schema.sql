@@ -2,10 +2,12 @@ WITH fields AS (
     SELECT steps[1] AS field_name, coalesce(kind, 'string') AS kind
     FROM json_members WHERE topic = 'bare_messages' AND message_no = 1 AND len(steps) = 1
 ), listed AS (
-    SELECT DISTINCT msg_offset, msg_partition, doc, unnest((SELECT list(f) FROM fields f), recursive := true)
+    SELECT DISTINCT msg_offset, msg_partition, doc,
+        unnest((SELECT list(f) FROM fields f), recursive := true)
     FROM deliveries WHERE topic = 'bare_messages'
 ), found AS (
-    SELECT *, json_extract(doc, '$.*')[list_position(json_keys(doc), field_name)] AS node FROM listed
+    SELECT *, json_extract(doc, '$.*')[list_position(json_keys(doc), field_name)] AS node
+    FROM listed
 )
 SELECT msg_offset, msg_partition, field_name,
     coalesce(CASE kind

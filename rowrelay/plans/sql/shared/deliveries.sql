@@ -1,5 +1,6 @@
 -- Every row of the four topics, with its text and, if that is a JSON object, its document.
-SELECT *, CASE WHEN json_valid(json_str) THEN if(json_type(json_str) = 'OBJECT', json_str::JSON, NULL) END AS doc
+SELECT *, CASE WHEN json_valid(json_str)
+    THEN if(json_type(json_str) = 'OBJECT', json_str::JSON, NULL) END AS doc
 FROM (
     SELECT *, coalesce(try(decode(msg_value)), array_to_string(list_transform(
         -- Cut into UTF-8 sequences, whole or broken off, and replace those that do not decode.

@@ -10,12 +10,14 @@ WITH padded AS (
 ), whole AS (
     SELECT *,
         ('0x' || wide[1:16])::UBIGINT::HUGEINT - if(fill = 'F', 1::HUGEINT << 64, 0) AS high,
-        try((high * (1::HUGEINT << 64) + ('0x' || wide[17:32])::UBIGINT)::DECIMAL(38, 0)) AS unscaled
+        try((high * (1::HUGEINT << 64) + ('0x' || wide[17:32])::UBIGINT)::DECIMAL(38,
+            0)) AS unscaled
     FROM padded
 ), scaled AS (
     SELECT *,
         abs(unscaled::HUGEINT) AS size,
-        try_cast(rpad('1', (least(abs(cost_scale::BIGINT - 4), 50) + 1)::INTEGER, '0') AS HUGEINT) AS factor,
+        try_cast(rpad('1', (least(abs(cost_scale::BIGINT - 4), 50) + 1)::INTEGER,
+            '0') AS HUGEINT) AS factor,
         CASE WHEN unscaled IS NULL OR cost_scale IS NULL THEN NULL
              WHEN size = 0 THEN 0
              WHEN cost_scale <= 4 THEN try(size * factor)

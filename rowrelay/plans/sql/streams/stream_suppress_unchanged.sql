@@ -5,4 +5,5 @@ FROM (
         json_array(first_name, last_name, email, phone, created_at)::VARCHAR) AS state
     FROM keyed_events
 )
-QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id_numeric ORDER BY msg_offset, msg_partition)
+QUALIFY state IS DISTINCT FROM lag(state)
+    OVER (PARTITION BY id_numeric ORDER BY msg_offset, msg_partition)

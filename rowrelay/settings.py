@@ -1,7 +1,7 @@
 """Replicate any table from a settings document, with no code. The README lists the settings."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,7 @@ from rowrelay.operators.changes import (
     envelope_changes,
     target_schema,
 )
-from rowrelay.operators.inference import frozen_schema, infer_row
+from rowrelay.operators.inference import infer_row, load_schema, save_schema
 from rowrelay.operators.parsing import parse_envelopes, parse_events
 from rowrelay.operators.schema_guard import require_same_columns
 from rowrelay.scratch import Scratch
@@ -39,6 +39,7 @@ from rowrelay.sinks.external import CatalogTarget, ConnectorTarget
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout, Target
 from rowrelay.sources.feeds import EARLIEST, LATEST, Feed, FolderFeed, KafkaFeed
+from rowrelay.sources.tables import no_rows
 from rowrelay.streaming.console import show_batch
 from rowrelay.streaming.replication import Policy, Replicator
 from rowrelay.streaming.stream import Stream, subscribe
@@ -139,6 +140,8 @@ class ReplicationJob:
 
     def create_target(self) -> None:
         """Create the empty target. A Parquet table that is already there is replaced."""
+        if self._schema_file.exists():
+            raise SettingsError(["a new target needs a new checkpoint, or it would miss changes"])
         match target := self.open_target():
             case KeyedTable():
                 target.reset(self.layout)
@@ -156,9 +159,10 @@ class ReplicationJob:
         """Replicate until caught up, or for ever if the source has `follow`. Returns the target."""
         settings, target = self.settings, self.open_target()
         if isinstance(target, KeyedTable) and not target.exists():
-            target.reset(self.layout)
+            self.create_target()
         _refuse(self._target_problems(target.layout()))
-        frozen_schema(self._schema_file, lambda: self.row)
+        if not self._schema_file.exists():
+            save_schema(self._schema_file, self.row)
         replicator = Replicator(
             target,
             BatchLog(self.spark, f"{settings['checkpoint']}/batch_log"),
@@ -174,7 +178,7 @@ class ReplicationJob:
         if isinstance(schema, str):
             return _parse_schema(schema)
         if self._schema_file.exists():
-            return StructType.fromJson(self._schema_file.read_json())
+            return load_schema(self._schema_file)
         return infer_row(self.open_feed().retained(), self.shape, schema["infer_from"])
 
     def _subscribe(self, checkpoint: str) -> Stream:
@@ -194,8 +198,7 @@ class ReplicationJob:
         return [name for name, column in self.columns.items() if column.get("field") == field]
 
     def _layout(self) -> Layout:
-        no_messages = self.spark.read.schema(MESSAGE_SCHEMA).parquet()
-        schema = target_schema(self.changes(no_messages))
+        schema = target_schema(self.changes(no_rows(self.spark, MESSAGE_SCHEMA)))
         by_time = [*self._stored_as(SOURCE_MS), *POSITION]
         order_by = {"arrival": [], "position": [*POSITION], "source_time": by_time}[self.order]
         target = self.settings["target"]
@@ -245,9 +248,9 @@ class ReplicationJob:
             yield str(error)
 
 
-def _refuse(problems) -> None:
-    if problems := list(problems):
-        raise SettingsError(problems)
+def _refuse(problems: Iterable[str]) -> None:
+    if found := list(problems):
+        raise SettingsError(found)
 
 
 def _form_problems(settings: Mapping) -> Iterator[str]:

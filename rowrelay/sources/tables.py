@@ -6,6 +6,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowrelay.files import Location
 from rowrelay.model import MESSAGE_SCHEMA, TOPIC
@@ -34,6 +35,11 @@ def read_topics(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Dat
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. It is a scan of no files, which needs no Python worker."""
+    return spark.read.schema(schema).parquet()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that some frames lack is null in their rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

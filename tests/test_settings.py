@@ -108,6 +108,15 @@ def test_a_target_with_another_key_is_refused(spark, settings):
         ReplicationJob(spark, settings | {"keys": ["sku"]}).run()
 
 
+def test_an_empty_target_is_not_paired_with_a_used_checkpoint(spark, settings, tmp_path):
+    table = ReplicationJob(spark, settings).run()
+    moved = settings | {"target": {"type": "parquet", "path": f"{tmp_path}/other"}}
+    for step in (ReplicationJob(spark, settings).create_target, ReplicationJob(spark, moved).run):
+        with pytest.raises(SettingsError, match="needs a new checkpoint"):
+            step()
+    assert table.read().count() == 2
+
+
 def test_the_command_line_takes_a_table_through_its_life(spark, settings, tmp_path, capsys):
     file, table = tmp_path / "settings.json", settings["target"]["path"]
     file.write_text(json.dumps(settings))
