@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowrelay.functions.rows import quoted
 
 # One row in this many is sampled, so each sampled row of a key stands for a task's worth of work.
-ROWS_PER_SAMPLE = 25_000
+ROWS_PER_SAMPLE = 10_000
 # A key that is sampled less often than this is no burden, and stays whole.
 MIN_SAMPLES = 4
 # Any key outside the hottest 1,024 holds less than a thousandth of the rows.
