@@ -51,12 +51,15 @@ class Location:
             stream.close()
 
     def write_json(self, record: dict) -> None:
+        self.write_bytes(json.dumps(record).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file under a hidden name and rename it, so it appears whole or not at all."""
         folder = self.path.rpartition("/")[0]
         draft = Location(self.spark, f"{folder}/_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

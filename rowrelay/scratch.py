@@ -29,6 +29,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished steps now, before the next step adds its own.
+
+    Spark's cleaner acts on garbage collections, which it otherwise asks for twice an hour.
+    """
+    spark._jvm.System.gc()
+
+
 class Scratch:
     """Intermediate tables, written to cut lineage and to compute a much-used input only once.
 
