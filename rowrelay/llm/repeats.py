@@ -108,7 +108,7 @@ def _shared_passages(texts: DataFrame, length: int) -> DataFrame:
     def anchors(rows: DataFrame) -> DataFrame:
         # Places that share a number by overflow merely share a group.
         place = F.expr(f"shiftleft(doc, 20) ^ (start div {HOME_BYTES})")
-        return rows.mapInArrow(partial(_anchor_runs, length), _ANCHORS).withColumn("home", place)
+        return rows.mapInArrow(partial(_anchor_rows, length), _ANCHORS).withColumn("home", place)
 
     shared = sharing.with_shared_key(texts, anchors, key="anchor", label="home")
     return (
@@ -205,27 +205,16 @@ def _whole_characters(data: Column, span: Column) -> Column:
     return F.struct(boundary(span.start, 1).alias("start"), boundary(span.end, -1).alias("end"))
 
 
-def _anchor_runs(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows with one anchor."""
+def _anchor_rows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for part in slices(batch["data"], _CACHE_BYTES):
             offsets, data = flat_bytes(batch["data"][part])
-            if len(data) < length:
-                continue
-            anchors = _anchors(data, length)
-            stops = np.maximum(offsets[:-1], offsets[1:] - length + 1)
-            edge = np.zeros(len(data) + 1, bool)
-            np.not_equal(anchors[1:], anchors[:-1], out=edge[1 : len(anchors)])
-            edge[offsets] = edge[stops] = True
-            edges = edge.nonzero()[0]
-            text = offsets.searchsorted(edges[:-1], "right") - 1
-            inside = edges[:-1] < stops[text]
-            text, starts, ends = text[inside], edges[:-1][inside], edges[1:][inside]
-            base = offsets[text]
-            found.append((anchors[starts], text + part.start, starts - base, ends - base))
+            if len(data) >= length:
+                text, *columns = _anchor_runs(offsets, data, length)
+                found.append((text + part.start, *columns))
         if found:
-            anchors, text, starts, ends = map(np.concatenate, zip(*found))
+            text, anchors, starts, ends = map(np.concatenate, zip(*found))
             yield pa.record_batch(
                 {
                     "anchor": anchors.view(np.int64),
@@ -236,8 +225,28 @@ def _anchor_runs(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
             )
 
 
-def _anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of the window at each position. Hashes, then minima, are built by doubling."""
+def _anchor_runs(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The text, anchor, start and end of each run of windows with one anchor."""
+    hashes, anchors = _hashes_and_anchors(data, length)
+    stops = np.maximum(offsets[:-1], offsets[1:] - length + 1)
+    edge = np.zeros(len(data) + 1, bool)
+    np.not_equal(anchors[1:], anchors[:-1], out=edge[1 : len(anchors)])
+    edge[offsets] = edge[stops] = True
+    # A run that outlasts its anchor holds that string again, as text with a short period does.
+    # Cutting it once there shows the anchor to recur.
+    outlasting = np.flatnonzero(hashes[: len(anchors)] == anchors) + 1
+    outlasting = outlasting[~edge[outlasting]]
+    edge[outlasting[runs(edge.nonzero()[0].searchsorted(outlasting))[0]]] = True
+
+    edges = edge.nonzero()[0]
+    text = offsets.searchsorted(edges[:-1], "right") - 1
+    inside = edges[:-1] < stops[text]
+    text, starts, ends = text[inside], edges[:-1][inside], edges[1:][inside]
+    return text, anchors[starts], starts - offsets[text], ends - offsets[text]
+
+
+def _hashes_and_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """At each position, the hash of the short substring and the window's anchor, by doubling."""
     hashes, width = _substrings(data, "<u8") * GOLDEN, 8
     while 2 * width <= min(ANCHOR_BYTES, length // 2):
         scrambled = hashes[:-width] >> 29
@@ -245,11 +254,11 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
         scrambled *= GOLDEN
         scrambled += hashes[width:]
         hashes, width = scrambled, 2 * width
-    choices, covered = length - width + 1, 1
+    least, covered, choices = hashes, 1, length - width + 1
     while covered < choices:
         step = min(covered, choices - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return hashes, least
 
 
 def _substrings(data: np.ndarray, dtype: str) -> np.ndarray:
