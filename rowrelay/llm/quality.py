@@ -51,7 +51,9 @@ def fit_log_ratios(
     return ratios
 
 
-def judge_quality(docs: DataFrame, log_ratios: Sequence[int], threshold: float = -0.1) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, log_ratios: Sequence[int], threshold: float = -0.25
+) -> DataFrame:
     """Add the counts of the base rules, `base_failed`, `log_ratio` and the verdict `kept`.
 
     - `n_words`, `word_chars`: runs of anything but ASCII white space, and their code points.
@@ -61,7 +63,7 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[int], threshold: float =
     - `base_failed`: fewer than `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` repeated ones.
     - `log_ratio`: the mean of `log_ratios` over the text's n-grams, in nats; 0 without any.
     - `kept`: the base rules pass, and `log_ratio` is `threshold` or more. The default leaves
-      room below 0 for good text that is merely unusual.
+      room below 0 for good text whose rare n-grams the trusted documents happen to lack.
 
     A null text is empty. Each row is judged by its whole text alone. Other columns pass through,
     unless they have the name of an added one.
