@@ -48,7 +48,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     the job, so that damage is not taken for a short crawl.
     """
     prepare_workers(spark)
-    files = spark.read.format("binaryFile").load(path).select("path")
+    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
     return files.mapInArrow(_records_of_files, "record binary")
 
 
