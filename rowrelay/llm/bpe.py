@@ -21,7 +21,7 @@ from rowrelay.sources.tables import spread
 
 OUTPUTS = {"ids": "array<int>", "offsets": "array<int>", "decoded": "binary"}
 
-_SLICE_BYTES = 2 << 20
+_CACHE_BYTES = 128 << 10
 _NO_MERGE = (1 << 31) - 1
 
 
@@ -83,13 +83,14 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [pa.array([], pa.list_(pa.int32()))]
-        for part in slices(texts, _SLICE_BYTES):
-            text_offsets, data = arrays.flat_bytes(texts[part])
-            cuts = piece_offsets(text_offsets, data)
-            id_offsets, ids = self._cache.ids(arrays.binary_array(cuts, data))
-            encoded.append(arrays.list_array(id_offsets[cuts.searchsorted(text_offsets)], ids))
-        return pa.concat_arrays(encoded)
+        text_offsets, data = arrays.flat_bytes(texts)
+        ends = [
+            piece_offsets(*arrays.flat_bytes(texts[part]))[1:] + text_offsets[part.start]
+            for part in slices(texts, _CACHE_BYTES)
+        ]
+        cuts = np.concatenate([[0], *ends])
+        id_offsets, ids = self._cache.ids(arrays.binary_array(cuts, data))
+        return arrays.list_array(id_offsets[cuts.searchsorted(text_offsets)], ids)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         list_offsets, byte_offsets, data = self._spell(ids)
