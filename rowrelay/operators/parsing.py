@@ -2,10 +2,12 @@
 
 A value that is not one well-formed JSON object has only null fields. Within an object, a missing
 or mistyped member is null and the others survive. Names are case-sensitive, and a string field
-takes any value as its compact JSON text. Each function parses a message exactly once.
+takes any value as its compact JSON text. Numbers keep their digits there, unless the schema also
+has a fractional field. Of a repeated member the last counts. Each function parses a message once.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DataType,
+    FractionalType,
     LongType,
     MapType,
     StringType,
@@ -36,7 +39,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Half of an escaped surrogate pair without the other half. It stands for no character.
 _HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 _LONE_SURROGATE = rf"(?<!\\)(?:{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF})"
-_PARSED = "_parsed"
+_PARSED, _HAS_FRACTION = "_parsed", "_has_fraction"
+# A name that no message can know.
+_MARK = f"_{uuid.uuid4().hex[:16]}"
+_MAYBE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+# All up to the next number that has a fraction or an exponent and is in no string; that number.
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*[,\]}])"
+)
 
 
 def message_text() -> Column:
@@ -56,13 +67,36 @@ def with_document(
     The empty path stands for the whole value. The column is null if the value is not well-formed,
     or if the message does not meet `only_if`, in which case it is not parsed.
     """
-    document = _wire_type(declared)
+    wire = document = _wire_type(declared)
     for member in reversed(path):
         document = StructType().add(member, document)
-    framed = _framed_value() if only_if is None else F.when(only_if, _framed_value())
-    member = F.expr(f"if(size({name}) = 2, {'.'.join([f'{name}[0]', *path])}, NULL)")
-    parsed = messages.withColumn(name, F.from_json(framed, ArrayType(document), _STRICT_JSON))
-    parsed = parsed.withColumn(name, evaluated_once(member))
+    leaves = {type(leaf) for leaf in _leaves(wire)}
+    if VariantType in leaves:
+        messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    if isinstance(document, StructType):
+        document = StructType([*document, StructField(_MARK, StringType())])
+    end = f"{name}[1]['{_MARK}']"
+    if isinstance(document, VariantType):
+        end = f"try_variant_get({name}[1], '$.{_MARK}', 'string')"
+    sound = f"size({name}) = 2 AND {end} IS NOT NULL"
+    member = F.expr(f"if({sound}, {'.'.join([f'{name}[0]', *path])}, NULL)")
+    if isinstance(wire, StructType) and not path:
+        member = member.dropFields(_MARK) if wire.fields else F.when(member.isNotNull(), F.struct())
+
+    # The parser would respell a fraction on its way into a string field, so it travels as text.
+    keeps_digits = StringType in leaves and not any(issubclass(t, FractionalType) for t in leaves)
+    has_fraction = f"string({VALUE}) RLIKE r'{_MAYBE_FRACTION}'" if keeps_digits else "false"
+    wanted = F.lit(True) if only_if is None else only_if
+    framed = F.when(wanted, _framed_value())
+    parsed = (
+        messages.withColumn(_HAS_FRACTION, wanted & F.expr(has_fraction))
+        .withColumn(name, F.from_json(framed, ArrayType(document), _STRICT_JSON))
+        .withColumn(name, member)
+    )
+    value = f"if({_HAS_FRACTION}, {_unmarked(name, wire)}, {name})" if keeps_digits else name
+    if isinstance(wire, MapType):
+        parsed = parsed.withColumn(name, F.expr(_last_of_each_name(name)))
+    parsed = parsed.withColumn(name, evaluated_once(F.expr(value))).drop(_HAS_FRACTION)
     return _decoded(parsed, {name: declared})
 
 
@@ -167,20 +201,77 @@ def column_names(members: Iterable[str], taken: Iterable[str] = ()) -> dict[str,
 
 
 def _framed_value() -> Column:
-    """The text "[<value>,null]", or null if the value does not even end like an object.
+    """The text "[<value>,<end mark>]", or null if the value does not even end like an object.
 
     from_json stops at the end of the first value and can resume after a syntax error. The frame
-    makes it read on, and a sound value gives two elements. Lone surrogates become U+FFFD, because
-    Spark's variant functions raise on a member name that has one.
+    makes it read on, and only a sound value gives two elements of which the second is the mark.
+    Lone surrogates become U+FFFD, because Spark's variant functions raise on a member name that
+    has one.
     """
     text = f"string({VALUE})"
-    repaired = rf"regexp_replace({text}, r'{_LONE_SURROGATE}', '\uFFFD')"
+    as_strings = f"""regexp_replace({text}, r'{_NEXT_FRACTION}', '$1"{_MARK}$2{_MARK}"')"""
+    marked = f"if({_HAS_FRACTION}, {as_strings}, {text})"
+    repaired = rf"regexp_replace({marked}, r'{_LONE_SURROGATE}', '�')"
     return F.expr(
-        rf"""CASE WHEN endswith({text}, '}}') OR {text} RLIKE r'}}\s+\z'
-            THEN concat('[', if(contains({text}, r'\u'), {repaired}, {text}), ',null]') END"""
+        rf"""CASE WHEN endswith({text}, '}}') OR {text} RLIKE r'}}\s+\z' THEN concat(
+            '[', if(contains({text}, r'\u'), {repaired}, {marked}), ',{{"{_MARK}":""}}]') END"""
     )
 
 
+def _unmarked(value: str, parsed: DataType, depth: int = 0) -> str:
+    """SQL for `value` with the fractions that travelled as marked strings spelled as sent."""
+    item = f"_item{depth}"
+    match parsed:
+        case StringType():
+            return f"""regexp_replace({value}, '"?{_MARK}([^_]*){_MARK}"?', '$1')"""
+        case ArrayType():
+            return f"transform({value}, {item} -> {_unmarked(item, parsed.elementType, depth + 1)})"
+        case MapType():
+            unmarked = _unmarked(item, parsed.valueType, depth + 1)
+            return f"transform_values({value}, ({item}_name, {item}) -> {unmarked})"
+        case StructType() if any(isinstance(leaf, StringType) for leaf in _leaves(parsed)):
+            names = column_names(parsed.names)
+            plain = StructType([StructField(names[f.name], f.dataType) for f in parsed])
+            source = value if plain.names == parsed.names else f"CAST({value} AS {_sql_type(plain)})"
+            fields = (_unmarked(f"{source}.{quoted(f.name)}", f.dataType, depth) for f in plain)
+            rebuilt = f"CAST(struct({', '.join(fields)}) AS {_sql_type(parsed)})"
+            return f"if({value} IS NULL, NULL, {rebuilt})"
+    return value
+
+
+def _sql_type(data_type: DataType) -> str:
+    match data_type:
+        case StructType():
+            fields = (f"{quoted(field.name)}: {_sql_type(field.dataType)}" for field in data_type)
+            return f"STRUCT< {', '.join(fields)} >"
+        case ArrayType():
+            return f"ARRAY< {_sql_type(data_type.elementType)} >"
+        case MapType():
+            return f"MAP< STRING, {_sql_type(data_type.valueType)} >"
+    return data_type.simpleString()
+
+
+def _last_of_each_name(members: str) -> str:
+    """SQL for a parsed map without the earlier ones of repeated members, which the parser keeps."""
+    names = f"map_keys({members})"
+    is_last = f"(entry, at) -> NOT array_contains(slice({names}, at + 2, size({names})), entry.key)"
+    return f"""if(size(array_distinct({names})) = size({names}), {members},
+        map_from_entries(filter(map_entries({members}), {is_last})))"""
+
+
+def _leaves(data_type: DataType) -> Iterator[DataType]:
+    match data_type:
+        case StructType():
+            for field in data_type:
+                yield from _leaves(field.dataType)
+        case ArrayType():
+            yield from _leaves(data_type.elementType)
+        case MapType():
+            yield from _leaves(data_type.valueType)
+        case _:
+            yield data_type
+
+
 def _envelope(row: StructType) -> StructType:
     source = StructType().add("table", StringType()).add("ts_ms", LongType())
     images = StructType().add(BEFORE, row).add(AFTER, row)

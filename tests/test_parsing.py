@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from rowrelay.model import VARIABLE_DECIMAL, Shape
+from rowrelay.operators.inference import infer_schema
 from rowrelay.operators.keys import with_key, with_key_if_present
 from rowrelay.operators.parsing import message_text, parse_any_shape, parse_events
 from rowrelay.operators.routes import UNROUTED, Route, rows_of_route, split_by_route
-from rowrelay.operators.validation import validate_events
+from rowrelay.operators.validation import undeclared_fields, validate_events
 from rowrelay.plans.inputs import CUSTOMER_EVENT, CUSTOMER_ROW
 from tests.support import encoded, event, frame, message, rows
 
@@ -41,9 +42,11 @@ def test_a_value_that_is_not_one_json_object_has_only_null_fields(spark):
     whole = b'{"N": 1, "S": "x", "ID": {"scale": 0, "value": "AQ=="}}'
     cut_off = [whole[:length] for length in range(len(whole))]
     extended = [whole + tail for tail in (b"x", b"]", b",", b"}", whole, b"," + whole, b",null]")]
+    extended += [whole + tail for tail in (b",{}]}", b",null] junk }", b",{}")]
     others = [None, b"null", b"[" + whole + b"]", b"{'N': 1}", b'{"N": 1, "S": NaN}']
     others += [b'{"N": 1, "S": "raw\nbreak"}', b'{"N": 1, "S": "\\x"}', b'{"S": "x", "N": 01}']
     others += [b'{"N": 1,, "S": "x"}', b'{"N": 1 "S": "x"}', b'{"N": 1, "ID": {"scale": tru}}']
+    others += [b'{"N": 1, "S": 01.5}', b'{"N": 1, 1.5: 2}', b'{"N": 1, "S": 1.}', b'{"N": 1, "S": 1e}']
     values = [*cut_off, *extended, *others]
     readable = {v: row for v, row in zip(values, parsed(spark, values)) if row != (None,) * 3}
     assert readable == {}
@@ -64,6 +67,21 @@ def test_a_string_field_takes_any_value_as_compact_json(spark):
     assert [row[2] for row in parsed(spark, [{"S": value} for value in values])] == texts
 
 
+def test_a_string_field_keeps_the_digits_that_were_sent(spark):
+    texts = ["12345678.5", "12345678901234567890.12", "1e999", "-0.10", '[1.50,"a:2.0",{"b":3E+2}]']
+    values = [f'{{"N": 2.0, "X": "\\":1.5,", "S": {text} }}'.encode() for text in texts]
+    assert parsed(spark, values) == [(None, None, text) for text in texts]
+
+
+def test_the_last_of_a_repeated_member_counts_everywhere(spark):
+    value = b'{"payload": {"S": "a", "S": "b", "NEW": 1, "NEW": null, "KIND": 1, "KIND": true}}'
+    assert parsed(spark, [value], Shape.WRAPPED) == [(None, None, "b")]
+    drift = undeclared_fields(messages(spark, [value]), SCHEMA)
+    assert [row[:3] for row in rows(drift)] == [("KIND", 1, 1), ("NEW", 1, 0)]
+    inferred = infer_schema(messages(spark, [value]), sample=None)
+    assert inferred.simpleString() == "struct<payload:struct<KIND:boolean,NEW:string,S:string>>"
+
+
 def test_text_is_kept_whole_and_names_are_case_sensitive(spark):
     text = " Zoë\n" * 20_000
     assert parsed(spark, [{"S": text, "n": 1}]) == [(None, None, text)]
@@ -120,6 +138,7 @@ def test_validation_gives_the_first_reason_that_applies(spark):
         (None, "tombstone"),
         (b"", "malformed"),
         ([1], "malformed"),
+        (json.dumps({"payload": event(1)}).encode() + b",{}]}", "malformed"),
         ({}, "wrong_shape"),
         ({"payload": [1]}, "wrong_shape"),
         ({"payload": {"CREATED_AT": "x"}}, "bad_key"),
