@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from rowrelay.functions.rows import quoted
 from rowrelay.model import POSITION, REMOVE
 from rowrelay.scratch import Scratch
-from rowrelay.sinks.target import Layout
+from rowrelay.sinks.target import Layout, Target
 
 
 @dataclass(frozen=True)
-class ConnectorTarget:
+class ConnectorTarget(Target):
     """A data source whose append mode upserts on its own primary key. It cannot remove rows."""
 
     spark: SparkSession
@@ -24,10 +24,17 @@ class ConnectorTarget:
     options: Mapping[str, str]
     keys: Sequence[str]
 
-    def create(self, layout: Layout, table_options: Mapping[str, str]) -> None:
-        """Create the table by saving no rows, with the connector's key and partition options."""
-        writer = self.spark.createDataFrame([], layout.declared_schema()).write
-        writer.format(self.format).options(**self.options, **table_options).save()
+    def create(self, layout: Layout, table_options: Mapping[str, str], replace: bool = False) -> None:
+        """Create the table by saving no rows, with the connector's key and partition options.
+
+        With `replace`, the store is asked to overwrite a table of that name. That is refused for a
+        table addressed by `path`, where it would delete a folder with whatever else it holds.
+        """
+        options = {**self.options, **table_options}
+        if replace and "path" in map(str.lower, options):
+            raise ValueError("a table that is addressed by a path is not replaced; name a new path")
+        writer = self.spark.createDataFrame([], layout.declared_schema()).write.format(self.format)
+        writer.mode("overwrite" if replace else "error").options(**options).save()
 
     def layout(self) -> Layout:
         return Layout(self.read().schema, self.keys)
@@ -36,17 +43,17 @@ class ConnectorTarget:
         return self.spark.read.format(self.format).options(**self.options).load()
 
     def merge(self, rows: DataFrame) -> None:
-        removals = F.count_if(REMOVE) if REMOVE in rows.columns else F.lit(0)
         with Scratch(self.spark) as scratch:
-            staged, removed = scratch.keep_measured(rows, removals)
-            if removed:
-                raise ValueError(f"the {self.format} connector appends and cannot remove rows")
-            writer = staged.drop(*POSITION, REMOVE).write.mode("append")
+            if REMOVE in rows.columns:
+                rows, removed = scratch.keep_measured(rows, F.count_if(REMOVE))
+                if removed:
+                    raise ValueError(f"the {self.format} connector appends and cannot remove rows")
+            writer = rows.drop(*POSITION, REMOVE).write.mode("append")
             writer.format(self.format).options(**self.options).save()
 
 
 @dataclass(frozen=True)
-class CatalogTarget:
+class CatalogTarget(Target):
     """A catalog table in a format that supports MERGE INTO."""
 
     spark: SparkSession

@@ -1,11 +1,12 @@
 """A table with a primary key on plain Parquet, for one writer and any number of readers.
 
-    versions/<n>.json                the layout, and the list of parts that make up version n
-    data/_part=<id>/bucket=<b>/...   a part: at most one row per key, never modified
+    versions/<n>.json   the layout, and the list of parts that make up version n
+    data/part-<id>/     a part: at most one row per key, never modified
 
-An upsert writes one new part, so it costs as much as its batch however large the table is. A read
-picks each key's winning row across the parts. Writing the version file is the commit: whatever
-fails before that leaves the table as it was.
+The first part is usually the *base*, which Spark has bucketed by key. An upsert adds a *delta*, so
+it costs as much as its batch however large the table is. A read reduces the deltas to a row per
+key and joins them to the base, which stays where it is. Writing the version file is the commit:
+whatever fails before that leaves the table as it was.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from rowrelay.files import Journal, Location, OwnFolder
 from rowrelay.functions.rows import has_key, quoted
@@ -21,18 +22,22 @@ from rowrelay.model import POSITION, REMOVE
 from rowrelay.operators.changes import latest_per_key
 from rowrelay.operators.schema_guard import require_columns
 from rowrelay.operators.skew import salted_join
+from rowrelay.sinks.buckets import read_bucketed, write_bucketed
 from rowrelay.sinks.target import BUCKET, VERSION, Layout, NullKeyError
+from rowrelay.sources.tables import buckets_for, union_all
 
-# Reads slow down with the number of parts, so the newest ones are folded when there are this many.
-MAX_PARTS = 8
-# A first part of this many rows, and ten times the rest, is worth keeping out of a read's shuffle.
-LARGE_PART_ROWS = 1_000_000
+# The base is rewritten when this many deltas have more rows than it has. The rewrite then costs at
+# most twice what those upserts did.
+MANY_DELTAS = 8
 
 
 @dataclass(frozen=True)
 class Part:
+    """A folder of rows. Only a base has `buckets`."""
+
     folder: str
     rows: int
+    buckets: int | None = None
 
 
 @dataclass(frozen=True)
@@ -47,21 +52,31 @@ class Snapshot:
     token: str | None = None
     token_version: int | None = None
 
+    @property
+    def base(self) -> Part | None:
+        return next((part for part in self.parts if part.buckets), None)
+
+    @property
+    def deltas(self) -> list[Part]:
+        return [part for part in self.parts if not part.buckets]
+
     def read(self, with_bucket: bool = False) -> DataFrame:
-        """The rows of this version, optionally with the bucket that each is stored in."""
-        return self._visible(self.winners(), with_bucket)
+        """The rows of this version; for a layout of fixed buckets, optionally with their `bucket`."""
+        rows = self._visible(self.winners())
+        return rows.select("*", self.layout.bucket().alias("bucket")) if with_bucket else rows
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match a row of `wanted`, whose columns are some or all of the key."""
-        return self._visible(self._resolve(self._matching(wanted)))
+        return self._visible(self._resolve(self._matching(wanted), self.parts))
 
-    def changes(self) -> DataFrame:
+    def changes(self, columns: Sequence[str] | None = None) -> DataFrame:
         """What the upsert that made this version did: the key, `before` and `after`.
 
-        Each image is a struct of the whole row, and null if the row did not exist on that side.
+        Each image is a struct of `columns`, by default all, and null if the row did not exist on
+        that side.
         """
         layout = self.layout
-        image = F.when(~F.col(REMOVE), F.struct(*layout.schema.names))
+        image = F.when(~F.col(REMOVE), F.struct(*columns or layout.schema.names))
         rank = F.struct(*layout.order_by, VERSION)
         return (
             self._matching(self._scan(self.parts[-1:]).select(*layout.keys))
@@ -75,45 +90,57 @@ class Snapshot:
 
     def winners(self) -> DataFrame:
         """Each key's winning row as it is stored, with hidden columns and removal markers."""
-        if len(self.parts) <= 1:
-            return self._scan(self.parts)
-        first, *rest = self.parts
-        if first.rows < max(LARGE_PART_ROWS, 10 * sum(part.rows for part in rest)):
-            return self._resolve(self._scan(self.parts))
-        keys = list(self.layout.keys)
-        old, new = self._scan([first]), self._scan(rest)
-        contested = old.join(new, keys, "left_semi").unionByName(new)
-        return old.join(new, keys, "left_anti").unionByName(self._resolve(contested))
+        if not (self.base and self.deltas):
+            return self.reshuffled()
+        keys, order = list(self.layout.keys), [*self.layout.order_by, VERSION]
+        # Dealt like the base, the deltas are reduced and joined after a single shuffle.
+        deltas = self._scan(self.deltas).repartition(self.base.buckets, *map(quoted, keys))
+        old, new = self._bucketed_base(), self._resolve(deltas, self.deltas)
+        # A side that lacks the key is all nulls, and so ranks lowest.
+        new_wins = " > ".join(
+            f"struct({', '.join(f'{side}.{quoted(name)}' for name in order)})"
+            for side in ("new", "old")
+        )
+        columns = [
+            c if name in keys else f"if({new_wins}, new.{c}, old.{c}) AS {c}"
+            for name, c in zip(old.columns, map(quoted, old.columns))
+        ]
+        return old.alias("old").join(new.alias("new"), keys, "full").selectExpr(*columns)
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+    def reshuffled(self) -> DataFrame:
+        """The `winners` for a rewrite, whose tasks must not be limited to the old buckets."""
+        return self._resolve(self._scan(self.parts), self.parts)
+
+    def _stored_schema(self) -> StructType:
         stored = StructType([*self.layout.schema, *self.layout.hidden]).toNullable()
-        stored.add(REMOVE, BooleanType()).add(VERSION, LongType()).add(BUCKET, IntegerType())
-        reader = self.data.spark.read.schema(stored)
-        if parts:
-            reader = reader.option("basePath", self.data.path)
-        folders = [(self.data / part.folder).path for part in parts]
-        return reader.parquet(*folders).selectExpr(*map(quoted, stored.names))
+        return stored.add(REMOVE, BooleanType()).add(VERSION, LongType())
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        reader = self.data.spark.read.schema(self._stored_schema())
+        return reader.parquet(*((self.data / p.folder).path for p in parts), recursiveFileLookup=True)
+
+    def _bucketed_base(self) -> DataFrame:
+        path, schema = (self.data / self.base.folder).path, self._stored_schema()
+        return read_bucketed(self.data.spark, path, schema, self.layout.hashed, self.base.buckets)
 
     def _matching(self, wanted: DataFrame) -> DataFrame:
-        layout, stored = self.layout, self._scan(self.parts)
+        layout, names = self.layout, wanted.columns
         # Equal numbers of different types hash differently, hence the cast.
-        wanted = wanted.select([F.col(c).cast(layout.schema[c].dataType) for c in wanted.columns])
-        if layout.buckets > 1 and set(layout.hash_columns or layout.keys) <= set(wanted.columns):
-            (buckets,) = wanted.agg(F.collect_set(layout.bucket())).first()
-            stored = stored.where(F.col(BUCKET).isin(buckets))
-        # A whole key has one row per part, but a part of the key can have any number.
-        whole_key = set(wanted.columns) == set(layout.keys)
-        most_rows = len(self.parts) if whole_key else sum(part.rows for part in self.parts)
-        return salted_join(stored, wanted.distinct(), wanted.columns, "left_semi", most_rows)
-
-    def _resolve(self, stored: DataFrame) -> DataFrame:
-        if len(self.parts) <= 1:
+        wanted = wanted.select([F.col(c).cast(layout.schema[c].dataType) for c in names]).distinct()
+        if set(names) != set(layout.keys):
+            # A whole key has one row per part, but a part of the key can have any number.
+            row_count = sum(part.rows for part in self.parts)
+            return salted_join(self._scan(self.parts), wanted, names, "left_semi", row_count)
+        sides = [self._scan(self.deltas), *([self._bucketed_base()] if self.base else [])]
+        return union_all(side.join(wanted, names, "left_semi") for side in sides)
+
+    def _resolve(self, stored: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        if len(parts) <= 1:
             return stored
         return latest_per_key(stored, self.layout.keys, [*self.layout.order_by, VERSION])
 
-    def _visible(self, winners: DataFrame, with_bucket: bool = False) -> DataFrame:
-        columns = [*self.layout.schema.names, *([BUCKET] if with_bucket else [])]
-        return winners.where(f"NOT {REMOVE}").selectExpr(*map(quoted, columns))
+    def _visible(self, winners: DataFrame) -> DataFrame:
+        return winners.where(f"NOT {REMOVE}").selectExpr(*map(quoted, self.layout.schema.names))
 
 
 class KeyedTable:
@@ -129,6 +156,7 @@ class KeyedTable:
         self._versions = Journal(Location(spark, path) / "versions")
         self._last_seen: Snapshot | None = None
         self._written: dict[str, OwnFolder] = {}
+        self._counted: tuple[tuple[Part, ...], int] = (), 0
 
     @classmethod
     def create(
@@ -171,10 +199,21 @@ class KeyedTable:
         """The rows of the newest version."""
         return self.snapshot().read(with_bucket)
 
+    def row_count(self) -> int:
+        """The number of rows. After an upsert, the last count is corrected by the keys it wrote."""
+        current, (parts, count) = self.snapshot(), self._counted
+        if current.deltas and current.parts[:-1] == parts:
+            came_and_went = current.changes(current.layout.keys)
+            count += came_and_went.selectExpr("count(after) - count(before)").first()[0]
+        elif current.parts != parts:
+            count = current.read().count()
+        self._counted = current.parts, count
+        return count
+
     def reset(self, layout: Layout, rows: DataFrame | None = None) -> None:
         """Start over, as a new version, with `layout` and nothing but `rows` of distinct keys."""
         fresh = Snapshot(self._data, self._versions.length(), layout)
-        self._commit(fresh if rows is None else self._with_part(fresh, rows))
+        self._commit(fresh if rows is None else self._with_base(fresh, rows))
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> Snapshot | None:
         """Reduce `rows` to one per key, by the table's order and then position, and `merge` it."""
@@ -192,8 +231,9 @@ class KeyedTable:
         current = self.snapshot()
         if token is not None and token == current.token:
             return self.snapshot(current.token_version)
-        if len(current.parts) >= MAX_PARTS:
-            current = self._fold(current, _first_part_to_fold(current.parts))
+        if _has_outgrown_its_base(current):
+            self.compact()
+            current = self.snapshot()
         merged = self._with_part(replace(current, number=current.number + 1), rows)
         if merged.parts == current.parts:
             return None
@@ -210,7 +250,7 @@ class KeyedTable:
         count = current.read().where(condition).count()
         if count:
             kept = current.winners().where(F.col(REMOVE) | ~condition.eqNullSafe(True))
-            self._commit(self._with_part(_emptied(current), kept))
+            self._commit(self._with_base(_emptied(current), kept))
         return count
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
@@ -223,13 +263,17 @@ class KeyedTable:
         """Move the rows into another number of buckets."""
         current = self.snapshot()
         resized = replace(_emptied(current), layout=replace(current.layout, buckets=buckets))
-        self._commit(self._with_part(resized, current.winners()))
+        self._commit(self._with_base(resized, current.reshuffled()))
 
     def compact(self) -> None:
-        """Fold all parts into one, after which a read is a plain scan."""
+        """Rewrite all parts as a new base, after which a read is a plain scan."""
         current = self.snapshot()
-        if len(current.parts) > 1:
-            self._fold(current, 0)
+        if current.deltas:
+            rows = current.reshuffled()
+            if not current.layout.order_by:
+                # With an order the markers must stay, or a late older change would revive its key.
+                rows = rows.where(f"NOT {REMOVE}")
+            self._commit(self._with_base(_emptied(current), rows))
 
     def folders_in_use(self, keep_versions: int) -> set[str]:
         """The names of the folders under `data` that the newest `keep_versions` versions read."""
@@ -250,24 +294,27 @@ class KeyedTable:
             self._written.pop(name).remove()
         return len(unused)
 
-    def _fold(self, current: Snapshot, start: int) -> Snapshot:
-        rows = replace(current, parts=current.parts[start:]).winners()
-        if start == 0 and not current.layout.order_by:
-            # With an order the markers must stay, or a late older change would revive its key.
-            rows = rows.where(f"NOT {REMOVE}")
-        older = replace(current, number=current.number + 1, parts=current.parts[:start])
-        return self._commit(self._with_part(older, rows))
+    def _with_base(self, draft: Snapshot, rows: DataFrame) -> Snapshot:
+        return self._with_part(draft, rows, draft.layout.buckets or buckets_for(rows))
 
-    def _with_part(self, draft: Snapshot, rows: DataFrame) -> Snapshot:
+    def _with_part(self, draft: Snapshot, rows: DataFrame, buckets: int | None = None) -> Snapshot:
         """Write `rows` as the newest part of a version that is not yet committed."""
-        stored = _as_stored(rows, draft.layout, draft.number)
-        measures = [F.expr("count(*)"), F.count_if(has_key(draft.layout.keys))]
-        counts, folder = Observation(), OwnFolder(self._data, "_part=p")
+        layout, counts, folder = draft.layout, Observation(), OwnFolder(self._data, "part-")
+        stored = _as_stored(rows, layout, draft.number)
         self._written[folder.name] = folder
-        stored.observe(counts, *measures).write.partitionBy(BUCKET).parquet(folder.path)
+        if buckets and replace(layout, buckets=buckets).shuffles_by_bucket:
+            stored = stored.repartition(buckets, *map(quoted, layout.hashed))
+        elif layout.buckets and not buckets:
+            stored = stored.withColumn(BUCKET, layout.bucket())
+            stored = stored.hint("rebalance", BUCKET) if layout.shuffles_by_bucket else stored
+        stored = stored.observe(counts, F.expr("count(*)"), F.count_if(has_key(layout.keys)))
+        if buckets:
+            write_bucketed(stored, folder.path, layout.hashed, buckets)
+        else:
+            stored.write.parquet(folder.path, partitionBy=[BUCKET] if layout.buckets else None)
         written, keyed = counts.get.values()
         if written and keyed == written:
-            return replace(draft, parts=(*draft.parts, Part(folder.name, written)))
+            return replace(draft, parts=(*draft.parts, Part(folder.name, written, buckets)))
         self._written.pop(folder.name).remove()
         if keyed < written:
             raise NullKeyError(written - keyed)
@@ -294,20 +341,13 @@ def _as_stored(rows: DataFrame, layout: Layout, version: int) -> DataFrame:
     ]
     removed = f"{REMOVE} <=> true" if REMOVE in rows.columns else "false"
     marks = [f"{removed} AS {REMOVE}", f"{version}L AS {VERSION}"]
-    stored = rows.selectExpr(*map(quoted, layout.schema.names), *hidden, *marks)
-    stored = stored.withColumn(BUCKET, layout.bucket())
-    if layout.shuffles_by_bucket:
-        stored = stored.hint("rebalance", BUCKET)
-    return stored.sortWithinPartitions(BUCKET, *layout.keys)
+    return rows.selectExpr(*map(quoted, layout.schema.names), *hidden, *marks)
 
 
 def _emptied(current: Snapshot) -> Snapshot:
     return replace(current, number=current.number + 1, parts=())
 
 
-def _first_part_to_fold(parts: Sequence[Part]) -> int:
-    """Fold only parts of like size, so that a large part is seldom rewritten."""
-    start = len(parts) - 2
-    while start and parts[start - 1].rows <= 2 * sum(part.rows for part in parts[start:]):
-        start -= 1
-    return start
+def _has_outgrown_its_base(current: Snapshot) -> bool:
+    base_rows = current.base.rows if current.base else 0
+    return len(current.deltas) >= MANY_DELTAS and sum(p.rows for p in current.deltas) > base_rows

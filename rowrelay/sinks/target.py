@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from rowrelay.functions.rows import quoted
 from rowrelay.model import MESSAGE_SCHEMA, POSITION, REMOVE
 
-BUCKET = "bucket"
+BUCKET = "_bucket"
 VERSION = "_version"
 
 MAX_FILES_PER_TASK = 16
@@ -32,13 +32,14 @@ class Layout:
     Of two rows with the same key, the one that is greater in `order_by` wins, null being lowest.
     On a tie, or without `order_by`, the one written later wins. `order_by` may name the message
     position even if the schema does not; it is then stored out of the readers' sight.
-    Rows are spread over `buckets` folders by `hash_columns`, which default to the whole key.
+    Rows are spread over `buckets` by `hash_columns`, which default to the whole key. Without a
+    number of buckets, each rewrite of the table chooses one that suits its size.
     """
 
     schema: StructType
     keys: Sequence[str]
     order_by: Sequence[str] = ()
-    buckets: int = 1
+    buckets: int | None = None
     hash_columns: Sequence[str] = ()
 
     def __post_init__(self):
@@ -52,22 +53,27 @@ class Layout:
             raise ValueError("hash columns must be key columns")
         if not set(self.order_by) <= {*names, *POSITION}:
             raise ValueError(f"cannot order by {list(self.order_by)}: unknown column")
-        if self.buckets < 1:
+        if self.buckets is not None and self.buckets < 1:
             raise ValueError("a table needs at least one bucket")
 
     @property
     def hidden(self) -> list[StructField]:
         return [MESSAGE_SCHEMA[name] for name in self.order_by if name not in self.schema.names]
 
+    @property
+    def hashed(self) -> tuple[str, ...]:
+        return tuple(self.hash_columns or self.keys)
+
     @property
     def shuffles_by_bucket(self) -> bool:
         """Whether there are too many buckets for every task to write a file to each."""
-        return self.buckets > MAX_FILES_PER_TASK
+        return (self.buckets or 0) > MAX_FILES_PER_TASK
 
     def bucket(self) -> Column:
-        # The same hash as Spark's shuffle, so a task after a shuffle on the key holds few buckets.
-        hashed = ", ".join(map(quoted, self.hash_columns or self.keys))
-        return F.expr(f"pmod(hash({hashed}), {self.buckets})")
+        """A row's place among a fixed number of buckets, by the hash that Spark buckets with."""
+        if not self.buckets:
+            raise ValueError("the table has no fixed number of buckets")
+        return F.expr(f"pmod(hash({', '.join(map(quoted, self.hashed))}), {self.buckets})")
 
     def declared_schema(self) -> StructType:
         """The schema with the key columns, and only those, marked as never null."""
@@ -80,7 +86,7 @@ class Layout:
             "keys": list(self.keys),
             "order_by": list(self.order_by),
             "buckets": self.buckets,
-            "hash_columns": list(self.hash_columns or self.keys),
+            "hash_columns": list(self.hashed),
         }
 
     @classmethod
@@ -97,5 +103,9 @@ class Target(Protocol):
     def read(self) -> DataFrame:
         """The table's current rows."""
 
+    def row_count(self) -> int:
+        """The number of the table's current rows."""
+        return self.read().count()
+
     def merge(self, rows: DataFrame) -> object:
         """Store rows that have distinct keys, evaluating `rows` once and in full."""

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 from rowrelay.files import Location
 from rowrelay.model import MESSAGE_SCHEMA, TOPIC
 
-BYTES_PER_BUCKET = 4 << 30
+BYTES_PER_BUCKET = 512 << 20
+# Spark allows 100,000.
+MAX_BUCKETS = 65_536
 _FILES_MEASURED = 100
 
 
@@ -55,9 +57,10 @@ def spread(messages: DataFrame) -> DataFrame:
 
 
 def buckets_for(rows: DataFrame) -> int:
-    """A bucket count, always a power of two, for a table as large as the files behind `rows`."""
+    """A bucket count for a table as large as the files behind `rows`; one per core at least."""
     files = rows.inputFiles()
     measured = files[:: len(files) // _FILES_MEASURED + 1]
     sizes = [Location(rows.sparkSession, unquote(file)).size() for file in measured]
     total = sum(sizes) * len(files) // max(1, len(sizes))
-    return 1 << (total // BYTES_PER_BUCKET).bit_length()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(MAX_BUCKETS, max(cores, 1 << (total // BYTES_PER_BUCKET).bit_length()))

@@ -38,7 +38,7 @@ class Replicator:
     log: BatchLog
     on_keyless: Policy = Policy.SKIP
     on_error: Policy = Policy.STOP
-    # Log the size of the table after each batch, at the cost of a scan of its keys.
+    # Log the size of the table after each batch.
     count_table: bool = False
 
     def run(self, changes: Stream) -> None:
@@ -55,7 +55,7 @@ class Replicator:
             if self.on_error == Policy.STOP or keyless:
                 raise
         else:
-            table_rows = self.target.read().count() if self.count_table else None
+            table_rows = self.target.row_count() if self.count_table else None
             self._report(batch, table_rows=table_rows, **facts)
 
     def _write(self, batch: Batch) -> dict:

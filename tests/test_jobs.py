@@ -17,7 +17,7 @@ SMALL_THRESHOLDS = {
     "operators.skew.ROWS_PER_SAMPLE": 5,
     "sources.replay.MIN_FILE_ROWS": 50,
     "sources.tables.BYTES_PER_BUCKET": 1000,
-    "sinks.keyed_table.MAX_PARTS": 3,
+    "sinks.keyed_table.MANY_DELTAS": 2,
     "sinks.target.MAX_FILES_PER_TASK": 2,
 }
 

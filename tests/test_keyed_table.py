@@ -1,4 +1,6 @@
 import random
+import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -12,7 +14,7 @@ from rowrelay.operators.schema_guard import SchemaMismatch
 from rowrelay.sinks import keyed_table
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout, NullKeyError
-from tests.support import frame, rows
+from tests.support import configured, frame, rows
 
 ROW = "id bigint, email string"
 CHANGE = f"{ROW}, msg_offset bigint, msg_partition int, _remove boolean"
@@ -63,9 +65,7 @@ def test_a_refused_failed_or_empty_write_leaves_the_table_as_it_was(spark, table
 
 
 @pytest.mark.parametrize("order_by", [(), POSITION], ids=["by_write", "by_position"])
-def test_many_upserts_and_deletes_agree_with_a_dictionary(spark, tmp_path, monkeypatch, order_by):
-    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
-    monkeypatch.setattr(keyed_table, "LARGE_PART_ROWS", 10)
+def test_many_upserts_and_deletes_agree_with_a_dictionary(spark, tmp_path, order_by):
     chooser, expected = random.Random(0), {key: (-1, "start") for key in range(200)}
     opening = frame(spark, [(key, "start") for key in expected], ROW)
     table = KeyedTable.create(spark, str(tmp_path), replace(LAYOUT, order_by=order_by), opening)
@@ -78,10 +78,57 @@ def test_many_upserts_and_deletes_agree_with_a_dictionary(spark, tmp_path, monke
                 expected[key] = offset, email
         if step == 4:
             table.compact()
-        assert len(table.snapshot().parts) <= 3
         assert dict(table.read().collect()) == {k: e for k, (_, e) in expected.items() if e}
 
 
+def test_the_base_is_rewritten_once_many_deltas_outweigh_it(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MANY_DELTAS", 2)
+    sizes = []
+    for key in range(3, 7):
+        sizes.append([part.rows for part in table.upsert(frame(spark, [(key, "x")], ROW)).parts])
+    assert sizes == [[2, 1], [2, 1, 1], [2, 1, 1, 1], [5, 1]]
+    assert rows(table.read()) == [(1, "a"), (2, "b"), (3, "x"), (4, "x"), (5, "x"), (6, "x")]
+
+
+def test_a_read_scans_the_base_once_and_shuffles_only_the_deltas(spark, table, capsys):
+    for key in (2, 3):
+        table.upsert(frame(spark, [(key, "x")], ROW))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.read().explain()
+    plan = capsys.readouterr().out
+    steps = re.findall("Exchange|FileScan|Bucketed: true", plan)
+    assert steps == ["FileScan", "Bucketed: true", "Exchange", "FileScan"]
+    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("rowrelay")]
+
+
+def test_the_row_count_is_carried_forward_without_reading_the_table(spark, table, monkeypatch):
+    assert table.row_count() == 2
+    monkeypatch.delattr(keyed_table.Snapshot, "read")
+    changes = [(1, "", 0, 0, True), (2, "x", 0, 0, False), (7, "", 0, 0, True)]
+    table.upsert(frame(spark, [*changes, (3, "c", 0, 0, False), (4, "d", 0, 0, False)], CHANGE))
+    assert [table.row_count(), table.row_count()] == [3, 3]
+
+
+def test_a_column_may_be_called_bucket(spark, tmp_path):
+    load = frame(spark, [(1, "red")], "id bigint, bucket string")
+    table = KeyedTable.create(spark, str(tmp_path), Layout(load.schema, ["id"], buckets=2), load)
+    table.upsert(frame(spark, [(2, "blue")], load.schema))
+    assert rows(table.read()) == [(1, "red"), (2, "blue")]
+
+
+def test_a_reader_sees_whole_batches_while_old_files_are_removed(spark, table):
+    reader, removed = KeyedTable(spark, table.path), 0
+    for before, email in (("ab", "x"), ("xx", "y"), ("yy", "z")):
+        opened = reader.read()
+        with ThreadPoolExecutor(1) as pool:
+            reading = pool.submit(rows, opened)
+            table.upsert(frame(spark, [(1, email), (2, email)], ROW))
+            table.compact()
+            removed += table.clean_up(keep_versions=3)
+        assert reading.result() == rows(opened) == [(1, before[0]), (2, before[1])]
+    assert removed > 0
+
+
 def test_a_repeated_token_writes_nothing_and_reports_the_same_changes(spark, table):
     changes = [(1, "a", False), (2, None, True), (3, "c", None), (4, "", True)]
     batch = [(key, email, 0, 0, removed) for key, email, removed in changes]
@@ -102,7 +149,7 @@ def test_rebucketing_moves_every_row_and_later_upserts_follow(spark, tmp_path):
     sizes = dict(table.read(with_bucket=True).groupBy("bucket").count().collect())
     assert sorted(sizes) == list(range(20)) and max(sizes.values()) < 200
     newest = tmp_path / "data" / table.snapshot().parts[-1].folder
-    assert len(list(newest.glob("bucket=*/*.parquet"))) == 20
+    assert len(list(newest.glob("_bucket=*/*.parquet"))) == 20
 
 
 def test_a_rebucketing_that_fails_to_commit_leaves_the_old_table(spark, table, monkeypatch):
