@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import is_deleted, quoted, row_state
-from rowrelay.model import ARRIVED, OP, POSITION, SOURCE_MS, UPDATE
+from rowrelay.model import ARRIVED, CREATE, OP, POSITION, SOURCE_MS, UPDATE
 from rowrelay.operators.changes import keyed_only, latest_per_key
 from rowrelay.operators.ordered import TIE_BREAK, Timelines, after, before, with_tie_break
 from rowrelay.operators.parsing import AFTER, BEFORE
@@ -77,8 +77,12 @@ def rollback_differences(
     For each key whose newest change lies in that stretch, `before` is its row now and `after` its
     row ahead of the stretch; an image is null if there is no live row. Keys that have changed again
     since are left alone, and so are those that the stretch did not alter.
+
+    A key that `changes` first mention in the stretch was absent before only if they begin with its
+    creation. Otherwise its earlier row is unknown: it is not `restorable`, and stays as it is.
     """
     image, order = F.when(~is_deleted(), F.struct(*values)), F.struct(*SOURCE_ORDER)
+    known_before = (F.min(SOURCE_MS) < from_ms) | F.min_by(OP, order).eqNullSafe(CREATE)
     return (
         keyed_only(changes, [*keys, SOURCE_MS])
         .groupBy(*keys)
@@ -86,8 +90,11 @@ def rollback_differences(
             F.max_by(image, order).alias(BEFORE),
             F.max_by(image, F.when(F.col(SOURCE_MS) < from_ms, order)).alias(AFTER),
             F.max(SOURCE_MS).alias("newest_ms"),
+            known_before.alias("restorable"),
         )
-        .where(f"newest_ms >= {from_ms} AND newest_ms < {to_ms} AND NOT {BEFORE} <=> {AFTER}")
+        .where(f"newest_ms >= {from_ms} AND newest_ms < {to_ms}")
+        .where(f"NOT restorable OR NOT {BEFORE} <=> {AFTER}")
+        .withColumn(AFTER, F.expr(f"if(restorable, {AFTER}, {BEFORE})"))
         .drop("newest_ms")
     )
 

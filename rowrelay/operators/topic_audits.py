@@ -62,19 +62,20 @@ def mismatched_keys(events: DataFrame, encoded: str, key: str) -> DataFrame:
 
 
 def deletes_left_behind(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The deletes that are the newest message of their message key in their partition.
+    """The deletes that compaction keeps, with the values in them, for ever.
 
-    With no tombstone after it, compaction keeps such a delete, and the values in it, for ever.
+    The `reason` is "no_tombstone" for one that is the newest message of its message key in its
+    partition, and "no_message_key" for one that nothing can supersede.
     """
-    deleted = F.when(is_deleted(), F.col(OFFSET))
+    deleted, unkeyed = F.when(is_deleted(), F.col(OFFSET)), F.col(MESSAGE_KEY).isNull()
+    reason = F.when(unkeyed, "no_message_key").otherwise("no_tombstone")
     return (
-        keyed_only(events, [MESSAGE_KEY])
-        .groupBy(PARTITION, MESSAGE_KEY)
+        events.groupBy(PARTITION, MESSAGE_KEY, F.when(unkeyed, F.col(OFFSET)).alias("alone"))
         .agg(
             F.max(OFFSET).alias(OFFSET),
             F.max(deleted).alias("last_delete"),
             *(F.max_by(name, OFFSET).alias(name) for name in (*keys, ARRIVED)),
         )
         .where(f"last_delete = {OFFSET}")
-        .select(*POSITION, *keys, ARRIVED)
+        .select(*POSITION, *keys, ARRIVED, reason.alias("reason"))
     )

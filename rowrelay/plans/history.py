@@ -22,6 +22,7 @@ from rowrelay.plans.inputs import (
     ENCODED_KEY,
     ENVELOPES,
     KEY,
+    REPLICA,
     REPLICA_COLUMNS,
     Workspace,
     read_archive,
@@ -29,7 +30,7 @@ from rowrelay.plans.inputs import (
     read_customer_images,
 )
 from rowrelay.scratch import write_table
-from rowrelay.sources.tables import read_table, read_topic, spread
+from rowrelay.sources.tables import read_table, read_topic, spread, union_all
 
 MONDAYS = tuple(date(2025, 1, 13) + timedelta(weeks=week) for week in range(8))
 BULK_EDIT_MS = midnight_ms(date(2025, 3, 8)) + 11 * HOUR_MS
@@ -80,14 +81,19 @@ def undo_bulk_edit(
     """The change events that take back all edits of one stretch of source time.
 
     Applied to a replica or the source, they restore overwritten and deleted customers from the
-    archive and the topic, and delete those for whom neither holds an earlier row. A customer who
-    has been changed again since is spared.
+    stored replica, the archive and the topic, and delete only those created in the stretch. A
+    customer who has been changed again since is spared. One whose earlier row is recorded nowhere
+    is listed as not `restorable`, with neither an operation nor a delete flag.
     """
     columns = [*REPLICA_COLUMNS, *POSITION]
     archived, recent = read_archive(spark, data_dir), read_customer_events(spark, data_dir)
-    log = archived.select(*columns).union(recent.select(*columns))
+    # A stored row without a source time counts as older than any change.
+    stored = read_table(spark, data_dir, REPLICA).fillna({SOURCE_MS: -(2**63)})
+    earlier = stored.where(F.col(SOURCE_MS) < from_ms)
+    log = union_all([archived.select(*columns), recent.select(*columns), earlier])
     undo = history.rollback_differences(log, [KEY], BUSINESS, from_ms, from_ms + length_ms)
-    return as_change_events(undo, [KEY], BUSINESS)
+    events = as_change_events(undo, [KEY, "restorable"], BUSINESS)
+    return events.withColumns({c: F.expr(f"if(restorable, {c}, NULL)") for c in (OP, DELETED)})
 
 
 def daily_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
