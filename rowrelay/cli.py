@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from rowrelay.operators.inference import NoMessagesError
 from rowrelay.plans.catalog import all_jobs, summary
-from rowrelay.settings import ReplicationJob, SettingsError
+from rowrelay.settings import ReplicationJob, SettingsError, watch
 from rowrelay.sinks.keyed_table import KeyedTable
 
 
@@ -43,6 +43,12 @@ def _parser() -> argparse.ArgumentParser:
         add(name, command).add_argument("settings", type=Path, help="a JSON settings file")
     for name, command in {"show": _show, "compact": _compact, "rebucket": _rebucket}.items():
         add(name, command).add_argument("table", help="the folder of a keyed table")
+    commands.choices["create"].add_argument(
+        "--replace", action="store_true", help="have a connector overwrite a table of that name"
+    )
+    commands.choices["watch"].add_argument(
+        "--preview", type=int, metavar="ROWS", help="show only so many rows of each batch"
+    )
     commands.choices["rebucket"].add_argument("buckets", type=int)
 
     add("jobs", _jobs)
@@ -51,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("job", choices=all_jobs(), metavar="job", help="see `jobs`")
     run.add_argument("data_dir", help="the folder that holds the job's Parquet tables")
     run.add_argument("--output", help="a new folder for the whole result, instead of showing it")
+    run.add_argument("--work-dir", help="where a streaming job keeps its state; reuse it to resume")
     return parser
 
 
@@ -59,12 +66,15 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("rowrelay").config("spark.ui.enabled", False).getOrCreate()
 
 
-def _job(arguments: argparse.Namespace) -> ReplicationJob:
+def _settings(arguments: argparse.Namespace) -> dict:
     try:
-        settings = json.loads(arguments.settings.read_text("utf-8"))
+        return json.loads(arguments.settings.read_text("utf-8"))
     except ValueError as error:
         raise SettingsError([f"{arguments.settings} is not JSON: {error}"]) from error
-    return ReplicationJob(_session(), settings)
+
+
+def _job(arguments: argparse.Namespace) -> ReplicationJob:
+    return ReplicationJob(_session(), _settings(arguments))
 
 
 def _check(arguments: argparse.Namespace) -> None:
@@ -74,12 +84,12 @@ def _check(arguments: argparse.Namespace) -> None:
 
 def _create(arguments: argparse.Namespace) -> None:
     """Create the empty target, replacing a Parquet table that is already there."""
-    _job(arguments).create_target()
+    _job(arguments).create_target(arguments.replace)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
-    """Show the changes that replication would apply, leaving target and checkpoint alone."""
-    _job(arguments).watch()
+    """Show a topic, or the changes that a job would apply. The settings need only a source."""
+    watch(_session(), _settings(arguments), arguments.preview)
 
 
 def _replicate(arguments: argparse.Namespace) -> None:
@@ -117,7 +127,11 @@ def _describe(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job."""
-    result = all_jobs()[arguments.job](_session(), arguments.data_dir)
+    job = all_jobs()[arguments.job]
+    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        raise SettingsError([f"{arguments.job} keeps no state, and so takes no --work-dir"])
+    result = job(_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

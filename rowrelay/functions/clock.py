@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
+DAY_MS = 24 * HOUR_MS
+# Days this far apart share a slot, so that wild times cannot multiply folders without end.
+DAY_SLOTS = 1024
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
@@ -14,7 +17,7 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 def midnight_ms(day: date) -> int:
     """The start of a UTC day in epoch milliseconds."""
-    return (day - date(1970, 1, 1)).days * 24 * HOUR_MS
+    return (day - date(1970, 1, 1)).days * DAY_MS
 
 
 def epoch_us(time: Column) -> Column:
@@ -27,6 +30,11 @@ def period_number(time: Column, length: int) -> Column:
     return F.call_function("div", time, F.lit(length)) - (time % length < 0).cast("bigint")
 
 
+def day_slot(ms: Column) -> Column:
+    """The folder in which state about an epoch-ms time is kept: its day, or -1 for null."""
+    return F.coalesce(F.pmod(period_number(ms, DAY_MS), F.lit(DAY_SLOTS)), F.lit(-1))
+
+
 def epoch_ms(time: Column) -> Column:
     """Milliseconds since the epoch, rounded down."""
     return period_number(epoch_us(time), 1000)

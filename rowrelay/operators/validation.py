@@ -8,9 +8,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Var
 
 from rowrelay.functions.json_values import expected_kind, json_kind
 from rowrelay.functions.rows import any_null, evaluated_once, has_key, quoted
-from rowrelay.model import ARRIVED, POSITION, VALUE
+from rowrelay.model import ARRIVED, OP, POSITION, REMOVE, SOURCE_MS, UPDATE, VALUE, Shape
 from rowrelay.operators.changes import count_messages
-from rowrelay.operators.parsing import MEMBERS_AS_TEXT, PAYLOAD, with_document, with_payload
+from rowrelay.operators.keys import decoded_key, with_key
+from rowrelay.operators.parsing import (
+    AFTER,
+    BEFORE,
+    MEMBERS_AS_TEXT,
+    PAYLOAD,
+    parse_any_shape,
+    with_document,
+    with_payload,
+)
 
 REASON = "reason"
 
@@ -48,6 +57,41 @@ def validate_events(
     )
 
 
+def events_of_other_shapes(messages: DataFrame, row: StructType, key: str) -> DataFrame:
+    """The sound events among `messages` that are bare or envelopes, with `key` decoded in place.
+
+    They pass the tests of `validate_events` for keys and fields. An update that changes the key
+    gives a second row, marked `_remove`, for the old one.
+    """
+    integers = [field.name for field in row if isinstance(field.dataType, LongType)]
+    texts = [StructField(name, StringType()) for name in integers]
+    image = StructType([row[key], *texts])
+    envelope = StructType().add(BEFORE, image).add(AFTER, image)
+    envelope.add("source", StructType().add("ts_ms", StringType()))
+    as_sent = StructType(texts).add(SOURCE_MS, StringType()).add(PAYLOAD, envelope)
+
+    inner = f"_sent.{PAYLOAD}"
+    in_envelope = {n: f"coalesce({inner}.{AFTER}, {inner}.{BEFORE}).{n}" for n in map(quoted, integers)}
+    well_typed = [
+        f"({name} IS NOT NULL OR if(shape = '{Shape.BARE}', _sent.{name}, {text}) IS NULL)"
+        for name, text in (in_envelope | {SOURCE_MS: f"{inner}.source.ts_ms"}).items()
+    ]
+    new_key = F.col(quoted(key))
+    old_key = decoded_key(F.col(f"{inner}.{BEFORE}")[key], row[key].dataType)
+    renumbered = (F.col(OP) == UPDATE) & (old_key != new_key)
+    removes = F.when(renumbered, F.lit([True, False])).otherwise(F.lit([False]))
+    return (
+        parse_any_shape(messages, row, key)
+        .transform(with_key, key, key)
+        .where((F.col("shape") != Shape.WRAPPED.value) & new_key.isNotNull())
+        .transform(with_document, "_sent", as_sent)
+        .where(" AND ".join(well_typed))
+        .withColumn(REMOVE, F.explode(removes))
+        .withColumn(key, F.when(F.col(REMOVE), old_key).otherwise(new_key))
+        .drop("_sent", "shape")
+    )
+
+
 def undeclared_fields(messages: DataFrame, schema: StructType) -> DataFrame:
     """The payload members that `schema` drops: how often each came, and when first and last."""
     members = (

@@ -1,5 +1,6 @@
 """The tables that the ready-made jobs read, their declared schemas, and where the jobs write."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rowrelay.files import OwnFolder
+from rowrelay.files import Location, OwnFolder
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import evaluated_once
 from rowrelay.model import (
-    MESSAGE_KEY,
+    ARRIVED,
     MESSAGE_SCHEMA,
     METADATA_FIELDS,
     POSITION,
@@ -27,9 +28,9 @@ from rowrelay.scratch import shared_folder
 from rowrelay.sinks.batch_log import BatchLog
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout
+from rowrelay.sources.feeds import MergedFeed
 from rowrelay.sources.replay import AnyOrderFeed, ReplayFeed, replay_by_day, replay_by_offset
 from rowrelay.sources.tables import (
-    buckets_for,
     read_table,
     read_topic,
     read_topics,
@@ -38,6 +39,8 @@ from rowrelay.sources.tables import (
     union_all,
 )
 
+logger = logging.getLogger(__name__)
+
 WRAPPED = "wrapped_messages"
 BARE = "bare_messages"
 ENVELOPES = "envelope_messages"
@@ -92,12 +95,17 @@ STOCK_KEYS = ["sku", "warehouse"]
 
 
 class Workspace:
-    """A new folder, in the one that the cluster shares, for all that one run of a job writes."""
+    """The folder for all that a job writes: its position, state, logs and staged input.
+
+    A job that is given the `work_dir` of an earlier run goes on where that one stopped. Without
+    one it starts afresh, in a new folder under the one that the cluster shares.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, work_dir: str | None = None):
         self.spark = spark
-        self.folder = OwnFolder(shared_folder(spark), "job-")
+        self.folder = Location(spark, work_dir or OwnFolder(shared_folder(spark), "job-").path)
         self.checkpoint = self.path("checkpoint")
+        logger.info("working in %s", self.folder.path)
 
     def path(self, name: str) -> str:
         return (self.folder / name).path
@@ -108,33 +116,44 @@ class Workspace:
     def loaded_table(
         self, rows: DataFrame, keys: Sequence[str] = (KEY,), order_by: Sequence[str] = POSITION
     ) -> KeyedTable:
-        """The job's keyed table, starting with `rows` of distinct keys."""
-        layout = Layout(rows.schema, keys, order_by, buckets_for(rows))
-        return KeyedTable.create(self.spark, self.path("table"), layout, rows)
+        """The job's keyed table, which the first run starts with `rows` of distinct keys."""
+        return self._table(Layout(rows.schema, keys, order_by), rows)
 
     def empty_table(
         self, schema: StructType, keys: Sequence[str] = (KEY,), order_by: Sequence[str] = POSITION
     ) -> KeyedTable:
-        """The job's keyed table, starting without rows."""
-        return KeyedTable.create(self.spark, self.path("table"), Layout(schema, keys, order_by))
-
-
-def stored_feed(
-    spark: SparkSession, data_dir: str, topic: str, columns: Sequence[str] = (*POSITION, VALUE)
-) -> AnyOrderFeed:
-    """A topic as a stream, for a job whose result does not depend on delivery order."""
-    schema = StructType([MESSAGE_SCHEMA[name] for name in columns])
-    return AnyOrderFeed(spark, table_path(data_dir, topic), schema)
-
-
-def ordered_feed(spark: SparkSession, data_dir: str, topic: str) -> ReplayFeed:
-    """The positions and values of a topic as a stream, in offset order."""
-    return replay_by_offset(read_topic(spark, data_dir, topic).select(*POSITION, VALUE))
-
-
-def daily_feed(spark: SparkSession, data_dir: str, empty_days: bool = False) -> ReplayFeed:
-    """The customer topic, without its message keys, as a stream of one batch per arrival day."""
-    return replay_by_day(read_topic(spark, data_dir, WRAPPED).drop(MESSAGE_KEY), empty_days)
+        """The job's keyed table, which the first run starts without rows."""
+        return self._table(Layout(schema, keys, order_by))
+
+    def stored_feed(
+        self, data_dir: str, topic: str, columns: Sequence[str] = (*POSITION, VALUE)
+    ) -> AnyOrderFeed:
+        """A topic as a stream, for a job whose result does not depend on delivery order."""
+        schema = StructType([MESSAGE_SCHEMA[name] for name in columns])
+        return AnyOrderFeed(self.spark, table_path(data_dir, topic), self.path(topic), schema)
+
+    def stored_feeds(self, data_dir: str, topics: Sequence[str]) -> MergedFeed:
+        """Several topics, each a `stored_feed` of whole messages, as one stream."""
+        feeds = {name: self.stored_feed(data_dir, name, MESSAGE_SCHEMA.names) for name in topics}
+        return MergedFeed(self.spark, feeds)
+
+    def ordered_feed(self, data_dir: str, topic: str) -> ReplayFeed:
+        """The positions and values of a topic as a stream, in offset order."""
+        messages = read_topic(self.spark, data_dir, topic).select(*POSITION, VALUE)
+        return replay_by_offset(messages, self.path(topic))
+
+    def daily_feed(
+        self, data_dir: str, columns: Sequence[str] = (*POSITION, VALUE), empty_days: bool = False
+    ) -> ReplayFeed:
+        """The arrival time and `columns` of the customer topic, in one batch per arrival day."""
+        messages = read_topic(self.spark, data_dir, WRAPPED).select(ARRIVED, *columns)
+        return replay_by_day(messages, self.path(WRAPPED), empty_days)
+
+    def _table(self, layout: Layout, rows: DataFrame | None = None) -> KeyedTable:
+        table = KeyedTable(self.spark, self.path("table"))
+        if not table.exists():
+            table.reset(layout, rows)
+        return table
 
 
 def customer_events(

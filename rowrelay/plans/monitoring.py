@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.model import MESSAGE_KEY, SOURCE_MS, VALUE
+from rowrelay.model import POSITION, SOURCE_MS
 from rowrelay.operators import monitoring, traffic
 from rowrelay.operators.deletion_risk import deletion_features, deletion_scores
 from rowrelay.plans.inputs import (
@@ -19,9 +19,7 @@ from rowrelay.plans.inputs import (
     read_all_metadata,
     read_archive,
     read_customer_events,
-    stored_feed,
 )
-from rowrelay.sources.replay import replay_by_day
 from rowrelay.sources.tables import read_table, read_topic, read_topics
 from rowrelay.streaming.aggregates import track_heavy_keys
 from rowrelay.streaming.console import log_batch_sizes
@@ -72,26 +70,28 @@ def hot_keys(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     return monitoring.hot_keys(read_customer_events(spark, data_dir, [KEY]), [KEY], top)
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The customers with at least 0.5% of a running stream's rows, from state of a fixed size.
 
     `estimated_rows` is off by at most 0.1% of all rows, and no customer below 0.4% is reported.
     """
-    work = Workspace(spark)
-    with stored_feed(spark, data_dir, WRAPPED) as feed:
-        events = subscribe(feed, work.checkpoint).transform(customer_events, [KEY])
-        return track_heavy_keys(events, KEY, work.path("report"), share=0.005, error=0.001).read()
+    work = Workspace(spark, work_dir)
+    feed = work.stored_feed(data_dir, WRAPPED)
+    events = subscribe(feed, work.checkpoint).transform(customer_events, [KEY])
+    return track_heavy_keys(events, KEY, work.path("report"), share=0.005, error=0.001).read()
 
 
-def approx_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_batch_count(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The size of each daily batch of the customer topic, as the progress log has it.
 
     Nothing is parsed, so repeats and unreadable messages count too.
     """
-    work = Workspace(spark)
+    work = Workspace(spark, work_dir)
     log = work.batch_log()
-    with replay_by_day(read_topic(spark, data_dir, WRAPPED).drop(MESSAGE_KEY, VALUE)) as feed:
-        log_batch_sizes(subscribe(feed, work.checkpoint), log)
+    feed = work.daily_feed(data_dir, POSITION)
+    log_batch_sizes(subscribe(feed, work.checkpoint), log)
     return log.read().selectExpr("date(label) AS batch_day", "received AS estimated_rows")
 
 

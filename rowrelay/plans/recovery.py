@@ -3,18 +3,18 @@
 The drills among these jobs make a write fail on purpose, to show what each policy leaves behind.
 """
 
+from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, POSITION, VALUE, Shape
-from rowrelay.operators.changes import for_target, keyed_only, target_schema
+from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, POSITION, VALUE
+from rowrelay.operators.changes import for_target, target_schema
 from rowrelay.operators.keys import with_key
-from rowrelay.operators.parsing import parse_any_shape
-from rowrelay.operators.validation import REASON, validate_events
+from rowrelay.operators.validation import REASON, events_of_other_shapes, validate_events
 from rowrelay.plans.inputs import (
     BUSINESS,
     BUSINESS_FIELDS,
@@ -26,18 +26,17 @@ from rowrelay.plans.inputs import (
     REPLICA_COLUMNS,
     WRAPPED,
     Workspace,
-    daily_feed,
-    stored_feed,
 )
 from rowrelay.plans.replication import flagged_changes
+from rowrelay.scratch import Scratch
 from rowrelay.sinks.keyed_table import KeyedTable
-from rowrelay.sinks.target import Layout, NullKeyError
+from rowrelay.sinks.target import Layout, NullKeyError, Target
 from rowrelay.sources.feeds import EARLIEST, LATEST
-from rowrelay.sources.replay import ReplayFeed, replay_by_day
+from rowrelay.sources.replay import ReplayFeed
 from rowrelay.sources.tables import read_table, read_topic
 from rowrelay.streaming.replication import Policy, Replicator
 from rowrelay.streaming.routing import replicate_with_quarantine
-from rowrelay.streaming.stream import subscribe
+from rowrelay.streaming.stream import Batch, subscribe
 
 
 class DrillFailure(OSError):
@@ -45,7 +44,7 @@ class DrillFailure(OSError):
 
 
 @dataclass
-class FailingTarget:
+class FailingTarget(Target):
     """A keyed table whose write number `fail_at` fails, before or after taking effect."""
 
     table: KeyedTable
@@ -69,96 +68,117 @@ class FailingTarget:
 
 
 def resume_after_stop(
-    spark: SparkSession, data_dir: str, stopped_on: date = date(2025, 3, 7)
+    spark: SparkSession,
+    data_dir: str,
+    stopped_on: date = date(2025, 3, 7),
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Replicate up to `stopped_on`, stop, and go on from the saved position in a second run.
 
     The second run asks for new messages only, and the saved position overrules it. Returns the
     table, with the `run_no` that last wrote each row.
     """
-    work, messages = Workspace(spark), read_topic(spark, data_dir, WRAPPED)
+    work, messages = Workspace(spark, work_dir), read_topic(spark, data_dir, WRAPPED)
     early = F.to_date(ARRIVED) < stopped_on
     schema = target_schema(_changes_of_run(messages, 0))
     table = work.empty_table(schema, order_by=["run_no", *POSITION])
-    with ReplayFeed(spark) as feed:
-        for run_no, arrived, start in ((1, early, EARLIEST), (2, ~early, LATEST)):
+    feed = ReplayFeed(spark, work.path(WRAPPED))
+    for run_no, arrived, start in ((1, early, EARLIEST), (2, ~early, LATEST)):
+        if feed.additions < run_no:
             feed.add_by_offset(messages.where(arrived), batches=2)
+        if feed.additions == run_no:
             changes = subscribe(feed, work.checkpoint, start).transform(_changes_of_run, run_no)
             Replicator(table, work.batch_log()).run(changes)
     return table.read()
 
 
-def replay_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_failed_batch(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A drill: fail between writing the third daily batch and committing it, then restart.
 
     The second run receives that batch again and nothing is lost or doubled. Returns the table,
     with the `run_no` that last wrote each row.
     """
-    work, messages = Workspace(spark), read_topic(spark, data_dir, WRAPPED)
+    work, messages = Workspace(spark, work_dir), read_topic(spark, data_dir, WRAPPED)
     table = work.empty_table(target_schema(_changes_of_run(messages, 0)), order_by=())
-    with replay_by_day(messages) as feed:
-        for run_no, target in ((1, FailingTarget(table, 3, takes_effect=True)), (2, table)):
-            changes = subscribe(feed, work.checkpoint).transform(_changes_of_run, run_no)
-            with suppress(DrillFailure):
-                Replicator(target, work.batch_log()).run(changes)
+    feed, first_run = work.daily_feed(data_dir), work.folder / "first_run_ended.json"
+    replicator = Replicator(table, work.batch_log())
+    if not first_run.exists():
+        changes = subscribe(feed, work.checkpoint).transform(_changes_of_run, 1)
+        with suppress(DrillFailure):
+            changes.for_each_batch(_failing_batch(replicator, 2, takes_effect=True))
+        first_run.write_json({})
+    replicator.run(subscribe(feed, work.checkpoint).transform(_changes_of_run, 2))
     return table.read()
 
 
-def replicate_skipping_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_skipping_failed_batches(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A drill of the carry-on policy: the second daily batch fails, is logged and stays lost.
 
     It shows what staying up costs. Returns the table as the other days' batches leave it.
     """
-    work = Workspace(spark)
-    with daily_feed(spark, data_dir) as feed:
-        changes = subscribe(feed, work.checkpoint).transform(flagged_changes)
-        table = work.empty_table(target_schema(changes.rows), order_by=())
-        target = FailingTarget(table, 2, takes_effect=False)
-        Replicator(target, work.batch_log(), on_error=Policy.SKIP).run(changes)
+    work = Workspace(spark, work_dir)
+    feed = work.daily_feed(data_dir)
+    changes = subscribe(feed, work.checkpoint).transform(flagged_changes)
+    table = work.empty_table(target_schema(changes.rows), order_by=())
+    replicator = Replicator(table, work.batch_log(), on_error=Policy.SKIP)
+    changes.for_each_batch(_failing_batch(replicator, 1, takes_effect=False))
     return table.read()
 
 
-def replicate_strict_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_strict_keys(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replicate a day at a time, stopping at the first batch with a keyless change, unwritten.
 
     Tombstones are no changes. The batch log names the failed batch and its number of keyless
     messages. Returns the replica as the job leaves it.
     """
-    work = Workspace(spark)
+    work = Workspace(spark, work_dir)
     table = work.loaded_table(read_table(spark, data_dir, REPLICA), order_by=())
-    with daily_feed(spark, data_dir) as feed, suppress(NullKeyError):
-        changes = subscribe(feed, work.checkpoint).transform(
-            lambda messages: flagged_changes(messages.where(F.col(VALUE).isNotNull()))
-        )
+    changes = subscribe(work.daily_feed(data_dir), work.checkpoint).transform(
+        lambda messages: flagged_changes(messages.where(F.col(VALUE).isNotNull()))
+    )
+    with suppress(NullKeyError):
         Replicator(table, work.batch_log(), on_keyless=Policy.STOP).run(changes)
     return table.read()
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_messages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replicate the usable messages and set the others aside, so none stops the job or is lost.
 
     The quarantine keeps their original bytes. Returns the position, size and `reason` of each;
     `validate_events` lists the reasons.
     """
-    _, quarantine = _replicate_or_quarantine(spark, data_dir)
+    _, quarantine = _replicate_or_quarantine(Workspace(spark, work_dir), data_dir)
     size = F.length(VALUE).cast("bigint").alias("value_bytes")
     return quarantine.read().select(*POSITION, REASON, size)
 
 
-def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_quarantined_messages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replicate with a quarantine, then apply the rejects that merely had another topic's shape.
 
-    Each goes in at its original position, so it never overwrites a later change. Returns the table.
+    Each goes in at its original position, so it never overwrites a later change, and an envelope
+    that changes the key removes the old row. One with a bad key or field stays rejected; the others
+    get the reason "recovered" in the quarantine. Returns the table.
     """
-    table, quarantine = _replicate_or_quarantine(spark, data_dir)
-    rejects = parse_any_shape(quarantine.read(), CUSTOMER_ROW, ENCODED_KEY)
-    events = with_key(rejects.where(f"shape != '{Shape.WRAPPED}'"), ENCODED_KEY, ENCODED_KEY)
-    changes = for_target(events, dict(zip(REPLICA_COLUMNS, CUSTOMER_EVENT.names)))
-    table.upsert(keyed_only(changes, [KEY]))
+    table, quarantine = _replicate_or_quarantine(Workspace(spark, work_dir), data_dir)
+    misfiled = events_of_other_shapes(quarantine.read(), CUSTOMER_ROW, ENCODED_KEY)
+    with Scratch(spark) as scratch:
+        events = scratch.keep(misfiled)
+        table.upsert(for_target(events, dict(zip(REPLICA_COLUMNS, CUSTOMER_EVENT.names))))
+        quarantine.upsert(events.select(*MESSAGE_SCHEMA.names, F.lit("recovered").alias(REASON)))
     return table.read()
 
 
-def _replicate_or_quarantine(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, KeyedTable]:
+def _replicate_or_quarantine(work: Workspace, data_dir: str) -> tuple[KeyedTable, KeyedTable]:
     def checked(messages: DataFrame) -> DataFrame:
         events = validate_events(
             messages, CUSTOMER_EVENT, lambda rows: with_key(rows, ENCODED_KEY, KEY), [KEY]
@@ -166,13 +186,20 @@ def _replicate_or_quarantine(spark: SparkSession, data_dir: str) -> tuple[KeyedT
         renamed = events.withColumnsRenamed(dict(zip(BUSINESS_FIELDS, BUSINESS)))
         return renamed.select(*MESSAGE_SCHEMA.names, *REPLICA_COLUMNS, REASON)
 
-    work = Workspace(spark)
-    with stored_feed(spark, data_dir, WRAPPED, MESSAGE_SCHEMA.names) as feed:
-        stream = subscribe(feed, work.checkpoint).transform(checked)
-        table = work.empty_table(stream.rows.select(*REPLICA_COLUMNS).schema)
-        replicator = Replicator(table, work.batch_log())
-        return table, replicate_with_quarantine(stream, replicator, work.path("quarantine"))
+    feed = work.stored_feed(data_dir, WRAPPED, MESSAGE_SCHEMA.names)
+    stream = subscribe(feed, work.checkpoint).transform(checked)
+    table = work.empty_table(stream.rows.select(*REPLICA_COLUMNS).schema)
+    replicator = Replicator(table, work.batch_log())
+    return table, replicate_with_quarantine(stream, replicator, work.path("quarantine"))
 
 
 def _changes_of_run(messages: DataFrame, run_no: int) -> DataFrame:
     return flagged_changes(messages).withColumn("run_no", F.lit(run_no))
+
+
+def _failing_batch(
+    replicator: Replicator, batch_id: int, takes_effect: bool
+) -> Callable[[Batch], None]:
+    """A handler like that of `replicator`, except that the write of one batch fails."""
+    failing = replace(replicator, target=FailingTarget(replicator.target, 1, takes_effect))
+    return lambda batch: (failing if batch.id == batch_id else replicator).handle(batch)

@@ -41,19 +41,19 @@ from rowrelay.plans.inputs import (
     Workspace,
     customer_events,
     customer_image,
-    daily_feed,
-    ordered_feed,
     read_extract,
-    stored_feed,
 )
 from rowrelay.settings import ReplicationJob
-from rowrelay.sources.feeds import EARLIEST, LATEST, Start
+from rowrelay.sources.feeds import EARLIEST, Start
 from rowrelay.sources.offsets import consumer_offsets
 from rowrelay.sources.tables import read_table
 from rowrelay.streaming import merging
 from rowrelay.streaming.replication import Replicator
 from rowrelay.streaming.stream import subscribe
 
+# The latest position of a topic that is still empty: every message stored has arrived since.
+_ALL_NEW: Start = {}
+
 
 def flagged_changes(messages: DataFrame) -> DataFrame:
     """Changes for a replica that stores every event with its metadata."""
@@ -72,26 +72,34 @@ def mirror_changes(messages: DataFrame) -> DataFrame:
     return for_target(apply_delete_rule(events, DeleteRule.REMOVE), [KEY, *BUSINESS])
 
 
-def replicate_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_with_metadata(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The main job: upsert every customer event, with its metadata, into the replica.
 
     The table starts as the stored replica. An event replaces its customer's whole row, nulls
     included. Deleted customers stay as flagged rows, so consumers can tell them from unknown ones.
     """
     replica = read_table(spark, data_dir, REPLICA)
-    return _replicate(spark, data_dir, WRAPPED, flagged_changes, starting_rows=replica)
+    work = Workspace(spark, work_dir)
+    return _replicate(work, data_dir, WRAPPED, flagged_changes, starting_rows=replica)
 
 
-def replicate_live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_live_rows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Fill a table of business columns from the new events that are not flagged as deleted.
 
     For consumers that want the source's own column names and no metadata. An event without a flag
     is skipped too. Nothing is removed, so a deleted customer keeps their last live values.
     """
-    return _replicate(spark, data_dir, WRAPPED, live_changes, keys=[ENCODED_KEY], start=LATEST)
+    work = Workspace(spark, work_dir)
+    return _replicate(work, data_dir, WRAPPED, live_changes, keys=[ENCODED_KEY], start=_ALL_NEW)
 
 
-def replicate_bare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_bare_changes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Fill a table from new unwrapped creates, updates and snapshot reads.
 
     The table has the event's own ten columns, with ID decoded in place by the SQL function. Other
@@ -104,29 +112,38 @@ def replicate_bare_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         marked = apply_delete_rule(keyed, DeleteRule.SKIP_BY_OPERATION)
         return for_target(marked, CUSTOMER_EVENT.names)
 
-    return _replicate(spark, data_dir, BARE, changes, keys=[ENCODED_KEY], start=LATEST)
+    work = Workspace(spark, work_dir)
+    return _replicate(work, data_dir, BARE, changes, keys=[ENCODED_KEY], start=_ALL_NEW)
 
 
-def replicate_applying_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_applying_deletes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep a true mirror of the source: a deleted customer's row is removed, and may come back.
 
     The mirror starts with the replica's live customers, and holds the key and the business columns.
     """
     mirror = _live_customers(spark, data_dir)
-    return _replicate(spark, data_dir, WRAPPED, mirror_changes, starting_rows=mirror)
+    work = Workspace(spark, work_dir)
+    return _replicate(work, data_dir, WRAPPED, mirror_changes, starting_rows=mirror)
 
 
-def replicate_ignoring_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_ignoring_stale(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replicate in source-time order, so a late or resent change never overwrites a newer row.
 
     The table starts as the stored replica. A missing source time counts as the oldest. Between
     equal times an event beats the stored row, and a later position beats an earlier one.
     """
     replica, order = read_table(spark, data_dir, REPLICA), [SOURCE_MS, *POSITION]
-    return _replicate(spark, data_dir, WRAPPED, flagged_changes, starting_rows=replica, order=order)
+    work = Workspace(spark, work_dir)
+    return _replicate(work, data_dir, WRAPPED, flagged_changes, starting_rows=replica, order=order)
 
 
-def replicate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_envelopes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Mirror the source from before-and-after images, applying deletes and changes of the key.
 
     Only envelopes tell a renumbered customer's old key, so only this mirror can remove the old row.
@@ -136,11 +153,12 @@ def replicate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     def changes(messages: DataFrame) -> DataFrame:
         return envelope_changes(parse_envelopes(messages, CUSTOMER_ROW), customer_image, [KEY])
 
-    return _replicate(spark, data_dir, ENVELOPES, changes)
+    work = Workspace(spark, work_dir)
+    return _replicate(work, data_dir, ENVELOPES, changes)
 
 
 def start_from_saved_offsets(
-    spark: SparkSession, data_dir: str, consumer: str = "replicator"
+    spark: SparkSession, data_dir: str, consumer: str = "replicator", work_dir: str | None = None
 ) -> DataFrame:
     """Take over from `consumer`: apply to the replica only the messages that it has not read.
 
@@ -148,11 +166,12 @@ def start_from_saved_offsets(
     """
     start = consumer_offsets(read_table(spark, data_dir, SAVED_OFFSETS), consumer)
     replica = read_table(spark, data_dir, REPLICA)
-    return _replicate(spark, data_dir, WRAPPED, flagged_changes, starting_rows=replica, start=start)
+    work = Workspace(spark, work_dir)
+    return _replicate(work, data_dir, WRAPPED, flagged_changes, starting_rows=replica, start=start)
 
 
 def bootstrap_then_catch_up(
-    spark: SparkSession, data_dir: str, extract_ms: int = EXTRACT_MS
+    spark: SparkSession, data_dir: str, extract_ms: int = EXTRACT_MS, work_dir: str | None = None
 ) -> DataFrame:
     """Start a mirror from the full export, then apply the changes made since it was taken.
 
@@ -167,70 +186,77 @@ def bootstrap_then_catch_up(
         return for_target(since.withColumn("origin", F.lit("topic")), [KEY, *BUSINESS, "origin"])
 
     export = read_extract(spark, data_dir).withColumn("origin", F.lit("extract"))
-    return _replicate(spark, data_dir, WRAPPED, changes, starting_rows=export)
+    work = Workspace(spark, work_dir)
+    return _replicate(work, data_dir, WRAPPED, changes, starting_rows=export)
 
 
-def replicate_stock_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_stock_from_settings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replicate the stock table from settings alone: a composite key, decimals and real deletes.
 
     It goes the way of the `replicate` command, into a table that starts as the stock replica. A
     cost is rounded to four places, and is null if it cannot be decoded or does not fit.
     """
-    work = Workspace(spark)
-    with stored_feed(spark, data_dir, STOCK) as topic:
-        settings = {
-            "source": {"type": "folder", "path": topic.path, "options": topic.options},
-            "shape": "wrapped",
-            "schema": STOCK_ROW.toDDL(),
-            "columns": {
-                "sku": "SKU",
-                "warehouse": "WAREHOUSE",
-                "quantity": "QUANTITY",
-                "unit_cost": {"field": "UNIT_COST", "decode": "decimal(38,4)"},
-            },
-            "keys": STOCK_KEYS,
-            "deletes": "remove",
-            "target": {"type": "parquet", "path": work.path("table")},
-            "checkpoint": work.checkpoint,
-        }
-        job = ReplicationJob(spark, settings)
-        work.loaded_table(read_table(spark, data_dir, STOCK_REPLICA), STOCK_KEYS)
-        return job.run().read()
-
-
-def replicate_with_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = Workspace(spark, work_dir)
+    topic = work.stored_feed(data_dir, STOCK)
+    settings = {
+        "source": {"type": "folder", "path": topic.path, "options": topic.options},
+        "shape": "wrapped",
+        "schema": STOCK_ROW.toDDL(),
+        "columns": {
+            "sku": "SKU",
+            "warehouse": "WAREHOUSE",
+            "quantity": "QUANTITY",
+            "unit_cost": {"field": "UNIT_COST", "decode": "decimal(38,4)"},
+        },
+        "keys": STOCK_KEYS,
+        "deletes": "remove",
+        "target": {"type": "parquet", "path": work.path("table")},
+        "checkpoint": work.checkpoint,
+    }
+    job = ReplicationJob(spark, settings)
+    work.loaded_table(read_table(spark, data_dir, STOCK_REPLICA), STOCK_KEYS)
+    return job.run().read()
+
+
+def replicate_with_batch_log(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replicate live rows a day at a time and return the log of every batch, empty ones too.
 
     Per day it has the messages `received`, those `to_write` after filtering, the `keys_written`,
     the `table_rows` afterwards and the `outcome`, which tells a silent feed from a stopped job.
     """
-    work = Workspace(spark)
+    work = Workspace(spark, work_dir)
     log = work.batch_log()
-    with daily_feed(spark, data_dir, empty_days=True) as feed:
-        changes = subscribe(feed, work.checkpoint).transform(live_changes)
-        table = work.empty_table(target_schema(changes.rows), [ENCODED_KEY], order_by=())
-        Replicator(table, log, count_table=True).run(changes)
+    feed = work.daily_feed(data_dir, empty_days=True)
+    changes = subscribe(feed, work.checkpoint).transform(live_changes)
+    table = work.empty_table(target_schema(changes.rows), [ENCODED_KEY], order_by=())
+    Replicator(table, log, count_table=True).run(changes)
     return log.read().selectExpr(
         "date(label) AS batch_day", "received", "to_write", "keys_written", "table_rows", "outcome"
     )
 
 
-def batch_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_change_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mirror the source a day at a time, and return each day's net inserts, updates and deletes.
 
     Downstream consumers get one row per customer whose row ended the day other than it began, with
     its new values or, for a delete, its last ones. Changes that cancel out give no row.
     """
-    work = Workspace(spark)
+    work = Workspace(spark, work_dir)
     mirror = work.loaded_table(_live_customers(spark, data_dir), order_by=())
-    with daily_feed(spark, data_dir) as feed:
-        changes = subscribe(feed, work.checkpoint).transform(mirror_changes)
-        published = merging.publish_net_changes(changes, mirror, work.path("change_feed"))
+    feed = work.daily_feed(data_dir)
+    changes = subscribe(feed, work.checkpoint).transform(mirror_changes)
+    published = merging.publish_net_changes(changes, mirror, work.path("change_feed"))
     day = "date(batch_label) AS batch_day"
     return published.read().selectExpr(day, KEY, "change_type", *BUSINESS)
 
 
-def merge_sparse_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_sparse_updates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Apply updates that carry only some columns: an absent member keeps the stored value.
 
     A delete sets only the flag, so a deleted customer's last values stay.
@@ -247,16 +273,18 @@ def merge_sparse_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         return merging.with_stamps(events, sets | {DELETED: F.lit(True)})
 
-    work = Workspace(spark)
+    work = Workspace(spark, work_dir)
     replica = read_table(spark, data_dir, REPLICA).select(KEY, *columns)
     stamped = merging.with_stamps(replica, dict.fromkeys(columns, F.lit(True)))
     table = work.loaded_table(stamped, order_by=())
-    with stored_feed(spark, data_dir, WRAPPED) as feed:
-        merging.merge_stamped_columns(subscribe(feed, work.checkpoint).transform(changes), table)
+    feed = work.stored_feed(data_dir, WRAPPED)
+    merging.merge_stamped_columns(subscribe(feed, work.checkpoint).transform(changes), table)
     return table.read().select(KEY, *columns)
 
 
-def replicate_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_evolving_schema(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Replicate while the source gains columns, widening the table instead of dropping them.
 
     An undeclared member that is named like a source column, in capitals, digits and underscores,
@@ -267,11 +295,11 @@ def replicate_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         events = merging.with_extra_members(customer_events(messages), CUSTOMER_EVENT)
         return for_target(events, [*REPLICA_COLUMNS, merging.EXTRA])
 
-    work = Workspace(spark)
-    with stored_feed(spark, data_dir, WRAPPED) as feed:
-        stream = subscribe(feed, work.checkpoint).transform(changes)
-        table = work.empty_table(target_schema(stream.rows))
-        merging.replicate_widening(stream, Replicator(table, work.batch_log()))
+    work = Workspace(spark, work_dir)
+    feed = work.stored_feed(data_dir, WRAPPED)
+    stream = subscribe(feed, work.checkpoint).transform(changes)
+    table = work.empty_table(target_schema(stream.rows.drop(merging.EXTRA)))
+    merging.replicate_widening(stream, Replicator(table, work.batch_log()))
     return merging.added_values(table.read(), [KEY])
 
 
@@ -280,7 +308,7 @@ def _live_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replicate(
-    spark: SparkSession,
+    work: Workspace,
     data_dir: str,
     topic: str,
     to_changes: Callable[[DataFrame], DataFrame],
@@ -290,17 +318,11 @@ def _replicate(
     start: Start = EARLIEST,
     starting_rows: DataFrame | None = None,
 ) -> DataFrame:
-    work = Workspace(spark)
-    if start == LATEST:
-        # A job that wants new messages only has to be subscribed before the first one arrives.
-        feed = ordered_feed(spark, data_dir, topic)
+    feed = work.stored_feed(data_dir, topic)
+    changes = subscribe(feed, work.checkpoint, start).transform(to_changes)
+    if starting_rows is None:
+        table = work.empty_table(target_schema(changes.rows), keys, order)
     else:
-        feed = stored_feed(spark, data_dir, topic)
-    with feed:
-        changes = subscribe(feed, work.checkpoint, start).transform(to_changes)
-        if starting_rows is None:
-            table = work.empty_table(target_schema(changes.rows), keys, order)
-        else:
-            table = work.loaded_table(starting_rows, keys, order)
-        Replicator(table, work.batch_log()).run(changes)
+        table = work.loaded_table(starting_rows, keys, order)
+    Replicator(table, work.batch_log()).run(changes)
     return table.read()

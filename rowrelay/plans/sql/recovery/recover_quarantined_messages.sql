@@ -14,8 +14,17 @@ WITH accepted AS (
         WHEN json_type(doc, '$.payload.before') THEN 'before'
         WHEN json_type(doc, '$.payload.ID') THEN NULL
         ELSE 'top' END
+        AND (created_at IS NOT NULL OR (obj ->> '$.CREATED_AT') IS NULL)
+        AND if(place = 'top',
+            typed_rows.__source_ts_ms IS NOT NULL OR (obj ->> '$.__source_ts_ms') IS NULL,
+            envelope_ms IS NOT NULL OR (doc ->> '$.payload.source.ts_ms') IS NULL)
+), vacated AS (
+    SELECT old.id_numeric, msg_offset, msg_partition, true AS removed
+    FROM typed_rows AS old JOIN recovered AS new USING (topic, msg_offset, msg_partition)
+    WHERE old.place = 'before' AND new.__op = 'u' AND old.id_numeric != new.id_numeric
 )
 SELECT id_numeric, first_name, last_name, email, phone, created_at,
     __op, __table, __source_ts_ms, __deleted
-FROM (SELECT * FROM accepted UNION ALL SELECT * FROM recovered)
+FROM (SELECT * FROM accepted UNION ALL SELECT * FROM recovered UNION ALL BY NAME FROM vacated)
 QUALIFY row_number() OVER (PARTITION BY id_numeric ORDER BY msg_offset DESC, msg_partition DESC) = 1
+    AND removed IS NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrelay.functions.clock import HOUR_MS, MINUTE_MS
-from rowrelay.model import ARRIVED, OP, POSITION, SOURCE_MS, TOPIC, Shape
+from rowrelay.model import ARRIVED, MESSAGE_KEY, OP, POSITION, SOURCE_MS, TOPIC, VALUE, Shape
 from rowrelay.operators.changes import DeleteRule, apply_delete_rule, for_target
 from rowrelay.plans.inputs import (
     BARE,
@@ -18,72 +18,81 @@ from rowrelay.plans.inputs import (
     WRAPPED,
     Workspace,
     customer_events,
-    ordered_feed,
     stock_events,
-    stored_feed,
 )
-from rowrelay.sources.replay import replay_by_day, replay_by_offset
-from rowrelay.sources.tables import read_table, read_topic, read_topics, union_all
+from rowrelay.sources.tables import read_table, union_all
 from rowrelay.streaming import aggregates, deduplication, intervals
 from rowrelay.streaming.comparison import dry_run, match_feeds
 from rowrelay.streaming.routing import LATE, divert_late_events
 from rowrelay.streaming.stream import subscribe
 
 
-def stream_drop_resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_changes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Turn the at-least-once customer feed into a log that holds each source change once.
 
     A producer that resends a change gives it a new position, so a change is known by its key,
     source time, operation and business values instead. Those are the log's columns.
     """
-    work = Workspace(spark)
-    with stored_feed(spark, data_dir, WRAPPED) as feed:
-        events = subscribe(feed, work.checkpoint).transform(customer_events)
-        log = deduplication.drop_resent_changes(events, [KEY], BUSINESS, work.path("changes"))
-    return log.read().drop(deduplication.FINGERPRINT, deduplication.TIMED)
+    work = Workspace(spark, work_dir)
+    feed = work.stored_feed(data_dir, WRAPPED)
+    events = subscribe(feed, work.checkpoint).transform(customer_events)
+    log = deduplication.drop_resent_changes(events, [KEY], BUSINESS, work.path("changes"))
+    return log.read().drop(deduplication.FINGERPRINT, deduplication.SOURCE_DAY)
 
 
-def stream_suppress_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_suppress_unchanged(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Spare the replica needless writes: pass on only the events that change a customer's row.
 
     A customer's first event always passes; a repeated delete never does. Returns the position, key,
     business columns and `is_deleted` of each event passed on.
     """
-    work = Workspace(spark)
-    with ordered_feed(spark, data_dir, WRAPPED) as feed:
-        events = subscribe(feed, work.checkpoint).transform(customer_events)
-        log = deduplication.suppress_unchanged(events, [KEY], BUSINESS, work.path("state"))
+    work = Workspace(spark, work_dir)
+    feed = work.ordered_feed(data_dir, WRAPPED)
+    events = subscribe(feed, work.checkpoint).transform(customer_events)
+    log = deduplication.suppress_unchanged(events, [KEY], BUSINESS, work.path("state"))
     return log.read().drop(deduplication.FINGERPRINT)
 
 
-def stream_hourly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_change_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Running counts of creates, updates, snapshot reads and deletes per hour of source time.
 
     They show the source's activity whatever the delays on the way: a late event still counts in its
     own hour. Unknown and missing operations are `n_other`.
     """
-    work = Workspace(spark)
-    with ordered_feed(spark, data_dir, WRAPPED) as feed:
-        events = subscribe(feed, work.checkpoint).transform(customer_events, [OP, SOURCE_MS])
-        return aggregates.count_operations_hourly(events, work.path("counts")).read()
+    work = Workspace(spark, work_dir)
+    feed = work.stored_feed(data_dir, WRAPPED)
+    events = subscribe(feed, work.checkpoint).transform(customer_events, [OP, SOURCE_MS])
+    return aggregates.count_operations_hourly(events, work.path("counts")).read()
 
 
-def stream_late_events(spark: SparkSession, data_dir: str, lateness_ms: int = HOUR_MS) -> DataFrame:
+def stream_late_events(
+    spark: SparkSession, data_dir: str, lateness_ms: int = HOUR_MS, work_dir: str | None = None
+) -> DataFrame:
     """Divert the events that trail the daily batches by over `lateness_ms` to a side table.
 
     There they can be examined instead of overwriting newer rows. Returns each one's position,
     `batch_day` and source time, and the `watermark_ms` that it fell short of.
     """
-    work = Workspace(spark)
-    with replay_by_day(read_topic(spark, data_dir, WRAPPED)) as feed:
-        events = subscribe(feed, work.checkpoint).transform(customer_events, [SOURCE_MS])
-        log = divert_late_events(events, work.path("events"), lateness_ms)
+    work = Workspace(spark, work_dir)
+    feed = work.daily_feed(data_dir, [*POSITION, MESSAGE_KEY, VALUE])
+    events = subscribe(feed, work.checkpoint).transform(customer_events, [SOURCE_MS])
+    log = divert_late_events(events, work.path("events"), lateness_ms)
     late = log.read().where(F.col("timeliness") == LATE)
     return late.select(*POSITION, F.to_date(ARRIVED).alias("batch_day"), SOURCE_MS, "watermark_ms")
 
 
 def stream_change_bursts(
-    spark: SparkSession, data_dir: str, gap_ms: int = 30 * MINUTE_MS, min_changes: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    gap_ms: int = 30 * MINUTE_MS,
+    min_changes: int = 3,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Bursts of changes to one customer, such as those of a looping client or a bulk edit.
 
@@ -91,33 +100,37 @@ def stream_change_bursts(
     Returns the key, `start_ms`, `end_ms` and number of `changes` of those with `min_changes` or
     more.
     """
-    work = Workspace(spark)
-    with ordered_feed(spark, data_dir, WRAPPED) as feed:
-        events = subscribe(feed, work.checkpoint).transform(customer_events, [KEY, SOURCE_MS])
-        bursts = intervals.maintain_bursts(events, [KEY], gap_ms, work.path("bursts"))
+    work = Workspace(spark, work_dir)
+    feed = work.stored_feed(data_dir, WRAPPED)
+    events = subscribe(feed, work.checkpoint).transform(customer_events, [KEY, SOURCE_MS])
+    bursts = intervals.maintain_bursts(events, [KEY], gap_ms, work.path("bursts"))
     return bursts.read().where(F.col("changes") >= min_changes)
 
 
-def stream_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """A history of stock quantities, with late changes fitted into intervals already written.
 
     A row gives an article's quantity in a warehouse from `valid_from_ms` until its next change or
     delete, `valid_to_ms`, which is null while it still holds.
     """
-    work = Workspace(spark)
-    with stored_feed(spark, data_dir, STOCK) as feed:
-        events = subscribe(feed, work.checkpoint).transform(stock_events)
-        history = intervals.maintain_history(events, STOCK_KEYS, ["quantity"], work.path("history"))
+    work = Workspace(spark, work_dir)
+    feed = work.stored_feed(data_dir, STOCK)
+    events = subscribe(feed, work.checkpoint).transform(stock_events)
+    history = intervals.maintain_history(events, STOCK_KEYS, ["quantity"], work.path("history"))
     return history.read().where("NOT deleted").drop("deleted", *POSITION)
 
 
-def stream_warehouse_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_totals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep totals per warehouse current without summing the whole stock again for each batch.
 
     `skus` counts the articles held, `total_quantity` sums them, and `short_skus` counts those with
     a quantity of zero or less. The stock starts as the stock replica.
     """
-    work, columns = Workspace(spark), [*STOCK_KEYS, "quantity"]
+    work, columns = Workspace(spark, work_dir), [*STOCK_KEYS, "quantity"]
     measures = {"total_quantity": F.col("quantity"), "short_skus": F.expr("int(quantity <= 0)")}
 
     def changes(messages: DataFrame) -> DataFrame:
@@ -125,21 +138,21 @@ def stream_warehouse_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     opening = read_table(spark, data_dir, STOCK_REPLICA).select(*columns)
     stock, path = work.loaded_table(opening, STOCK_KEYS), work.path("totals")
-    with stored_feed(spark, data_dir, STOCK) as feed:
-        stream = subscribe(feed, work.checkpoint).transform(changes)
-        totals = aggregates.maintain_totals(stream, stock, ["warehouse"], measures, path)
+    feed = work.stored_feed(data_dir, STOCK)
+    stream = subscribe(feed, work.checkpoint).transform(changes)
+    totals = aggregates.maintain_totals(stream, stock, ["warehouse"], measures, path)
     return totals.read().withColumnRenamed(aggregates.ROW_COUNT, "skus")
 
 
 def stream_compare_feeds(
-    spark: SparkSession, data_dir: str, tolerance_ms: int = HOUR_MS
+    spark: SparkSession, data_dir: str, tolerance_ms: int = HOUR_MS, work_dir: str | None = None
 ) -> DataFrame:
     """Check that each change on the unwrapped feed also reaches the wrapped one in time.
 
     Run it before moving consumers from one feed to the other. Returns each unwrapped change with
     its `n_matches` within `tolerance_ms`, possibly none, and their least `wrapped_offset`.
     """
-    work, topics = Workspace(spark), [BARE, WRAPPED]
+    work, topics = Workspace(spark, work_dir), [BARE, WRAPPED]
 
     def events(messages: DataFrame) -> DataFrame:
         shares = {topic: messages.where(F.col(TOPIC) == topic) for topic in topics}
@@ -148,19 +161,19 @@ def stream_compare_feeds(
             for topic, share in shares.items()
         )
 
-    with replay_by_offset(read_topics(spark, data_dir, topics)) as feed:
-        stream = subscribe(feed, work.checkpoint).transform(events)
-        matches = match_feeds(stream, BARE, [KEY], tolerance_ms, work.path("state"))
+    feed = work.stored_feeds(data_dir, topics)
+    stream = subscribe(feed, work.checkpoint).transform(events)
+    matches = match_feeds(stream, BARE, [KEY], tolerance_ms, work.path("state"))
     return matches.read().withColumnRenamed("least_offset", "wrapped_offset")
 
 
-def stream_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dry_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """What each event of the unwrapped feed would do to the replica, which stays as it is.
 
     Run it before trusting a new feed. Each event is judged alone: its `effect` is insert, update,
     delete or none, and `stored_ms` is the source time of the row that it would meet.
     """
-    work, replica = Workspace(spark), read_table(spark, data_dir, REPLICA)
-    with stored_feed(spark, data_dir, BARE) as feed:
-        events = subscribe(feed, work.checkpoint).transform(customer_events, shape=Shape.BARE)
-        return dry_run(events, replica, [KEY], BUSINESS, work.path("effects")).read()
+    work, replica = Workspace(spark, work_dir), read_table(spark, data_dir, REPLICA)
+    feed = work.stored_feed(data_dir, BARE)
+    events = subscribe(feed, work.checkpoint).transform(customer_events, shape=Shape.BARE)
+    return dry_run(events, replica, [KEY], BUSINESS, work.path("effects")).read()

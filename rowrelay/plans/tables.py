@@ -1,13 +1,11 @@
 """Create, read, rebuild and look after the keyed customer table."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowrelay.files import Journal
 from rowrelay.functions.clock import midnight_ms
 from rowrelay.functions.rows import is_deleted
 from rowrelay.model import DELETED, OP, POSITION, READ, SOURCE_MS
@@ -22,18 +20,17 @@ from rowrelay.plans.inputs import (
     REPLICA_COLUMNS,
     WRAPPED,
     Workspace,
-    ordered_feed,
     read_archive,
     read_extract,
 )
 from rowrelay.plans.replication import flagged_changes
 from rowrelay.scratch import write_table
-from rowrelay.sinks.keyed_table import KeyedTable, Snapshot
+from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout
 from rowrelay.sources.offsets import highest_offsets
-from rowrelay.sources.tables import buckets_for, read_table, read_topic, spread
+from rowrelay.sources.tables import read_table, read_topic, spread, union_all
 from rowrelay.streaming.replication import Replicator
-from rowrelay.streaming.stream import Batch, subscribe
+from rowrelay.streaming.stream import subscribe
 
 logger = logging.getLogger(__name__)
 
@@ -106,7 +103,7 @@ def rebuild_from_archive_and_topic(spark: SparkSession, data_dir: str) -> DataFr
     changes = archived.withColumn("origin", F.lit("archive")).unionByName(
         flagged_changes(spread(messages)).withColumn("origin", F.lit("topic"))
     )
-    layout = Layout(target_schema(changes), [KEY], POSITION, buckets_for(archive))
+    layout = Layout(target_schema(changes), [KEY], POSITION)
     rows = latest_per_key(keyed_only(changes, [KEY]), [KEY])
     table = KeyedTable.create(spark, work.path("table"), layout, rows)
     positions = archive.select(*POSITION).union(messages.select(*POSITION))
@@ -114,49 +111,25 @@ def rebuild_from_archive_and_topic(spark: SparkSession, data_dir: str) -> DataFr
     return table.read()
 
 
-def read_during_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the replica from a second thread while each batch is written, compacted and cleaned up.
+def read_during_upserts(
+    spark: SparkSession, data_dir: str, keep_versions: int = 3, work_dir: str | None = None
+) -> DataFrame:
+    """Replicate and clean up, and report what a reader sees of each `version` that is still served.
 
-    Returns a row per batch: the version that the reader had opened, the rows and checksum that it
-    saw, whether that was `consistent` with what the writer had last committed, and the number of
-    old parts removed meanwhile.
+    A version is the table after a whole batch, and reads the same while later ones are written.
+    Gives its `stored_rows`, the `live_rows` among them, and its `newest_source_ms`.
     """
-    work = Workspace(spark)
+    work = Workspace(spark, work_dir)
     table = work.loaded_table(read_table(spark, data_dir, REPLICA))
-    reader, replicator = KeyedTable(spark, table.path), Replicator(table, work.batch_log())
-    reads = Journal((work.folder / "reads").make_folder())
-    committed = _summary(table.snapshot())
-
-    def handle(batch: Batch) -> None:
-        nonlocal committed
-        opened = reader.snapshot()
-        with ThreadPoolExecutor(1) as pool:
-            reading = pool.submit(_summary, opened)
-            replicator.handle(batch)
-            table.compact()
-            # The upsert and the compaction make a version each, so the reader's is among three.
-            removed = table.clean_up(keep_versions=3)
-            seen = reading.result()
-        facts = {"batch_id": batch.id, "version": opened.number, "parts_removed": removed}
-        reads.append(facts | seen.asDict() | {"consistent": seen == committed})
-        committed = _summary(table.snapshot())
-
-    with ordered_feed(spark, data_dir, WRAPPED) as feed:
-        subscribe(feed, work.checkpoint).transform(flagged_changes).for_each_batch(handle)
-    return spark.read.json(
-        reads.folder.path,
-        """batch_id bigint, version bigint, stored_rows bigint, live_rows bigint, checksum bigint,
-        consistent boolean, parts_removed int""",
-    )
-
-
-def _summary(snapshot: Snapshot) -> Row:
-    return (
-        snapshot.read()
-        .agg(
-            F.expr("count(*) AS stored_rows"),
-            F.count_if(~is_deleted()).alias("live_rows"),
-            F.expr("bit_xor(xxhash64(*)) AS checksum"),
-        )
-        .first()
+    table.keep_versions = keep_versions
+    messages = subscribe(work.stored_feed(data_dir, WRAPPED), work.checkpoint)
+    Replicator(table, work.batch_log()).run(messages.transform(flagged_changes))
+
+    reader = KeyedTable(spark, table.path)
+    served = range(reader.snapshot().number + 1)[-keep_versions:]
+    rows = union_all(reader.snapshot(n).read().selectExpr("*", f"{n}L AS version") for n in served)
+    return rows.groupBy("version").agg(
+        F.expr("count(*) AS stored_rows"),
+        F.count_if(~is_deleted()).alias("live_rows"),
+        F.max(SOURCE_MS).alias("newest_source_ms"),
     )

@@ -5,13 +5,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from rowrelay.functions.binary import scaled_decimal, signed_integer
 from rowrelay.model import (
     ARRIVED,
     DELETED,
     MESSAGE_KEY,
+    MESSAGE_SCHEMA,
     OP,
     POSITION,
     SOURCE_MS,
@@ -23,7 +24,14 @@ from rowrelay.operators import inference
 from rowrelay.operators.changes import each_position_once, for_target, keyed_only
 from rowrelay.operators.keys import with_key, with_key_if_present
 from rowrelay.operators.maintenance import compact_messages, snapshot_messages
-from rowrelay.operators.parsing import AFTER, PAYLOAD, message_text, parse_any_shape, parse_events
+from rowrelay.operators.parsing import (
+    AFTER,
+    PAYLOAD,
+    message_text,
+    parse_any_shape,
+    parse_events,
+    with_document,
+)
 from rowrelay.operators.routes import UNROUTED, Route
 from rowrelay.plans.inputs import (
     BARE,
@@ -39,11 +47,10 @@ from rowrelay.plans.inputs import (
     WRAPPED,
     Workspace,
     read_extract,
-    stored_feed,
 )
-from rowrelay.scratch import Scratch, write_table
+from rowrelay.scratch import write_table
 from rowrelay.sources.feeds import EARLIEST, LATEST, FolderFeed
-from rowrelay.sources.replay import replay_by_offset
+from rowrelay.sources.replay import Inbox
 from rowrelay.sources.tables import read_topic, read_topics, spread, union_all
 from rowrelay.streaming.console import show_and_keep
 from rowrelay.streaming.routing import land_as_text, route_by_table
@@ -61,25 +68,27 @@ def shown_changes(messages: DataFrame) -> DataFrame:
     return for_target(events, [SHOWN_KEY, *BUSINESS_FIELDS, OP, DELETED])
 
 
-def inspect_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show the customer topic on the console as decoded rows, and return one row per message.
 
     Nothing is filtered, so that an operator sees what replication would: a tombstone or an
     unreadable message is a row of nulls.
     """
-    work = Workspace(spark)
-    with stored_feed(spark, data_dir, WRAPPED) as feed:
-        changes = subscribe(feed, work.checkpoint).transform(shown_changes)
-        rows = changes.transform(lambda shown: shown.drop(*POSITION))
-        return show_and_keep(rows, work.path("transcript")).read()
+    work = Workspace(spark, work_dir)
+    feed = work.stored_feed(data_dir, WRAPPED)
+    changes = subscribe(feed, work.checkpoint).transform(shown_changes)
+    rows = changes.transform(lambda shown: shown.drop(*POSITION))
+    return show_and_keep(rows, work.path("transcript")).read()
 
 
-def inspect_inferred_after_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspect_inferred_after_images(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Show the new row of every envelope by a schema inferred, and printed, before the start.
 
     Returns each message's position, decoded key and business fields as text.
     """
-    work, messages = Workspace(spark), read_topic(spark, data_dir, ENVELOPES)
+    work, messages = Workspace(spark, work_dir), read_topic(spark, data_dir, ENVELOPES)
     try:
         schema = inference.frozen_schema(
             work.folder / "schema.json", lambda: inference.infer_schema(messages)
@@ -90,24 +99,34 @@ def inspect_inferred_after_images(spark: SparkSession, data_dir: str) -> DataFra
     print(schema.treeString(), flush=True)
     image = inference.struct_at(schema, PAYLOAD, AFTER)
 
+    # An inferred type decides whether a value fits, but may spell it otherwise than it was sent.
+    inferred = [image[name] for name in BUSINESS_FIELDS if name in image.names]
+    respelled = [field.name for field in inferred if not inference.has_one_spelling(field.dataType)]
+
     def decoded(rows: DataFrame) -> DataFrame:
         rows = rows.select(*POSITION, VALUE, F.lit(None).cast("bigint").alias(SHOWN_KEY))
+        if respelled:
+            as_sent = StructType([StructField(name, StringType()) for name in respelled])
+            rows = with_document(rows, "_sent", as_sent, [PAYLOAD, AFTER])
         events = parse_events(rows, image, Shape.ENVELOPE).drop(VALUE)
         return with_key_if_present(events, ENCODED_KEY, SHOWN_KEY)
 
     def text(name: str) -> Column:
-        if name not in image.names:
-            return F.lit(None).cast("string")
-        return inference.as_text(name, image[name].dataType)
+        if name in respelled:
+            return F.when(F.col(name).isNotNull(), F.col("_sent")[name])
+        return (F.col(name) if name in image.names else F.lit(None)).cast("string")
 
     kept = [*POSITION, SHOWN_KEY, *(text(name).alias(name) for name in BUSINESS_FIELDS)]
-    with stored_feed(spark, data_dir, ENVELOPES) as feed:
-        rows = subscribe(feed, work.checkpoint).transform(decoded)
-        return show_and_keep(rows, work.path("transcript"), kept).read()
+    feed = work.stored_feed(data_dir, ENVELOPES)
+    rows = subscribe(feed, work.checkpoint).transform(decoded)
+    return show_and_keep(rows, work.path("transcript"), kept, hidden=["_sent"]).read()
 
 
 def start_earliest_or_latest(
-    spark: SparkSession, data_dir: str, started_on: date = date(2025, 3, 5)
+    spark: SparkSession,
+    data_dir: str,
+    started_on: date = date(2025, 3, 5),
+    work_dir: str | None = None,
 ) -> DataFrame:
     """What two subscribers receive that first start on `started_on`, one with each start setting.
 
@@ -115,7 +134,7 @@ def start_earliest_or_latest(
     "latest" what lies beyond each partition's highest offset at its first start. Returns the
     `start_mode`, position, arrival time and size of each delivery.
     """
-    work, messages = Workspace(spark), read_topic(spark, data_dir, WRAPPED)
+    work, messages = Workspace(spark, work_dir), read_topic(spark, data_dir, WRAPPED)
     retained = F.to_date(ARRIVED) < started_on
 
     def receive(feed: FolderFeed, start: str) -> DataFrame:
@@ -125,36 +144,42 @@ def start_earliest_or_latest(
             work.path(f"{start}/received")
         )
 
-    with Scratch(spark) as scratch:
-        feed = FolderFeed(spark, scratch.new_folder().path)
-        for arriving in (retained, ~retained):
-            messages.where(arriving).write.mode("append").parquet(feed.path)
-            received = [receive(feed, start) for start in (EARLIEST, LATEST)]
+    topic = Inbox(spark, work.path(WRAPPED))
+    feed = FolderFeed(spark, topic.path, {"recursiveFileLookup": True})
+    for number, arriving in enumerate((retained, ~retained)):
+        if number == len(topic.segments):
+            staged = topic.new_folder()
+            messages.where(arriving).write.parquet(staged.path)
+            topic.queue([(staged, None)])
+        topic.deliver(number)
+        received = [receive(feed, start) for start in (EARLIEST, LATEST)]
     return union_all(received)
 
 
-def land_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_message_text(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Land the customer topic as text files by arrival day, to outlast the broker's retention.
 
     Every message is stored once, JSON or not, and `landed_messages` makes it replayable. Returns
     the position, `arrival_day` and `json_str` that the files hold.
     """
-    work = Workspace(spark)
-    with replay_by_offset(read_topic(spark, data_dir, WRAPPED)) as feed:
-        landed = land_as_text(subscribe(feed, work.checkpoint), work.path("landed"))
+    work = Workspace(spark, work_dir)
+    feed = work.stored_feed(data_dir, WRAPPED, MESSAGE_SCHEMA.names)
+    landed = land_as_text(subscribe(feed, work.checkpoint), work.path("landed"))
     return landed.read().select(*POSITION, "arrival_day", "json_str")
 
 
-def route_by_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_by_source_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Consume the customer and stock topics together, into one log per source table.
 
     A message goes by the table that it names, not by its topic; one that names neither is kept as
     `unrouted`. Returns each message's topic, position and `route`, with its key and operation.
     """
-    work = Workspace(spark)
+    work = Workspace(spark, work_dir)
     routes = {"customers": Route("CUSTOMERS", CUSTOMER_EVENT), "stock": Route("STOCK", STOCK_EVENT)}
-    with replay_by_offset(read_topics(spark, data_dir, [WRAPPED, STOCK])) as feed:
-        logs = route_by_table(subscribe(feed, work.checkpoint), routes, work.path("routes"))
+    feed = work.stored_feeds(data_dir, [WRAPPED, STOCK])
+    logs = route_by_table(subscribe(feed, work.checkpoint), routes, work.path("routes"))
     stored = {name: log.read().withColumn("route", F.lit(name)) for name, log in logs.items()}
     common = [TOPIC, *POSITION, "route"]
     return union_all(

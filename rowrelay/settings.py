@@ -28,10 +28,21 @@ from rowrelay.operators.changes import (
     DeleteRule,
     apply_delete_rule,
     envelope_changes,
+    ignore_unless,
+    keyed_only,
     target_schema,
 )
-from rowrelay.operators.inference import infer_row, load_schema, save_schema
-from rowrelay.operators.parsing import parse_envelopes, parse_events
+from rowrelay.operators.inference import (
+    SAMPLE_SIZE,
+    infer_row,
+    infer_schema,
+    load_schema,
+    save_schema,
+    shape_of,
+    struct_at,
+)
+from rowrelay.operators.keys import with_key_if_present
+from rowrelay.operators.parsing import ROW_PATHS, parse_envelopes, parse_events
 from rowrelay.operators.schema_guard import require_same_columns
 from rowrelay.scratch import Scratch
 from rowrelay.sinks.batch_log import BatchLog
@@ -57,13 +68,14 @@ _TOP_LEVEL = (
     ),
     dict(columns=dict, start=str | dict, order=str, on_keyless=str, on_error=str),
 )
+_EXPLORING = (dict(source=dict), dict(shape=str, start=str | dict))
 _SOURCES = {
     "kafka": (dict(servers=str, topic=str), dict(options=dict, follow=str)),
     "folder": (dict(path=str), dict(options=dict, follow=str)),
 }
 _TARGETS = {
     "parquet": (dict(path=str), dict(buckets=int, hash_columns=list, keep_versions=int)),
-    "connector": (dict(format=str), dict(options=dict, create_options=dict)),
+    "connector": (dict(format=str), dict(options=dict, create_options=dict, direct=bool)),
     "catalog": (dict(table=str), {}),
 }
 _INFERRED_SCHEMA = (dict(infer_from=int), {})
@@ -94,7 +106,7 @@ class ReplicationJob:
     def __init__(self, spark: SparkSession, settings: Mapping):
         self.spark = spark
         self.settings = settings
-        _refuse(_form_problems(settings))
+        _refuse(_form_problems(settings, _TOP_LEVEL))
         self.shape = Shape(settings["shape"])
         self._schema_file = Location(spark, settings["checkpoint"]) / "schema.json"
         self.row = self._row_schema()
@@ -110,8 +122,7 @@ class ReplicationJob:
             raise SettingsError([str(error)]) from error
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        """The messages as changes to the target. Tombstones carry none."""
-        messages = messages.where(F.col(VALUE).isNotNull())
+        """The messages as changes to the target. Tombstones carry none, and are only counted."""
         if self.shape == Shape.ENVELOPE:
             return envelope_changes(
                 parse_envelopes(messages, self.row),
@@ -120,15 +131,12 @@ class ReplicationJob:
             )
         events = parse_events(messages, self.event, self.shape)
         marked = apply_delete_rule(events, self.settings["deletes"])
+        marked = ignore_unless(marked, F.col(VALUE).isNotNull())
         carried = [name for name in (*POSITION, REMOVE, IGNORE) if name in marked.columns]
         return marked.select(*self._target_columns(lambda name: F.col(quoted(name))), *carried)
 
     def open_feed(self) -> Feed:
-        source = self.settings["source"]
-        options, follow = source.get("options"), source.get("follow")
-        if source["type"] == "kafka":
-            return KafkaFeed(self.spark, source["servers"], [source["topic"]], options, follow)
-        return FolderFeed(self.spark, source["path"], options, follow)
+        return _open_feed(self.spark, self.settings["source"])
 
     def open_target(self) -> Target:
         target, keys = self.settings["target"], self.settings["keys"]
@@ -138,22 +146,27 @@ class ReplicationJob:
             return CatalogTarget(self.spark, target["table"], keys)
         return KeyedTable(self.spark, target["path"], target.get("keep_versions"))
 
-    def create_target(self) -> None:
-        """Create the empty target. A Parquet table that is already there is replaced."""
+    def create_target(self, replace: bool = False) -> None:
+        """Create the empty target. An earlier one gives way: in a connector, only with `replace`."""
         if self._schema_file.exists():
             raise SettingsError(["a new target needs a new checkpoint, or it would miss changes"])
         match target := self.open_target():
             case KeyedTable():
                 target.reset(self.layout)
             case ConnectorTarget():
-                target.create(self.layout, self.settings["target"].get("create_options", {}))
+                options = self.settings["target"].get("create_options", {})
+                try:
+                    target.create(self.layout, options, replace)
+                except ValueError as error:
+                    raise SettingsError([str(error)]) from error
             case _:
                 raise SettingsError(["a catalog table is created with the catalog's own DDL"])
 
-    def watch(self) -> None:
+    def watch(self, preview: int | None = None) -> None:
         """Show each batch of changes on the console. The target and checkpoint are not touched."""
         with Scratch(self.spark) as scratch:
-            self._subscribe(scratch.new_folder().path).for_each_batch(show_batch)
+            changes = self._subscribe(scratch.new_folder().path)
+            changes.for_each_batch(lambda batch: show_batch(batch, preview))
 
     def run(self) -> Target:
         """Replicate until caught up, or for ever if the source has `follow`. Returns the target."""
@@ -163,15 +176,23 @@ class ReplicationJob:
         _refuse(self._target_problems(target.layout()))
         if not self._schema_file.exists():
             save_schema(self._schema_file, self.row)
+        changes = self._subscribe(settings["checkpoint"])
+        if settings["target"].get("direct"):
+            changes.transform(self._rows_to_store).write_to(target.format, target.options)
+            return target
         replicator = Replicator(
             target,
             BatchLog(self.spark, f"{settings['checkpoint']}/batch_log"),
             Policy(settings.get("on_keyless", Policy.SKIP)),
             Policy(settings.get("on_error", Policy.STOP)),
         )
-        replicator.run(self._subscribe(settings["checkpoint"]))
+        replicator.run(changes)
         return target
 
+    def _rows_to_store(self, changes: DataFrame) -> DataFrame:
+        wanted = keyed_only(changes, self.layout.keys).where(~F.col(IGNORE))
+        return wanted.select(*map(quoted, self.layout.schema.names))
+
     def _row_schema(self) -> StructType:
         """The declared schema, or else the one that the first run inferred and saved."""
         schema = self.settings["schema"]
@@ -179,7 +200,8 @@ class ReplicationJob:
             return _parse_schema(schema)
         if self._schema_file.exists():
             return load_schema(self._schema_file)
-        return infer_row(self.open_feed().retained(), self.shape, schema["infer_from"])
+        sample = schema["infer_from"]
+        return infer_row(self.open_feed().opening(sample), self.shape, sample)
 
     def _subscribe(self, checkpoint: str) -> Stream:
         start = self.settings.get("start", EARLIEST)
@@ -202,7 +224,7 @@ class ReplicationJob:
         by_time = [*self._stored_as(SOURCE_MS), *POSITION]
         order_by = {"arrival": [], "position": [*POSITION], "source_time": by_time}[self.order]
         target = self.settings["target"]
-        buckets, hash_columns = target.get("buckets", 1), target.get("hash_columns", ())
+        buckets, hash_columns = target.get("buckets"), target.get("hash_columns", ())
         return Layout(schema, self.settings["keys"], order_by, buckets, hash_columns)
 
     def _column_problems(self) -> Iterator[str]:
@@ -227,6 +249,8 @@ class ReplicationJob:
             yield f'deletes "flag" needs a column that stores {DELETED}'
         if deletes == DeleteRule.REMOVE and target["type"] == "connector":
             yield "a connector target cannot remove rows"
+        if target.get("direct") and {"on_keyless", "on_error"} & self.settings.keys():
+            yield "a direct target has no batches to apply on_keyless or on_error to"
         if self.order == "source_time" and not self._stored_as(SOURCE_MS):
             yield f'order "source_time" needs a column that stores {SOURCE_MS}'
         if self.order != "arrival" and target["type"] != "parquet":
@@ -248,16 +272,49 @@ class ReplicationJob:
             yield str(error)
 
 
+def watch(spark: SparkSession, settings: Mapping, preview: int | None = None) -> None:
+    """Show a topic on the console: all its rows, or a `preview` of so many for each batch.
+
+    The settings of a whole job show the changes that it would apply. For a topic that is still
+    unknown, a `source` is enough, perhaps with `shape` and `start`. Its schema is then inferred
+    and printed, and an encoded number named ID is decoded as `ID_numeric`.
+    """
+    if isinstance(settings, Mapping) and "target" in settings:
+        ReplicationJob(spark, settings).watch(preview)
+        return
+    _refuse(_form_problems(settings, _EXPLORING))
+    feed = _open_feed(spark, settings["source"])
+    schema = infer_schema(feed.opening(SAMPLE_SIZE))
+    print(schema.treeString(), flush=True)
+    shape = Shape(settings.get("shape") or shape_of(schema))
+
+    def decoded(messages: DataFrame) -> DataFrame:
+        row = struct_at(schema, *ROW_PATHS[shape])
+        events = parse_events(messages.select(*POSITION, VALUE), row, shape).drop(VALUE)
+        return with_key_if_present(events, "ID", "ID_numeric")
+
+    with Scratch(spark) as scratch:
+        messages = subscribe(feed, scratch.new_folder().path, settings.get("start", EARLIEST))
+        messages.transform(decoded).for_each_batch(lambda batch: show_batch(batch, preview))
+
+
+def _open_feed(spark: SparkSession, source: Mapping) -> Feed:
+    options, follow = source.get("options"), source.get("follow")
+    if source["type"] == "kafka":
+        return KafkaFeed(spark, source["servers"], [source["topic"]], options, follow)
+    return FolderFeed(spark, source["path"], options, follow)
+
+
 def _refuse(problems: Iterable[str]) -> None:
     if found := list(problems):
         raise SettingsError(found)
 
 
-def _form_problems(settings: Mapping) -> Iterator[str]:
+def _form_problems(settings: Mapping, top_level: tuple[dict, dict]) -> Iterator[str]:
     if not isinstance(settings, Mapping):
         yield "the settings must be an object"
         return
-    yield from _section_problems("", settings, *_TOP_LEVEL)
+    yield from _section_problems("", settings, *top_level)
     for name, kinds in (("source", _SOURCES), ("target", _TARGETS)):
         if isinstance(section := settings.get(name), dict):
             if section.get("type") in list(kinds):

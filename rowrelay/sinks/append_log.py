@@ -8,7 +8,7 @@ Readers skip the attempts that never finished, so nothing has to be overwritten
 newest commit alone tells them which those are, however long the log has grown.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -91,9 +91,17 @@ class AppendLog:
 
     def read(self) -> DataFrame:
         """The rows of all the batches stored so far."""
+        return self._finished([self._data.path])
+
+    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+        """The rows with these `values` of the first partition column. No other folder is listed."""
+        folders = (self._data / f"{self._partition_by[0]}={value:d}" for value in values)
+        return self._finished([folder.path for folder in folders if folder.exists()])
+
+    def _finished(self, paths: list[str]) -> DataFrame:
         last, attempt = self._last(), F.col(_ATTEMPT)
         finished = (attempt <= last.attempt) & ~attempt.isin(list(last.abandoned))
-        return self._files([self._data.path]).where(finished).selectExpr(*self._columns)
+        return self._files(paths).where(finished).selectExpr(*self._columns)
 
     def _last(self) -> _Commit:
         return _Commit(**self._commits.last() or {})

@@ -1,25 +1,29 @@
 """Streams of messages. Every feed delivers the same columns, so any job runs on any feed."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from enum import Enum, auto
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rowrelay.files import Location
 from rowrelay.functions.clock import utc_time
 from rowrelay.model import ARRIVED, MESSAGE_KEY, MESSAGE_SCHEMA, OFFSET, PARTITION, TOPIC, VALUE
 from rowrelay.sources.offsets import Offsets, at_or_after, load_offsets, offsets_after, save_offsets
+from rowrelay.sources.tables import union_all
 
 EARLIEST, LATEST = "earliest", "latest"
 
 # All retained history, new messages only, or given offsets.
 Start = str | Offsets
 
+# A sample is first sought within so many offsets, and then in stretches so many times longer.
+_SAMPLE_OFFSETS, _SAMPLE_GROWTH = 1000, 16
+
 
 class Repeats(Enum):
     """Where a feed may deliver a position a second time."""
@@ -42,12 +46,6 @@ class Feed(ABC):
         self.spark = spark
         self.follow = follow
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error) -> None:
-        """Release whatever the feed holds."""
-
     @abstractmethod
     def retained(self) -> DataFrame:
         """The messages that are there now, as a batch."""
@@ -56,6 +54,10 @@ class Feed(ABC):
     def stream(self, checkpoint: str, start: Start = EARLIEST) -> DataFrame:
         """The messages as a stream. `start` counts only the first time a checkpoint is used."""
 
+    def opening(self, count: int) -> DataFrame:
+        """Retained messages that include the first `count` with a value, to be sampled from."""
+        return self.retained()
+
     def label(self, batch_id: int) -> str | None:
         """What a batch stands for, such as a day, if the feed cuts batches by meaning."""
         return None
@@ -108,6 +110,27 @@ class FolderFeed(Feed):
         return reader.parquet(self.path).where(at_or_after(self._fixed_start(checkpoint, start)))
 
 
+class MergedFeed(Feed):
+    """The feeds of several topics as one, told apart by a `topic` column."""
+
+    def __init__(self, spark: SparkSession, feeds: Mapping[str, Feed], follow: str | None = None):
+        super().__init__(spark, follow)
+        self.feeds = dict(feeds)
+
+    def retained(self) -> DataFrame:
+        return self._merged(feed.retained() for feed in self.feeds.values())
+
+    def stream(self, checkpoint: str, start: Start = EARLIEST) -> DataFrame:
+        if not isinstance(start, str):
+            raise ValueError("starting offsets apply to a single topic")
+        feeds = self.feeds.items()
+        return self._merged(feed.stream(f"{checkpoint}/topics/{name}", start) for name, feed in feeds)
+
+    def _merged(self, topics: Iterable[DataFrame]) -> DataFrame:
+        named = zip(self.feeds, topics)
+        return union_all(messages.select(F.lit(name).alias(TOPIC), "*") for name, messages in named)
+
+
 class KafkaFeed(Feed):
     """Kafka topics, read by Spark's connector, whose package must be on the class path.
 
@@ -133,19 +156,57 @@ class KafkaFeed(Feed):
         }
 
     def retained(self) -> DataFrame:
-        return self.as_messages(self.spark.read.format("kafka").options(**self.options).load())
+        return self._load(self.spark.read)
+
+    def opening(self, count: int) -> DataFrame:
+        """The connector pushes no filter down, so the read itself is made to end early."""
+        ranges, span = self.offset_ranges(), count + _SAMPLE_OFFSETS
+        filled = [r for partitions in ranges.values() for r in partitions.values() if r] or [range(0)]
+        while True:
+            limit = min(r.start for r in filled) + span
+            ends = {
+                topic: {number: max(r.start, min(r.stop, limit)) for number, r in partitions.items()}
+                for topic, partitions in ranges.items()
+            }
+            messages = self._load(self.spark.read, endingOffsets=json.dumps(ends))
+            exhausted = limit >= max(r.stop for r in filled)
+            if exhausted or messages.where(F.col(VALUE).isNotNull()).count() >= count:
+                return messages
+            span *= _SAMPLE_GROWTH
 
     def stream(self, checkpoint: str, start: Start = EARLIEST) -> DataFrame:
-        # The connector keeps a named start in the checkpoint itself. Offsets it takes only if
-        # every partition is listed, so they are applied as a filter; to seek instead of skipping,
-        # pass the connector's own `startingOffsets` in `options`.
-        named = isinstance(start, str)
-        if not named and len(self.topics) > 1:
+        # The connector keeps its first start in the checkpoint itself.
+        if isinstance(start, str):
+            return self._load(self.spark.readStream, startingOffsets=start)
+        if len(self.topics) > 1:
             raise ValueError("starting offsets apply to a single topic")
-        options = {"startingOffsets": start if named else EARLIEST, **self.options}
-        records = self.spark.readStream.format("kafka").options(**options).load()
-        offsets = self._fixed_start(checkpoint, EARLIEST if named else start)
-        return self.as_messages(records).where(at_or_after(offsets))
+        # It seeks only to retained offsets, and wants one for each partition. The filter sees to
+        # an offset that the partition has yet to reach.
+        (topic,), offsets = self.topics, self._fixed_start(checkpoint, start)
+        partitions = self.offset_ranges()[topic].items()
+        seeks = {n: max(r.start, min(r.stop, offsets.get(n, r.start))) for n, r in partitions}
+        messages = self._load(self.spark.readStream, startingOffsets=json.dumps({topic: seeks}))
+        return messages.where(at_or_after(offsets))
+
+    def offset_ranges(self) -> dict[str, dict[int, range]]:
+        """The retained offsets of each topic's partitions, asked of the connector's own client."""
+        kafka = self.spark._jvm.org.apache.kafka
+        own = {k[6:]: str(value) for k, value in self.options.items() if k.startswith("kafka.")}
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        consumer = kafka.clients.consumer.KafkaConsumer(own, raw, raw)
+        try:
+            ranges = {}
+            for topic in self.topics:
+                numbers = [about.partition() for about in consumer.partitionsFor(topic)]
+                partitions = [kafka.common.TopicPartition(topic, number) for number in numbers]
+                starts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+                ranges[topic] = {p.partition(): range(starts[p], ends[p]) for p in partitions}
+            return ranges
+        finally:
+            consumer.close()
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, **offsets: str) -> DataFrame:
+        return self.as_messages(reader.format("kafka").options(**offsets | self.options).load())
 
     def as_messages(self, records: DataFrame) -> DataFrame:
         """The connector's records under the column names that every feed uses."""

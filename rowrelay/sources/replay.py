@@ -1,22 +1,23 @@
 """Stored messages as a stream, for backfills and for running jobs where there is no broker.
 
 Spark's file source cuts batches between files. A stored topic whose files do not end where the
-batches should is therefore copied first, in one pass without a shuffle. Use these feeds in a
-`with` block, which frees the copy.
+batches should is therefore copied first, in one pass without a shuffle. A feed keeps that copy and
+all it knows in a `folder`, so a new feed on the same folder and checkpoint goes on where the last
+one stopped.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rowrelay.files import Location
-from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, OFFSET, TOPIC, VALUE
-from rowrelay.scratch import Scratch
+from rowrelay.files import Journal, Location, OwnFolder
+from rowrelay.model import ARRIVED, MESSAGE_SCHEMA, OFFSET, VALUE
 from rowrelay.sources.feeds import FolderFeed, Repeats
 
 DEFAULT_BATCHES = 3
@@ -24,96 +25,109 @@ DEFAULT_BATCHES = 3
 MIN_FILE_ROWS = 5_000
 
 _SEGMENT = "segment"
+# By default the file source ignores files a week older than the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
-@dataclass(frozen=True)
-class Segment:
-    """The files of one batch, and what the batch stands for."""
+class Inbox:
+    """A folder in which queued *segments*, folders of messages, appear whole and one by one."""
 
-    folder: Location
-    label: str | None = None
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Location(spark, folder)
+        self._watched = (self._folder / "inbox").make_folder()
+        self._journal = Journal(self._folder / "queue")
+        self.path = self._watched.path
+        self.additions = [self._journal.read(number) for number in range(self._journal.length())]
+
+    @property
+    def segments(self) -> list[dict]:
+        return [segment for addition in self.additions for segment in addition["segments"]]
+
+    def new_folder(self) -> Location:
+        return OwnFolder(self._folder, "staged-")
+
+    def queue(self, segments: Iterable[tuple[Location, str | None]], **notes) -> None:
+        """Add, all or none, folders in or below a `new_folder`, each with a label."""
+        inside = len(self._folder.path) + 1
+        listed = [{"folder": folder.path[inside:], "label": label} for folder, label in segments]
+        addition = {"segments": listed, **notes}
+        self._journal.append(addition)
+        self.additions.append(addition)
+
+    def deliver(self, number: int) -> bool:
+        """Make a segment appear. Returns False if there is none, or if it is there already."""
+        segments, place = self.segments, self._watched / str(number)
+        if number >= len(segments) or place.exists():
+            return False
+        (self._folder / segments[number]["folder"]).move_to(place)
+        return True
 
 
 class ReplayFeed(FolderFeed):
-    """Delivers messages in batches with chosen boundaries, to one new checkpoint.
+    """Delivers messages in batches with chosen boundaries, to one checkpoint.
 
-    Messages are written to a folder per batch. Each folder is moved into the one that the stream
-    watches when the batch before it is done, so a batch can span any number of files and tasks.
+    Each batch is a segment, which appears when the batch before it is done. So a batch can span
+    any number of files and tasks.
     """
 
     repeats = Repeats.SAME_BATCH
 
-    def __init__(self, spark: SparkSession, schema: StructType = MESSAGE_SCHEMA):
-        self._scratch = Scratch(spark)
-        self._inbox = self._scratch.new_folder().make_folder()
-        self._segments: list[Segment] = []
-        self._delivered = self._done = 0
-        super().__init__(spark, self._inbox.path, {"recursiveFileLookup": True}, schema=schema)
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType = MESSAGE_SCHEMA):
+        self._inbox = Inbox(spark, folder)
+        options = {"recursiveFileLookup": True, **_ANY_AGE}
+        super().__init__(spark, self._inbox.path, options, schema=schema)
 
-    def __exit__(self, *error) -> None:
-        self._scratch.__exit__(*error)
+    @property
+    def additions(self) -> int:
+        """How often messages have been added to the folder, by this feed or an earlier one."""
+        return len(self._inbox.additions)
 
     def add_batch(self, messages: DataFrame, label: str | None = None) -> None:
         """Queue `messages`, even if there are none, as one batch."""
-        folder = self._scratch.new_folder()
+        folder = self._inbox.new_folder()
         messages.write.parquet(folder.path)
-        self._segments.append(Segment(folder, label))
+        self._inbox.queue([(folder, label)])
 
     def add_by_offset(self, messages: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
         """Queue up to `batches` offset ranges of about equal size, in offset order."""
-        topic = F.col(TOPIC) if TOPIC in messages.columns else F.lit("")
         shares = [(number + 1) / batches for number in range(batches)]
-        ends = F.percentile_approx(OFFSET, shares, 100 * batches)
-        topics = messages.groupBy(topic).agg(F.count("*"), ends).collect()
-        segment = F.lit(0)
-        for name, _, offsets in topics:
-            passed = " + ".join(f"int({OFFSET} > {offset})" for offset in offsets)
-            segment = F.when(topic == name, F.expr(passed)).otherwise(segment)
-        staged = self._stage(messages, segment, sum(count for _, count, _ in topics) / batches)
+        quantiles = F.percentile_approx(OFFSET, shares, 100 * batches)
+        count, ends = messages.agg(F.count("*"), quantiles).first()
+        passed = " + ".join(f"int({OFFSET} > {end})" for end in ends or [0])
+        staged = self._stage(messages, F.expr(passed), count / batches)
         folders = (staged / f"{_SEGMENT}={number}" for number in range(batches))
-        self._segments += [Segment(folder) for folder in folders if folder.exists()]
+        self._inbox.queue((folder, None) for folder in folders if folder.exists())
 
     def add_by_day(self, messages: DataFrame, empty_days: bool = False) -> None:
         """Queue a batch per arrival day, labelled with it; with `empty_days`, quiet days too."""
         sizes = dict(messages.groupBy(F.to_date(ARRIVED)).count().collect())
-        if not sizes:
-            return
-        staged = self._stage(messages, F.to_date(ARRIVED), sum(sizes.values()) / len(sizes))
+        staged = self._stage(messages, F.to_date(ARRIVED), sum(sizes.values()) / max(1, len(sizes)))
         days = sorted(sizes)
-        if empty_days:
+        if empty_days and days:
             days = [days[0] + timedelta(n) for n in range((days[-1] - days[0]).days + 1)]
-        for day in days:
-            if day in sizes:
-                self._segments.append(Segment(staged / f"{_SEGMENT}={day}", str(day)))
-            else:
-                self.add_batch(messages.limit(0), str(day))
+        for day in set(days) - sizes.keys():
+            messages.limit(0).write.parquet((staged / f"{_SEGMENT}={day}").path)
+        self._inbox.queue((staged / f"{_SEGMENT}={day}", str(day)) for day in days)
 
     def label(self, batch_id: int) -> str | None:
-        return self._segments[batch_id].label
+        return self._inbox.segments[batch_id]["label"]
 
     def batch_done(self, batch_id: int) -> None:
-        self._done = batch_id + 1
-        self._deliver_next()
+        self._inbox.deliver(batch_id + 1)
 
     def run(self, writer: DataStreamWriter) -> None:
-        """Deliver what is queued. A batch that fails stays first in the queue for the next run."""
+        """Finish what an earlier run has left uncommitted, then deliver the rest of the queue."""
         # A sink that does not call `batch_done` gets one batch per start of its query.
-        while self._done < len(self._segments):
-            self._deliver_next()
-            query = writer.start()
-            try:
-                query.processAllAvailable()
-            finally:
-                query.stop()
-            self._done = self._delivered
-
-    def _deliver_next(self) -> None:
-        if self._delivered == self._done < len(self._segments):
-            self._segments[self._delivered].folder.move_to(self._inbox / str(self._delivered))
-            self._delivered += 1
+        for number in range(len(self._inbox.segments)):
+            if self._inbox.deliver(number) or number == 0:
+                query = writer.start()
+                try:
+                    query.processAllAvailable()
+                finally:
+                    query.stop()
 
     def _stage(self, messages: DataFrame, segment: Column, batch_rows: float) -> Location:
-        staged = self._scratch.new_folder()
+        staged = self._inbox.new_folder()
         file_rows = max(MIN_FILE_ROWS, batch_rows / _tasks_for(self.spark, batch_rows))
         copy = _copy(messages.withColumn(_SEGMENT, segment), file_rows)
         copy.partitionBy(_SEGMENT).parquet(staged.path)
@@ -123,48 +137,57 @@ class ReplayFeed(FolderFeed):
 class AnyOrderFeed(FolderFeed):
     """Delivers the stored topic at `path` in about `batches` batches of whole files.
 
-    It suits jobs whose result does not depend on delivery order. A topic of enough files is
-    streamed where it lies, without a copy.
+    It suits jobs whose result does not depend on delivery order. The topic is streamed where it
+    lies, unless it has too few files to make that many batches; those are cut into smaller ones
+    first. Either way a restart goes on from its checkpoint, and receives files added since.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        folder: str,
         schema: StructType = MESSAGE_SCHEMA,
         batches: int = DEFAULT_BATCHES,
     ):
-        self._scratch = Scratch(spark)
-        # By default the file source ignores files a week older than the newest it has seen.
-        super().__init__(spark, path, {"maxFileAge": "36500d"}, schema=schema)
-        messages = self.retained()
-        files = len(messages.inputFiles())
-        if files < max(batches, 2):
-            rows = messages.count()
-            # Every split but one may add a short last file to those that are wanted.
-            short_files = messages.rdd.getNumPartitions() - 1
-            wanted = batches * _tasks_for(spark, rows / batches) - short_files
-            self.path = self._scratch.new_folder().path
-            _copy(messages, rows / max(batches, wanted)).parquet(self.path)
-            files = len(self.retained().inputFiles())
-        per_batch = math.ceil(files / batches) if files >= 2 * batches else 1
+        super().__init__(spark, path, _ANY_AGE, schema=schema)
+        files, inbox = self.retained().inputFiles(), Inbox(spark, folder)
+        if not inbox.additions:
+            inbox.queue([], in_place=len(files) >= max(batches, 2), files=[])
+        if not inbox.additions[0]["in_place"]:
+            self._cut_up(files, inbox, batches)
+            self.path, self.options["recursiveFileLookup"] = inbox.path, True
+            files = self.retained().inputFiles()
+        per_batch = math.ceil(len(files) / batches) if len(files) >= 2 * batches else 1
         self.options["maxFilesPerTrigger"] = per_batch
 
-    def __exit__(self, *error) -> None:
-        self._scratch.__exit__(*error)
+    def _cut_up(self, files: list[str], inbox: Inbox, batches: int) -> None:
+        done = [file for addition in inbox.additions for file in addition["files"]]
+        if new := sorted(set(files) - set(done)):
+            messages = self.spark.read.schema(self.schema).parquet(*map(unquote, new))
+            rows, staged = messages.count(), inbox.new_folder()
+            # Every split but one may add a short last file to those that are wanted.
+            short_files = messages.rdd.getNumPartitions() - 1
+            wanted = batches * _tasks_for(self.spark, rows / batches) - short_files
+            _copy(messages, rows / max(batches, wanted)).parquet(staged.path)
+            inbox.queue([(staged, None)], files=new)
+        for number in range(len(inbox.segments)):
+            inbox.deliver(number)
 
 
-def replay_by_offset(messages: DataFrame, batches: int = DEFAULT_BATCHES) -> ReplayFeed:
+def replay_by_offset(messages: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> ReplayFeed:
     """Replay in offset order, as a broker would deliver to a rate-limited reader."""
-    feed = ReplayFeed(messages.sparkSession, messages.schema)
-    feed.add_by_offset(messages, batches)
+    feed = ReplayFeed(messages.sparkSession, folder, messages.schema)
+    if not feed.additions:
+        feed.add_by_offset(messages, batches)
     return feed
 
 
-def replay_by_day(messages: DataFrame, empty_days: bool = False) -> ReplayFeed:
+def replay_by_day(messages: DataFrame, folder: str, empty_days: bool = False) -> ReplayFeed:
     """Replay one arrival day per batch, as a job scheduled daily would have seen the topic."""
-    feed = ReplayFeed(messages.sparkSession, messages.schema)
-    feed.add_by_day(messages, empty_days)
+    feed = ReplayFeed(messages.sparkSession, folder, messages.schema)
+    if not feed.additions:
+        feed.add_by_day(messages, empty_days)
     return feed
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from rowrelay.functions.clock import day_slot
 from rowrelay.model import ARRIVED, DELETED, OP, POSITION, SOURCE_MS, TOPIC
 from rowrelay.operators.changes import each_position_once, keyed_only
 from rowrelay.operators.matching import count_nearby
@@ -25,19 +26,21 @@ def match_feeds(
 
     The same change has the same key, source time and operation, none of them null, and arrived
     within `tolerance_ms`. Either side may be delivered first, by any margin: the events seen are
-    logged under `path`, and a batch recomputes the changes that it has events of.
+    logged under `path` by source day, and a batch reads the days, and recomputes the changes, that
+    it has events of.
     """
     change = [*keys, SOURCE_MS, OP]
-    sightings = events.transform(keyed_only, change).select(TOPIC, *POSITION, ARRIVED, *change)
-    seen = AppendLog(events.spark, f"{path}/seen", sightings.rows.schema)
+    day = day_slot(F.col(SOURCE_MS)).alias("source_day")
+    sightings = events.transform(keyed_only, change).select(TOPIC, *POSITION, ARRIVED, *change, day)
+    seen = AppendLog(events.spark, f"{path}/seen", sightings.rows.schema, ["source_day"])
     schema = sightings.rows.select(*POSITION, *keys).schema
     schema = schema.add("n_matches", LongType()).add("least_offset", LongType())
     matches = KeyedTable.open_or_create(events.spark, f"{path}/matches", Layout(schema, POSITION))
     checked = F.col(TOPIC) == checked_topic
 
     def handle(batch: Batch) -> None:
-        seen.append(each_position_once(batch.rows), batch.token, oldest_ms=F.min(SOURCE_MS))
-        recent = seen.read().where(F.col(SOURCE_MS) >= seen.last_notes()["oldest_ms"])
+        seen.append(each_position_once(batch.rows), batch.token, days=F.collect_set("source_day"))
+        recent = seen.read_partitions(seen.last_notes()["days"])
         news = seen.last_batch().select(*change).distinct()
         asked = recent.where(checked).select(*change).distinct().join(news, change, "left_semi")
         touched = salted_join(recent, asked, change, "left_semi", seen.row_count())

@@ -1,59 +1,59 @@
 """Watch a stream: print its batches, and log their sizes."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowrelay.sinks.append_log import AppendLog
 from rowrelay.sinks.batch_log import BatchLog, BatchReport
-from rowrelay.streaming.stream import Batch, Stream
+from rowrelay.streaming.stream import Batch, Stream, cached
 
-logger = logging.getLogger(__name__)
 
-ROWS_SHOWN = 20
+def show_batch(batch: Batch, preview: int | None = None) -> None:
+    """Print every row of a batch as a line of JSON, with no value shortened.
 
-
-def show_batch(batch: Batch, rows: int = ROWS_SHOWN) -> None:
-    """Print the first `rows` of a batch, with no value shortened.
-
-    Spark's own console sink prints the same, but fetches the whole batch in order to do so.
+    Rows are fetched a partition at a time, whereas Spark's own console sink fetches the whole
+    batch. A `preview` prints only that many rows, and says how many it left out.
     """
     print(f"Batch {batch.id}", flush=True)
-    batch.rows.show(rows, truncate=False)
-
-
-def show_and_keep(rows: Stream, path: str, kept: Sequence[Column | str] = ("*",)) -> AppendLog:
-    """Show each batch, and store the `kept` columns of all its rows in a transcript at `path`."""
+    shown = batch.rows if preview is None else batch.rows.limit(preview)
+    lines = shown.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (line,) in lines.toLocalIterator(prefetchPartitions=True):
+        print(line)
+    if preview is not None:
+        print(f"({max(0, batch.rows.count() - preview)} more rows not shown)", flush=True)
+
+
+def show_and_keep(
+    rows: Stream, path: str, kept: Sequence[Column | str] = ("*",), hidden: Sequence[str] = ()
+) -> AppendLog:
+    """Show each batch but its `hidden` columns, and store the `kept` ones in a log at `path`."""
     transcript = AppendLog(rows.spark, path, rows.rows.select(*kept).schema)
 
     def handle(batch: Batch) -> None:
-        show_batch(batch)
-        transcript.append(batch.rows.select(*kept), batch.token)
+        with cached(batch.rows) as parsed:
+            transcript.append(parsed.select(*kept), batch.token)
+            show_batch(batch.with_rows(parsed.drop(*hidden)))
 
     rows.for_each_batch(handle)
     return transcript
 
 
-def estimate_rows(rows: DataFrame, budget_ms: int = 1000, confidence: float = 0.95) -> int:
-    """Count `rows`, logging an extrapolation if the count is not done within `budget_ms`.
+def count_rows(rows: DataFrame) -> int:
+    """The size of a batch, without reading any column.
 
-    The extrapolation assumes that unfinished partitions resemble finished ones, which skew makes
-    untrue. It is good enough for a progress line; the figure returned is the completed one.
+    Of Parquet files Spark then adds up the row counts in their footers, which takes a moment per
+    file and has no error, where extrapolating from the partitions done in time fails under skew.
     """
-    # No column is read, and unlike PySpark's countApprox no row is passed to Python.
-    result = rows.select()._jdf.javaRDD().countApprox(budget_ms, confidence)
-    if not result.isInitialValueFinal():
-        early = result.initialValue()
-        logger.info("about %.0f rows (%.0f to %.0f)", early.mean(), early.low(), early.high())
-    return int(result.getFinalValue().mean())
+    return rows.select().count()
 
 
 def log_batch_sizes(messages: Stream, log: BatchLog) -> None:
-    """Log the number of rows in each batch, as `received`."""
+    """Log the id of each batch with its number of rows, as `received`."""
 
     def handle(batch: Batch) -> None:
-        size = estimate_rows(batch.rows)
+        size = count_rows(batch.rows)
         log.record(BatchReport(batch.token, batch.id, batch.label, "counted", received=size))
 
-    messages.transform(lambda rows: rows.select()).for_each_batch(handle)
+    messages.select().for_each_batch(handle)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowrelay.functions.clock import day_slot
 from rowrelay.functions.rows import is_deleted, row_state
 from rowrelay.model import OFFSET, OP, POSITION, SOURCE_MS
 from rowrelay.operators.changes import keyed_only
@@ -20,7 +21,7 @@ from rowrelay.sources.feeds import Repeats
 from rowrelay.streaming.stream import Batch, Stream
 
 FINGERPRINT = "fingerprint"
-TIMED = "timed"
+SOURCE_DAY = "source_day"
 
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -34,20 +35,17 @@ def drop_resent_changes(
 ) -> AppendLog:
     """Append each change once to the log at `path`, however late and wherever it is sent again.
 
-    A change is its key, source time, operation and `values`. The log is its own memory: a batch is
-    checked against the stored fingerprints from its range of source times, and Parquet statistics
-    skip the older files.
+    A change is its key, source time, operation and `values`. The log is its own memory. It has a
+    folder for each source day, and a batch reads the fingerprints of only the days that it has.
     """
     change = [*keys, SOURCE_MS, OP, *values]
-    marks = [_fingerprint(F.struct(*change)), F.expr(f"{SOURCE_MS} IS NOT NULL AS {TIMED}")]
+    marks = [_fingerprint(F.struct(*change)), day_slot(F.col(SOURCE_MS)).alias(SOURCE_DAY)]
     changes = events.transform(keyed_only, keys).select(*change, *marks)
-    # Changes without a time are read for every batch, so they are kept in files of their own.
-    log = AppendLog(events.spark, path, changes.rows.schema, partition_by=[TIMED])
+    log = AppendLog(events.spark, path, changes.rows.schema, partition_by=[SOURCE_DAY])
 
     def handle(batch: Batch) -> None:
-        fresh, oldest = batch.scratch.keep_measured(batch.rows.distinct(), F.min(SOURCE_MS))
-        source_ms = F.col(SOURCE_MS)
-        recent = log.read().where(source_ms.isNull() | (source_ms >= oldest)).select(FINGERPRINT)
+        fresh, days = batch.scratch.keep_measured(batch.rows.distinct(), F.collect_set(SOURCE_DAY))
+        recent = log.read_partitions(days).select(FINGERPRINT)
         # Narrowing the log by the batch first lets Spark broadcast a small batch over a large log.
         seen = recent.join(fresh, FINGERPRINT, "left_semi")
         log.append(fresh.join(seen, FINGERPRINT, "left_anti"), batch.token)

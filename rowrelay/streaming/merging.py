@@ -69,11 +69,10 @@ def with_extra_members(messages: DataFrame, declared: StructType) -> DataFrame:
     return members.withColumn(EXTRA, F.map_filter(EXTRA, is_extra))
 
 
-def replicate_widening(changes: Stream, replicator: Replicator, max_added: int = 1000) -> None:
+def replicate_widening(changes: Stream, replicator: Replicator) -> None:
     """Replicate into a `KeyedTable`, adding a text column whenever the source gains one.
 
-    The changes and the table both have the map of `with_extra_members`. Once `max_added` columns
-    have been added, as happens if a source uses names as data, further members stay in that map.
+    The changes have the table's declared columns and the map of `with_extra_members`.
     """
     table = replicator.target
 
@@ -81,26 +80,19 @@ def replicate_widening(changes: Stream, replicator: Replicator, max_added: int =
         with cached(batch.rows) as rows:
             layout = table.layout()
             added = _added_members(layout.schema)
-            names = keyed_only(rows, layout.keys).select(F.explode(F.map_keys(EXTRA)).alias("name"))
-            unknown = names.where(~F.col("name").isin(added)).distinct().orderBy("name")
-            if new := [name for (name,) in unknown.take(max(0, max_added - len(added)))]:
+            names = keyed_only(rows, layout.keys).select(F.explode(F.map_keys(EXTRA))).distinct()
+            if new := sorted({name for (name,) in names.collect()} - set(added)):
                 table.add_columns([StructField(ADDED_PREFIX + name, StringType()) for name in new])
-            added += new
-            columns = [f"{EXTRA}['{name}'] AS {ADDED_PREFIX}{name}" for name in added]
-            rest = F.map_filter(EXTRA, lambda name, _: ~name.isin(added))
-            widened = rows.selectExpr("*", *columns).withColumn(EXTRA, rest)
-            replicator.handle(batch.with_rows(widened))
+            columns = [f"{EXTRA}['{name}'] AS {ADDED_PREFIX}{name}" for name in (*added, *new)]
+            replicator.handle(batch.with_rows(rows.selectExpr("*", *columns).drop(EXTRA)))
 
     changes.for_each_batch(handle)
 
 
 def added_values(widened: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row of field_name and value_text for each non-null value that widening has stored."""
-    entries = "".join(
-        f", array(struct('{name}' AS key, {ADDED_PREFIX}{name} AS value))"
-        for name in _added_members(widened.schema)
-    )
-    values = f"inline(concat(map_entries({EXTRA}){entries})) AS (field_name, value_text)"
+    pairs = ", ".join(f"'{name}', {ADDED_PREFIX}{name}" for name in _added_members(widened.schema))
+    values = f"explode(CAST(map({pairs}) AS MAP<STRING, STRING>)) AS (field_name, value_text)"
     return widened.selectExpr(*keys, values).where("value_text IS NOT NULL")
 
 

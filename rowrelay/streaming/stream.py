@@ -1,6 +1,6 @@
-"""A subscription to a feed, and the two ways of consuming one."""
+"""A subscription to a feed, and the ways of consuming one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -13,6 +13,7 @@ from rowrelay.files import Location
 from rowrelay.operators.changes import each_position_once
 from rowrelay.scratch import Scratch
 from rowrelay.sources.feeds import EARLIEST, Feed, Repeats, Start
+from rowrelay.streaming.positions import handle_unseen
 
 
 @dataclass(frozen=True)
@@ -57,38 +58,48 @@ class Stream:
         """Call `handle` on every batch. Its error stops the stream with that batch uncommitted.
 
         `once_per_position` drops repeated deliveries of a message. That takes no state if the feed
-        keeps copies in one batch; if it does not, Spark's state store remembers the positions.
+        keeps copies in one batch; if it does not, the positions are remembered with the checkpoint.
         """
-        within_batch = once_per_position and self.feed.repeats is Repeats.SAME_BATCH
-        across_batches = once_per_position and self.feed.repeats is Repeats.ANY_BATCH
+        repeats = self.feed.repeats if once_per_position else Repeats.NEVER
         errors = []
 
         def run_batch(rows: DataFrame, batch_id: int) -> None:
             token, label = f"{self._query_id}/{batch_id}", self.feed.label(batch_id)
             try:
                 with Scratch(self.spark) as scratch:
-                    rows = each_position_once(rows) if within_batch else rows
-                    handle(Batch(rows, batch_id, token, label, scratch))
+                    self._without(repeats, Batch(rows, batch_id, token, label, scratch), handle)
                 self.feed.batch_done(batch_id)
             except Exception as error:
                 errors.append(error)
                 raise
 
-        stream = each_position_once(self.rows) if across_batches else self.rows
         try:
-            self._run(stream.writeStream.outputMode(mode).foreachBatch(run_batch))
+            self._run(self.rows.writeStream.outputMode(mode).foreachBatch(run_batch))
         except StreamingQueryException:
             if errors:
                 # Spark passes on only the text of a Python error; callers want the error itself.
                 raise errors[-1] from errors[-1].__cause__
             raise
 
+    def write_to(self, sink_format: str, options: Mapping[str, str]) -> None:
+        """Append every row through a connector's own streaming sink."""
+        self._run(self.rows.writeStream.format(sink_format).options(**options))
+
     def write_files(self, path: str) -> DataFrame:
         """Append every row to a Parquet folder exactly once, and return what the folder holds."""
         Location(self.spark, path).make_folder()
-        self._run(self.rows.writeStream.format("parquet").option("path", path))
+        self.write_to("parquet", {"path": path})
         return self.spark.read.schema(self.rows.schema).parquet(path)
 
+    def _without(self, repeats: Repeats, batch: Batch, handle: Callable[[Batch], None]) -> None:
+        def pass_on(rows: DataFrame) -> None:
+            handle(batch.with_rows(rows))
+
+        if repeats is Repeats.ANY_BATCH:
+            handle_unseen(batch.rows, batch.token, f"{self.checkpoint}/seen", batch.scratch, pass_on)
+        else:
+            pass_on(each_position_once(batch.rows) if repeats is Repeats.SAME_BATCH else batch.rows)
+
     @cached_property
     def _query_id(self) -> str:
         """The id that Spark gave the checkpoint when a query first started on it."""

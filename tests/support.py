@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowrelay.model import MESSAGE_SCHEMA
+from rowrelay.scratch import Scratch
 from rowrelay.sources.replay import ReplayFeed
 
 MONDAY = datetime(2025, 3, 3)
@@ -64,7 +65,7 @@ def write_file(path: Path, data: Iterable[Sequence], schema=MESSAGE_SCHEMA) -> N
 
 def feed_of(spark: SparkSession, *batches: list, schema=MESSAGE_SCHEMA, kind=ReplayFeed):
     """A feed that delivers exactly these batches of messages."""
-    feed = kind(spark, schema)
+    feed = kind(spark, Scratch(spark).new_folder().path, schema)
     for batch in batches:
         feed.add_batch(frame(spark, batch, schema).coalesce(1))
     return feed

@@ -1,3 +1,4 @@
+import json
 import os
 from datetime import UTC, datetime
 from unittest.mock import Mock
@@ -8,7 +9,7 @@ from rowrelay.model import MESSAGE_SCHEMA, OFFSET
 from rowrelay.operators.parsing import message_text
 from rowrelay.sources.feeds import EARLIEST, LATEST, FolderFeed, KafkaFeed
 from rowrelay.sources.replay import AnyOrderFeed, replay_by_day, replay_by_offset
-from rowrelay.streaming.console import show_and_keep
+from rowrelay.streaming.console import show_and_keep, show_batch
 from rowrelay.streaming.routing import land_as_text, landed_messages
 from rowrelay.streaming.stream import subscribe
 from tests.support import feed_of, frame, message, rows, write_file
@@ -59,27 +60,26 @@ def test_repeats_are_dropped_across_the_batches_of_a_folder(spark, tmp_path):
 
 def test_a_replay_by_offset_keeps_order_and_copies_together(spark, tmp_path):
     numbers = [*range(30), 9, 10, 19, 20, -5, 2**62]
-    with replay_by_offset(frame(spark, [message(n, {}) for n in numbers])) as feed:
-        batches = [batch for _, batch in delivered(feed, tmp_path)]
+    feed = replay_by_offset(frame(spark, [message(n, {}) for n in numbers]), f"{tmp_path}/feed")
+    batches = [batch for _, batch in delivered(feed, tmp_path)]
     assert len(batches) == 3 and sum(batches, []) == sorted(numbers)
     assert batches[0][-1] < batches[1][0] and batches[1][-1] < batches[2][0]
-    assert not os.path.exists(feed.path)
 
 
 def test_a_replay_by_day_can_deliver_quiet_days(spark, tmp_path):
     messages = [message(3, {}, day=0), message(2, {}, day=0.999), message(1, {}, day=2)]
-    with replay_by_day(frame(spark, messages), empty_days=True) as feed:
-        batches = delivered(feed, tmp_path)
+    feed = replay_by_day(frame(spark, messages), f"{tmp_path}/feed", empty_days=True)
+    batches = delivered(feed, tmp_path)
     assert batches == [("2025-03-03", [2, 3]), ("2025-03-04", []), ("2025-03-05", [1])]
 
 
 def test_a_topic_of_one_file_is_split_into_batches_and_left_as_it_is(spark, tmp_path):
     topic = tmp_path / "topic.parquet"
     write_file(topic, [message(n, {}) for n in range(10)])
-    with AnyOrderFeed(spark, str(topic)) as feed:
-        batches = delivered(feed, tmp_path / "checkpoint")
+    feed = AnyOrderFeed(spark, str(topic), f"{tmp_path}/feed")
+    batches = delivered(feed, tmp_path / "checkpoint")
     assert (len(batches), offsets(batches)) == (3, list(range(10)))
-    assert topic.exists() and not os.path.exists(feed.path)
+    assert topic.exists()
 
 
 def test_a_topic_of_many_files_is_streamed_in_place_however_old_they_are(spark, tmp_path):
@@ -87,12 +87,34 @@ def test_a_topic_of_many_files_is_streamed_in_place_however_old_they_are(spark,
     for number in range(count):
         write_file(topic / f"{number}.parquet", [message(number, {})])
         os.utime(topic / f"{number}.parquet", (0, 30 * 86_400 * (number + 1)))
-    with AnyOrderFeed(spark, str(topic)) as feed:
-        batches = delivered(feed, tmp_path / "checkpoint")
+    feed = AnyOrderFeed(spark, str(topic), f"{tmp_path}/feed")
+    batches = delivered(feed, tmp_path / "checkpoint")
     assert (feed.path, len(batches), offsets(batches)) == (str(topic), 3, list(range(count)))
     assert len(list(topic.iterdir())) == count
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_restart_receives_only_new_files_however_many_there_were(spark, tmp_path, files):
+    def run() -> list[int]:
+        feed = AnyOrderFeed(spark, f"{tmp_path}/topic", f"{tmp_path}/feed")
+        return offsets(delivered(feed, tmp_path / "checkpoint"))
+
+    for number in range(files):
+        share = [message(n, {}) for n in range(number, 6, files)]
+        write_file(tmp_path / "topic" / f"{number}.parquet", share)
+    assert run() == [0, 1, 2, 3, 4, 5]
+    for number in (6, 7):
+        write_file(tmp_path / "topic" / f"{number}.parquet", [message(number, {})])
+    assert run() == [6, 7]
+
+
+def test_seen_positions_are_kept_as_masks(spark, tmp_path):
+    write_file(tmp_path / "topic" / "a.parquet", [message(n, {}) for n in range(-64, 129)])
+    delivered(FolderFeed(spark, f"{tmp_path}/topic"), tmp_path / "checkpoint", once_per_position=True)
+    seen = spark.read.parquet(f"{tmp_path}/checkpoint/seen/data").select("_word", "_mask")
+    assert rows(seen) == [(-1, -1), (0, -1), (1, -1), (2, 1)]
+
+
 def test_kafka_records_become_messages_with_utc_times(spark):
     sent = datetime(2025, 3, 9, 2, 30)
     records = frame(spark, [(b"k", b"v", "a", 3, 40, sent.replace(tzinfo=UTC))], KAFKA_RECORD)
@@ -102,30 +124,50 @@ def test_kafka_records_become_messages_with_utc_times(spark):
     assert rows(several) == [("a", 40, 3, sent, b"k", b"v")]
 
 
-def test_kafka_is_asked_for_the_topic_from_the_chosen_start(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def kafka(spark, monkeypatch) -> tuple[KafkaFeed, list[dict]]:
+    """A feed on a made-up broker with three records, and the options that the connector is sent."""
     requests, reader = [], Mock()
-    records = frame(spark, [(None, None, "a", 0, n, None) for n in range(3)], KAFKA_RECORD)
+    records = frame(spark, [(None, b"{}", "a", 0, n, None) for n in range(3)], KAFKA_RECORD)
 
     def options(**given):
+        reader.format.assert_called_with("kafka")
         requests.append(given)
         return Mock(load=lambda: records)
 
     reader.format.return_value.options = options
-    monkeypatch.setattr(type(spark), "readStream", reader)
+    for entry_point in ("read", "readStream"):
+        monkeypatch.setattr(type(spark), entry_point, reader)
     feed = KafkaFeed(spark, "broker.example:9092", ["a"], {"maxOffsetsPerTrigger": 5})
+    retained = {0: range(10**9), 1: range(50, 60), 2: range(7000, 10**6), 3: range(5, 9)}
+    monkeypatch.setattr(feed, "offset_ranges", lambda: {"a": retained})
+    return feed, requests
+
+
+def test_kafka_is_asked_for_the_topic_from_the_chosen_start(kafka, tmp_path):
+    feed, requests = kafka
     assert feed.stream(f"{tmp_path}/latest", LATEST).count() == 3
-    assert feed.stream(f"{tmp_path}/given", {0: 2}).count() == 1
+    assert feed.stream(f"{tmp_path}/given", {0: 2, 1: 99, 2: 1, 8: 4}).count() == 1
     common = {"kafka.bootstrap.servers": "broker.example:9092", "subscribe": "a"}
     common |= {"maxOffsetsPerTrigger": 5}
-    assert requests == [common | {"startingOffsets": start} for start in (LATEST, EARLIEST)]
-    reader.format.assert_called_with("kafka")
+    seeks = '{"a": {"0": 2, "1": 60, "2": 7000, "3": 5}}'
+    assert requests == [common | {"startingOffsets": start} for start in (LATEST, seeks)]
+
+
+def test_a_kafka_sample_reads_no_further_than_it_must(kafka):
+    feed, requests = kafka
+    feed.opening(3)
+    assert [r["endingOffsets"] for r in requests] == ['{"a": {"0": 1003, "1": 60, "2": 7000, "3": 9}}']
+    feed.opening(4)
+    ends = [json.loads(request["endingOffsets"])["a"]["0"] for request in requests[1:]]
+    assert ends[:2] == [1004, 16_064] and ends[-1] == 10**9
 
 
 def test_landed_text_reads_back_as_the_same_messages(spark, tmp_path):
     values = [None, b"", b" two\nlines\r\n", "Zoë   😀".encode(), b'{"a": "\\n"}']
     messages = [message(n, value, day=n / 3 + 1e-11, key=value) for n, value in enumerate(values)]
-    with feed_of(spark, messages[:2] * 2, messages[2:]) as feed:
-        landed = land_as_text(subscribe(feed, f"{tmp_path}/checkpoint"), f"{tmp_path}/landed")
+    feed = feed_of(spark, messages[:2] * 2, messages[2:])
+    landed = land_as_text(subscribe(feed, f"{tmp_path}/checkpoint"), f"{tmp_path}/landed")
     assert rows(landed_messages(landed.read())) == messages
     days = sorted(folder.name for folder in (tmp_path / "landed" / "data").glob("arrival_day=*"))
     assert days == ["arrival_day=2025-03-03", "arrival_day=2025-03-04"]
@@ -133,9 +175,16 @@ def test_landed_text_reads_back_as_the_same_messages(spark, tmp_path):
 
 def test_the_console_shows_each_batch_without_shortening_values(spark, tmp_path, capsys):
     long = "x" * 5000
-    with feed_of(spark, [message(0, long.encode())], [message(1, b"y")] * 30) as feed:
-        texts = subscribe(feed, f"{tmp_path}/checkpoint").select(message_text().alias("text"))
-        transcript = show_and_keep(texts, f"{tmp_path}/transcript")
+    feed = feed_of(spark, [message(0, long.encode())], [message(1, b"y")] * 50)
+    texts = subscribe(feed, f"{tmp_path}/checkpoint").select(message_text().alias("text"))
+    transcript = show_and_keep(texts, f"{tmp_path}/transcript")
     shown = capsys.readouterr().out
     assert long in shown and "Batch 0" in shown and "Batch 1" in shown
-    assert transcript.read().count() == 31
+    assert (shown.count('{"text":"y"}'), transcript.read().count()) == (50, 51)
+
+
+def test_a_preview_says_how_many_rows_it_leaves_out(spark, tmp_path, capsys):
+    stream = subscribe(feed_of(spark, [message(7, {})] * 50), str(tmp_path)).select(OFFSET)
+    stream.for_each_batch(lambda batch: show_batch(batch, preview=2))
+    lines = ["Batch 0", '{"msg_offset":7}', '{"msg_offset":7}', "(48 more rows not shown)"]
+    assert capsys.readouterr().out.splitlines() == lines

@@ -125,11 +125,11 @@ def outcomes(spark, tmp_path_factory):
                 crash_once(f"{folder}: end of batch {batch_id}")
                 super().batch_done(batch_id)
 
-        with feed_of(spark, *batches, kind=UnreliableFeed) as feed:
-            for crashes in itertools.count():
-                with suppress(Crash):
-                    result = job(subscribe(feed, f"{folder}/checkpoint"), f"{folder}/state")
-                    return bag(result.columns, result.collect()), crashes
+        feed = feed_of(spark, *batches, kind=UnreliableFeed)
+        for crashes in itertools.count():
+            with suppress(Crash):
+                result = job(subscribe(feed, f"{folder}/checkpoint"), f"{folder}/state")
+                return bag(result.columns, result.collect()), crashes
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         patch.setattr(Location, "write_json", unreliable_write)

@@ -16,7 +16,7 @@ from rowrelay.plans.inputs import (
     read_archive,
     read_extract,
 )
-from rowrelay.plans.replication import live_changes
+from rowrelay.plans.replication import live_changes, replicate_with_metadata
 from rowrelay.scratch import write_table
 from rowrelay.sources.feeds import FolderFeed
 from rowrelay.sources.tables import read_table, read_topic
@@ -52,11 +52,11 @@ def test_a_rebucketed_table_holds_the_export_over_the_replica(spark, data_dir, o
     assert 3 <= max(row[-1] for row in found) < 16
 
 
-def test_readers_see_whole_batches_while_old_files_are_removed(spark, data_dir):
-    reads = tables.read_during_upserts(spark, data_dir).collect()
-    assert [read.consistent for read in reads] == [True] * 3
-    assert len({read.checksum for read in reads}) == 3
-    assert sum(read.parts_removed for read in reads) > 0
+def test_readers_are_served_the_last_versions(spark, data_dir):
+    served = rows(tables.read_during_upserts(spark, data_dir, keep_versions=2))
+    final = replicate_with_metadata(spark, data_dir)
+    assert [version for version, *_ in served] == [2, 3]
+    assert served[-1][1:3] == (final.count(), final.where(~is_deleted()).count())
 
 
 def test_published_snapshot_messages_replicate_to_the_export(spark, data_dir):

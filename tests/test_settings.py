@@ -9,6 +9,7 @@ import pytest
 from rowrelay.cli import main
 from rowrelay.plans.inputs import REPLICA_COLUMNS
 from rowrelay.settings import ReplicationJob, SettingsError
+from rowrelay.sinks.batch_log import BatchLog
 from rowrelay.sinks.keyed_table import KeyedTable
 from tests.support import encoded, message, rows, write_file
 
@@ -44,6 +45,13 @@ def test_a_second_run_goes_on_from_the_checkpoint(spark, settings, tmp_path):
     cost = Decimal("-1.25")
     assert rows(table.read()) == [(2, "north", 20, cost), (3, "north", None, cost)]
     assert [part.rows for part in table.snapshot().parts] == [2, 2]
+    log = BatchLog(spark, f"{tmp_path}/checkpoint/batch_log").read()
+    assert rows(log.select("batch_id", "received", "keyless")) == [(0, 3, 1), (1, 3, 1)]
+
+
+def test_a_tombstone_does_not_stop_a_job_with_strict_keys(spark, settings, tmp_path):
+    write_file(tmp_path / "topic" / "first.parquet", [stock_change(0, 1, 10), message(1, None)])
+    assert ReplicationJob(spark, settings | {"on_keyless": "stop"}).run().read().count() == 1
 
 
 def test_an_inferred_schema_is_frozen_at_the_first_run(spark, settings, tmp_path):
@@ -72,6 +80,42 @@ def test_a_connector_is_sent_one_row_per_key_in_its_own_columns(spark, settings,
     assert rows(job.run().read().drop("unit_cost")) == [(1, "north", 11), (2, "north", 20)]
 
 
+def test_a_direct_target_is_streamed_to_by_the_connector_itself(spark, settings, tmp_path):
+    options = {"path": f"{tmp_path}/out"}
+    connector = {"type": "connector", "format": "parquet", "options": options, "direct": True}
+    job = ReplicationJob(spark, settings | {"target": connector, "deletes": "skip_flagged"})
+    job.create_target()
+    job.run()
+    later = [stock_change(3, 1, 0, "true"), stock_change(4, 3, 30)]
+    write_file(tmp_path / "topic" / "second.parquet", later)
+    assert rows(job.run().read().select("sku", "quantity")) == [(1, 10), (2, 20), (3, 30)]
+    assert (tmp_path / "out" / "_spark_metadata").exists()
+
+
+def test_a_named_connector_table_can_be_replaced_but_no_folder(spark, settings, tmp_path):
+    def job(sink_format: str, **options) -> ReplicationJob:
+        connector = {"type": "connector", "format": sink_format, "options": options}
+        return ReplicationJob(spark, settings | {"target": connector, "deletes": "skip_flagged"})
+
+    for _ in range(2):
+        job("noop", table="stock").create_target(replace=True)
+    with pytest.raises(SettingsError, match="addressed by a path"):
+        job("parquet", path=f"{tmp_path}/topic").create_target(replace=True)
+    assert (tmp_path / "topic" / "first.parquet").exists()
+
+
+def test_watching_needs_only_a_source(spark, tmp_path, capsys):
+    images = [{"after": {"ID": encoded(1000 + n), "EMAIL": "x"}} for n in range(50)]
+    envelopes = [message(n, {"payload": image}) for n, image in enumerate(images)]
+    write_file(tmp_path / "topic" / "first.parquet", envelopes)
+    file = tmp_path / "settings.json"
+    file.write_text(json.dumps({"source": {"type": "folder", "path": f"{tmp_path}/topic"}}))
+    assert main(["watch", str(file)]) == 0
+    schema, _, batch = capsys.readouterr().out.partition("Batch 0\n")
+    assert "EMAIL: string" in schema
+    assert [json.loads(line)["ID_numeric"] for line in batch.splitlines()] == [*range(1000, 1050)]
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [

@@ -1,13 +1,17 @@
 """What the jobs that remember earlier batches make of events that come late."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from rowrelay.functions.clock import DAY_MS
 from rowrelay.model import OFFSET
-from rowrelay.operators.changes import for_target, target_schema
+from rowrelay.operators.changes import for_target
 from rowrelay.plans.inputs import CUSTOMER_EVENT, KEY, Workspace, customer_events
-from rowrelay.streaming import aggregates, deduplication, intervals, merging, routing
+from rowrelay.sinks.append_log import AppendLog
+from rowrelay.streaming import aggregates, comparison, deduplication, intervals, merging, routing
 from rowrelay.streaming.replication import Replicator
 from rowrelay.streaming.stream import Stream, subscribe
 from tests.support import feed_of, rows, wrapped
@@ -71,14 +75,42 @@ def test_heavy_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark, t
     assert dict(report.read().collect()) == pytest.approx({1: 300, 3: 1500}, abs=0.02 * 6000)
 
 
-def test_the_table_widens_up_to_its_limit_and_loses_no_member_beyond_it(spark):
-    work = Workspace(spark)
-    stream = events(spark, [wrapped(0, 1, TIER=1, tier=2)], [wrapped(1, 2, AGE=[3], ZONE="z")])
+def test_the_table_gains_a_column_for_every_new_member(spark):
+    work, many = Workspace(spark), {f"C{n:04d}": n for n in range(1000)}
+    stream = events(spark, [wrapped(0, 1, TIER=1, tier=2)], [wrapped(1, 2, AGE=[3], **many)])
     changes = stream.transform(merging.with_extra_members, CUSTOMER_EVENT)
     changes = changes.transform(for_target, [KEY, merging.EXTRA])
-    table = work.empty_table(target_schema(changes.rows))
-    merging.replicate_widening(changes, Replicator(table, work.batch_log()), max_added=2)
-    assert table.read().columns == [KEY, merging.EXTRA, "added_TIER", "added_AGE"]
-    assert rows(table.read()) == [(1, {}, "1", None), (2, {"ZONE": "z"}, None, "[3]")]
-    values = merging.added_values(table.read(), [KEY])
-    assert rows(values) == [(1, "TIER", "1"), (2, "AGE", "[3]"), (2, "ZONE", "z")]
+    table = work.empty_table(changes.rows.select(KEY).schema)
+    merging.replicate_widening(changes, Replicator(table, work.batch_log()))
+    assert table.read().columns == [KEY, *(f"added_{name}" for name in ("TIER", "AGE", *many))]
+    assert rows(table.read()) == [(1, "1", *[None] * 1001), (2, None, "[3]", *map(str, range(1000)))]
+    values = merging.added_values(table.read().select(KEY, "added_TIER", "added_AGE"), [KEY])
+    assert rows(values) == [(1, "TIER", "1"), (2, "AGE", "[3]")]
+
+
+def drop_resent(stream: Stream, path: str) -> int:
+    return deduplication.drop_resent_changes(stream, [KEY], ["email"], path).read().count()
+
+
+def match_feeds(stream: Stream, path: str) -> int:
+    topics = stream.select("*", F.expr(f"if({OFFSET} < 30, 'a', 'b') AS topic"))
+    matches = comparison.match_feeds(topics, "a", [KEY], 1000, path)
+    return matches.read().where("n_matches > 0").count()
+
+
+@pytest.mark.parametrize(("job", "result"), [(drop_resent, 31), (match_feeds, 1)])
+def test_a_very_late_event_makes_a_batch_read_only_its_own_day(
+    spark, tmp_path, monkeypatch, job, result
+):
+    days_read, finished = [], AppendLog._finished
+
+    def noted(log: AppendLog, paths: list[str]):
+        stored = finished(log, paths)
+        days_read.append({int(re.search(r"day=(\d+)", file)[1]) for file in stored.inputFiles()})
+        return stored
+
+    monkeypatch.setattr(AppendLog, "_finished", noted)
+    month = [wrapped(day, 1, ms=day * DAY_MS) for day in range(30)]
+    late = [wrapped(30, 1, ms=2 * DAY_MS), wrapped(31, 1, ms=29 * DAY_MS + 1)]
+    assert job(events(spark, month, late), str(tmp_path)) == result
+    assert days_read[1] == {2, 29}
