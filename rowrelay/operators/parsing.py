@@ -6,8 +6,7 @@ takes any value as its compact JSON text. Numbers keep their digits there, unles
 has a fractional field. Of a repeated member the last counts. Each function parses a message once.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DataType,
-    FractionalType,
     LongType,
     MapType,
     StringType,
@@ -24,7 +22,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from rowrelay.functions import fractions
 from rowrelay.functions.binary import from_base64
+from rowrelay.functions.fractions import MARK
 from rowrelay.functions.json_values import json_string
 from rowrelay.functions.rows import evaluated_once, quoted
 from rowrelay.model import DELETE, DELETED, OP, SOURCE_MS, SOURCE_TABLE, VALUE, Shape, event_schema
@@ -40,14 +40,6 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
 _LONE_SURROGATE = rf"(?<!\\)(?:{_HIGH_HALF}(?!{_LOW_HALF})|(?<!{_HIGH_HALF}){_LOW_HALF})"
 _PARSED, _HAS_FRACTION = "_parsed", "_has_fraction"
-# A name that no message can know.
-_MARK = f"_{uuid.uuid4().hex[:16]}"
-_MAYBE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
-# All up to the next number that has a fraction or an exponent and is in no string; that number.
-_NEXT_FRACTION = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*[,\]}])"
-)
 
 
 def message_text() -> Column:
@@ -70,30 +62,20 @@ def with_document(
     wire = document = _wire_type(declared)
     for member in reversed(path):
         document = StructType().add(member, document)
-    leaves = {type(leaf) for leaf in _leaves(wire)}
-    if VariantType in leaves:
+    if VariantType() in fractions.leaves(wire):
         messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    if isinstance(document, StructType):
-        document = StructType([*document, StructField(_MARK, StringType())])
-    end = f"{name}[1]['{_MARK}']"
-    if isinstance(document, VariantType):
-        end = f"try_variant_get({name}[1], '$.{_MARK}', 'string')"
-    sound = f"size({name}) = 2 AND {end} IS NOT NULL"
-    member = F.expr(f"if({sound}, {'.'.join([f'{name}[0]', *path])}, NULL)")
-    if isinstance(wire, StructType) and not path:
-        member = member.dropFields(_MARK) if wire.fields else F.when(member.isNotNull(), F.struct())
-
-    # The parser would respell a fraction on its way into a string field, so it travels as text.
-    keeps_digits = StringType in leaves and not any(issubclass(t, FractionalType) for t in leaves)
-    has_fraction = f"string({VALUE}) RLIKE r'{_MAYBE_FRACTION}'" if keeps_digits else "false"
+    has_fraction, value = "false", name
+    if fractions.are_at_risk(wire):
+        has_fraction = fractions.may_occur_in(f"string({VALUE})")
+        value = f"if({_HAS_FRACTION}, {fractions.unmarked(name, wire)}, {name})"
+
     wanted = F.lit(True) if only_if is None else only_if
-    framed = F.when(wanted, _framed_value())
+    frame = F.from_json(F.when(wanted, _framed_value()), _frame_type(document), _STRICT_JSON)
     parsed = (
         messages.withColumn(_HAS_FRACTION, wanted & F.expr(has_fraction))
-        .withColumn(name, F.from_json(framed, ArrayType(document), _STRICT_JSON))
-        .withColumn(name, member)
+        .withColumn(name, frame)
+        .withColumn(name, _unframed(name, document, path))
     )
-    value = f"if({_HAS_FRACTION}, {_unmarked(name, wire)}, {name})" if keeps_digits else name
     if isinstance(wire, MapType):
         parsed = parsed.withColumn(name, F.expr(_last_of_each_name(name)))
     parsed = parsed.withColumn(name, evaluated_once(F.expr(value))).drop(_HAS_FRACTION)
@@ -209,46 +191,30 @@ def _framed_value() -> Column:
     has one.
     """
     text = f"string({VALUE})"
-    as_strings = f"""regexp_replace({text}, r'{_NEXT_FRACTION}', '$1"{_MARK}$2{_MARK}"')"""
-    marked = f"if({_HAS_FRACTION}, {as_strings}, {text})"
-    repaired = rf"regexp_replace({marked}, r'{_LONE_SURROGATE}', '�')"
+    marked = f"if({_HAS_FRACTION}, {fractions.marked(text)}, {text})"
+    repaired = rf"regexp_replace({marked}, r'{_LONE_SURROGATE}', '\uFFFD')"
     return F.expr(
         rf"""CASE WHEN endswith({text}, '}}') OR {text} RLIKE r'}}\s+\z' THEN concat(
-            '[', if(contains({text}, r'\u'), {repaired}, {marked}), ',{{"{_MARK}":""}}]') END"""
+            '[', if(contains({text}, r'\u'), {repaired}, {marked}), ',{{"{MARK}":""}}]') END"""
     )
 
 
-def _unmarked(value: str, parsed: DataType, depth: int = 0) -> str:
-    """SQL for `value` with the fractions that travelled as marked strings spelled as sent."""
-    item = f"_item{depth}"
-    match parsed:
-        case StringType():
-            return f"""regexp_replace({value}, '"?{_MARK}([^_]*){_MARK}"?', '$1')"""
-        case ArrayType():
-            return f"transform({value}, {item} -> {_unmarked(item, parsed.elementType, depth + 1)})"
-        case MapType():
-            unmarked = _unmarked(item, parsed.valueType, depth + 1)
-            return f"transform_values({value}, ({item}_name, {item}) -> {unmarked})"
-        case StructType() if any(isinstance(leaf, StringType) for leaf in _leaves(parsed)):
-            names = column_names(parsed.names)
-            plain = StructType([StructField(names[f.name], f.dataType) for f in parsed])
-            source = value if plain.names == parsed.names else f"CAST({value} AS {_sql_type(plain)})"
-            fields = (_unmarked(f"{source}.{quoted(f.name)}", f.dataType, depth) for f in plain)
-            rebuilt = f"CAST(struct({', '.join(fields)}) AS {_sql_type(parsed)})"
-            return f"if({value} IS NULL, NULL, {rebuilt})"
-    return value
-
-
-def _sql_type(data_type: DataType) -> str:
-    match data_type:
-        case StructType():
-            fields = (f"{quoted(field.name)}: {_sql_type(field.dataType)}" for field in data_type)
-            return f"STRUCT< {', '.join(fields)} >"
-        case ArrayType():
-            return f"ARRAY< {_sql_type(data_type.elementType)} >"
-        case MapType():
-            return f"MAP< STRING, {_sql_type(data_type.valueType)} >"
-    return data_type.simpleString()
+def _frame_type(document: DataType) -> ArrayType:
+    if isinstance(document, StructType):
+        document = StructType([*document, StructField(MARK, StringType())])
+    return ArrayType(document)
+
+
+def _unframed(frame: str, document: DataType, path: Sequence[str]) -> Column:
+    """The member at `path` of a parsed frame's value, or null unless the frame ends in its mark."""
+    end = f"{frame}[1]['{MARK}']"
+    if isinstance(document, VariantType):
+        end = f"try_variant_get({frame}[1], '$.{MARK}', 'string')"
+    sound = f"size({frame}) = 2 AND {end} IS NOT NULL"
+    member = F.expr(f"if({sound}, {'.'.join([f'{frame}[0]', *path])}, NULL)")
+    if path or not isinstance(document, StructType):
+        return member
+    return member.dropFields(MARK) if document.fields else F.when(member.isNotNull(), F.struct())
 
 
 def _last_of_each_name(members: str) -> str:
@@ -259,19 +225,6 @@ def _last_of_each_name(members: str) -> str:
         map_from_entries(filter(map_entries({members}), {is_last})))"""
 
 
-def _leaves(data_type: DataType) -> Iterator[DataType]:
-    match data_type:
-        case StructType():
-            for field in data_type:
-                yield from _leaves(field.dataType)
-        case ArrayType():
-            yield from _leaves(data_type.elementType)
-        case MapType():
-            yield from _leaves(data_type.valueType)
-        case _:
-            yield data_type
-
-
 def _envelope(row: StructType) -> StructType:
     source = StructType().add("table", StringType()).add("ts_ms", LongType())
     images = StructType().add(BEFORE, row).add(AFTER, row)

@@ -71,7 +71,8 @@ def events_of_other_shapes(messages: DataFrame, row: StructType, key: str) -> Da
     as_sent = StructType(texts).add(SOURCE_MS, StringType()).add(PAYLOAD, envelope)
 
     inner = f"_sent.{PAYLOAD}"
-    in_envelope = {n: f"coalesce({inner}.{AFTER}, {inner}.{BEFORE}).{n}" for n in map(quoted, integers)}
+    shown_image = f"coalesce({inner}.{AFTER}, {inner}.{BEFORE})"
+    in_envelope = {name: f"{shown_image}.{name}" for name in map(quoted, integers)}
     well_typed = [
         f"({name} IS NOT NULL OR if(shape = '{Shape.BARE}', _sent.{name}, {text}) IS NULL)"
         for name, text in (in_envelope | {SOURCE_MS: f"{inner}.source.ts_ms"}).items()

@@ -147,7 +147,7 @@ class ReplicationJob:
         return KeyedTable(self.spark, target["path"], target.get("keep_versions"))
 
     def create_target(self, replace: bool = False) -> None:
-        """Create the empty target. An earlier one gives way: in a connector, only with `replace`."""
+        """Create the empty target in place of an earlier one; a connector needs `replace`."""
         if self._schema_file.exists():
             raise SettingsError(["a new target needs a new checkpoint, or it would miss changes"])
         match target := self.open_target():

@@ -17,8 +17,9 @@ from rowrelay.functions.rows import quoted
 
 def write_bucketed(rows: DataFrame, path: str, columns: tuple[str, ...], buckets: int) -> None:
     """Write `rows` to a new folder. Each task writes a file for each bucket that it has rows of."""
+    writer = rows.write.bucketBy(buckets, *columns).sortBy(*columns)
     with _catalog_entry(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, *columns).sortBy(*columns).saveAsTable(name, "parquet", path=path)
+        writer.saveAsTable(name, "parquet", path=path)
 
 
 @lru_cache(maxsize=32)

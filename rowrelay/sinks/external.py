@@ -24,7 +24,9 @@ class ConnectorTarget(Target):
     options: Mapping[str, str]
     keys: Sequence[str]
 
-    def create(self, layout: Layout, table_options: Mapping[str, str], replace: bool = False) -> None:
+    def create(
+        self, layout: Layout, table_options: Mapping[str, str], replace: bool = False
+    ) -> None:
         """Create the table by saving no rows, with the connector's key and partition options.
 
         With `replace`, the store is asked to overwrite a table of that name. That is refused for a

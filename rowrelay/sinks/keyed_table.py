@@ -61,7 +61,7 @@ class Snapshot:
         return [part for part in self.parts if not part.buckets]
 
     def read(self, with_bucket: bool = False) -> DataFrame:
-        """The rows of this version; for a layout of fixed buckets, optionally with their `bucket`."""
+        """The rows of this version, optionally with their `bucket` among a fixed number."""
         rows = self._visible(self.winners())
         return rows.select("*", self.layout.bucket().alias("bucket")) if with_bucket else rows
 
@@ -117,7 +117,8 @@ class Snapshot:
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         reader = self.data.spark.read.schema(self._stored_schema())
-        return reader.parquet(*((self.data / p.folder).path for p in parts), recursiveFileLookup=True)
+        folders = [(self.data / part.folder).path for part in parts]
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _bucketed_base(self) -> DataFrame:
         path, schema = (self.data / self.base.folder).path, self._stored_schema()

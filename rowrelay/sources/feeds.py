@@ -123,8 +123,9 @@ class MergedFeed(Feed):
     def stream(self, checkpoint: str, start: Start = EARLIEST) -> DataFrame:
         if not isinstance(start, str):
             raise ValueError("starting offsets apply to a single topic")
-        feeds = self.feeds.items()
-        return self._merged(feed.stream(f"{checkpoint}/topics/{name}", start) for name, feed in feeds)
+        return self._merged(
+            feed.stream(f"{checkpoint}/topics/{name}", start) for name, feed in self.feeds.items()
+        )
 
     def _merged(self, topics: Iterable[DataFrame]) -> DataFrame:
         named = zip(self.feeds, topics)
@@ -161,15 +162,15 @@ class KafkaFeed(Feed):
     def opening(self, count: int) -> DataFrame:
         """The connector pushes no filter down, so the read itself is made to end early."""
         ranges, span = self.offset_ranges(), count + _SAMPLE_OFFSETS
-        filled = [r for partitions in ranges.values() for r in partitions.values() if r] or [range(0)]
+        filled = [r for partitions in ranges.values() for r in partitions.values() if r]
         while True:
-            limit = min(r.start for r in filled) + span
+            limit = min((r.start for r in filled), default=0) + span
             ends = {
-                topic: {number: max(r.start, min(r.stop, limit)) for number, r in partitions.items()}
+                topic: {number: _within(r, limit) for number, r in partitions.items()}
                 for topic, partitions in ranges.items()
             }
             messages = self._load(self.spark.read, endingOffsets=json.dumps(ends))
-            exhausted = limit >= max(r.stop for r in filled)
+            exhausted = all(r.stop <= limit for r in filled)
             if exhausted or messages.where(F.col(VALUE).isNotNull()).count() >= count:
                 return messages
             span *= _SAMPLE_GROWTH
@@ -184,14 +185,18 @@ class KafkaFeed(Feed):
         # an offset that the partition has yet to reach.
         (topic,), offsets = self.topics, self._fixed_start(checkpoint, start)
         partitions = self.offset_ranges()[topic].items()
-        seeks = {n: max(r.start, min(r.stop, offsets.get(n, r.start))) for n, r in partitions}
+        seeks = {n: _within(r, offsets.get(n, r.start)) for n, r in partitions}
         messages = self._load(self.spark.readStream, startingOffsets=json.dumps({topic: seeks}))
         return messages.where(at_or_after(offsets))
 
     def offset_ranges(self) -> dict[str, dict[int, range]]:
         """The retained offsets of each topic's partitions, asked of the connector's own client."""
         kafka = self.spark._jvm.org.apache.kafka
-        own = {k[6:]: str(value) for k, value in self.options.items() if k.startswith("kafka.")}
+        own = {
+            name.removeprefix("kafka."): str(value)
+            for name, value in self.options.items()
+            if name.startswith("kafka.")
+        }
         raw = kafka.common.serialization.ByteArrayDeserializer()
         consumer = kafka.clients.consumer.KafkaConsumer(own, raw, raw)
         try:
@@ -199,7 +204,8 @@ class KafkaFeed(Feed):
             for topic in self.topics:
                 numbers = [about.partition() for about in consumer.partitionsFor(topic)]
                 partitions = [kafka.common.TopicPartition(topic, number) for number in numbers]
-                starts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+                starts = consumer.beginningOffsets(partitions)
+                ends = consumer.endOffsets(partitions)
                 ranges[topic] = {p.partition(): range(starts[p], ends[p]) for p in partitions}
             return ranges
         finally:
@@ -218,3 +224,7 @@ class KafkaFeed(Feed):
             F.col("key").alias(MESSAGE_KEY),
             F.col("value").alias(VALUE),
         )
+
+
+def _within(retained: range, offset: int) -> int:
+    return max(retained.start, min(retained.stop, offset))

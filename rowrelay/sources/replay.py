@@ -175,7 +175,9 @@ class AnyOrderFeed(FolderFeed):
             inbox.deliver(number)
 
 
-def replay_by_offset(messages: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> ReplayFeed:
+def replay_by_offset(
+    messages: DataFrame, folder: str, batches: int = DEFAULT_BATCHES
+) -> ReplayFeed:
     """Replay in offset order, as a broker would deliver to a rate-limited reader."""
     feed = ReplayFeed(messages.sparkSession, folder, messages.schema)
     if not feed.additions:

@@ -56,11 +56,15 @@ def spread(messages: DataFrame) -> DataFrame:
     return messages.repartition(cores) if 2 * messages.rdd.getNumPartitions() <= cores else messages
 
 
-def buckets_for(rows: DataFrame) -> int:
-    """A bucket count for a table as large as the files behind `rows`; one per core at least."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind `rows`, estimated from some of them if there are many."""
     files = rows.inputFiles()
     measured = files[:: len(files) // _FILES_MEASURED + 1]
     sizes = [Location(rows.sparkSession, unquote(file)).size() for file in measured]
-    total = sum(sizes) * len(files) // max(1, len(sizes))
+    return sum(sizes) * len(files) // max(1, len(sizes))
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """A bucket count for a table as large as the files behind `rows`; one per core at least."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(MAX_BUCKETS, max(cores, 1 << (total // BYTES_PER_BUCKET).bit_length()))
+    return min(MAX_BUCKETS, max(cores, 1 << (input_bytes(rows) // BYTES_PER_BUCKET).bit_length()))

@@ -34,7 +34,8 @@ def handle_unseen(
     log = AppendLog(rows.sparkSession, path, masks(rows).schema, ["stretch"])
     if log.holds(token):
         return
-    rows, stretches = scratch.keep_measured(each_position_once(rows), F.collect_set(F.expr(_STRETCH)))
+    touched = F.collect_set(F.expr(_STRETCH))
+    rows, stretches = scratch.keep_measured(each_position_once(rows), touched)
     seen = log.read_partitions(stretches).groupBy(*word).agg(F.expr("bit_or(_mask) AS _mask"))
     marked = rows.withColumn("_word", F.expr(_WORD)).join(seen, word, "left")
     handle(marked.where(f"coalesce(_mask, 0) & {_BIT} = 0").select(*map(quoted, rows.columns)))

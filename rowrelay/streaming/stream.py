@@ -96,7 +96,8 @@ class Stream:
             handle(batch.with_rows(rows))
 
         if repeats is Repeats.ANY_BATCH:
-            handle_unseen(batch.rows, batch.token, f"{self.checkpoint}/seen", batch.scratch, pass_on)
+            seen = f"{self.checkpoint}/seen"
+            handle_unseen(batch.rows, batch.token, seen, batch.scratch, pass_on)
         else:
             pass_on(each_position_once(batch.rows) if repeats is Repeats.SAME_BATCH else batch.rows)
 

@@ -110,7 +110,8 @@ def test_a_restart_receives_only_new_files_however_many_there_were(spark, tmp_pa
 
 def test_seen_positions_are_kept_as_masks(spark, tmp_path):
     write_file(tmp_path / "topic" / "a.parquet", [message(n, {}) for n in range(-64, 129)])
-    delivered(FolderFeed(spark, f"{tmp_path}/topic"), tmp_path / "checkpoint", once_per_position=True)
+    feed = FolderFeed(spark, f"{tmp_path}/topic")
+    delivered(feed, tmp_path / "checkpoint", once_per_position=True)
     seen = spark.read.parquet(f"{tmp_path}/checkpoint/seen/data").select("_word", "_mask")
     assert rows(seen) == [(-1, -1), (0, -1), (1, -1), (2, 1)]
 
@@ -157,7 +158,8 @@ def test_kafka_is_asked_for_the_topic_from_the_chosen_start(kafka, tmp_path):
 def test_a_kafka_sample_reads_no_further_than_it_must(kafka):
     feed, requests = kafka
     feed.opening(3)
-    assert [r["endingOffsets"] for r in requests] == ['{"a": {"0": 1003, "1": 60, "2": 7000, "3": 9}}']
+    (request,) = requests
+    assert request["endingOffsets"] == '{"a": {"0": 1003, "1": 60, "2": 7000, "3": 9}}'
     feed.opening(4)
     ends = [json.loads(request["endingOffsets"])["a"]["0"] for request in requests[1:]]
     assert ends[:2] == [1004, 16_064] and ends[-1] == 10**9

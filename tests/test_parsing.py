@@ -46,7 +46,8 @@ def test_a_value_that_is_not_one_json_object_has_only_null_fields(spark):
     others = [None, b"null", b"[" + whole + b"]", b"{'N': 1}", b'{"N": 1, "S": NaN}']
     others += [b'{"N": 1, "S": "raw\nbreak"}', b'{"N": 1, "S": "\\x"}', b'{"S": "x", "N": 01}']
     others += [b'{"N": 1,, "S": "x"}', b'{"N": 1 "S": "x"}', b'{"N": 1, "ID": {"scale": tru}}']
-    others += [b'{"N": 1, "S": 01.5}', b'{"N": 1, 1.5: 2}', b'{"N": 1, "S": 1.}', b'{"N": 1, "S": 1e}']
+    others += [b'{"N": 1, "S": 01.5}', b'{"N": 1, 1.5: 2}']
+    others += [b'{"N": 1, "S": 1.}', b'{"N": 1, "S": 1e}']
     values = [*cut_off, *extended, *others]
     readable = {v: row for v, row in zip(values, parsed(spark, values)) if row != (None,) * 3}
     assert readable == {}

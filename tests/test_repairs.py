@@ -4,12 +4,13 @@ from rowrelay.plans import history, quality, recovery, topics
 from rowrelay.plans.inputs import ENVELOPES, KEY, REPLICA, WRAPPED
 from rowrelay.sinks.keyed_table import KeyedTable
 from tests.odd_tables import write_tables
-from tests.support import encoded, event, message, rows, wrapped
+from tests.support import event, message, rows, wrapped
 
 
 def test_undoing_deletes_only_the_customers_created_in_the_stretch(spark, tmp_path):
     edits = [wrapped(key, key, "edited", "u", ms=150) for key in (1, 2, 3, 4, 5)]
-    others = [wrapped(6, 6, "new", "c", ms=150), wrapped(7, 3, "logged", ms=50), wrapped(8, 4, ms=250)]
+    others = [wrapped(6, 6, "new", "c", ms=150), wrapped(7, 3, "logged", ms=50)]
+    others.append(wrapped(8, 4, "changed since", ms=250))
     replica = [
         (key, None, None, "stored", None, None, "r", "CUSTOMERS", ms, "false")
         for key, ms in ((2, 10), (3, 10), (5, None))
@@ -36,7 +37,7 @@ def test_a_delete_without_a_message_key_is_never_compacted_away(spark, tmp_path)
 
 
 def test_recovery_moves_a_renumbered_row_and_validates_again(spark, tmp_path):
-    renumbering = {"op": "u", "before": {"ID": encoded(1)}, "after": {"ID": encoded(2), "EMAIL": "b"}}
+    renumbering = {"op": "u", "before": event(1, "a"), "after": event(2, "b")}
     messages = [
         wrapped(0, 1, "a"),
         message(1, {"payload": renumbering}),
@@ -56,7 +57,8 @@ def test_inferred_images_are_returned_as_they_were_sent(spark, tmp_path):
         {"CREATED_AT": 1.5, "PHONE": [1, 2], "EMAIL": {"b": 1, "a": 2}},
         {"CREATED_AT": 1_740_960_000_123_456, "PHONE": ["x"]},
     ]
-    write_tables(tmp_path, {ENVELOPES: [message(n, {"payload": {"after": i}}) for n, i in enumerate(images)]})
+    envelopes = [message(n, {"payload": {"after": image}}) for n, image in enumerate(images)]
+    write_tables(tmp_path, {ENVELOPES: envelopes})
     shown = topics.inspect_inferred_after_images(spark, str(tmp_path))
     assert rows(shown.select("CREATED_AT", "PHONE", "EMAIL")) == [
         ("1.5", "[1,2]", '{"b":1,"a":2}'),

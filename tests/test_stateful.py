@@ -83,7 +83,8 @@ def test_the_table_gains_a_column_for_every_new_member(spark):
     table = work.empty_table(changes.rows.select(KEY).schema)
     merging.replicate_widening(changes, Replicator(table, work.batch_log()))
     assert table.read().columns == [KEY, *(f"added_{name}" for name in ("TIER", "AGE", *many))]
-    assert rows(table.read()) == [(1, "1", *[None] * 1001), (2, None, "[3]", *map(str, range(1000)))]
+    older, newer = rows(table.read())
+    assert (older, newer) == ((1, "1", *[None] * 1001), (2, None, "[3]", *map(str, range(1000))))
     values = merging.added_values(table.read().select(KEY, "added_TIER", "added_AGE"), [KEY])
     assert rows(values) == [(1, "TIER", "1"), (2, "AGE", "[3]")]
 
