@@ -41,6 +41,15 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def with_facts(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join whole texts to a much narrower table of facts about them, by `IDENTITY`.
+
+    The facts are hashed and the texts stream past them unsorted. Facts grow with the corpus, so
+    they are not broadcast even where they would fit, and the plan is the same at every size.
+    """
+    return texts.join(facts.hint("shuffle_hash"), IDENTITY, how)
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 

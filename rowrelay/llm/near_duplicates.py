@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm import sharing
-from rowrelay.llm.documents import IDENTITY, identity, packed, unpacked, whole_text
+from rowrelay.llm.documents import IDENTITY, identity, packed, unpacked, whole_text, with_facts
 from rowrelay.llm.minhash import SIGNATURE, Similarity
 from rowrelay.llm.workers import prepare_workers, tuples
 from rowrelay.operators.graph import connected_components
@@ -49,7 +49,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     followers = _grouped(docs, similarity).where("doc != head.doc OR variant != head.variant")
     followers = Scratch(docs.sparkSession).keep(followers.select(*IDENTITY))
     release_shuffles(docs.sparkSession)
-    heads = packed(docs, *identity()).join(followers, IDENTITY, "left_anti")
+    heads = with_facts(packed(docs, *identity()), followers, "left_anti")
     return unpacked(heads.dropDuplicates(IDENTITY))
 
 
@@ -69,8 +69,9 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         originals = signed.join(copies.selectExpr("a AS node"), "node", "left_anti")
         members = scratch.keep(_neighbourhoods(originals, signed))
         release_shuffles(spark)
-        components = _verified_components(members, copies, texts, similarity, scratch)
-    release_shuffles(spark)
+        candidates = scratch.keep(with_facts(texts.drop("doc_id"), members, "left_semi"))
+        release_shuffles(spark)
+        components = _verified_components(members, copies, candidates, similarity, scratch)
 
     own = F.struct(*IDENTITY, "doc_id")
     heads = components.join(signed, "node").groupBy("component").agg(F.min(own).alias("head"))
