@@ -29,7 +29,7 @@ def similarity_sketch(elements: np.ndarray, size: int) -> np.ndarray:
     their sets' Jaccard similarity, with Chernoff bounds as for independent MinHashes, but a sketch
     costs O(size log size + elements), as the rounds stop once every bin is filled.
     """
-    sketch = np.full(size, _EMPTY)
+    sketch = np.full(size, _EMPTY, np.uint64)
     at_once = math.ceil(size * (math.log(size) + 1) / len(elements))
     for first in range(0, 2 * size, at_once):
         rounds = np.arange(first, min(first + at_once, 2 * size), dtype=np.uint64)[:, None]
