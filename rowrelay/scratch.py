@@ -32,8 +32,10 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of finished steps now, before the next step adds its own.
 
-    Spark's cleaner acts on garbage collections, which it otherwise asks for twice an hour.
+    Spark's cleaner acts on garbage collections, which it otherwise asks for twice an hour. Its
+    listeners hold on to the last query, so a trivial one takes that place first.
     """
+    spark.range(0).collect()
     spark._jvm.System.gc()
 
 
