@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from rowrelay.llm import sharing
 from rowrelay.llm.arrays import GOLDEN, flat_bytes, offsets_of, ranges, runs
-from rowrelay.llm.documents import IDENTITY, WORD, identity, let, packed, unpacked, whole_text
+from rowrelay.llm.documents import (
+    IDENTITY,
+    WORD,
+    identity,
+    let,
+    packed,
+    unpacked,
+    whole_text,
+    with_facts,
+)
 from rowrelay.llm.suffix_array import suffix_arrays
 from rowrelay.llm.workers import prepare_workers, slices, tuples
 from rowrelay.operators.skew import salted_join
@@ -98,7 +107,7 @@ def _with_removed(docs: DataFrame, length: int) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
         spans = Scratch(spark).keep(covered.groupBy(*IDENTITY).agg(in_order.alias("removed")))
     release_shuffles(spark)
-    marked = packed(docs, *identity()).join(spans, IDENTITY, "left")
+    marked = with_facts(packed(docs, *identity()), spans, "left")
     return marked.select("row", F.coalesce("removed", F.array()).alias("removed"))
 
 
@@ -143,7 +152,7 @@ def _judge(passages: DataFrame, texts: DataFrame, length: int, scratch: Scratch)
         ),
     )
     return (
-        texts.join(routes, IDENTITY)
+        with_facts(texts, routes)
         .select(*IDENTITY, F.inline(filled))
         .repartition("home", "part")
         .sortWithinPartitions("array_bytes", "home", "part", *IDENTITY, "start")
