@@ -60,6 +60,14 @@ def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def interleaved(*shares: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """One array from pairs of (places, values) that together fill each place once."""
+    places = np.concatenate([own for own, _ in shares])
+    source = np.empty(len(places), np.int64)
+    source[places] = np.arange(len(places))
+    return pa.concat_arrays([values for _, values in shares]).take(source)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the bytes of strings or binary values; a null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

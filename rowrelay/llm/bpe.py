@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from rowrelay.sources.tables import spread
 OUTPUTS = {"ids": "array<int>", "offsets": "array<int>", "decoded": "binary"}
 
 _CACHE_BYTES = 128 << 10
+_LONG_PIECE = 64
 _NO_MERGE = (1 << 31) - 1
 
 
@@ -108,15 +110,19 @@ class BytePairCodec:
             raise ValueError("an id is null or not in the vocabulary")
         return list_offsets, *arrays.flat_bytes(tokens)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        alone = [p in self._ranks or len(p) > PieceCache.LONGEST_PIECE for p in pieces]
-        together = iter(self._merge_together([p for p, odd in zip(pieces, alone) if not odd]))
-        return [self._merge_one(p) if odd else next(together) for p, odd in zip(pieces, alone)]
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_token = pc.is_in(pieces, self._tokens).to_numpy(zero_copy_only=False)
+        apart = is_token | (pc.binary_length(pieces).to_numpy() > _LONG_PIECE)
+        singly = map(self._merge_one, arrays.to_list(pieces.filter(apart)))
+        return arrays.interleaved(
+            (np.flatnonzero(apart), pa.array(singly, pa.large_binary())),
+            (np.flatnonzero(~apart), self._merge_together(pieces.filter(~apart))),
+        )
 
-    def _merge_together(self, pieces: list[bytes]) -> list[bytes]:
+    def _merge_together(self, pieces: pa.Array) -> pa.Array:
         """In each round, every piece merges its leftmost pair of least rank."""
-        offsets = arrays.offsets_of([len(piece) for piece in pieces])
-        ids = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        offsets, data = arrays.flat_bytes(pieces)
+        ids = self._byte_ids[data]
         piece_of = np.arange(len(pieces)).repeat(np.diff(offsets))
         alive, active = np.ones(len(ids), bool), np.arange(len(ids))
         while len(active):

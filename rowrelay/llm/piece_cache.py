@@ -4,40 +4,52 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from rowrelay.llm.arrays import binary_array, flat_bytes, to_list
+from rowrelay.llm.arrays import binary_array, flat_bytes, interleaved
 
+_ENTRY = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 
-def packed_ids(offsets: np.ndarray, ids: np.ndarray) -> list[bytes]:
+
+def packed_ids(offsets: np.ndarray, ids: np.ndarray) -> pa.LargeBinaryArray:
     """The ids between consecutive offsets as 32-bit integers, the form that the cache holds."""
-    return to_list(binary_array(4 * offsets, ids.astype(np.int32)))
+    return binary_array(4 * offsets, ids.astype(np.int32))
 
 
 class PieceCache:
-    """Remembers what `encode`, from a list of pieces to their `packed_ids`, has returned.
+    """Remembers what `encode`, from binary pieces to their `packed_ids`, has returned.
 
-    Frequent pieces turn up early, so a full cache forgets its newer half. That needs no
-    bookkeeping on a hit, and leaves room for text whose vocabulary drifts.
+    Entries are Arrow arrays of `max_bytes` in all, and are streamed past a hash table of each
+    batch's few distinct pieces. Frequent pieces turn up early, so a full cache forgets its newer
+    half. That needs no bookkeeping on a hit, and leaves room for a vocabulary that drifts.
     """
 
-    LONGEST_PIECE = 64
-
-    def __init__(self, encode: Callable[[list], list[bytes]], capacity: int = 600_000):
-        self._encode, self._capacity = encode, capacity
-        self._known: dict[bytes | str, bytes] = {}
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 80 << 20):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._batches: list[pa.RecordBatch] = []
 
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and the ids of all `pieces`."""
         coded = pieces.dictionary_encode()
-        distinct = to_list(coded.dictionary)
-        encoded = list(map(self._known.get, distinct))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(missing, self._encode([distinct[number] for number in missing])):
-            encoded[number] = ids
-            if len(distinct[number]) <= self.LONGEST_PIECE:
-                self._known[distinct[number]] = ids
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity // 2):
-                self._known.popitem()
-        offsets, data = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        distinct = coded.dictionary.cast(pa.large_binary())
+        known = pa.Table.from_batches(self._batches, _ENTRY)
+        places = pc.index_in(known["piece"], distinct)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new_pieces = distinct.take(missing)
+        new_ids = self._encode(new_pieces)
+        self._remember(pa.record_batch([new_pieces, new_ids], _ENTRY))
+
+        known_ids = known["ids"].filter(places.is_valid()).combine_chunks()
+        encoded = interleaved((found, known_ids), (missing, new_ids))
+        offsets, data = flat_bytes(encoded.take(coded.indices))
         return offsets // 4, data.view(np.int32)
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        # Small additions are joined up, as every batch costs each later lookup a call.
+        if self._batches and self._batches[-1].nbytes < self._max_bytes // 256:
+            entries = pa.concat_batches([self._batches.pop(), entries])
+        self._batches.append(entries)
+        sizes = np.cumsum([batch.nbytes for batch in self._batches])
+        if sizes[-1] > self._max_bytes:
+            del self._batches[sizes.searchsorted(self._max_bytes // 2, "right") :]

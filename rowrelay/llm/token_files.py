@@ -14,7 +14,7 @@ the index, so a lost executor leaves at worst a file that nobody reads.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import batched, chain
 from pathlib import Path
@@ -38,6 +38,7 @@ from rowrelay.scratch import Scratch
 MAGIC = b"TOKDAC01"
 
 _LOOKUP_BITS = 20
+_DIVIDER = "^"
 
 
 def write_tokens(
@@ -161,17 +162,30 @@ class _Encoder:
             word_offsets, words = arrays.flat_words(texts)
             id_offsets, ids = self._cache.ids(words)
             return id_offsets[word_offsets], ids
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        lists = [np.array(encode(text).ids, np.int32) for text in arrays.to_list(texts)]
+        return self._encode_each(arrays.to_list(texts))
+
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        # One text a call keeps the library to this task's core.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lists = [np.array(encode([text])[0].ids, np.int32) for text in texts]
         return arrays.offsets_of([len(ids) for ids in lists]), np.concatenate(lists)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for some in batched(words, 256):
-            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-            encoded += packed_ids(offsets, np.array(tokens.ids))
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words in one call, and cut the ids at a divider put after each.
+
+        If a word gives the divider's token too, the count shows it, and they are encoded singly.
+        """
+        _, divider = self._encode_each([_DIVIDER])
+        encoded = [pa.array([], pa.large_binary())]
+        for some in batched(arrays.to_list(words.cast(pa.large_string())), 256):
+            _, ids = self._encode_each([f" {_DIVIDER} ".join([*some, ""])])
+            cuts = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else []
+            if len(cuts) == len(some):
+                offsets = np.append(0, cuts - np.arange(len(cuts)))
+                encoded.append(packed_ids(offsets, np.delete(ids, cuts)))
+            else:
+                encoded.append(packed_ids(*self._encode_each(some)))
+        return pa.concat_arrays(encoded)
 
 
 @lru_cache(maxsize=1)

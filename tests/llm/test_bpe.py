@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from rowrelay.llm.arrays import flat_bytes
 from rowrelay.llm.bpe import BytePairCodec, decode_ids, encode_texts
 from rowrelay.llm.jobs import BYTE_RANKS_FILE, tokenizer_file
-from rowrelay.llm.piece_cache import PieceCache
+from rowrelay.llm.piece_cache import PieceCache, packed_ids
 from rowrelay.llm.pretokenizer import piece_offsets
 from tests.llm.brute_force import SPLIT_PATTERN, tiktoken_encoding
 from tests.llm.support import ODD_TEXTS, clashes_survive, documents, prose
@@ -67,8 +67,13 @@ def test_null_ids_decode_to_nothing_and_unknown_ones_fail(spark, codec):
 
 def test_a_full_cache_keeps_its_oldest_pieces():
     asked = []
-    cache = PieceCache(lambda pieces: asked.extend(pieces) or [bytes(4)] * len(pieces), capacity=4)
-    for pieces in ("abab", "cde", "aeb"):
-        offsets, _ = cache.ids(pa.array(list(pieces)))
-        assert offsets.tolist() == list(range(len(pieces) + 1))
-    assert "".join(asked) == "abcdee"
+
+    def encode(pieces: pa.Array) -> pa.Array:
+        asked.extend(pieces.to_pylist())
+        return packed_ids(*flat_bytes(pieces))
+
+    cache = PieceCache(encode, max_bytes=100)
+    for pieces in ("abab", "cde", "aeb", "", "e"):
+        offsets, ids = cache.ids(pa.array(list(pieces), pa.string()))
+        assert (offsets.tolist(), ids.tolist()) == ([*range(len(pieces) + 1)], [*pieces.encode()])
+    assert b"".join(asked) == b"abcdee"

@@ -36,7 +36,7 @@ def test_small_values_take_few_bits_beside_large_ones():
 @pytest.mark.parametrize(("name", "wordwise"), [(WORD_TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, wordwise):
     chooser, folder = random.Random(0), f"{tmp_path}/token files"
-    texts = [*ODD_TEXTS, "a ́b", prose(0, 50_000), *(prose(n, 30, "fr") for n in range(80))]
+    texts = [*ODD_TEXTS, "a ́b ^", prose(0, 50_000), *(prose(n, 30, "fr") for n in range(80))]
     docs = sorted(zip(chooser.sample(range(-(10**17), 10**17), len(texts)), texts))
     docs += [docs[-1], (None, "comes last")]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
