@@ -15,13 +15,14 @@ equal windows always share a group:
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rowrelay.llm import sharing
 from rowrelay.llm.arrays import GOLDEN, flat_bytes, offsets_of, ranges, runs
@@ -51,7 +52,9 @@ BATCH_BYTES = 2 << 20
 
 _CACHE_BYTES = 64 << 10
 _ANCHORS = "anchor long, doc long, variant int, start int, end int"
-_VERDICTS = "doc long, variant int, start int, end int, undecided binary"
+_VERDICT = pa.struct(
+    dict(doc="int64", variant="int32", start="int32", end="int32", undecided="binary")
+)
 
 
 def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -157,7 +160,7 @@ def _judge(passages: DataFrame, texts: DataFrame, length: int, scratch: Scratch)
         .repartition("home", "part")
         .sortWithinPartitions("array_bytes", "home", "part", *IDENTITY, "start")
         .select(*_Passage._fields)
-        .mapInArrow(partial(_verdicts, length), _VERDICTS)
+        .mapInArrow(partial(_verdicts, length), from_arrow_type(_VERDICT))
     )
 
 
@@ -186,9 +189,10 @@ def _merge_touching(spans: DataFrame, keys: list[str]) -> DataFrame:
     """Unite each key's runs [start, end) that touch or overlap. None lies inside another."""
     along = Window.partitionBy(*keys).orderBy("start")
     opening = F.when(F.lag("end", 1, -1).over(along) < F.col("start"), F.col("start"))
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
     return (
         spans.withColumn("opening", opening)
-        .withColumn("opening", F.max("opening").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("opening", F.max("opening").over(so_far))
         .groupBy(*keys, F.col("opening").alias("start"))
         .agg(F.max("end").alias("end"))
     )
@@ -286,20 +290,31 @@ class _Passage(NamedTuple):
 
 
 def _verdicts(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge the groups of a partition. They come by size, so those built together finish together."""
+    for rows in batched(_judge_partition(length, batches), 10_000):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _VERDICT))
+
+
+def _judge_partition(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The groups come by size, so that those built together finish together."""
     passages = (_Passage(*row) for row, _ in groupby(tuples(batches)))
     groups, size = [], 0
     for _, group in groupby(passages, key=lambda passage: (passage.home, passage.part)):
-        groups.append(list(group))
-        size += sum(len(passage.data) for passage in groups[-1])
+        # A passage that has an earlier twin is a repeat in whole, and adds nothing to the array.
+        distinct = {}
+        for passage in group:
+            if distinct.setdefault(passage.data, passage) is not passage:
+                end = passage.start + len(passage.data) - length + 1
+                yield passage.doc, passage.variant, passage.start, end, None
+        groups.append(list(distinct.values()))
+        size += sum(map(len, distinct))
         if size >= BATCH_BYTES:
-            yield _judge_groups(groups, length)
+            yield from _judge_groups(groups, length)
             groups, size = [], 0
     if groups:
-        yield _judge_groups(groups, length)
+        yield from _judge_groups(groups, length)
 
 
-def _judge_groups(groups: list[list[_Passage]], length: int) -> pa.RecordBatch:
+def _judge_groups(groups: list[list[_Passage]], length: int) -> Iterator[tuple]:
     passages = [passage for group in groups for passage in group]
     joined = b"".join(passage.data for passage in passages)
     offsets = offsets_of([len(passage.data) for passage in passages])
@@ -310,17 +325,12 @@ def _judge_groups(groups: list[list[_Passage]], length: int) -> pa.RecordBatch:
 
     starts, counts = runs(is_window.view(np.int8) + is_first)
     owners = offsets.searchsorted(starts, "right") - 1
-    rows = []
     for at, count, owner in zip(starts.tolist(), counts.tolist(), owners.tolist()):
         passage = passages[owner]
         if is_window[at] and (passage.dealt or not is_first[at]):
             start = passage.start + at - int(offsets[owner])
             undecided = joined[at : at + count + length - 1] if is_first[at] else None
-            rows.append((passage.doc, passage.variant, start, start + count, undecided))
-    types = {"doc": pa.int64(), **dict.fromkeys(["variant", "start", "end"], pa.int32())}
-    return pa.RecordBatch.from_struct_array(
-        pa.array(rows, pa.struct({**types, "undecided": pa.binary()}))
-    )
+            yield passage.doc, passage.variant, start, start + count, undecided
 
 
 def _first_windows(
