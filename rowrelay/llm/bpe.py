@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm import arrays
-from rowrelay.llm.documents import packed, unpacked, whole_text
+from rowrelay.llm.documents import packed, spread, unpacked, whole_text
 from rowrelay.llm.piece_cache import PieceCache, packed_ids
 from rowrelay.llm.pretokenizer import piece_offsets
 from rowrelay.llm.workers import prepare_workers, slices
-from rowrelay.sources.tables import spread
 
 OUTPUTS = {"ids": "array<int>", "offsets": "array<int>", "decoded": "binary"}
 

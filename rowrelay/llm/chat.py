@@ -44,7 +44,8 @@ class ChatTemplate:
             raise ValueError("markers have two characters at least, and neither starts the other")
         if set("".join(markers)) & set("\\\n") or "n" in (marker[1] for marker in markers):
             raise ValueError("markers hold no backslash or line break, and no n in second place")
-        if {marker[0] for marker in markers} & set(markers[0][1:] + markers[1][1:] + self.separator):
+        rest = self.turn_start[1:] + self.turn_end[1:] + self.separator
+        if any(marker[0] in rest for marker in markers):
             raise ValueError("a marker's first character occurs nowhere else in the template")
 
     def allows(self, state: Column, role: Column) -> Column:
@@ -84,7 +85,8 @@ class ChatTemplate:
 
         def turn(block: Column) -> Column:
             lines = F.split(F.substring_index(block, self.turn_end, 1), "\n", 2)
-            return F.struct(self.unescape(lines[0]).alias("role"), self.unescape(lines[1]).alias("text"))
+            role, text = self.unescape(lines[0]), self.unescape(lines[1])
+            return F.struct(role.alias("role"), text.alias("text"))
 
         blocks = F.split(formatted, re.escape(self.turn_start))
         return F.transform(F.filter(blocks, lambda _, i: i > 0), turn)

@@ -1,4 +1,4 @@
-"""What the operators agree on about a table of documents: `doc_id`, `text` and any other columns."""
+"""What the operators agree on about a table of `doc_id`, `text` and any other columns."""
 
 import json
 from collections.abc import Callable, Sequence
@@ -7,11 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowrelay.sources.tables import input_bytes
+
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 IDENTITY = ["doc", "variant"]
 # The bound on the first ids of ranges, which travel in the query plan.
 MAX_RANGES = 100_000
+# Spark cuts no file into splits smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def whole_text() -> Column:
@@ -29,6 +33,13 @@ def identity() -> list[Column]:
     return [sortable_id().alias("doc"), F.hash(whole_text()).alias("variant")]
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal out files too small to be split for every core. Larger inputs are left as they are."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    is_small = len(docs.inputFiles()) < cores and 0 < input_bytes(docs) < cores * _LEAST_SPLIT_BYTES
+    return docs.repartition(cores) if is_small else docs
+
+
 def packed(docs: DataFrame, *columns: Column) -> DataFrame:
     """Each row as one struct, `row`, beside `columns`, so that no working name can clash."""
     return docs.select(F.struct("*").alias("row"), *columns)
@@ -82,12 +93,15 @@ class IdRanges:
     @classmethod
     def of(cls, docs: DataFrame) -> "IdRanges":
         """A range for each input split or core. Only the id column is read."""
-        splits = docs.select("doc_id").rdd.getNumPartitions()
-        count = min(MAX_RANGES, max(splits, docs.sparkSession.sparkContext.defaultParallelism))
+        ids = docs.select(sortable_id().alias("doc"), F.spark_partition_id().alias("split"))
+        least, last_split = ids.agg(F.min("doc"), F.max("split")).first()
+        if least is None:
+            return cls([LAST_ID])
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        count = min(MAX_RANGES, max(last_split + 1, cores))
         shares = F.from_json(F.lit(json.dumps([n / count for n in range(count)])), "array<double>")
-        quantiles = F.percentile_approx(sortable_id(), shares, max(1000, 4 * count))
-        least, firsts = docs.agg(F.min(sortable_id()), quantiles).first()
-        return cls(sorted({least, *firsts}) if firsts else [LAST_ID])
+        (firsts,) = ids.agg(F.percentile_approx("doc", shares, max(1000, 4 * count))).first()
+        return cls(sorted({least, *firsts}))
 
     def __len__(self) -> int:
         return len(self.firsts)

@@ -56,7 +56,7 @@ def is_held_out() -> Column:
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their three-word shingles, and keep each group's first."""
+    """Group the documents that share 85% of their three-word shingles; the first is kept."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.85))
 

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm import arrays
-from rowrelay.llm.documents import packed, unpacked, whole_text
+from rowrelay.llm.documents import packed, spread, unpacked, whole_text
 from rowrelay.llm.workers import prepare_workers, slices
 from rowrelay.scratch import Scratch
-from rowrelay.sources.tables import spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512

@@ -9,6 +9,8 @@ These are column expressions of built-in functions, so they work row by row on a
 no shuffle. Their cost is O(n log n) in the number of lines. A null text is the empty text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,14 +85,15 @@ def _parent(level: str, children: Column) -> Column:
     return _hash(level, F.array_join(children["hash"], ""))
 
 
-def _cut(items: Column, opens) -> Column:
+def _cut(items: Column, opens: Callable[[Column], Column]) -> Column:
     """Cut an array before each index for which `opens` holds."""
+
+    def part(start: Column, following: Column) -> Column:
+        return F.slice(items, start + 1, F.coalesce(following, F.size(items)) - start)
+
     return let(
         F.filter(indices(F.size(items)), opens),
-        lambda starts: F.transform(
-            starts,
-            lambda at, i: F.slice(items, at + 1, F.coalesce(F.get(starts, i + 1), F.size(items)) - at),
-        ),
+        lambda starts: F.transform(starts, lambda at, i: part(at, F.get(starts, i + 1))),
     )
 
 
@@ -105,8 +108,10 @@ def _unmatched(nodes: Column, others: Column) -> Column:
         return F.slice(equals["at"], 2 * cancelled + 1, F.size(equals))
 
     def places(ordered: Column) -> Column:
-        equals = _cut(ordered, lambda i: ~ordered[i]["hash"].eqNullSafe(F.get(ordered, i - 1)["hash"]))
-        return F.sort_array(F.flatten(F.transform(equals, left_over)))
+        def opens(at: Column) -> Column:
+            return ~ordered[at]["hash"].eqNullSafe(F.get(ordered, at - 1)["hash"])
+
+        return F.sort_array(F.flatten(F.transform(_cut(ordered, opens), left_over)))
 
     def remaining(own: Column) -> Column:
         both = F.concat(F.transform(own, entry), F.transform(others, lambda n: entry(n, F.lit(-1))))

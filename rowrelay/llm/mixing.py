@@ -114,7 +114,7 @@ def mix_sources(
 def leaf_quotas(
     leaves: DataFrame, levels: Sequence[Level], budget: int, max_epochs: float
 ) -> DataFrame:
-    """Add to each leaf's `path` and `tokens` its `quota`. They sum to the budget if it can be met."""
+    """Add to each leaf's `path` and `tokens` its `quota`, so as to meet the budget if possible."""
     weights = [level.weight_of(F.col("path")[depth]) for depth, level in enumerate(levels)]
     supply = F.when(F.array_min(F.array(*weights)) > 0, F.floor(F.col("tokens") * max_epochs))
     sums = F.sum(supply.otherwise(0)).alias("supply"), F.sum("tokens").alias("tokens")

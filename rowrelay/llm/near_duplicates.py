@@ -16,15 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm import sharing
-from rowrelay.llm.documents import IDENTITY, identity, packed, unpacked, whole_text, with_facts
+from rowrelay.llm.documents import (
+    IDENTITY,
+    identity,
+    packed,
+    spread,
+    unpacked,
+    whole_text,
+    with_facts,
+)
 from rowrelay.llm.minhash import SIGNATURE, Similarity
 from rowrelay.llm.workers import prepare_workers, tuples
 from rowrelay.operators.graph import connected_components
-from rowrelay.operators.skew import salted_join
+from rowrelay.operators.skew import HotKeys, salted_join
 from rowrelay.scratch import Scratch, release_shuffles
-from rowrelay.sources.tables import spread
 
-# The shingles in a block. Each document counts for some more, which bounds their number too.
+# The shingles in a block. Each document counts for some more, which bounds their number too, but
+# a very long one for no more than a quarter of a block.
 BLOCK_SHINGLES, DOCUMENT_SHINGLES = 250_000, 250
 
 
@@ -83,7 +91,8 @@ def _equal_sets(signed: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     """An edge from each node `a` to the first node `b` with the same set, if that is another."""
     sets = signed.where("n_shingles > 0").selectExpr("digest", "node AS a")
     firsts = sets.groupBy("digest").agg(F.expr("min(a) AS b"), F.expr("count(*) AS copies"))
-    joined = salted_join(sets, scratch.keep(firsts.where("copies > 1")), ["digest"], row_count=count)
+    copied = scratch.keep(firsts.where("copies > 1"))
+    joined = salted_join(sets, copied, ["digest"], row_count=count)
     return joined.where("a != b").select("a", "b")
 
 
@@ -92,12 +101,16 @@ def _neighbourhoods(originals: DataFrame, signed: DataFrame) -> DataFrame:
         return rows.selectExpr("explode(bands) AS band", "node", "node AS pivot")
 
     members = sharing.with_shared_key(originals, bands, key="band", label="pivot").distinct()
-    weight = f"n_shingles + {DOCUMENT_SHINGLES} AS weight"
+    weight = f"least(n_shingles + {DOCUMENT_SHINGLES}, {BLOCK_SHINGLES // 4}) AS weight"
     return members.join(signed.selectExpr("node", *IDENTITY, weight), "node")
 
 
 def _verified_components(
-    members: DataFrame, copies: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+    members: DataFrame,
+    copies: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    scratch: Scratch,
 ) -> DataFrame:
     """The `component` of each `node` that is linked with another."""
 
@@ -112,7 +125,8 @@ def _verified_components(
         )
 
     sizes, most_blocks = scratch.keep_measured(_blocks(members, "blocks"), F.max("blocks"))
-    members = salted_join(members, sizes, ["pivot"])
+    hubs = HotKeys.of(members, ["pivot"])
+    members = hubs.join(members, sizes, ["pivot"])
     own_block = "pmod(xxhash64(node), blocks)"
     tile = f"explode(if(node = pivot, sequence(0L, blocks - 1), array({own_block}))) AS tile"
     edges = edges_within(members.selectExpr("*", "node AS component", tile))
@@ -127,7 +141,7 @@ def _verified_components(
     )
     counts = crowded.groupBy("pivot", "component").count()
     cores = counts.groupBy("pivot").agg(F.expr("max_by(component, (count, component)) AS core"))
-    strays = salted_join(crowded, scratch.keep(cores), ["pivot"]).where("component != core")
+    strays = hubs.join(crowded, scratch.keep(cores), ["pivot"]).where("component != core")
     strays, stray_count = scratch.keep_counted(strays.drop("core"))
     if not stray_count:
         return components
@@ -138,8 +152,9 @@ def _verified_components(
     row = "pmod(xxhash64(node, 1), stray_blocks) * blocks"
     across = f"explode(sequence({row}, {row} + blocks - 1)) AS tile"
     down = f"explode(sequence({own_block}, stray_blocks * blocks - 1, blocks)) AS tile"
-    tiles = salted_join(strays, stray_sizes, ["pivot"], row_count=stray_count).selectExpr("*", across)
-    tiles = tiles.unionByName(salted_join(crowded, stray_sizes, ["pivot"]).selectExpr("*", down))
+    strays = salted_join(strays, stray_sizes, ["pivot"], row_count=stray_count)
+    crowded = hubs.join(crowded, stray_sizes, ["pivot"])
+    tiles = strays.selectExpr("*", across).unionByName(crowded.selectExpr("*", down))
     more, found = scratch.keep_counted(edges_within(tiles))
     if not found:
         return components

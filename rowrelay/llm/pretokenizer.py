@@ -58,12 +58,11 @@ class _Automaton:
 
         functions = [tuple(state for state, _ in row) for row in steps]
         for first in functions:
-            composed = (tuple(then[state] for state in first) for then in functions[: len(steps)])
+            composed = (tuple(step[state] for state in first) for step in functions[: len(steps)])
             functions.extend(f for f in dict.fromkeys(composed) if f not in functions)
         number = {function: n for n, function in enumerate(functions)}
-        self.then = np.array(
-            [[number[tuple(g[state] for state in f)] for g in functions] for f in functions], np.int16
-        )
+        then = [[number[tuple(g[state] for state in f)] for g in functions] for f in functions]
+        self.then = np.array(then, np.int16)
         self.is_constant = np.array([len(set(function)) == 1 for function in functions])
         self.result = np.array([function[0] for function in functions], np.int16)
 

@@ -6,13 +6,21 @@ Everything here is built-in Spark expressions, and no text is shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowrelay.llm.documents import WORD, indices, let, long_array, packed, unpacked, whole_text
-from rowrelay.sources.tables import spread
+from rowrelay.llm.documents import (
+    WORD,
+    indices,
+    let,
+    long_array,
+    packed,
+    spread,
+    unpacked,
+    whole_text,
+)
 
 # Runs of letters and digits, and runs of anything else but white space. Case is a signal, and kept.
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
@@ -77,13 +85,14 @@ def judge_quality(
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
         "n_repeat_words": let(words, _repeated_words),
     }
-    measured = packed(spread(docs), F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"))
-    measured = measured.select(
+    split = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+    measured = packed(spread(docs), split.alias("words")).select(
         "row",
         *(count.cast("long").alias(name) for name, count in counts.items()),
         let(_tokens(text), lambda tokens: _mean_ratio(tokens, log_ratios)).alias("log_ratio"),
     )
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    repetitive = f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    failed = F.expr(f"n_words < {MIN_WORDS} OR {repetitive}")
     return unpacked(
         measured,
         **{name: F.col(name) for name in counts},
@@ -106,11 +115,11 @@ def _buckets(tokens: Column, at: Column, buckets: int) -> list[Column]:
 
 def _mean_ratio(tokens: Column, log_ratios: Sequence[int]) -> Column:
     def total(table: Column) -> Column:
-        return F.aggregate(
-            indices(F.size(tokens)),
-            F.lit(0).cast("long"),
-            lambda so_far, at: sum((table[b] for b in _buckets(tokens, at, len(log_ratios))), so_far),
-        )
+        def add(so_far: Column, at: Column) -> Column:
+            unigram, bigram = _buckets(tokens, at, len(log_ratios))
+            return so_far + table[unigram] + table[bigram]
+
+        return F.aggregate(indices(F.size(tokens)), F.lit(0).cast("long"), add)
 
     return let(long_array(log_ratios), total) / (2.0 * _UNIT * F.greatest(F.size(tokens), F.lit(1)))
 
@@ -136,12 +145,12 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(repeated["at"]), covered)
 
 
-def _recurring(entries: Column, key) -> Column:
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose `key`, the leading part of their order, another entry has too."""
-    return let(
-        F.sort_array(entries),
-        lambda ordered: F.filter(
-            ordered,
-            lambda entry, i: key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
-        ),
-    )
+
+    def like_a_neighbour(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda entry, i: key(entry).isin([key(F.get(ordered, i + d)) for d in (-1, 1)])
+        )
+
+    return let(F.sort_array(entries), like_a_neighbour)

@@ -32,6 +32,7 @@ from rowrelay.llm.documents import (
     identity,
     let,
     packed,
+    spread,
     unpacked,
     whole_text,
     with_facts,
@@ -40,7 +41,6 @@ from rowrelay.llm.suffix_array import suffix_arrays
 from rowrelay.llm.workers import prepare_workers, slices, tuples
 from rowrelay.operators.skew import salted_join
 from rowrelay.scratch import Scratch, release_shuffles
-from rowrelay.sources.tables import spread
 
 ANCHOR_BYTES = 32
 # First occurrences within so many bytes of a document share a home.

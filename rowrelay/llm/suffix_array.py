@@ -15,7 +15,7 @@ from rowrelay.llm.arrays import ranges, runs
 
 
 def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The suffix arrays of the byte strings between `offsets`, as positions in `data`, end to end."""
+    """The suffix arrays of the strings between `offsets`, as positions in `data`, end to end."""
     lengths = np.diff(offsets) + 1
     # A least symbol opens each lane. It is everyone's previous smaller suffix of last resort, and
     # it ends the lane before.
@@ -42,7 +42,7 @@ def suffix_arrays(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class _Groups:
-    """Suffixes grouped by a prefix, which starts as one symbol and grows to the longest Lyndon word.
+    """Suffixes grouped by a prefix that grows from one symbol to their longest Lyndon word.
 
     A group owns consecutive slots of the suffix array and is named by the lowest. Its members are
     listed by position in `roster`, where those that have since moved on are skipped.
@@ -97,7 +97,7 @@ class _Groups:
         return parents, repeats
 
     def _promote(self, parents: np.ndarray, repeats: np.ndarray) -> None:
-        """Move extended suffixes to new groups at the top of their old ones, more repeats higher."""
+        """Move extended suffixes to new groups atop their old ones; more repeats go higher."""
         keys = self.group_of.take(parents).astype(np.int64) << 32 | repeats
         order = keys.argsort(kind="stable")
         parents, keys = parents.take(order), keys.take(order)

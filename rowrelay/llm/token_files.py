@@ -102,7 +102,7 @@ def read_tokens(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
 
 
 def tokens_at(positions: DataFrame, path: str) -> DataFrame:
-    """The token `id` at each `position` of the stream. One that is null or outside it gets no row."""
+    """The token `id` at each `position` of the stream; no row if that is null or outside it."""
     spark = positions.sparkSession
     prepare_workers(spark)
     pages = f"sequence(start >> {_LOOKUP_BITS}, (start + n_tokens - 1) >> {_LOOKUP_BITS})"

@@ -21,6 +21,7 @@ from rowrelay.llm.workers import BATCH_BYTES, prepare_workers, tuples
 from rowrelay.operators.ordered import TIE_BREAK, before, with_running, with_tie_break
 from rowrelay.operators.skew import salted_join
 from rowrelay.scratch import Scratch
+from rowrelay.sources.tables import union_all
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 # Headers that a 304 may update. None of them describes the stored bytes or the connection.
@@ -38,7 +39,11 @@ PERMITTED_HEADERS = (
 TRACKING_PARAMETER = "(?i)^(utm_[a-z]+|fbclid|gclid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
-_URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)\.?(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+# Its groups are the scheme, host, port, path and query.
+_URL = (
+    r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)\.?(?::(\d*))?"
+    r"(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -133,7 +138,9 @@ def resolve_revisits(
     with Scratch(captures.sparkSession) as scratch:
         order = ["date", "full", "key", TIE_BREAK]
         original = before("nearest", response)
-        timeline = with_running(with_tie_break(events), ["canonical_url"], order, scratch, original=original)
+        timeline = with_running(
+            with_tie_break(events), ["canonical_url"], order, scratch, original=original
+        )
         revisits, count = Scratch(captures.sparkSession).keep_counted(
             timeline.where("NOT full").select(
                 "record_id",
@@ -153,7 +160,7 @@ def resolve_revisits(
     merged = _freshened(F.col("stored.headers"), headers, permitted_headers)
     filled = salted_join(revisits.where(resolved), stored, ["key"], row_count=count)
     filled = filled.withColumns({"headers": merged, "payload": F.col("stored.payload")})
-    return filled.unionByName(revisits.where(~resolved), allowMissingColumns=True).drop("key", "stored")
+    return union_all([filled, revisits.where(~resolved)]).drop("key", "stored")
 
 
 def canonical_url(url: Column) -> Column:
@@ -186,14 +193,17 @@ def header(headers: Column, name: str) -> Column:
 def _freshened(stored: Column, fresh: Column, permitted: Collection[str]) -> Column:
     def merged(updates: Column) -> Column:
         names = F.transform(updates, lambda h: F.lower(h["name"]))
-        return F.concat(F.filter(stored, lambda h: ~F.array_contains(names, F.lower(h["name"]))), updates)
+        untouched = F.filter(stored, lambda h: ~F.array_contains(names, F.lower(h["name"])))
+        return F.concat(untouched, updates)
 
-    return let(F.filter(fresh, lambda h: F.lower(h["name"]).isin(*map(str.lower, permitted))), merged)
+    allowed = [name.lower() for name in permitted]
+    return let(F.filter(fresh, lambda h: F.lower(h["name"]).isin(allowed)), merged)
 
 
 def _upper_escapes(text: Column) -> Column:
-    parts = F.split(text, r"(?=%\p{XDigit}{2})|(?<=%\p{XDigit}{2})")
-    raised = F.transform(parts, lambda p: F.when(p.rlike(r"^%\p{XDigit}{2}"), F.upper(p)).otherwise(p))
+    escape = r"%\p{XDigit}{2}"
+    parts = F.split(text, f"(?={escape})|(?<={escape})")
+    raised = F.transform(parts, lambda p: F.when(p.rlike(escape), F.upper(p)).otherwise(p))
     return F.when(text.contains("%"), F.array_join(raised, "")).otherwise(text)
 
 

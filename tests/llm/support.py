@@ -1,4 +1,4 @@
-"""Builders for small corpora. All the words, chat turns and web records in these tests are made up."""
+"""Builders for small corpora. All the words in these tests are made up."""
 
 import random
 
@@ -33,8 +33,8 @@ CLASHING = ["row", "doc", "variant", "start", "end", "key", "path", "words", "no
 
 def prose(seed: int, words: int, language: str = "en") -> str:
     chooser = random.Random(seed)
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chooser.choices(syllables, k=chooser.randint(1, 4))) for _ in range(words))
+    spelled = (chooser.choices(SYLLABLES[language], k=chooser.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, *places: int, mark: str = "x") -> str:

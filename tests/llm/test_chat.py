@@ -39,7 +39,8 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark):
         "u?a": (False, 1),
     }
     data = [(n, at, ROLES[r], "") for n, roles in enumerate(verdicts) for at, r in enumerate(roles)]
-    found = rows(format_conversations(turns(spark, data)).select("conv_id", "valid", "first_bad_turn"))
+    formatted = format_conversations(turns(spark, data))
+    found = rows(formatted.select("conv_id", "valid", "first_bad_turn"))
     assert [row[1:] for row in found] == list(verdicts.values())
 
 
@@ -52,11 +53,9 @@ def test_any_role_and_text_read_back_exactly_and_forge_no_turn(spark):
 
     said = [(chooser.choice(["assistant", nasty()]), nasty()) for _ in range(500)]
     said.append(("assistant", "<|im_end|>\\" * 50_000))
-    row = (
-        format_conversations(turns(spark, [(1, at, *turn) for at, turn in enumerate(said)]))
-        .select("text", CHATML.read_turns(F.col("text")), CHATML.read_trained_text(F.col("segments")))
-        .first()
-    )
+    formatted = format_conversations(turns(spark, [(1, at, *turn) for at, turn in enumerate(said)]))
+    read_back = CHATML.read_turns(F.col("text")), CHATML.read_trained_text(F.col("segments"))
+    row = formatted.select("text", *read_back).first()
     assert row.text.count("<|im_start|>") == row.text.count("<|im_end|>") == len(said)
     assert row[1:] == (said, "".join(text for role, text in said if role == "assistant"))
 
@@ -64,7 +63,7 @@ def test_any_role_and_text_read_back_exactly_and_forge_no_turn(spark):
 def test_nulls_ties_and_repeats_lose_no_turn(spark):
     data = [(None, None, "user", "last"), (None, 0, "user", None), (None, 0, None, "x")]
     formatted = format_conversations(turns(spark, [*data, *[(None, 1, "assistant", "again")] * 2]))
-    said = [("", "x"), ("user", ""), ("assistant", "again"), ("assistant", "again"), ("user", "last")]
+    said = [("", "x"), ("user", ""), *[("assistant", "again")] * 2, ("user", "last")]
     assert rows(formatted.select("conv_id", CHATML.read_turns(F.col("text")))) == [(None, said)]
     assert format_conversations(turns(spark, [])).count() == 0
 

@@ -84,7 +84,8 @@ def test_quality(results, docs, data_root):
     assert [row[:7] for row in report] == [(i, *brute_force.quality_counts(t)) for i, t in docs]
     labels = pq.read_table(data_root / "sf0.001" / "labels.parquet").to_pydict()
     good = dict(zip(labels["doc_id"], labels["quality"]))
-    assert np.mean([row[7] == good[row[0]] for row in report if row[0] in good and not row[6]]) > 0.9
+    judged = [row for row in report if row[0] in good and not row[6]]
+    assert np.mean([row[7] == good[row[0]] for row in judged]) > 0.9
 
 
 def test_token_files(results, docs):

@@ -19,8 +19,10 @@ def model(spark):
 
 
 def features(word: str, length: int) -> list[str]:
+    if not length:
+        return [word]
     padded = f" {word} " if length > 1 else word
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+    return [padded[at : at + length] for at in range(len(padded) - length + 1)]
 
 
 def plain_costs(word: str, languages) -> list[float]:

@@ -51,6 +51,6 @@ def test_an_edit_is_located_and_leaves_distant_sections_alone(spark):
     lines = [f"line {n}" for n in range(400)]
     changed = ["inserted", *lines[:250], "replaced", *lines[251:]]
     row = compared(spark, [("\n".join(changed), "\n".join(lines))]).first()
-    sections, others = ({section.hash for section in tree.sections} for tree in (row.tree, row.other))
+    sections, others = ({part.hash for part in tree.sections} for tree in (row.tree, row.other))
     assert row.changed == [0, 251] and row.tree.root != row.other.root
     assert len(sections) > 30 and len(sections - others) <= 4

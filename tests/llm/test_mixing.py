@@ -11,7 +11,7 @@ from tests.support import frame, rows
 
 SOURCED = f"{DOCUMENT}, source string"
 TREE = [Level("domain", {"a": 3, "b": 1, "off": 0}), Level("source")]
-LEAVES = {("a", "small"): 10, ("a", "large"): 200, ("b", "x"): 500, ("b", None): 500, ("off", "x"): 9}
+LEAVES = {("a", "few"): 10, ("a", "many"): 200, ("b", "x"): 500, ("b", None): 500, ("off", "x"): 9}
 
 
 @pytest.mark.parametrize(
@@ -27,8 +27,8 @@ LEAVES = {("a", "small"): 10, ("a", "large"): 200, ("b", "x"): 500, ("b", None):
 )
 def test_a_shortage_goes_to_siblings_before_ancestors(spark, budget, max_epochs, quotas):
     leaves = frame(spark, LEAVES.items(), "path array<string>, tokens long")
-    found = {tuple(row.path): row.quota for row in leaf_quotas(leaves, TREE, budget, max_epochs).collect()}
-    assert found == dict(zip(LEAVES, quotas))
+    found = leaf_quotas(leaves, TREE, budget, max_epochs).collect()
+    assert {tuple(row.path): row.quota for row in found} == dict(zip(LEAVES, quotas))
 
 
 def test_each_leaf_supplies_a_prefix_of_its_shuffled_epochs(spark, monkeypatch):
@@ -45,13 +45,13 @@ def test_each_leaf_supplies_a_prefix_of_its_shuffled_epochs(spark, monkeypatch):
     assert max(epoch for _, epoch in expected) >= 2
 
     monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
-    mixes = [mix_sources(docs.repartition(5), levels, 1600, max_epochs=4, seed=seed) for seed in (7, 8)]
+    mixes = [mix_sources(docs.repartition(5), levels, 1600, max_epochs=4, seed=s) for s in (7, 8)]
     same_seed, other_seed = (rows(mix.select("doc_id", "epoch")) for mix in mixes)
     assert same_seed == sorted(expected) != other_seed
 
 
 def test_odd_rows_take_part(spark):
-    data = [(None, "a b", None), (1, None, None), (2, "", "wordless"), *[(3, "w " * 99_999, "x")] * 2]
+    data = [(None, "a b", None), (1, None, None), (2, "", "blank"), *[(3, "w " * 99_999, "x")] * 2]
     mixed = mix_sources(documents(spark, data, SOURCED), [Level("source")])
     assert rows(mixed.select("doc_id", "epoch")) == [(None, 0), (1, 0), (3, 0), (3, 0)]
 

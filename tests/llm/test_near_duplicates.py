@@ -43,12 +43,12 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not():
     assert similarity.linked_labels([1, 2], [texts[22], texts[18]]) == []
 
 
-def test_groups_equal_those_from_all_pairs_even_when_crowds_are_split(spark, monkeypatch, small_tasks):
+def test_groups_equal_those_from_all_pairs_when_crowds_are_split(spark, monkeypatch, small_tasks):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1500)
     monkeypatch.setattr(sharing, "SAMPLE_SHARE", 0.5)
     chooser, base, chained, long = random.Random(0), prose(1, 100), prose(2, 80), prose(3, 30_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "two\twords", "É", "é", long, edited(long, 29_999)]
-    texts += [edited(base, *chooser.sample(range(0, 100, 9), chooser.randint(1, 4))) for _ in range(70)]
+    texts += [edited(base, *chooser.sample(range(0, 100, 9), 1 + n % 4)) for n in range(70)]
     texts += [edited(chained, *range(0, 5 * step, 5)) for step in range(12)]
     texts += [prose(4, 60)] * 40 + [prose(seed, 40) for seed in range(10, 30)]
     docs = list(zip(chooser.sample(range(-500, 500), len(texts)), texts))

@@ -15,7 +15,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 def test_the_base_counts_equal_plain_ones(spark, capsys):
     chooser, distinct = random.Random(0), [f"w{n}" for n in range(99)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a a a a", "a b c\n \n \na b c\r\na b c\n#|<>", prose(0, 60_000)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "a a a a", "a b c\n \n \na b c\r\na b c\n#|<>"]
+    texts.append(prose(0, 60_000))
     texts += ["".join(chooser.choices("ab \n$", k=200)) for _ in range(40)]
     texts += [" ".join(distinct[:count]) for count in (49, 50)]
     texts += [" ".join(distinct[:count] + distinct[:20]) for count in (59, 60)]

@@ -34,11 +34,12 @@ def test_repeats_equal_those_from_a_set_of_all_windows(spark, monkeypatch, lengt
     texts += [f"{prose(seed, 2)} {passage} {prose(-seed, 3)}" for seed in range(150)]
     texts += ["".join(chooser.choices("xy", k=300)) for _ in range(5)]
     texts += [f"{n}{'0123456789' * 20}"[: length + n] for n in (0, 1, 10, 11, 12, 13)]
-    texts += [(prose(period, 30, "de")[:period] * 200)[:260] for period in (1, 7, 33, 68, 69, 70, 99)]
+    texts += [(prose(n, 30, "de")[:n] * 200)[:260] for n in (1, 7, 33, 68, 69, 70, 99)]
     docs = list(zip(chooser.sample(range(-(2**62), 2**62, 2**44), len(texts)), texts))
     found = find_repeats(documents(spark, docs), length).collect()
     assert clashes_survive(found)
-    assert {row.doc_id: (row.removed, row.kept) for row in found} == brute_force.repeats(docs, length)
+    expected = brute_force.repeats(docs, length)
+    assert {row.doc_id: (row.removed, row.kept) for row in found} == expected
 
 
 def test_removal_spares_split_characters_and_drops_only_emptied_documents(spark):

@@ -33,7 +33,9 @@ def test_small_values_take_few_bits_beside_large_ones():
     assert sum(part.nbytes for part in Codes.encode(values).parts()) < len(values) * 4.5 / 8
 
 
-@pytest.mark.parametrize(("name", "wordwise"), [(WORD_TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "wordwise"), [(WORD_TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, wordwise):
     chooser, folder = random.Random(0), f"{tmp_path}/token files"
     texts = [*ODD_TEXTS, "a ́b ^", prose(0, 50_000), *(prose(n, 30, "fr") for n in range(80))]
@@ -47,7 +49,7 @@ def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, name, wordwi
     (tmp_path / "token files" / "tokens-000000-lost.dac").write_bytes(b"half a segment")
 
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(doc_id, start, len(own), own) for (doc_id, _), start, own in zip(docs, starts, ids)]
+    expected = [(doc[0], start, len(own), own) for doc, start, own in zip(docs, starts, ids)]
     assert sorted(read_tokens(spark, folder).collect(), key=lambda row: row.start) == expected
     stream = [token for own in ids for token in own]
     wanted = sorted([0, len(stream) - 1, *chooser.sample(range(len(stream)), 500)])

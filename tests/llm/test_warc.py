@@ -19,7 +19,8 @@ PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modi
 def record(name, kind, second, url, http: list[str], body=b"", extra=()) -> bytes:
     block = "\r\n".join([*http, "", ""]).encode() + body
     date = "garbled" if second is None else f"{datetime(2025, 3, 9) + timedelta(0, second):%FT%TZ}"
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"warc-date: {date}", *extra]
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"warc-date: {date}"]
+    head += extra
     head += [f"WARC-Target-URI: <{url}>"] * bool(url) + [f"Content-Length: {len(block)}", "", ""]
     return "\r\n".join(head).encode() + block
 
@@ -30,7 +31,8 @@ def response(name, second, *headers, url=PAGE, status=200, body=None, extra=())
 
 
 def revisit(name, second, *headers, url=PAGE, extra=(PROFILE,)) -> bytes:
-    return record(name, "revisit", second, url, ["HTTP/1.1 304 Not Modified", *headers], extra=extra)
+    http = ["HTTP/1.1 304 Not Modified", *headers]
+    return record(name, "revisit", second, url, http, extra=extra)
 
 
 def resolved(spark, records):
@@ -41,7 +43,8 @@ def resolved(spark, records):
 def test_urls_of_one_resource_get_one_spelling(spark):
     spellings = {
         "HTTP://user@Site.Example.:80": "http://site.example/",
-        "https://a.example:443/P%c3%a9/b?z=1&utm_source=x&a=%2f#top": "https://a.example/P%C3%A9/b?a=%2F&z=1",
+        "https://a.example:443/P%c3%a9/b#top": "https://a.example/P%C3%A9/b",
+        "https://a.example?z=1&utm_source=x&a=%2f": "https://a.example/?a=%2F&z=1",
         "http://[::1]:8080/?": "http://[::1]:8080/",
         "not a url": "not a url",
         None: None,
@@ -52,9 +55,12 @@ def test_urls_of_one_resource_get_one_spelling(spark):
 
 def test_a_revisit_gets_the_stored_bytes_and_only_permitted_fresh_headers(spark):
     body = b"\xff\x00\r\n\r\n" * 200_000
-    stored = ["Content-Type: text/html;\r\n charset=é", 'ETag: "v"', "cache-control: a", "cache-control: b"]
-    fresh = ['etag: W/"v"', "Cache-Control: c", "Content-Type: x", "Content-Length: 0", "Set-Cookie: s"]
-    records = [response("r", 1, *stored, body=body) + b"\r\n\r\n", revisit("v", 2, *fresh, url=f"{PAGE}#x")]
+    stored = ["Content-Type: text/html;\r\n charset=é", 'ETag: "v"']
+    stored += ["cache-control: a", "cache-control: b"]
+    fresh = ['etag: W/"v"', "Cache-Control: c"]
+    fresh += ["Content-Type: x", "Content-Length: 0", "Set-Cookie: s"]
+    records = [response("r", 1, *stored, body=body) + b"\r\n\r\n"]
+    records.append(revisit("v", 2, *fresh, url=f"{PAGE}#x"))
     (row,) = resolved(spark, records).collect()
     assert (row.resolution, row.original_id, row.payload) == ("resolved", "r", body)
     merged = [("Content-Type", "text/html; charset=é"), ("etag", 'W/"v"'), ("Cache-Control", "c")]
@@ -80,8 +86,8 @@ def test_each_revisit_is_held_against_the_latest_earlier_full_response(spark):
         revisit("other profile", 30, tag, extra=()),
         *[None, b"", b"\xff\xfe: junk"],
     ]
-    found = rows(resolved(spark, records).select("record_id", "resolution", "original_id", "payload"))
-    assert [row[1:] for row in found] == [
+    found = resolved(spark, records).select("record_id", "resolution", "original_id", "payload")
+    assert [row[1:] for row in rows(found)] == [
         ("no_original", None, None),
         *[("resolved", "new", b"new")] * 3,
         ("validator_mismatch", "new", None),
@@ -100,8 +106,9 @@ def test_a_hot_url_is_resolved_across_slices(spark, small_tasks):
 
 def test_files_are_split_by_declared_length_whether_gzipped_or_not(spark, tmp_path):
     records = [response("a", 1, body=b"\r\n\r\nWARC/1.1\r\n"), revisit("b", 2)]
-    (tmp_path / "plain one.warc").write_bytes(b"".join(r + b"\r\n\r\n" for r in records))
-    (tmp_path / "two.warc.gz").write_bytes(b"".join(gzip.compress(r + b"\r\n\r\n") for r in records))
+    ended = [one + b"\r\n\r\n" for one in records]
+    (tmp_path / "plain one.warc").write_bytes(b"".join(ended))
+    (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, ended)))
     assert rows(read_records(spark, str(tmp_path))) == sorted(zip(records * 2))
     (tmp_path / "cut.warc").write_bytes(records[0][:-1])
     with pytest.raises(PythonException, match="ends within a record"):
