@@ -33,7 +33,7 @@ from rowrelay.scratch import Scratch, release_shuffles
 
 # The shingles in a block. Each document counts for some more, which bounds their number too, but
 # a very long one for no more than a quarter of a block.
-BLOCK_SHINGLES, DOCUMENT_SHINGLES = 250_000, 250
+BLOCK_SHINGLES, DOCUMENT_SHINGLES = 250_000, 1200
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
