@@ -29,7 +29,7 @@ MAX_LANGUAGES = 512
 PENALTY = 7.0
 
 _WHOLE_WORD = 0
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
