@@ -70,6 +70,11 @@ class Similarity:
         band_misses = 1 - self.threshold**self.band_size
         return math.ceil(math.log(self.miss_probability, band_misses)) if band_misses else 1
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, so that comparisons with it are exact."""
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     def signatures(self, texts: pa.Array) -> pa.StructArray:
         """For each text the `SIGNATURE`: its set's size, 128-bit digest and band keys."""
         sets = list(self._hashed_sets(texts))
@@ -84,6 +89,10 @@ class Similarity:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def hashes(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the distinct hashes of its shingles."""
+        return pa.array((s.view(np.int64) for s in self._hashed_sets(texts)), pa.list_(pa.int64()))
+
     def _hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         offsets, words = flat_words(pc.ascii_lower(texts))
         coded = words.cast(pa.binary()).dictionary_encode()
@@ -109,7 +118,7 @@ class Similarity:
         Texts with one label are known to be connected. A text is compared with a cluster only
         until one link is found, so a crowd of near copies costs one comparison each.
         """
-        above, below = Fraction(str(self.threshold)).as_integer_ratio()
+        above, below = self.ratio
         sets = [self.shingles(text) for text in texts]
         clusters: list[tuple[set[int], list[tuple[int, int]]]] = []
         for label, size, bits in zip(labels, map(len, sets), _shared_bits(sets)):

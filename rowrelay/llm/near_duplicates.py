@@ -4,10 +4,12 @@ No step lists pairs. Documents that agree in a band share a *pivot*, the first o
 that share a pivot form its *neighbourhood*. A task gets the texts of a neighbourhood and returns
 only which of them are connected. A neighbourhood too large for a task is cut into blocks that
 each include the pivot. That connects a crowd of copies in linear time; the *strays* that remain
-outside its largest group are then held against every block, so no candidate goes untested.
+outside its largest group are then held against every block, so no candidate goes untested. Where
+boilerplate makes strays numerous, those that provably have no link are first set aside.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched, groupby
 
@@ -30,11 +32,14 @@ from rowrelay.llm.workers import prepare_workers, tuples
 from rowrelay.operators.graph import connected_components
 from rowrelay.operators.skew import HotKeys, salted_join
 from rowrelay.scratch import Scratch, release_shuffles
+from rowrelay.sources.tables import union_all
 
 # The shingles in a block. Each document counts for some more, which bounds their number too, but
 # a very long one for no more than a quarter of a block.
 BLOCK_SHINGLES, DOCUMENT_SHINGLES = 250_000, 1200
 
+_OWN_BLOCK = "pmod(xxhash64(node), blocks)"
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id` and `kept`.
@@ -79,7 +84,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         release_shuffles(spark)
         candidates = scratch.keep(with_facts(texts.drop("doc_id"), members, "left_semi"))
         release_shuffles(spark)
-        components = _verified_components(members, copies, candidates, similarity, scratch)
+        components = _Verification(candidates, similarity, scratch).components(members, copies)
 
     own = F.struct(*IDENTITY, "doc_id")
     heads = components.join(signed, "node").groupBy("component").agg(F.min(own).alias("head"))
@@ -105,65 +110,86 @@ def _neighbourhoods(originals: DataFrame, signed: DataFrame) -> DataFrame:
     return members.join(signed.selectExpr("node", *IDENTITY, weight), "node")
 
 
-def _verified_components(
-    members: DataFrame,
-    copies: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-    scratch: Scratch,
-) -> DataFrame:
-    """The `component` of each `node` that is linked with another."""
+@dataclass(frozen=True)
+class _Verification:
+    """The exact tests among the `texts` of the members of neighbourhoods."""
+
+    texts: DataFrame
+    similarity: Similarity
+    scratch: Scratch
+
+    def components(self, members: DataFrame, copies: DataFrame) -> DataFrame:
+        """The `component` of each `node` that is linked with another."""
+        sizes, most_blocks = self._blocks(members, "blocks")
+        hubs = HotKeys.of(members, ["pivot"])
+        members = hubs.join(members, sizes, ["pivot"])
+        tile = f"explode(if(node = pivot, sequence(0L, blocks - 1), array({_OWN_BLOCK}))) AS tile"
+        edges = self._edges_within(members.selectExpr("*", "node AS component", tile))
+        components = connected_components(edges.unionByName(copies))
+        if most_blocks <= 1:
+            return components
+
+        crowded = self.scratch.keep(
+            members.where("blocks > 1")
+            .join(components, "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+        )
+        tiles = self._stray_tiles(crowded, hubs)
+        more, found = self.scratch.keep_counted(self._edges_within(tiles))
+        known = components.selectExpr("node AS a", "component AS b")
+        return connected_components(known.unionByName(more)) if found else components
+
+    def _stray_tiles(self, crowded: DataFrame, hubs: HotKeys) -> DataFrame:
+        """Tile i * blocks + j holds block i of the strays and block j of all members."""
+        counts = crowded.groupBy("pivot", "component").count()
+        cores = counts.groupBy("pivot").agg(F.expr("max_by(component, (count, component)) AS core"))
+        strays = hubs.join(crowded, self.scratch.keep(cores), ["pivot"]).where("component != core")
+        strays = self.scratch.keep(strays.drop("core"))
+        sizes, most_blocks = self._blocks(strays, "stray_blocks")
+        if most_blocks > 1:
+            strays = self.scratch.keep(strays.join(self._linkable(crowded), IDENTITY, "left_semi"))
+            sizes, _ = self._blocks(strays, "stray_blocks")
+
+        row = "pmod(xxhash64(node, 1), stray_blocks) * blocks"
+        across = f"explode(sequence({row}, {row} + blocks - 1)) AS tile"
+        down = f"explode(sequence({_OWN_BLOCK}, stray_blocks * blocks - 1, blocks)) AS tile"
+        return union_all(
+            hubs.join(rows, sizes, ["pivot"]).selectExpr("*", tile)
+            for rows, tile in ((strays, across), (crowded, down))
+        )
+
+    def _linkable(self, crowded: DataFrame) -> DataFrame:
+        """The members that have the threshold's share of their shingles in other members at all."""
+        similarity = self.similarity
+        hashes = F.arrow_udf(lambda text: similarity.hashes(text), "array<long>")
+
+        def shingles(rows: DataFrame) -> DataFrame:
+            hashed = rows.select(*IDENTITY, hashes("text").alias("hashes"))
+            return hashed.selectExpr(*IDENTITY, "size(hashes) size", "explode(hashes) shingle")
 
-    def edges_within(tiles: DataFrame) -> DataFrame:
+        above, below = similarity.ratio
+        return (
+            sharing.with_shared_key(with_facts(self.texts, crowded, "semi"), shingles, "shingle")
+            .groupBy(*IDENTITY, "size")
+            .count()
+            .where(f"{below}BD * count >= {above}BD * size")
+        )
+
+    def _blocks(self, members: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """How many blocks each pivot's `members` fill, and the greatest such number."""
+        sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias(name))
+        return self.scratch.keep_measured(sizes, F.expr(f"coalesce(max({name}), 0)"))
+
+    def _edges_within(self, tiles: DataFrame) -> DataFrame:
         return (
             tiles.select("pivot", "tile", "component", *IDENTITY)
-            .join(texts, IDENTITY)
+            .join(self.texts, IDENTITY)
             .selectExpr("pivot", "tile", "component", "CAST(text AS BINARY)")
             .repartition("pivot", "tile")
             .sortWithinPartitions("pivot", "tile", "component")
-            .mapInArrow(partial(_edges, similarity), "a long, b long")
+            .mapInArrow(partial(_edges, self.similarity), "a long, b long")
         )
 
-    sizes, most_blocks = scratch.keep_measured(_blocks(members, "blocks"), F.max("blocks"))
-    hubs = HotKeys.of(members, ["pivot"])
-    members = hubs.join(members, sizes, ["pivot"])
-    own_block = "pmod(xxhash64(node), blocks)"
-    tile = f"explode(if(node = pivot, sequence(0L, blocks - 1), array({own_block}))) AS tile"
-    edges = edges_within(members.selectExpr("*", "node AS component", tile))
-    components = connected_components(edges.unionByName(copies))
-    if (most_blocks or 0) <= 1:
-        return components
-
-    crowded = scratch.keep(
-        members.where("blocks > 1")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    counts = crowded.groupBy("pivot", "component").count()
-    cores = counts.groupBy("pivot").agg(F.expr("max_by(component, (count, component)) AS core"))
-    strays = hubs.join(crowded, scratch.keep(cores), ["pivot"]).where("component != core")
-    strays, stray_count = scratch.keep_counted(strays.drop("core"))
-    if not stray_count:
-        return components
-
-    # Tile i * blocks + j holds block i of the strays and block j of all members.
-    release_shuffles(members.sparkSession)
-    stray_sizes = scratch.keep(_blocks(strays, "stray_blocks"))
-    row = "pmod(xxhash64(node, 1), stray_blocks) * blocks"
-    across = f"explode(sequence({row}, {row} + blocks - 1)) AS tile"
-    down = f"explode(sequence({own_block}, stray_blocks * blocks - 1, blocks)) AS tile"
-    strays = salted_join(strays, stray_sizes, ["pivot"], row_count=stray_count)
-    crowded = hubs.join(crowded, stray_sizes, ["pivot"])
-    tiles = strays.selectExpr("*", across).unionByName(crowded.selectExpr("*", down))
-    more, found = scratch.keep_counted(edges_within(tiles))
-    if not found:
-        return components
-    return connected_components(components.selectExpr("node a", "component b").unionByName(more))
-
-
-def _blocks(members: DataFrame, name: str) -> DataFrame:
-    return members.groupBy("pivot").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias(name))
-
 
 def _edges(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tie together the components that each tile of a partition shows to be connected."""

@@ -12,30 +12,29 @@ MAX_HOT_KEYS = 65_536
 
 
 def with_shared_key(
-    source: DataFrame, keyed: Callable[[DataFrame], DataFrame], key: str, label: str
+    source: DataFrame, keyed: Callable[[DataFrame], DataFrame], key: str, label: str | None = None
 ) -> DataFrame:
     """The rows of `keyed(source)` whose `key` recurs, without that column.
 
-    All rows of a key come back with the `label` of one of them: the least, as a rule. This takes
-    one shuffle where an aggregate and a join would take two. Rows of a hot key need not meet for
-    it. A sample has shown that the key recurs and supplies its label, so they are dealt over all
-    tasks. The sample never decides which rows are returned.
+    If a `label` column is named, all rows of a key come back with the label of one of them: the
+    least, as a rule. This takes one shuffle where an aggregate and a join would take two. Rows of
+    a hot key need not meet for it. A sample has shown that the key recurs and supplies its label,
+    so they are dealt over all tasks. The sample never decides which rows are returned.
     """
+    own = F.col(label) if label else F.lit(True)
     hot = (
         keyed(source.sample(SAMPLE_SHARE, seed=0))
         .groupBy(key)
-        .agg(F.min(label).alias("sampled_label"), F.expr("count(*) AS samples"))
+        .agg(F.min(own).alias("sampled"), F.expr("count(*) AS samples"))
         .where(F.col("samples") >= HOT_COUNT)
         .orderBy(F.desc("samples"), key)
         .limit(MAX_HOT_KEYS)
     )
-    rows = keyed(source)
-    is_hot = F.col("sampled_label").isNotNull()
-    together = Window.partitionBy(key, "salt")
+    rows, together, label = keyed(source), Window.partitionBy(key, "salt"), label or "unused"
     return (
         rows.join(F.broadcast(hot.drop("samples")), key, "left")
-        .withColumn("salt", F.when(is_hot, F.hash(*rows.columns)))
-        .withColumn(label, F.coalesce("sampled_label", label))
+        .withColumn("salt", F.when(F.col("sampled").isNotNull(), F.hash(*rows.columns)))
+        .withColumn(label, F.coalesce("sampled", own))
         .withColumns({label: F.min(label).over(together), "sharers": F.count("*").over(together)})
         .where("sharers > 1 OR salt IS NOT NULL")
         .select(*rows.drop(key).columns)

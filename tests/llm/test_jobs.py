@@ -1,9 +1,11 @@
 """The ready-made jobs and the pipeline, on stored tables and on empty ones."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,9 +14,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rowrelay.llm import jobs
+from rowrelay.llm.token_files import read_tokens
 from rowrelay.scratch import Scratch
 from tests.llm import brute_force
-from tests.llm.support import FULL_DOCUMENT, clashes_survive, documents, edited, prose
+from tests.llm.support import DOCUMENT, FULL_DOCUMENT, clashes_survive, documents, edited, prose
 from tests.support import rows, write_file
 
 JOBS = [
@@ -134,3 +137,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert set(kept[3]) < set(kept[2]) and len(kept[3]) > 30
     final = corpus_pipeline.tokenize(spark, docs, "").collect()
     assert len(final) == len(kept[3]) and clashes_survive(final)
+
+
+def test_the_example_in_the_readme_runs(spark, tmp_path):
+    readme = (Path(__file__).parents[2] / "README.md").read_text("utf-8")
+    (example,) = re.findall(r"```py\n(.*?)```", readme, re.DOTALL)
+    write_file(tmp_path / "documents.parquet", [(1, "Hello"), (2, "hello")], DOCUMENT)
+    tokenizer_json = jobs.tokenizer_file("byte_bpe_50k.json")
+    exec(example, {"spark": spark, "root": tmp_path, "tokenizer_json": tokenizer_json})
+    assert rows(read_tokens(spark, f"{tmp_path}/tokens")) == [(1, 0, 2, [15496, 2])]

@@ -56,6 +56,21 @@ def test_groups_equal_those_from_all_pairs_when_crowds_are_split(spark, monkeypa
     assert rows(found) == brute_force.near_duplicate_groups(docs, 3, 85)
 
 
+def test_pages_of_one_template_are_not_all_held_against_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 6000)
+    tile_rows, edges_within = [], near_duplicates._Verification._edges_within
+
+    def counted(verification, tiles):
+        tile_rows.append(tiles.count())
+        return edges_within(verification, tiles)
+
+    monkeypatch.setattr(near_duplicates._Verification, "_edges_within", counted)
+    docs = [(n, f"{prose(0, 75)} {prose(n, 25, 'de')}") for n in range(300)]
+    found = near_duplicate_groups(documents(spark, docs))
+    assert found.where("kept").count() == 300
+    assert tile_rows[0] > 300 and tile_rows[1:] == [0]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     a, b, c = (prose(seed, 200) for seed in range(3))
     data = [(1, a), (1, a), (2, edited(a, 7)), (2, b), (None, b), (None, c), (3, None), (4, None)]
