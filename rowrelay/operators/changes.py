@@ -85,9 +85,7 @@ def latest_per_key(
 
 
 def each_position_once(rows: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message. Select the columns that matter first."""
-    if rows.isStreaming:
-        return rows.dropDuplicates(message_identity(rows.columns))
+    """Drop repeated deliveries of a message from a batch. Select the columns that matter first."""
     # Deliveries of one position are equal in every column, and grouping by all of them is a hash
     # aggregate where picking one per position would be a sort.
     return rows.distinct()

@@ -68,21 +68,23 @@ def shown_changes(messages: DataFrame) -> DataFrame:
     return for_target(events, [SHOWN_KEY, *BUSINESS_FIELDS, OP, DELETED])
 
 
-def inspect_topic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def inspect_topic(
+    spark: SparkSession, data_dir: str, preview: int | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Show the customer topic on the console as decoded rows, and return one row per message.
 
     Nothing is filtered, so that an operator sees what replication would: a tombstone or an
-    unreadable message is a row of nulls.
+    unreadable message is a row of nulls. A `preview` prints only so many rows of each batch.
     """
     work = Workspace(spark, work_dir)
     feed = work.stored_feed(data_dir, WRAPPED)
     changes = subscribe(feed, work.checkpoint).transform(shown_changes)
     rows = changes.transform(lambda shown: shown.drop(*POSITION))
-    return show_and_keep(rows, work.path("transcript")).read()
+    return show_and_keep(rows, work.path("transcript"), preview=preview).read()
 
 
 def inspect_inferred_after_images(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, preview: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Show the new row of every envelope by a schema inferred, and printed, before the start.
 
@@ -119,7 +121,7 @@ def inspect_inferred_after_images(
     kept = [*POSITION, SHOWN_KEY, *(text(name).alias(name) for name in BUSINESS_FIELDS)]
     feed = work.stored_feed(data_dir, ENVELOPES)
     rows = subscribe(feed, work.checkpoint).transform(decoded)
-    return show_and_keep(rows, work.path("transcript"), kept, hidden=["_sent"]).read()
+    return show_and_keep(rows, work.path("transcript"), kept, ["_sent"], preview).read()
 
 
 def start_earliest_or_latest(

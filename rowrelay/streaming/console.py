@@ -26,7 +26,11 @@ def show_batch(batch: Batch, preview: int | None = None) -> None:
 
 
 def show_and_keep(
-    rows: Stream, path: str, kept: Sequence[Column | str] = ("*",), hidden: Sequence[str] = ()
+    rows: Stream,
+    path: str,
+    kept: Sequence[Column | str] = ("*",),
+    hidden: Sequence[str] = (),
+    preview: int | None = None,
 ) -> AppendLog:
     """Show each batch but its `hidden` columns, and store the `kept` ones in a log at `path`."""
     transcript = AppendLog(rows.spark, path, rows.rows.select(*kept).schema)
@@ -34,7 +38,7 @@ def show_and_keep(
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as parsed:
             transcript.append(parsed.select(*kept), batch.token)
-            show_batch(batch.with_rows(parsed.drop(*hidden)))
+            show_batch(batch.with_rows(parsed.drop(*hidden)), preview)
 
     rows.for_each_batch(handle)
     return transcript
