@@ -1,12 +1,11 @@
 """NumPy and Arrow helpers for many variable-length items laid end to end."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 # The increment and the two multipliers of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -94,10 +93,9 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def code_points_in(character_class: str) -> np.ndarray:
-    """For every code point, whether it is in a Unicode class such as `\\p{L}`."""
-    every = str(np.arange(sys.maxunicode + 1, dtype="<u4").data, "utf-32-le", "surrogatepass")
-    member = np.zeros(len(every), bool)
-    for run in regex.finditer(f"{character_class}+", every):
-        member[run.start() : run.end()] = True
-    return member
+def for_each_code_point(test: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+    """A lookup table of what an Arrow string function says of each character."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    data = np.frombuffer(str(points.data, "utf-32-le", "replace").encode(), np.uint8)
+    characters = binary_array(np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)), data)
+    return test(characters.cast(pa.large_string())).to_numpy(zero_copy_only=False)

@@ -54,7 +54,8 @@ class LanguageModel:
             lettered = words.has_letter[worded]
             rows, means = worded[lettered] + part.start, means[lettered]
             costs, known_share = means[:, :-1], means[:, -1]
-            likelihoods = 10.0 ** (costs.min(axis=1, keepdims=True) - costs)
+            evidence = np.sqrt(arrays.runs(words.text_of_use)[1][lettered, None])
+            likelihoods = 10.0 ** (evidence * (costs.min(axis=1, keepdims=True) - costs))
             names[rows] = np.array(self.languages, object)[costs.argmin(axis=1)]
             scores[rows] = known_share / likelihoods.sum(axis=1)
         columns = [pa.array(names, pa.string()), pa.array(scores)]
@@ -117,10 +118,11 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the cheapest language for the whole `text`, and a `score` from 0 to 1.
 
-    The score is that language's share of the likelihoods per word, times the share of the words
-    of which anything is known. A tie goes to the first language by name. A null text, one without
-    a letter, and any text under a model without languages get "und" and 0. Each row is judged by
-    its text alone; other columns pass through, unless they have the name of an added one.
+    The score is that language's share of the likelihoods, times the share of the words of which
+    anything is known. Words are not independent, so n of them weigh as much as sqrt(n). A tie goes
+    to the first language by name. A null text, one without a letter, and any text under a model
+    without languages get "und" and 0. Each row is judged by its text alone; other columns pass
+    through, unless they have the name of an added one.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -167,10 +169,10 @@ def _means(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     """For each code point: whether it is a letter, and its lower case, or a space outside words."""
-    is_letter = arrays.code_points_in(r"\p{L}")
-    in_word = is_letter | arrays.code_points_in(r"\p{M}")
+    is_letter = arrays.for_each_code_point(pc.utf8_is_alpha)
+    in_word = is_letter | arrays.for_each_code_point(lambda c: pc.match_substring_regex(c, r"\pM"))
     folded = np.where(in_word, np.arange(sys.maxunicode + 1), ord(" ")).astype(np.uint32)
-    for point in np.flatnonzero(arrays.code_points_in(r"[\p{Lu}\p{Lt}]")).tolist():
+    for point in np.flatnonzero(arrays.for_each_code_point(pc.utf8_is_title)).tolist():
         folded[point] = ord(chr(point).lower()[0])
     return is_letter, folded
 

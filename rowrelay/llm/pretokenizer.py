@@ -13,11 +13,19 @@ from enum import IntEnum
 from functools import cache
 
 import numpy as np
+import pyarrow.compute as pc
 
-from rowrelay.llm.arrays import code_points, code_points_in
+from rowrelay.llm.arrays import code_points, for_each_code_point
 
 # What may follow an apostrophe as one piece with it.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# The code points with Unicode's White_Space property.
+WHITE_SPACE = [
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
+]
 
 
 class _Class(IntEnum):
@@ -66,11 +74,10 @@ class _Automaton:
         self.is_constant = np.array([len(set(function)) == 1 for function in functions])
         self.result = np.array([function[0] for function in functions], np.int16)
 
-        self.class_of = np.select(
-            [code_points_in(rf"\p{{{name}}}") for name in ("L", "N", "White_Space")],
-            [_Class.LETTER, _Class.NUMBER, _Class.WHITE],
-            _Class.OTHER,
-        ).astype(np.int16)
+        is_letter, is_number = map(for_each_code_point, (pc.utf8_is_alpha, pc.utf8_is_numeric))
+        kinds = np.select([is_letter, is_number], [_Class.LETTER, _Class.NUMBER], _Class.OTHER)
+        self.class_of = kinds.astype(np.int16)
+        self.class_of[WHITE_SPACE] = _Class.WHITE
 
     def states_after(self, symbols: np.ndarray) -> np.ndarray:
         """Compose ever longer stretches, until none depends on the state before it."""

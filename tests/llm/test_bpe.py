@@ -1,5 +1,6 @@
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -46,6 +47,12 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(codec, library, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_falls_in_the_class_that_tiktoken_gives_it(codec, library):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    text = "".join(f"{character}'s{character}1\n\n{character} " for character in characters)
+    assert np.array_equal(codec.encode(pa.array([text])).values, library.encode_ordinary(text))
+
+
 def test_whole_documents_are_encoded_with_offsets_and_decoded_again(spark, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 400_000, "de"), prose(1, 2000).replace(" ", "")]
     encoded = encode_texts(documents(spark, [(None, t) for t in texts]), RANKS, ["ids", "offsets"])

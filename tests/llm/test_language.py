@@ -41,7 +41,8 @@ def test_scores_equal_a_plain_backoff_from_words_to_shorter_ngrams(model):
     texts = ["th", "Eau, OI!", "schthqu", "thingerlyowea z", "aaa", "üé yw"]
     for text, guess in zip(texts, model.predict(pa.array(texts)).to_pylist()):
         words = [word.strip(",!") for word in text.lower().split()]
-        likelihoods = 10 ** -np.mean([plain_costs(word, model.languages) for word in words], axis=0)
+        costs = np.mean([plain_costs(word, model.languages) for word in words], axis=0)
+        likelihoods = 10 ** (-costs * math.sqrt(len(words)))
         assert guess["lang_pred"] == model.languages[likelihoods.argmax()]
         assert guess["score"] == pytest.approx(likelihoods.max() / likelihoods.sum(), abs=1e-5)
 
@@ -66,6 +67,14 @@ def test_the_filter_keeps_and_relabels_only_what_it_recognises(spark, model):
     assert [(row.doc_id, row.lang) for row in kept] == [(1, "fr")] and clashes_survive(kept)
 
 
+def test_boilerplate_that_all_languages_share_does_not_get_a_text_rejected(spark):
+    footer = " all rights reserved" * 100
+    labelled = [(doc_id, text + footer, language) for doc_id, text, language in TRAINING]
+    model = train_language_model(documents(spark, labelled, LABELLED))
+    (guess,) = model.predict(pa.array([prose(99, 15, "fr") + footer])).to_pylist()
+    assert guess["lang_pred"] == "fr" and guess["score"] > 0.9
+
+
 def test_a_model_is_bounded_and_without_labels_knows_no_language(spark):
     docs = documents(spark, TRAINING, LABELLED)
     assert len(train_language_model(docs, max_entries=50).features) <= 50
