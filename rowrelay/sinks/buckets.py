@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowrelay.functions.rows import quoted
@@ -37,6 +38,11 @@ def read_bucketed(
         return spark.table(name)
 
 
+def bucket_of_file() -> Column:
+    """A scanned row's bucket, by its file's name. A filter on it skips the other files unopened."""
+    return F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).try_cast("int")
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     name = f"rowrelay_{uuid.uuid4().hex}"

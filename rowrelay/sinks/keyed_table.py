@@ -22,7 +22,7 @@ from rowrelay.model import POSITION, REMOVE
 from rowrelay.operators.changes import latest_per_key
 from rowrelay.operators.schema_guard import require_columns
 from rowrelay.operators.skew import salted_join
-from rowrelay.sinks.buckets import read_bucketed, write_bucketed
+from rowrelay.sinks.buckets import bucket_of_file, read_bucketed, write_bucketed
 from rowrelay.sinks.target import BUCKET, VERSION, Layout, NullKeyError
 from rowrelay.sources.tables import buckets_for, union_all
 
@@ -124,6 +124,14 @@ class Snapshot:
         path, schema = (self.data / self.base.folder).path, self._stored_schema()
         return read_bucketed(self.data.spark, path, schema, self.layout.hashed, self.base.buckets)
 
+    def _buckets_with(self, keys: DataFrame) -> DataFrame:
+        """The base, less the buckets without any of `keys` if it has enough to be worth asking."""
+        base, layout = self._bucketed_base(), replace(self.layout, buckets=self.base.buckets)
+        if not layout.shuffles_by_bucket:
+            return base
+        (touched,) = keys.agg(F.collect_set(layout.bucket())).first()
+        return base.where(bucket_of_file().isin(touched))
+
     def _matching(self, wanted: DataFrame) -> DataFrame:
         layout, names = self.layout, wanted.columns
         # Equal numbers of different types hash differently, hence the cast.
@@ -132,7 +140,7 @@ class Snapshot:
             # A whole key has one row per part, but a part of the key can have any number.
             row_count = sum(part.rows for part in self.parts)
             return salted_join(self._scan(self.parts), wanted, names, "left_semi", row_count)
-        sides = [self._scan(self.deltas), *([self._bucketed_base()] if self.base else [])]
+        sides = [self._scan(self.deltas), *([self._buckets_with(wanted)] if self.base else [])]
         return union_all(side.join(wanted, names, "left_semi") for side in sides)
 
     def _resolve(self, stored: DataFrame, parts: Sequence[Part]) -> DataFrame:

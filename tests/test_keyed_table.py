@@ -183,6 +183,16 @@ def test_a_lookup_by_part_of_the_key_finds_all_its_rows(spark, tmp_path, small_t
     assert rows(found) == [*((1, site) for site in range(200)), (250, 250)]
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    load = spark.range(400).selectExpr("id", "'old' AS email")
+    snapshot = KeyedTable.create(spark, str(tmp_path), replace(LAYOUT, buckets=20), load).snapshot()
+    bucket = snapshot.read(with_bucket=True).where("id = 7").first().bucket
+    for file in tmp_path.glob("data/*/*.parquet"):
+        if f"_{bucket:05d}." not in file.name:
+            file.write_bytes(b"made unreadable for the test")
+    assert rows(snapshot.lookup(frame(spark, [(7,)], "id bigint"))) == [(7, "old")]
+
+
 def test_cleaning_up_spares_kept_versions_and_whatever_others_wrote(spark, table, tmp_path):
     foreign = tmp_path / "data" / "notes.txt"
     foreign.write_text("not ours")
