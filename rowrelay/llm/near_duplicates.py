@@ -37,6 +37,8 @@ from rowrelay.sources.tables import union_all
 # The shingles in a block. Each document counts for some more, which bounds their number too, but
 # a very long one for no more than a quarter of a block.
 BLOCK_SHINGLES, DOCUMENT_SHINGLES = 250_000, 1200
+# Comparing so few blocks of strays costs less than finding out which of them need it.
+FEW_STRAY_BLOCKS = 4
 
 _OWN_BLOCK = "pmod(xxhash64(node), blocks)"
 
@@ -146,7 +148,7 @@ class _Verification:
         strays = hubs.join(crowded, self.scratch.keep(cores), ["pivot"]).where("component != core")
         strays = self.scratch.keep(strays.drop("core"))
         sizes, most_blocks = self._blocks(strays, "stray_blocks")
-        if most_blocks > 1:
+        if most_blocks > FEW_STRAY_BLOCKS:
             strays = self.scratch.keep(strays.join(self._linkable(crowded), IDENTITY, "left_semi"))
             sizes, _ = self._blocks(strays, "stray_blocks")
 

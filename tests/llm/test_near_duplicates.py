@@ -43,8 +43,10 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not():
     assert similarity.linked_labels([1, 2], [texts[22], texts[18]]) == []
 
 
-def test_groups_equal_those_from_all_pairs_when_crowds_are_split(spark, monkeypatch, small_tasks):
+@pytest.mark.parametrize("few_blocks", [0, 1000], ids=["strays_sifted", "all_strays"])
+def test_split_crowds_give_the_groups_of_all_pairs(spark, monkeypatch, small_tasks, few_blocks):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1500)
+    monkeypatch.setattr(near_duplicates, "FEW_STRAY_BLOCKS", few_blocks)
     monkeypatch.setattr(sharing, "SAMPLE_SHARE", 0.5)
     chooser, base, chained, long = random.Random(0), prose(1, 100), prose(2, 80), prose(3, 30_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "two\twords", "É", "é", long, edited(long, 29_999)]
