@@ -17,7 +17,7 @@ from rowrelay.llm import arrays
 from rowrelay.llm.documents import packed, spread, unpacked, whole_text
 from rowrelay.llm.piece_cache import PieceCache, packed_ids
 from rowrelay.llm.pretokenizer import piece_offsets
-from rowrelay.llm.workers import prepare_workers, slices
+from rowrelay.llm.workers import prepare_workers, release_memory, slices
 
 OUTPUTS = {"ids": "array<int>", "offsets": "array<int>", "decoded": "binary"}
 
@@ -45,7 +45,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, outputs: Sequence[str] = ("id
         codec = _codec(ranks)
         ids = codec.encode(texts)
         derive = {"ids": lambda same: same, "offsets": codec.offsets, "decoded": codec.decode}
-        return pa.StructArray.from_arrays([derive[name](ids) for name in outputs], list(outputs))
+        fields = [derive[name](ids) for name in outputs]
+        release_memory()
+        return pa.StructArray.from_arrays(fields, list(outputs))
 
     encoded = packed(spread(docs), encode(F.make_valid_utf8(whole_text())).alias("encoded"))
     return unpacked(encoded, **{name: F.col("encoded")[name] for name in outputs})

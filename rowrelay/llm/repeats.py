@@ -38,7 +38,7 @@ from rowrelay.llm.documents import (
     with_facts,
 )
 from rowrelay.llm.suffix_array import suffix_arrays
-from rowrelay.llm.workers import prepare_workers, slices, tuples
+from rowrelay.llm.workers import prepare_workers, release_memory, slices, tuples
 from rowrelay.operators.skew import salted_join
 from rowrelay.scratch import Scratch, release_shuffles
 
@@ -292,6 +292,7 @@ class _Passage(NamedTuple):
 def _verdicts(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batched(_judge_partition(length, batches), 10_000):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _VERDICT))
+    release_memory()
 
 
 def _judge_partition(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

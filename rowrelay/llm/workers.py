@@ -46,6 +46,12 @@ def _zipped(package: Path) -> bytes:
     return content.getvalue()
 
 
+def release_memory() -> None:
+    """Give back what the allocators have kept. A worker goes on to run other stages."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `size` bytes, so that work fits a cache."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
