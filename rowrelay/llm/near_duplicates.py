@@ -5,7 +5,8 @@ that share a pivot form its *neighbourhood*. A task gets the texts of a neighbou
 only which of them are connected. A neighbourhood too large for a task is cut into blocks that
 each include the pivot. That connects a crowd of copies in linear time; the *strays* that remain
 outside its largest group are then held against every block, so no candidate goes untested. Where
-boilerplate makes strays numerous, those that provably have no link are first set aside.
+boilerplate or a second crowd makes strays numerous, `overlap_bounds` first sets aside those
+that provably add no link.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +15,7 @@ from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowrelay.llm import sharing
@@ -28,6 +29,7 @@ from rowrelay.llm.documents import (
     with_facts,
 )
 from rowrelay.llm.minhash import SIGNATURE, Similarity
+from rowrelay.llm.overlap_bounds import may_link_with_any, may_link_with_rival
 from rowrelay.llm.workers import prepare_workers, tuples
 from rowrelay.operators.graph import connected_components
 from rowrelay.operators.skew import HotKeys, salted_join
@@ -39,6 +41,8 @@ from rowrelay.sources.tables import union_all
 BLOCK_SHINGLES, DOCUMENT_SHINGLES = 250_000, 1200
 # Comparing so few blocks of strays costs less than finding out which of them need it.
 FEW_STRAY_BLOCKS = 4
+# So many groups of more than a block around one pivot count as crowds. Any others stay strays.
+MAX_CROWDS = 32
 
 _OWN_BLOCK = "pmod(xxhash64(node), blocks)"
 
@@ -143,13 +147,17 @@ class _Verification:
 
     def _stray_tiles(self, crowded: DataFrame, hubs: HotKeys) -> DataFrame:
         """Tile i * blocks + j holds block i of the strays and block j of all members."""
-        counts = crowded.groupBy("pivot", "component").count()
-        cores = counts.groupBy("pivot").agg(F.expr("max_by(component, (count, component)) AS core"))
+        groups = crowded.groupBy("pivot", "component").agg(F.expr("sum(weight) AS size"))
+        cores = groups.groupBy("pivot").agg(F.expr("max_by(component, (size, component)) AS core"))
         strays = hubs.join(crowded, self.scratch.keep(cores), ["pivot"]).where("component != core")
         strays = self.scratch.keep(strays.drop("core"))
         sizes, most_blocks = self._blocks(strays, "stray_blocks")
         if most_blocks > FEW_STRAY_BLOCKS:
-            strays = self.scratch.keep(strays.join(self._linkable(crowded), IDENTITY, "left_semi"))
+            strays = self._without_distant_crowds(strays, crowded, groups, hubs)
+            sizes, most_blocks = self._blocks(strays, "stray_blocks")
+        if most_blocks > FEW_STRAY_BLOCKS:
+            linkable = may_link_with_any(with_facts(self.texts, crowded, "semi"), self.similarity)
+            strays = self.scratch.keep(strays.join(linkable, IDENTITY, "left_semi"))
             sizes, _ = self._blocks(strays, "stray_blocks")
 
         row = "pmod(xxhash64(node, 1), stray_blocks) * blocks"
@@ -160,22 +168,34 @@ class _Verification:
             for rows, tile in ((strays, across), (crowded, down))
         )
 
-    def _linkable(self, crowded: DataFrame) -> DataFrame:
-        """The members that have the threshold's share of their shingles in other members at all."""
-        similarity = self.similarity
-        hashes = F.arrow_udf(lambda text: similarity.hashes(text), "array<long>")
-
-        def shingles(rows: DataFrame) -> DataFrame:
-            hashed = rows.select(*IDENTITY, hashes("text").alias("hashes"))
-            return hashed.selectExpr(*IDENTITY, "size(hashes) size", "explode(hashes) shingle")
-
-        above, below = similarity.ratio
-        return (
-            sharing.with_shared_key(with_facts(self.texts, crowded, "semi"), shingles, "shingle")
-            .groupBy(*IDENTITY, "size")
-            .count()
-            .where(f"{below}BD * count >= {above}BD * size")
+    def _without_distant_crowds(
+        self, strays: DataFrame, crowded: DataFrame, groups: DataFrame, hubs: HotKeys
+    ) -> DataFrame:
+        """Leave out the members of a crowd that have no link into another around the same pivot.
+
+        Their links with members of no crowd are still found, as those remain strays.
+        """
+        by_size = Window.partitionBy("pivot").orderBy(F.desc("size"), F.desc("component"))
+        crowds, contested = self.scratch.keep_counted(
+            groups.where(F.col("size") > BLOCK_SHINGLES)
+            .withColumn("rank", F.row_number().over(by_size))
+            .where(F.col("rank") <= MAX_CROWDS)
+            .groupBy("pivot")
+            .agg(F.collect_list("component").alias("crowds"))
+            .where("size(crowds) > 1")
+        )
+        if not contested:
+            return strays
+        met = hubs.join(crowded, crowds, ["pivot"]).where("array_contains(crowds, component)")
+        rivals = (
+            met.withColumn("rival", F.expr("explode(array_remove(crowds, component))"))
+            .groupBy(*IDENTITY, "component")
+            .agg(F.collect_set("rival").alias("rivals"))
         )
+        texts = with_facts(self.texts, rivals).dropDuplicates(IDENTITY)
+        close = may_link_with_rival(texts, self.similarity, self.scratch)
+        distant = met.join(close, IDENTITY, "left_anti")
+        return self.scratch.keep(strays.join(distant, ["pivot", "node"], "left_anti"))
 
     def _blocks(self, members: DataFrame, name: str) -> tuple[DataFrame, int]:
         """How many blocks each pivot's `members` fill, and the greatest such number."""

@@ -58,15 +58,46 @@ def test_split_crowds_give_the_groups_of_all_pairs(spark, monkeypatch, small_tas
     assert rows(found) == brute_force.near_duplicate_groups(docs, 3, 85)
 
 
-def test_pages_of_one_template_are_not_all_held_against_each_other(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """Makes blocks of about four documents, and lists how many texts each exact pass is sent."""
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 6000)
-    tile_rows, edges_within = [], near_duplicates._Verification._edges_within
+    counts, edges_within = [], near_duplicates._Verification._edges_within
 
     def counted(verification, tiles):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return edges_within(verification, tiles)
 
     monkeypatch.setattr(near_duplicates._Verification, "_edges_within", counted)
+    return counts
+
+
+def crowd(text: str, size: int, place: int) -> list[str]:
+    return [edited(text, place, mark=f"copy{n}-") for n in range(size)]
+
+
+def test_crowds_just_short_of_a_link_are_not_held_against_each_other(spark, tile_rows):
+    bases = [f"{prose(0, 170)} {prose(seed, 30, 'de')}" for seed in (1, 2, 3)]
+    docs = list(enumerate(text for base in bases for text in crowd(base, 50, 100)))
+    found = near_duplicate_groups(documents(spark, [*docs, docs[70]]))
+    assert rows(found.where("kept").select("doc_id")) == [(0,), (50,), (100,)]
+    assert tile_rows[1] < tile_rows[0] / 4
+
+
+@pytest.mark.parametrize("max_crowds", [2, 32])
+def test_a_single_link_between_two_crowds_is_found(
+    spark, monkeypatch, small_tasks, tile_rows, max_crowds
+):
+    monkeypatch.setattr(near_duplicates, "MAX_CROWDS", max_crowds)
+    bases = [f"{prose(0, 180)} {prose(seed, 20, 'de')}" for seed in (1, 2, 3)]
+    copies = [text for n, base in enumerate(bases) for text in crowd(base, 30 - 4 * n, 40 * n + 20)]
+    docs = list(enumerate([*copies, *bases[1:], prose(0, 150)]))
+    expected = brute_force.near_duplicate_groups(docs, 5, 80)
+    assert [row[0] for row in expected if row[3]] == [0, 30, 80]
+    assert rows(near_duplicate_groups(documents(spark, docs))) == expected
+
+
+def test_pages_of_one_template_are_not_all_held_against_each_other(spark, tile_rows):
     docs = [(n, f"{prose(0, 75)} {prose(n, 25, 'de')}") for n in range(300)]
     found = near_duplicate_groups(documents(spark, docs))
     assert found.where("kept").count() == 300
