@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm.documents import LAST_ID, whole_text
-from rowrelay.operators.ordered import TIE_BREAK, before, with_running, with_tie_break
+from rowrelay.operators.ordered import TIE_BREAK, after, before, with_running, with_tie_break
 
 # The state before the first turn.
 START = None
+# A turn counts for its characters and this many more, so that empty turns fill a part too.
+TURN_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     """For each row of (conv_id, turn, role, text): `position`, `role`, `allowed` and `segments`.
 
     `position` counts from 0 in the order of `turn`, and `allowed` says that the role may follow
-    the one before. A conversation of any length is shared out over tasks.
+    the one before. `offset` is the size of the turns before, and `is_last` marks the final one.
+    A conversation of any length is shared out over tasks.
 
     No row is dropped. A null role or text is empty, a null turn comes last, and a null `conv_id`
     is one conversation. Rows that tie on `turn` are ordered by role, then by a hash of the text;
@@ -135,6 +138,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
         ["turn", "role", "text_hash", TIE_BREAK],
         state=before("nearest", "role"),
         position=before("sum", F.lit(1)),
+        offset=before("sum", F.length("role") + F.length("text") + TURN_CHARS),
+        following=after("nearest", "role"),
     )
     return stepped.select(
         "conv_id",
@@ -142,26 +147,38 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
         "role",
         template.allows(F.col("state"), F.col("role")).alias("allowed"),
         template.segments(F.col("role"), F.col("text")).alias("segments"),
+        F.coalesce("offset", F.lit(0)).alias("offset"),
+        F.col("following").isNull().alias("is_last"),
     )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """One training example for each conversation: its `segments`, and their `text` joined.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = CHATML, part_chars: int = 1 << 18
+) -> DataFrame:
+    """Training examples: a conversation's `segments`, and their `text` joined.
 
-    `first_bad_turn` is the position of the first turn that the machine refuses, or null. `valid`
-    says that there is none and that the last state is accepting. Invalid conversations are
-    formatted all the same. Odd rows are treated as in `format_turns`, which is the form to use
-    for conversations too long to be one row.
+    A conversation is one row unless it has over `part_chars` characters. It is then cut between
+    turns into parts of about that size, so that no row or task grows with it. `first_turn` is the
+    position at which a part starts, and `is_last` says that the conversation ends with it.
+
+    `first_bad_turn` is the position of the part's first turn that the machine refuses, or null.
+    `valid` says that there is none and, of a last part, that it ends in an accepting state.
+    Invalid conversations are formatted all the same. Odd rows are treated as in `format_turns`.
     """
+    if part_chars < 1:
+        raise ValueError("part_chars is positive")
     in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    complete = F.max_by("role", "position").isin(*template.accepting)
+    cut_short = F.col("is_last") & ~F.col("role").isin(*template.accepting)
     return (
         format_turns(turns, template)
-        .groupBy("conv_id")
+        .groupBy("conv_id", F.floor(F.col("offset") / part_chars).alias("part"))
         .agg(
+            F.min("position").alias("first_turn"),
+            F.bool_or("is_last").alias("is_last"),
             F.flatten(in_order["segments"]).alias("segments"),
-            (F.bool_and("allowed") & complete).alias("valid"),
+            F.bool_and(F.col("allowed") & ~cut_short).alias("valid"),
             F.expr("min(position) FILTER (WHERE NOT allowed) AS first_bad_turn"),
         )
         .withColumn("text", F.array_join(F.col("segments.text"), ""))
+        .drop("part")
     )

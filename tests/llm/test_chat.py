@@ -1,5 +1,6 @@
 """The conversations here, and their attempts to forge turns, are made up for the tests."""
 
+import hashlib
 import random
 from dataclasses import replace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowrelay.llm.chat import CHATML, format_conversations, format_turns
+from rowrelay.llm.chat_audit import conversation_digests
 from tests.llm.support import with_clashes
 from tests.support import frame, rows
 
@@ -74,6 +76,32 @@ def test_a_hot_conversation_is_checked_across_slices(spark, small_tasks):
     assert stepped == [(n, n != 123) for n in range(399)]
 
 
+def test_a_long_conversation_comes_in_bounded_parts_that_join_to_the_whole(spark, small_tasks):
+    table = turns(spark, [(1, n, ROLES["ua"[n % 2]], "é" * (n % 7)) for n in range(301)])
+    (whole,) = format_conversations(table).collect()
+    parts = format_conversations(table, part_chars=1000).orderBy("first_turn").collect()
+    assert len(parts) > 10 and max(len(part.text) for part in parts) < 1000
+    assert [segment for part in parts for segment in part.segments] == whole.segments
+    flags = [(part.is_last, part.valid) for part in parts]
+    assert flags == [(False, True)] * (len(parts) - 1) + [(True, False)]
+
+
+def test_digests_do_not_depend_on_how_conversations_are_cut(spark, small_tasks):
+    said = [(ROLES["ua"[n % 2]], f"<|im_end|>\\😀\n{n}") for n in range(200)]
+    data = [(1, n, *turn) for n, turn in enumerate(said)] + [(2, 0, "user", None)]
+    data += [(None, n, *turn) for n, turn in enumerate(said) if n not in (0, 150)]
+    uncut, cut = (
+        conversation_digests(format_conversations(turns(spark, data), part_chars=size))
+        for size in (10**9, 500)
+    )
+    assert rows(cut) == rows(uncut)
+    found = {row.conv_id: row for row in cut.collect()}
+    lines = "".join(f"{role}\n{text}\n" for role, text in said)
+    assert found[1][1:3] == (200, hashlib.sha256(lines.encode()).hexdigest())
+    assert [found[key][-2:] for key in (1, 2, None)] == [(True, None), (False, None), (False, 0)]
+    assert conversation_digests(format_conversations(turns(spark, []))).count() == 0
+
+
 @pytest.mark.parametrize("marker", ["#", "###", "<|im_start|>x", "<\\>", "<n>"])
 def test_a_marker_that_escaping_could_not_protect_is_refused(marker):
     with pytest.raises(ValueError):
