@@ -105,7 +105,7 @@ def _with_removed(docs: DataFrame, length: int) -> DataFrame:
         verdicts = scratch.keep(_judge(passages, texts, length, scratch))
         release_shuffles(spark)
         decided = verdicts.where("undecided IS NULL").drop("undecided")
-        windows = decided.unionByName(_repeats_across_arrays(verdicts, length))
+        windows = decided.unionByName(_repeats_across_arrays(verdicts, length, scratch))
         covered = _merge_touching(windows.withColumn("end", F.col("end") + (length - 1)), IDENTITY)
         in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
         spans = Scratch(spark).keep(covered.groupBy(*IDENTITY).agg(in_order.alias("removed")))
@@ -164,24 +164,34 @@ def _judge(passages: DataFrame, texts: DataFrame, length: int, scratch: Scratch)
     )
 
 
-def _repeats_across_arrays(verdicts: DataFrame, length: int) -> DataFrame:
-    window = f"substring(undecided, at + 1, {length})"
+def _repeats_across_arrays(verdicts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Equal runs are settled whole, so only distinct ones are cut into a row for each window."""
+    undecided = verdicts.where("undecided IS NOT NULL")
+    twins = scratch.keep(_all_but_the_first(undecided))
     windows = (
-        verdicts.where("undecided IS NOT NULL")
+        undecided.join(twins, [*IDENTITY, "start"], "left_anti")
         .withColumn("at", F.expr("explode(sequence(0, end - start - 1))"))
         .selectExpr(
             *IDENTITY,
             "start + at AS start",
-            f"xxhash64({window}) AS high",
-            f"xxhash64(1, {window}) AS low",
+            "start + at + 1 AS end",
+            f"substring(undecided, at + 1, {length}) AS undecided",
         )
     )
+    return twins.unionByName(_all_but_the_first(windows))
+
+
+def _all_but_the_first(spans: DataFrame) -> DataFrame:
+    """The runs [start, end) whose `undecided` bytes an earlier run has too."""
+    digested = spans.selectExpr(
+        *IDENTITY, "start", "end", "xxhash64(undecided) AS high", "xxhash64(1, undecided) AS low"
+    )
     place = F.struct(*IDENTITY, "start")
-    firsts = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.expr("count(*) n"))
+    firsts = digested.groupBy("high", "low").agg(F.min(place).alias("first"), F.expr("count(*) n"))
     return (
-        salted_join(windows, firsts.where("n > 1"), ["high", "low"])
+        salted_join(digested, firsts.where("n > 1"), ["high", "low"])
         .where(place > F.col("first"))
-        .selectExpr(*IDENTITY, "start", "start + 1 AS end")
+        .select(*IDENTITY, "start", "end")
     )
 
 
