@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrelay.llm.documents import LAST_ID, whole_text
-from rowrelay.operators.ordered import TIE_BREAK, after, before, with_running, with_tie_break
+from rowrelay.operators.ordered import TIE_BREAK, Timelines, after, before, with_tie_break
+from rowrelay.scratch import Scratch
 
 # The state before the first turn.
 START = None
@@ -132,10 +133,12 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
         whole_text().alias("text"),
         F.xxhash64(whole_text()).alias("text_hash"),
     )
-    stepped = with_running(
-        with_tie_break(rows),
-        ["conv_id"],
-        ["turn", "role", "text_hash", TIE_BREAK],
+    rows, scratch = with_tie_break(rows), Scratch(turns.sparkSession)
+    order = ["turn", "role", "text_hash", TIE_BREAK]
+    timelines = Timelines.of(rows, turns.count(), ["conv_id"], order, scratch)
+    # Only slicing reads the rows twice, and so needs their tie breaks stored.
+    stepped = timelines.with_running(
+        scratch.keep(rows) if timelines.sliced else rows,
         state=before("nearest", "role"),
         position=before("sum", F.lit(1)),
         offset=before("sum", F.length("role") + F.length("text") + TURN_CHARS),
