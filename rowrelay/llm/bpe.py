@@ -35,7 +35,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, outputs: Sequence[str] = ("id
 
     A null text is empty, and invalid UTF-8 reads as U+FFFD. Rows are encoded one by one, without a
     shuffle. Other columns pass through, unless they have the name of an added one. Only this
-    process needs to see `ranks_path`.
+    process needs to see `ranks_path`. An empty text has no ids, no text is truncated, repeated
+    rows are each encoded, and an empty table gives an empty result.
     """
     prepare_workers(docs.sparkSession)
     ranks = Path(ranks_path).read_bytes()

@@ -124,6 +124,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
     No row is dropped. A null role or text is empty, a null turn comes last, and a null `conv_id`
     is one conversation. Rows that tie on `turn` are ordered by role, then by a hash of the text;
     a repeated row is a repeated turn. Other columns are ignored.
+    A text of any length stays whole. An empty table gives an empty result.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
     rows = turns.select(

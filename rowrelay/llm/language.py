@@ -123,6 +123,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     to the first language by name. A null text, one without a letter, and any text under a model
     without languages get "und" and 0. Each row is judged by its text alone; other columns pass
     through, unless they have the name of an added one.
+    Repeated rows get equal results, and an empty table an empty one.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

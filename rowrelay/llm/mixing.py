@@ -65,6 +65,7 @@ def mix_sources(
     with its neighbours in the shuffle. Rows equal in id and text each count, and are chosen
     together. Other columns pass through, unless they have the name of an added one. The result
     does not depend on how the input is partitioned, and texts are neither sorted nor stored.
+    A leaf without any tokens supplies no rows, and an empty table gives an empty mix.
     """
     if not levels or min(budget or 0, budget_share, max_epochs) < 0:
         raise ValueError("a mix needs a level, and no negative budget or epochs")

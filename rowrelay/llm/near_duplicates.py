@@ -54,6 +54,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     it is the row's own. A null text or one without words is linked with nothing. Every row is
     returned, repeated ones too, and judged by its own text even if its id recurs. A null id is
     the least only of a group without any other. Other columns are ignored.
+    A text of any length is compared whole. An empty table gives an empty result.
     """
     return _grouped(docs, similarity).selectExpr(
         "doc_id", "n_shingles", "head.doc_id AS component_id", "doc_id <=> head.doc_id AS kept"

@@ -75,6 +75,7 @@ def judge_quality(
 
     A null text is empty. Each row is judged by its whole text alone. Other columns pass through,
     unless they have the name of an added one.
+    An empty text fails the base rules. Repeated rows get equal verdicts; no rows give none.
     """
     text, words = F.coalesce(F.col("row.text"), F.lit("")), F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

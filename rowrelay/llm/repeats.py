@@ -67,6 +67,7 @@ def find_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Every row is returned. A null text is empty and a null id is the largest. Rows equal in id and
     text are one document and get the same result; different texts under one id are ordered by a
     hash. Other columns pass through, unless they have the name of an added one.
+    A text of any length is searched whole. An empty table gives an empty result.
     """
     marked = _with_removed(docs, length)
     kept = let(_row_bytes(), lambda data: _without(data, F.col("removed")))

@@ -53,6 +53,7 @@ def write_tokens(
 
     Every row is written, repeated ones too. A null text is empty, a null id comes last, and texts
     under one id are ordered by a hash. Other columns are ignored.
+    An empty text is `end_id` alone, no text is truncated, and no rows give an empty index.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

@@ -107,7 +107,7 @@ def resolve_revisits(
     `original_date` name the response examined. Responses that tie in time are ordered by a hash.
     A repeated response counts once, and a repeated revisit is returned each time. Other columns
     are ignored. Only headers take part in the as-of join, which splits a hot URL along time;
-    payloads are shuffled once, afterwards.
+    payloads, of any size, are shuffled once, afterwards. Without revisits the result is empty.
     """
     is_full = F.expr("warc_type = 'response' AND status = 200 AND truncated IS NOT TRUE")
     is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").endswith(NOT_MODIFIED_PROFILE)
