@@ -1,26 +1,35 @@
 """Watch a stream: print its batches, and log their sizes."""
 
+import gzip
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowrelay.files import Location
 from rowrelay.sinks.append_log import AppendLog
 from rowrelay.sinks.batch_log import BatchLog, BatchReport
 from rowrelay.streaming.stream import Batch, Stream, cached
 
+_CHARS_PER_PRINT = 1 << 20
+
 
 def show_batch(batch: Batch, preview: int | None = None) -> None:
     """Print every row of a batch as a line of JSON, with no value shortened.
 
-    Rows are fetched a partition at a time, whereas Spark's own console sink fetches the whole
-    batch. A `preview` prints only that many rows, and says how many it left out.
+    Tasks write the lines, compressed, to the batch's scratch folder, and they are copied from
+    there in pieces of a fixed size. So printing needs no more memory for a larger batch, but all
+    the text still goes through this process, which has the console. A `preview` prints only that
+    many rows, and says how many it left out.
     """
     print(f"Batch {batch.id}", flush=True)
     shown = batch.rows if preview is None else batch.rows.limit(preview)
     lines = shown.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    for (line,) in lines.toLocalIterator(prefetchPartitions=True):
-        print(line)
+    folder = batch.scratch.new_folder()
+    lines.write.text(folder.path, compression="gzip")
+    for name in folder.names():
+        if name.startswith("part-"):
+            _print_compressed(folder / name)
     if preview is not None:
         print(f"({max(0, batch.rows.count() - preview)} more rows not shown)", flush=True)
 
@@ -61,3 +70,9 @@ def log_batch_sizes(messages: Stream, log: BatchLog) -> None:
         log.record(BatchReport(batch.token, batch.id, batch.label, "counted", received=size))
 
     messages.select().for_each_batch(handle)
+
+
+def _print_compressed(file: Location) -> None:
+    with file.open() as packed, gzip.open(packed, "rt", encoding="utf-8", newline="\n") as text:
+        while piece := text.read(_CHARS_PER_PRINT):
+            print(piece, end="", flush=True)
