@@ -6,12 +6,12 @@ from contextlib import contextmanager
 
 from rowrelay.files import Location
 from rowrelay.plans import topics
-from rowrelay.plans.inputs import WRAPPED
+from rowrelay.plans.inputs import ENVELOPES, WRAPPED
 from rowrelay.scratch import Scratch
 from rowrelay.streaming.console import show_batch
 from rowrelay.streaming.stream import Batch
 from tests.odd_tables import write_tables
-from tests.support import rows, wrapped
+from tests.support import encoded, message, rows, wrapped
 
 # Made up for the tests: a long value, with characters of one to four bytes and line breaks.
 LONG = "Zoë\r\n 😀 " * 500
@@ -42,6 +42,17 @@ def test_a_topic_too_large_to_fetch_is_shown_whole(spark, tmp_path, capsys):
     assert rows(shown.select("ID_numeric", "EMAIL")) == expected
 
 
+def test_images_too_large_to_fetch_are_shown_with_every_inferred_field(spark, tmp_path, capsys):
+    expected = [(n, f"{n}{LONG}") for n in range(900)]
+    images = [{"ID": encoded(n), "REMARK": remark} for n, remark in expected]
+    envelopes = [message(n, {"payload": {"after": image}}) for n, image in enumerate(images)]
+    write_tables(tmp_path, {ENVELOPES: envelopes})
+    with results_limited_to(spark, "512k"):
+        shown = topics.inspect_inferred_after_images(spark, str(tmp_path))
+    assert sorted((row["ID_numeric"], row["REMARK"]) for row in printed_rows(capsys)) == expected
+    assert rows(shown.select("msg_offset", "ID_numeric")) == [(n, n) for n in range(900)]
+
+
 def test_partitions_are_shown_in_order_and_empty_ones_add_no_line(spark, capsys):
     numbers = spark.range(0, 120, numPartitions=12).where("id >= 20")
     with Scratch(spark) as scratch:
