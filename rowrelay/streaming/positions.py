@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rowrelay.functions.rows import quoted
 from rowrelay.model import OFFSET, message_identity
-from rowrelay.operators.changes import each_position_once
 from rowrelay.scratch import Scratch
 from rowrelay.sinks.append_log import AppendLog
 
@@ -19,24 +18,39 @@ _BIT = f"shiftleft(1L, int({OFFSET} & 63))"
 def handle_unseen(
     rows: DataFrame, token: str, path: str, scratch: Scratch, handle: Callable[[DataFrame], None]
 ) -> None:
-    """Pass `handle` one row for each position that no batch before the one named `token` had.
+    """Pass `handle` the rows whose position no batch before the one named `token` had.
 
-    The positions seen are logged at `path`, and a batch reads only the stretches of offsets that
-    it has. They are logged after `handle` has returned, so a replay of a batch that failed gets
-    the same rows, and one of a batch that is done is skipped.
+    `rows` are read more than once, so cache them. The positions are logged at `path` under their
+    batch's token, which gives a replay the same rows, and a batch reads only the stretches of
+    offsets that it has. Rows without an offset are left out.
     """
     word = [*(name for name in message_identity(rows.columns) if name != OFFSET), "_word"]
-
-    def masks(positions: DataFrame) -> DataFrame:
-        placed = positions.selectExpr("*", f"{_WORD} AS _word", f"{_STRETCH} AS stretch")
-        return placed.groupBy(*word, "stretch").agg(F.expr(f"bit_or({_BIT}) AS _mask"))
-
-    log = AppendLog(rows.sparkSession, path, masks(rows).schema, ["stretch"])
-    if log.holds(token):
-        return
-    touched = F.collect_set(F.expr(_STRETCH))
-    rows, stretches = scratch.keep_measured(each_position_once(rows), touched)
-    seen = log.read_partitions(stretches).groupBy(*word).agg(F.expr("bit_or(_mask) AS _mask"))
-    marked = rows.withColumn("_word", F.expr(_WORD)).join(seen, word, "left")
-    handle(marked.where(f"coalesce(_mask, 0) & {_BIT} = 0").select(*map(quoted, rows.columns)))
-    log.append(masks(rows), token)
+    placed = rows.where(f"{OFFSET} IS NOT NULL").withColumn("_word", F.expr(_WORD))
+    masks = (
+        placed.groupBy(*word, F.expr(f"{_STRETCH} AS stretch"))
+        .agg(F.expr(f"bit_or({_BIT}) AS _mask"))
+        .withColumn("_token", F.lit(token))
+    )
+    log = AppendLog(rows.sparkSession, path, masks.schema, ["stretch"])
+    log.append(masks, token, stretches=F.collect_set("stretch"))
+    if (repeats := _repeats(log, token, word, scratch)) is not None:
+        placed = placed.join(repeats, word, "left").where(f"coalesce(_mask, 0) & {_BIT} = 0")
+    handle(placed.select(*map(quoted, rows.columns)))
+
+
+def _repeats(log: AppendLog, token: str, word: list[str], scratch: Scratch) -> DataFrame | None:
+    """Masks of the positions that the last batch shares with earlier ones, or None without any."""
+    notes = log.last_notes()
+    if notes["rows"] == log.row_count():
+        return None
+    is_own = F.col("_token").eqNullSafe(token)
+    own, earlier = (F.bit_or(F.when(side, F.col("_mask"))) for side in (is_own, ~is_own))
+    shared = (
+        log.read_partitions(notes.get("stretches", []))
+        .groupBy(*word)
+        .agg(own.bitwiseAND(earlier).alias("_mask"))
+        .where("_mask != 0")
+    )
+    # Once stored, their size is known: Spark broadcasts a few, and shuffles a batch only for many.
+    repeats, count = scratch.keep_counted(shared)
+    return repeats if count else None
