route_by_source_table: write every route from one cached copy of a batch

Symptom: Each batch was stored twice before its routes were written, once to drop redelivered messages and again in executor memory for the three writes.
Evidence: To route 1,000,485 messages the job read 4,933,049 rows; filling the second copy took a stage per batch and up to 96 MB, which every route then scanned.
Fix: Write the routes from the cache that dropping redelivered messages has already filled. Feeds that need no such step are cached as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 895 s, shuffle 1.75 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 4.79 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 3704 -> 2774 s, shuffle 12.63 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 52.81 -> 28.45 GB, longest task 53 -> 47 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1060 -> 828 s, shuffle 1.75 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 4.79 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -1,6 +1,7 @@
 """Send each message of a stream to where it belongs, losing none and storing none twice."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from rowrelay.operators.validation import REASON
 from rowrelay.sinks.append_log import AppendLog
 from rowrelay.sinks.keyed_table import KeyedTable
 from rowrelay.sinks.target import Layout
+from rowrelay.sources.feeds import Repeats
 from rowrelay.streaming.replication import Replicator
 from rowrelay.streaming.stream import Batch, Stream, cached
 
@@ -60,9 +62,10 @@ def route_by_table(
         name: AppendLog(messages.spark, f"{path}/{name}", rows_of_route(routed.rows, name).schema)
         for name in (*routes, UNROUTED)
     }
+    comes_cached = messages.feed.repeats is Repeats.ANY_BATCH
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
+        with nullcontext(batch.rows) if comes_cached else cached(batch.rows) as rows:
             for name, log in logs.items():
                 log.append(rows_of_route(rows, name), batch.token)
 

@@ -62,7 +62,8 @@ class Stream:
         """Call `handle` on every batch. Its error stops the stream with that batch uncommitted.
 
         `once_per_position` drops repeated deliveries of a message. That takes no state if the feed
-        keeps copies in one batch; if it does not, the positions are remembered with the checkpoint.
+        keeps copies in one batch; if it does not, the positions are remembered with the checkpoint,
+        and `handle` gets rows that come from a cache.
         """
         repeats = self.feed.repeats if once_per_position else Repeats.NEVER
         errors = []

@@ -2,12 +2,16 @@
 
 import pytest
 
-from rowrelay.model import POSITION
+from rowrelay.model import POSITION, TOPIC, VALUE
+from rowrelay.operators.routes import UNROUTED, Route
+from rowrelay.plans.inputs import CUSTOMER_EVENT
 from rowrelay.sinks.append_log import AppendLog
-from rowrelay.sources.feeds import FolderFeed
-from rowrelay.streaming.routing import land_as_text
+from rowrelay.sources.feeds import FolderFeed, MergedFeed
+from rowrelay.streaming.routing import land_as_text, route_by_table
 from rowrelay.streaming.stream import Batch, Stream, subscribe
-from tests.support import configured, frame, message, rows, write_file
+from tests.support import configured, feed_of, frame, message, rows, wrapped, write_file
+
+ROUTES = {"customers": Route("CUSTOMERS", CUSTOMER_EVENT)}
 
 
 @pytest.fixture
@@ -93,3 +97,41 @@ def test_a_small_batch_lands_in_one_file_and_leaves_the_session_as_it_was(spark,
     landed = land_as_text(arrive(numbered(range(100))), f"{tmp_path}/landed")
     assert len(landed.read().inputFiles()) == 1
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("from_folder", [True, False])
+def test_all_routes_read_the_one_cached_copy_of_a_batch(
+    spark, arrive, tmp_path, monkeypatch, from_folder
+):
+    held, append = [], AppendLog.append
+
+    def caches() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def noting_caches(*args, **notes) -> None:
+        append(*args, **notes)
+        held.append(caches() - before)
+
+    def subscribed(batch: list[tuple]) -> Stream:
+        return subscribe(feed_of(spark, batch), f"{tmp_path}/checkpoint")
+
+    before = caches()
+    monkeypatch.setattr(AppendLog, "append", noting_caches)
+    stream = (arrive if from_folder else subscribed)([wrapped(0, 1), message(1, b"{")])
+    route_by_table(stream, ROUTES, f"{tmp_path}/routes")
+    assert len(held[0]) == 1 and held == [held[0]] * len(held)
+    assert caches() <= before
+
+
+def test_odd_and_redelivered_messages_are_routed_once_for_each_topic(spark, tmp_path):
+    odd = [wrapped(0, 1, "a"), message(1, None), message(2, b"{"), message(None, b"no offset")]
+    feed = MergedFeed(spark, {topic: FolderFeed(spark, f"{tmp_path}/{topic}") for topic in "ab"})
+    for number, files in enumerate([(odd * 2, []), ([*odd, wrapped(3, 2)], odd[:2])]):
+        for topic, messages in zip("ab", files):
+            write_file(tmp_path / topic / f"{number}.parquet", messages)
+        stream = subscribe(feed, f"{tmp_path}/checkpoint")
+        logs = route_by_table(stream, ROUTES, f"{tmp_path}/routes")
+    customers = logs["customers"].read().select(TOPIC, *POSITION, "EMAIL")
+    assert rows(customers) == [("a", 0, 0, "a"), ("a", 3, 0, None), ("b", 0, 0, "a")]
+    unrouted = logs[UNROUTED].read().select(TOPIC, *POSITION, VALUE)
+    assert rows(unrouted) == [("a", 1, 0, None), ("a", 2, 0, b"{"), ("b", 1, 0, None)]
