replicate_evolving_schema: find new columns while a batch is parsed

Symptom: After parsing and caching a batch, the job scanned it three times: for new column names, to see whether it was empty, and to upsert it.
Evidence: Three batches of 842,315 messages in all ran 22 stages and read 366 MB from the cache, though only the upsert needs the cached rows.
Fix: Observe the names and the row count in the stage that parses the batch, and tell the replicator whether it is empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 961 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.67 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3203 -> 3522 s, shuffle 3.49 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 24.93 -> 10.00 GB, longest task 92 -> 99 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1012 -> 665 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.67 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -80,15 +80,31 @@ def replicate_widening(changes: Stream, replicator: Replicator) -> None:
         with cached(batch.rows) as rows:
             layout = table.layout()
             added = _added_members(layout.schema)
-            names = keyed_only(rows, layout.keys).select(F.explode(F.map_keys(EXTRA))).distinct()
-            if new := sorted({name for (name,) in names.collect()} - set(added)):
+            count, names = _count_and_extra_names(rows, layout.keys)
+            if new := sorted(names - set(added)):
                 table.add_columns([StructField(ADDED_PREFIX + name, StringType()) for name in new])
             columns = [f"{EXTRA}['{name}'] AS {ADDED_PREFIX}{name}" for name in (*added, *new)]
-            replicator.handle(batch.with_rows(rows.selectExpr("*", *columns).drop(EXTRA)))
+            widened = rows.selectExpr("*", *columns).drop(EXTRA)
+            replicator.handle(batch.with_rows(widened), is_empty=count == 0)
 
     changes.for_each_batch(handle)
 
 
+def _count_and_extra_names(rows: DataFrame, keys: Sequence[str]) -> tuple[int, set[str]]:
+    """The number of changes, and the undeclared members of those that have a key.
+
+    Observing needs no shuffle, so both come from the one stage that parses and caches the rows.
+    """
+    received, sent = Observation(), Observation()
+    (
+        keyed_only(rows.observe(received, F.count("*").alias("count")), keys)
+        .select(F.explode(F.map_keys(EXTRA)).alias("name"))
+        .observe(sent, F.collect_set("name").alias("names"))
+        .write.save(format="noop", mode="append")
+    )
+    return received.get["count"], set(sent.get["names"])
+
+
 def added_values(widened: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row of field_name and value_text for each non-null value that widening has stored."""
     pairs = ", ".join(f"'{name}', {ADDED_PREFIX}{name}" for name in _added_members(widened.schema))

@@ -44,10 +44,15 @@ class Replicator:
     def run(self, changes: Stream) -> None:
         changes.for_each_batch(self.handle)
 
-    def handle(self, batch: Batch) -> None:
-        """Write one batch. An empty one is only logged: the target is not even looked at."""
+    def handle(self, batch: Batch, is_empty: bool | None = None) -> None:
+        """Write one batch. An empty one is only logged: the target is not even looked at.
+
+        A caller that knows whether the batch `is_empty` saves a read of it by saying so.
+        """
         try:
-            facts = _NOTHING_RECEIVED if batch.rows.isEmpty() else self._write(batch)
+            if is_empty is None:
+                is_empty = batch.rows.isEmpty()
+            facts = _NOTHING_RECEIVED if is_empty else self._write(batch)
         except Exception as error:
             keyless = error.count if isinstance(error, NullKeyError) else None
             message = f"{type(error).__name__}: {error}"
